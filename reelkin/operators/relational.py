@@ -1,0 +1,162 @@
+"""Joins and rankings that stay balanced when one key holds a large share of the rows."""
+
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from reelkin.session import core_count
+from reelkin.sources.scratch import materialize
+
+# A hot key is cut into parts of about this many rows, but into no more than MAX_PARTS parts.
+ROWS_PER_PART = 10_000
+MAX_PARTS = 16_384
+# Only this many of the most frequent keys are cut. Any other key holds less than 1/MAX_HOT_KEYS of the rows.
+MAX_HOT_KEYS = 16_384
+
+_BYTES_PER_BUSY_CORE = 8 * 2**20
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of the frames, by column name; a column that a frame lacks is null."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def labelled_union(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """All rows of the frames, led by a column `label` that holds each frame's key."""
+    return union_all(frame.select(F.lit(key).alias(label), "*") for key, frame in frames.items())
+
+
+def add_up(sums: DataFrame, *keys: str) -> DataFrame:
+    """The total of every other column per value of the `keys`."""
+    return sums.groupBy(*keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in sums.columns if name not in keys))
+
+
+def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A handful of known rows, placed in the plan itself so that reading them starts no Python task."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)))
+
+
+def combinations(spark: SparkSession, **values: Sequence[str | int]) -> DataFrame:
+    """One row per combination of a few constants, for reports that list a group even if it is empty."""
+    rows = spark.sql("SELECT 1").select()
+    for name, choices in values.items():
+        rows = rows.withColumn(name, F.explode(F.lit(list(choices))))
+    return rows
+
+
+def estimated_bytes(frame: DataFrame) -> int:
+    """The optimizer's size estimate: file sizes for scans, and a generous upper bound after joins."""
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether the frame is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
+    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(frame) <= limit
+
+
+def widen(frame: DataFrame, *keys: str) -> DataFrame:
+    """Spread a small frame over all cores before a step that multiplies its rows; large ones already are."""
+    cores = core_count(frame.sparkSession)
+    return frame.repartition(cores, *keys) if estimated_bytes(frame) < cores * _BYTES_PER_BUSY_CORE else frame
+
+
+def lookup(facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join `facts`, in which a key may be hot, to a `table` with few rows per key.
+
+    A table of checked, small size is broadcast. Otherwise the hot keys of `facts` are salted in proportion to
+    their frequency, which reads `facts` twice. `how` is inner, left, left_semi or left_anti.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    if fits_broadcast(table):
+        return facts.join(F.broadcast(table), keys, how)
+    facts, table = _cut_hot_keys(facts, table, keys, "_salt")
+    return facts.join(table, [*keys, "_salt"], how).drop("_salt")
+
+
+def many_to_many(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
+    """Inner join in which a key may be hot on either side, or on both."""
+    if fits_broadcast(right):
+        return left.join(F.broadcast(right), on)
+    right, left = _cut_hot_keys(right, left, [on], "_shard")
+    return lookup(left, right, [on, "_shard"]).drop("_shard")
+
+
+def _cut_hot_keys(skewed: DataFrame, other: DataFrame, keys: list[str], part: str) -> tuple[DataFrame, DataFrame]:
+    """Deal the rows of each hot key of `skewed` to numbered parts and copy its rows in `other` to all parts."""
+    hot = F.broadcast(
+        skewed.groupBy(*keys)
+        .agg(F.expr(f"int(least(ceil(count(*) / {ROWS_PER_PART}), {MAX_PARTS})) AS _parts"))
+        .where("_parts > 1")
+        .orderBy(F.desc("_parts"), *keys)
+        .limit(MAX_HOT_KEYS)
+    )
+    # The input partition separates identical rows. Unlike a random number, it is the same on a task retry.
+    dealt = skewed.selectExpr("*", "xxhash64(*) div 2 + spark_partition_id() AS _draw").join(hot, keys, "left")
+    copied = other.join(hot, keys, "left")
+    return (
+        dealt.withColumn(part, F.expr("int(pmod(_draw, coalesce(_parts, 1)))")).drop("_draw", "_parts"),
+        copied.withColumn(part, F.expr("explode(sequence(0, coalesce(_parts, 1) - 1))")).drop("_parts"),
+    )
+
+
+def common_elements(pairs: DataFrame, left: DataFrame, right: DataFrame, element: str) -> DataFrame:
+    """For each pair of sets, the elements that both hold.
+
+    `pairs` has two columns, the keys of `left` and of `right`; those have one row per key and element, and
+    their other columns are carried along. Each pair walks its smaller set and probes the larger one, so a
+    huge set costs little however many pairs name it. The inputs are read several times.
+    """
+    left_key, right_key = pairs.columns
+    sized = lookup(pairs, left.groupBy(left_key).agg(F.expr("count(*) AS n_left")), left_key)
+    sized = lookup(sized, right.groupBy(right_key).agg(F.expr("count(*) AS n_right")), right_key)
+    sized = materialize(sized.selectExpr(left_key, right_key, "n_left <= n_right AS walks_left"))
+
+    def walk(chosen: str, walked: DataFrame, walked_key: str, probed: DataFrame, probed_key: str) -> DataFrame:
+        walking = widen(sized.where(chosen).drop("walks_left"), left_key, right_key)
+        return many_to_many(walking, walked, walked_key).join(probed, [probed_key, element])
+
+    return walk("walks_left", left, left_key, right, right_key).unionByName(
+        walk("NOT walks_left", right, right_key, left, left_key)
+    )
+
+
+def top_k(frame: DataFrame, keys: Sequence[str], order: str, k: int) -> DataFrame:
+    """The first `k` rows of each group by the SQL ordering `order`, with their `rank` from 1.
+
+    Spark cuts every group to `k` rows in each input partition before the shuffle, so no task receives a hot
+    group whole.
+    """
+    rank = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order}) AS rank"
+    return frame.selectExpr("*", rank).where(f"rank <= {k}")
+
+
+def ranked_within(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add each row's `rank` in its group, from 1, and the `group_size`, for groups of any size.
+
+    `order` lists SQL expressions, taken ascending, that leave no ties. A range sort cuts a large group into
+    runs of consecutive rows; a window over one row per run then finds where each run starts.
+    """
+    sorted_rows = frame.orderBy(*keys, *map(F.expr, order))
+    placed = materialize(
+        sorted_rows.selectExpr("*", "spark_partition_id() AS _run", "monotonically_increasing_id() AS _place")
+    )
+    group = f"PARTITION BY {', '.join(keys)}" if keys else ""
+    runs = (
+        placed.groupBy(*keys, "_run")
+        .agg(F.expr("count(*) AS n_rows"), F.expr("max(_place) AS last_place"))
+        .selectExpr(
+            *keys,
+            "_run",
+            f"sum(n_rows) OVER ({group} ORDER BY _run) - last_place AS _shift",
+            f"sum(n_rows) OVER ({group}) AS group_size",
+        )
+    )
+    return placed.join(runs, [*keys, "_run"]).selectExpr(*frame.columns, "_place + _shift AS rank", "group_size")
