@@ -56,7 +56,7 @@ def estimate_ratings(
     is null without evidence, which includes evidence of zero weight; `n_support` counts the neighbours that
     supply a rating. `n_ratings` and `mean_rating` describe the user.
     """
-    pairs = widen(pairs.select(*PAIR), *PAIR)
+    pairs = widen(pairs.select(*PAIR))
     models = [BASELINE, *lists] if baseline else list(lists)
     # One blank row per pair and model carries the user's mean and keeps pairs without evidence.
     blanks = lookup(pairs, ratings.user_means, "user_id", "left").select(

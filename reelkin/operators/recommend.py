@@ -12,6 +12,7 @@ activity or a movie's popularity.
 
 import math
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from reelkin.operators.catalog import known_movie_ids, with_titles
 from reelkin.operators.predict import neighbor_ratings, serving_fallback
 from reelkin.operators.ratings import PAIR, CurrentRatings, serving_mean
 from reelkin.operators.relational import labelled_union, lookup, ranked_within, top_k, union_all, widen
-from reelkin.session import concurrently
+from reelkin.session import concurrently, for_each
 from reelkin.settings import ITEM_BASED, TOP_N
 from reelkin.sources.scratch import materialize
 
@@ -48,22 +49,32 @@ class Recommender:
         shelf_size: int = SHELF_SIZE,
         head_size: int = HEAD_SIZE,
     ):
-        self.ratings = ratings.stored()
-        self.movies = movies
-        self.lists = lists
-        self.top_n = top_n
-        self._shelf_size = shelf_size
-        self._page_size = head_size
-        self._known = known_movie_ids(movies, self.ratings.rows)
-        self._means, self._n_known, head, overall = concurrently(
+        ratings = ratings.stored()
+        self._known = known_movie_ids(movies, ratings.rows)
+        means, self._n_known, head, overall = concurrently(
             movies.sparkSession,
-            lambda: materialize(self.ratings.user_means),
+            lambda: materialize(ratings.user_means),
             self._known.count,
             self._known.orderBy("movie_id").limit(head_size).collect,
-            serving_mean(self.ratings.rows).first,
+            serving_mean(ratings.rows).first,
         )
+        self.ratings = replace(ratings, user_means=means)
+        self.movies = movies
+        self.lists = lists
+        self.top_n = top_n
         self._head = [row.movie_id for row in head]
+        self._n_shelves = max(1, math.ceil(self._n_known / shelf_size))
         self._global_mean = overall.global_mean
+        self._offers = {method: self._offered_by_neighbor(method) for method in lists}
+
+    def keep_prepared(self) -> None:
+        """Store what all audiences share, which pays off if many of them follow."""
+        spark = self.movies.sparkSession
+        self._offers, self.lists = concurrently(
+            spark,
+            lambda: for_each(spark, self.lists, lambda method: materialize(self._offers[method])),
+            lambda: for_each(spark, self.lists, lambda method: materialize(self.lists[method])),
+        )
 
     def top_movies(self, users: DataFrame | Mapping[str, DataFrame] | None = None) -> DataFrame:
         """`user_id`, `method`, `rank`, `movie_id`, `score` and `used_fallback` of each list entry.
@@ -71,11 +82,7 @@ class Recommender:
         `users` holds distinct ids, with or without ratings, and may differ by method. By default every user
         with ratings is served.
         """
-        audiences = users if isinstance(users, Mapping) else dict.fromkeys(self.lists, users)
-        audiences = {
-            method: self._means if ids is None else ids.join(self._means, "user_id", "left")
-            for method, ids in audiences.items()
-        }
+        audiences = self._audiences(users)
         quick = {method: self._quick_lists(method, audience) for method, audience in audiences.items()}
         found = materialize(labelled_union(quick, "method"))
 
@@ -83,12 +90,10 @@ class Recommender:
         complete = found.where(f"rank = {self.top_n}").select(*owner)
         unsettled = labelled_union(audiences, "method").join(complete, owner, "left_anti")
         if self._head and not unsettled.isEmpty():
-            unsettled = materialize(unsettled)
-            pages = self._filler_pages()
-            deep = {
-                method: self._deep_lists(method, unsettled.where(f"method = '{method}'").drop("method"), pages)
-                for method in audiences
-            }
+            unsettled, pages = concurrently(found.sparkSession, lambda: materialize(unsettled), self._filler_pages)
+            deep = for_each(
+                found.sparkSession, audiences, lambda method: self._deep_lists(method, _of_method(unsettled, method), pages)
+            )
             found = materialize(found.join(complete, owner, "left_semi").unionByName(labelled_union(deep, "method")))
         return found.select(*owner, "rank", "movie_id", "score", "used_fallback")
 
@@ -97,6 +102,16 @@ class Recommender:
         titled = with_titles(self.top_movies(users), self.movies)
         return titled.withColumn("display_score", nearest_half_star(F.col("score")))
 
+    def _audiences(self, users: DataFrame | Mapping[str, DataFrame] | None) -> dict[str, DataFrame]:
+        """Per method, the users to serve with their `n_ratings` and `mean_rating`, both null for newcomers."""
+        means = self.ratings.user_means
+        if users is None:
+            return dict.fromkeys(self.lists, means)
+        if isinstance(users, DataFrame):
+            return dict.fromkeys(self.lists, materialize(users.join(means, "user_id", "left")))
+        everyone = materialize(labelled_union(users, "method").join(means, "user_id", "left"))
+        return {method: _of_method(everyone, method) for method in users}
+
     def _quick_lists(self, method: str, audience: DataFrame) -> DataFrame:
         """The entries that are certain after trying only the smallest ids as fillers.
 
@@ -104,7 +119,8 @@ class Recommender:
         a higher score or a tried movie with that same score. A list that comes out full is final.
         """
         head = f"CAST(array({', '.join(f'{movie_id}L' for movie_id in self._head)}) AS array<bigint>)"
-        depth = f"int(least(coalesce(n_ratings, 0) + {2 * self.top_n}, {len(self._head)}))"
+        # Newcomers get the whole head: evidence around a mean of 0 only ever scores below their fallback.
+        depth = f"int(least(n_ratings + {3 * self.top_n}, {len(self._head)}))"
         fillers = audience.selectExpr(
             "user_id", "mean_rating", "0 AS shelf", f"{_FILLER} AS kind", f"slice({head}, 1, {depth}) AS movie_ids"
         )
@@ -117,7 +133,7 @@ class Recommender:
         taken = bundles.groupBy("user_id").agg(F.expr("sum(size(movie_ids)) AS n_taken"))
         depth = f"least(coalesce(n_taken, 0) + {self.top_n}, {self._n_known})"
         wanted = audience.join(taken, "user_id", "left").selectExpr(
-            "user_id", "mean_rating", f"explode(sequence(0, ({depth} - 1) div {self._page_size})) AS page"
+            "user_id", "mean_rating", f"explode(sequence(0, ({depth} - 1) div {len(self._head)})) AS page"
         )
         fillers = lookup(wanted, pages, "page").withColumn("kind", F.lit(_FILLER)).drop("page")
         return self._best(self._score(method, union_all([bundles, fillers])))
@@ -125,41 +141,50 @@ class Recommender:
     def _filler_pages(self) -> DataFrame:
         """All known movies in id order, cut into numbered pages."""
         placed = ranked_within(self._known, [], ["movie_id"])
-        paged = placed.groupBy(F.expr(f"(rank - 1) div {self._page_size} AS page"), self._shelf("movie_id"))
+        paged = placed.groupBy(F.expr(f"(rank - 1) div {len(self._head)} AS page"), self._shelf("movie_id"))
         return materialize(paged.agg(F.expr("collect_list(movie_id) AS movie_ids")))
 
     def _shelf(self, movie: str) -> Column:
         """The shelf of a movie. The smallest ids share shelf 0, so that a user's fillers are one bundle."""
-        n_shelves = max(1, math.ceil(self._n_known / self._shelf_size))
         last_of_head = max(self._head, default=0)
-        return F.expr(f"IF({movie} <= {last_of_head}L, 0, int(pmod(xxhash64({movie}), {n_shelves}))) AS shelf")
+        return F.expr(f"IF({movie} <= {last_of_head}L, 0, int(pmod(xxhash64({movie}), {self._n_shelves}))) AS shelf")
 
-    def _packed(self, rows: DataFrame, keys: list[str], movie: str, value: str) -> DataFrame:
-        """One row per key and shelf with the parallel arrays `movie_ids` and `amounts`."""
-        return (
-            rows.groupBy(*keys, self._shelf(movie))
-            .agg(F.expr(f"collect_list(struct({movie}, {value})) AS entries"))
-            .selectExpr(*keys, "shelf", f"entries.{movie} AS movie_ids", f"entries.{value} AS amounts")
+    def _links(self, method: str) -> DataFrame:
+        return self.lists[method].where("similarity != 0").select("id", "neighbor_id", "similarity")
+
+    def _offered_by_neighbor(self, method: str) -> DataFrame:
+        """Per `neighbor_id` and shelf, the candidates that it speaks for: parallel `movie_ids` and `amounts`.
+
+        A movie offers the known movies that list it, with their similarity; a user offers their ratings.
+        """
+        if method == ITEM_BASED:
+            offers = self._links(method).toDF("movie_id", "neighbor_id", "amount").join(self._known, "movie_id", "left_semi")
+        else:
+            offers = self.ratings.rows.selectExpr("movie_id", "user_id AS neighbor_id", "rating AS amount")
+        packed = (
+            offers.select("*", self._shelf("movie_id"))
+            # Lists gain nothing from being collected in parts before the shuffle.
+            .repartition("neighbor_id", "shelf")
+            .groupBy("neighbor_id", "shelf")
+            .agg(F.expr("collect_list(struct(movie_id, amount)) AS entries"))
         )
+        return packed.selectExpr("neighbor_id", "shelf", "entries.movie_id AS movie_ids", "entries.amount AS amounts")
 
     def _bundles(self, method: str, audience: DataFrame) -> DataFrame:
         """For each user, the movies that the user has rated and the movies with neighbour evidence."""
         audience = audience.select("user_id", "mean_rating")
-        links = self.lists[method].where("similarity != 0").select("id", "neighbor_id", "similarity")
         own = lookup(self.ratings.rows, audience, "user_id")
         if method == ITEM_BASED:
-            listed_by = self._packed(links, ["neighbor_id"], "id", "similarity")
-            evidence = lookup(own.withColumnRenamed("movie_id", "neighbor_id"), listed_by, "neighbor_id")
+            sources = own.withColumnRenamed("movie_id", "neighbor_id")
         else:
-            deviations = lookup(self.ratings.rows, self._means, "user_id").selectExpr(
-                "user_id AS neighbor_id", "movie_id", "rating - mean_rating AS deviation"
-            )
-            neighbors = links.withColumnRenamed("id", "user_id").join(audience, "user_id")
-            evidence = lookup(neighbors, self._packed(deviations, ["neighbor_id"], "movie_id", "deviation"), "neighbor_id")
-        rated = own.groupBy("user_id", "mean_rating", self._shelf("movie_id")).agg(
-            F.expr("collect_list(movie_id) AS movie_ids"), F.expr(f"{_RATED} AS kind")
+            neighbors = self._links(method).withColumnRenamed("id", "user_id").join(audience, "user_id")
+            centers = self.ratings.user_means.selectExpr("user_id AS neighbor_id", "mean_rating AS center")
+            sources = lookup(neighbors, centers, "neighbor_id")
+        evidence = lookup(sources, self._offers[method], "neighbor_id")
+        rated = own.select("user_id", "mean_rating", self._shelf("movie_id"), F.expr("array(movie_id) AS movie_ids"))
+        return union_all(
+            [evidence.selectExpr("* EXCEPT (neighbor_id)", f"{_EVIDENCE} AS kind"), rated.selectExpr("*", f"{_RATED} AS kind")]
         )
-        return union_all([evidence.drop("neighbor_id").withColumn("kind", F.lit(_EVIDENCE)), rated])
 
     def _score(self, method: str, bundles: DataFrame) -> DataFrame:
         """The `score` and the user's `fallback` score for each unrated movie in the bundles."""
@@ -167,7 +192,8 @@ class Recommender:
         if method == ITEM_BASED:
             estimate = f"try_divide(sum({amount} * rating), sum(abs({amount})))"
         else:
-            estimate = f"coalesce(mean_rating, 0) + try_divide(sum(similarity * {amount}), sum(abs(similarity)))"
+            shift = f"try_divide(sum(similarity * ({amount} - center)), sum(abs(similarity)))"
+            estimate = f"coalesce(mean_rating, 0) + {shift}"
         fallback = serving_fallback(method, F.lit(self._global_mean))
         return (
             bundles.repartition("user_id", "shelf")
@@ -187,9 +213,13 @@ class Recommender:
         return top_k(per_shelf, ["user_id"], order, self.top_n)
 
 
+def _of_method(rows: DataFrame, method: str) -> DataFrame:
+    return rows.where(f"method = '{method}'").drop("method")
+
+
 def explain_item_based(entries: DataFrame, ratings: CurrentRatings, movie_lists: DataFrame) -> DataFrame:
     """The user's own ratings behind each item-based list entry, and the `contribution` of each to its score."""
-    scored = widen(entries.where("NOT used_fallback").select(*PAIR, "rank"), "user_id")
+    scored = widen(entries.where("NOT used_fallback").select(*PAIR, "rank"))
     terms = neighbor_ratings(scored, ratings, {ITEM_BASED: movie_lists.where("similarity != 0")})
     return terms.selectExpr(
         "user_id",

@@ -17,6 +17,8 @@ ROWS_PER_PART = 10_000
 MAX_PARTS = 16_384
 # Only this many of the most frequent keys are cut. Any other key holds less than 1/MAX_HOT_KEYS of the rows.
 MAX_HOT_KEYS = 16_384
+# In less data than this, no key is hot enough to matter.
+MIN_BYTES_TO_SALT = 2**19
 
 _BYTES_PER_BUSY_CORE = 8 * 2**20
 
@@ -52,8 +54,8 @@ def combinations(spark: SparkSession, **values: Sequence[str | int]) -> DataFram
 
 
 def estimated_bytes(frame: DataFrame) -> int:
-    """The optimizer's size estimate: file sizes for scans, and a generous upper bound after joins."""
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    """Spark's size estimate: file sizes for scans, and a generous upper bound after joins."""
+    return int(frame._jdf.queryExecution().analyzed().stats().sizeInBytes())
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -62,10 +64,10 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= limit
 
 
-def widen(frame: DataFrame, *keys: str) -> DataFrame:
+def widen(frame: DataFrame) -> DataFrame:
     """Spread a small frame over all cores before a step that multiplies its rows; large ones already are."""
     cores = core_count(frame.sparkSession)
-    return frame.repartition(cores, *keys) if estimated_bytes(frame) < cores * _BYTES_PER_BUSY_CORE else frame
+    return frame.repartition(cores) if estimated_bytes(frame) < cores * _BYTES_PER_BUSY_CORE else frame
 
 
 def lookup(facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -77,6 +79,8 @@ def lookup(facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), keys, how)
+    if estimated_bytes(facts) < MIN_BYTES_TO_SALT:
+        return facts.join(table, keys, how)
     facts, table = _cut_hot_keys(facts, table, keys, "_salt")
     return facts.join(table, [*keys, "_salt"], how).drop("_salt")
 
@@ -120,7 +124,7 @@ def common_elements(pairs: DataFrame, left: DataFrame, right: DataFrame, element
     sized = materialize(sized.selectExpr(left_key, right_key, "n_left <= n_right AS walks_left"))
 
     def walk(chosen: str, walked: DataFrame, walked_key: str, probed: DataFrame, probed_key: str) -> DataFrame:
-        walking = widen(sized.where(chosen).drop("walks_left"), left_key, right_key)
+        walking = widen(sized.where(chosen).drop("walks_left"))
         return many_to_many(walking, walked, walked_key).join(probed, [probed_key, element])
 
     return walk("walks_left", left, left_key, right, right_key).unionByName(

@@ -7,30 +7,26 @@ approximate search stops after the number of cells that reaches the wanted recal
 """
 
 import math
-from collections.abc import Sequence
-from dataclasses import replace
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.functions.matrices import to_lists, to_matrix, unit_rows
+from reelkin.functions.matrices import to_matrix, unit_rows
 from reelkin.functions.vectors import norm
-from reelkin.operators.relational import lookup, top_k, union_all
-from reelkin.operators.tiles import MAX_CELLS, best_matches, merge_matches, ranked_matches, with_floor
-from reelkin.session import concurrently, for_each
+from reelkin.operators.centers import fit_centers, further_cells, nearest_cell, sample_directions
+from reelkin.operators.relational import top_k
+from reelkin.operators.tiles import MAX_CELLS, best_matches, count_by_cell, merge_matches, ranked_matches, with_floor
+from reelkin.session import concurrently
 from reelkin.settings import APPROXIMATE_SEARCH, SearchSettings
 from reelkin.sources.scratch import materialize
 
 # Below these mean cell sizes, shipping a vector to a cell costs more than the comparisons that it saves.
 EXACT_CELL_SIZE = 16_384
 MIN_APPROXIMATE_CELL_SIZE = 1024
-CALIBRATION_SIZE = 1024
-
-_SAMPLES_PER_CELL = 32
-_CENTER_ROUNDS = 6
-_ROWS_PER_CHUNK = 1024
+CALIBRATION_SIZE = 512
 
 
 def nearest_neighbors(
@@ -44,9 +40,10 @@ def nearest_neighbors(
     search = CellSearch(vectors, settings, owners)
     if search.n_cells == 1:
         found = search.search_own_cells()
+    elif settings.exact:
+        found = search.finish(search.start())
     else:
-        started = search.start()
-        found = search.finish(started, None if settings.exact else search.calibrate(started))
+        found = search.finish(*concurrently(vectors.sparkSession, search.start, search.calibrate))
     return ranked_matches(found, "id", "neighbor_id", "similarity")
 
 
@@ -60,58 +57,66 @@ class CellSearch:
         owners = vectors if owners is None else owners.select("id", "features")
         n_vectors = vectors.count()
         n_cells = min(MAX_CELLS, n_vectors // (settings.cell_size or default_cell_size(n_vectors, settings)))
-        self._centers = _fit_centers(vectors, n_cells) if n_cells > 1 else np.empty((0, 0))
+        self._centers = fit_centers(vectors, n_cells)
         self.n_cells = max(1, len(self._centers))
 
+        def in_cells(rows: DataFrame) -> tuple[DataFrame, dict[int, int]]:
+            if self.n_cells == 1:
+                return rows.selectExpr("*", "0 AS cell"), {0: n_vectors}
+            placed = materialize(rows.withColumn("cell", nearest_cell(self._centers)))
+            return placed, count_by_cell(placed)
+
         members = _without_surplus_copies(vectors, self.k + 1, settings.exact)
-        if self.n_cells == 1:
-            self._members, self._owners = (rows.withColumn("cell", F.lit(0)) for rows in (members, owners))
-        else:
-            cell = _nearest_cell(self._centers)
-            self._members, self._owners = concurrently(
-                vectors.sparkSession,
-                lambda: materialize(members.withColumn("cell", cell)),
-                lambda: materialize(owners.withColumn("cell", cell)),
-            )
+        (self.members, self.n_members), (self._owners, self._n_owners) = concurrently(
+            vectors.sparkSession, lambda: in_cells(members), lambda: in_cells(owners)
+        )
 
     def search_own_cells(self) -> DataFrame:
         """The `matches` of each owner within its own cell."""
-        return self._visit(self._owners.withColumn("floor", F.lit(-math.inf)))
+        return self._visit(self._owners.selectExpr("*", "double('-inf') AS floor"), self._n_owners)
 
     def start(self) -> DataFrame:
         """The owners after their first probe: `id`, `features`, `cell`, `matches` and `floor`."""
         return materialize(with_floor(self._owners.join(self.search_own_cells(), "id", "left"), self.k))
 
+    def route(self, n_probes: int | None = None) -> Column:
+        """The cells that a started query has yet to probe, nearest first."""
+        return further_cells(self._centers, n_probes)
+
     def finish(self, started: DataFrame, n_probes: int | None = None) -> DataFrame:
         """The `matches` of the started queries after `n_probes` probes, or after all that could matter."""
-        visits = started.withColumn("cell", F.explode(_route(self._centers, n_probes)))
-        return merge_matches(started.select("id", "matches").union(self._visit(visits)), self.k)
-
-    def calibrate(self, started: DataFrame) -> int:
-        """The fewest probes with which a sample of the queries finds the wanted share of its neighbours."""
-        # Any list is right for a zero vector, so those would only distort the measurement.
-        sample = started.where("exists(features, x -> x != 0)").orderBy(F.expr("xxhash64(id, 1)"), "id")
-        sample = materialize(sample.limit(CALIBRATION_SIZE))
-        needed = self.trace(sample, self.finish(sample)).selectExpr("explode(needed_probes) AS probe")
-        return math.ceil(needed.selectExpr(f"percentile(probe, {self.settings.recall})").first()[0] or 1)
-
-    def trace(self, started: DataFrame, truth: DataFrame) -> DataFrame:
-        """Per query its `probed_cells` in order, and the `needed_probes` to reach each of its true matches."""
-        true_ids = truth.selectExpr("id", "explode(matches.match_id) AS match_id")
-        true_cells = lookup(true_ids, self._members.selectExpr("id AS match_id", "cell"), "match_id")
-        probed = started.select("id", F.concat(F.array("cell"), _route(self._centers)).alias("probed_cells"))
-        return probed.join(true_cells.groupBy("id").agg(F.expr("collect_list(cell) AS cells")), "id").selectExpr(
-            "id", "probed_cells", "transform(cells, cell -> array_position(probed_cells, cell)) AS needed_probes"
-        )
-
-    def cell_sizes(self) -> Column:
-        """An array, at most `MAX_CELLS` long, of the number of members in each cell."""
-        sizes = dict(self._members.groupBy("cell").count().collect())
-        return F.lit(np.array([sizes.get(cell, 0) for cell in range(self.n_cells)], np.int64))
-
-    def _visit(self, visits: DataFrame) -> DataFrame:
+        visits = started.withColumn("cell", F.explode(self.route(n_probes)))
+        further = self._visit(visits, count_by_cell(visits))
+        return merge_matches(started.select("id", "matches").union(further), self.k)
+
+    def calibrate(self) -> int:
+        """The fewest probes with which a sample of the owners would find the wanted share of its neighbours.
+
+        The true neighbours of the `CALIBRATION_SIZE` sampled owners take one pass over the members.
+        """
+        queries, k = sample_directions(self._owners, CALIBRATION_SIZE, seed=1), self.k
+        if not len(queries):
+            return 1
+        probe_of_cell = np.argsort(np.argsort(-queries @ self._centers.T, axis=1), axis=1).astype(np.int16) + 1
+
+        def closest_in_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            scores, probes = np.empty((len(queries), 0)), np.empty((len(queries), 0), np.int16)
+            for batch in batches:
+                scores = np.hstack([scores, queries @ unit_rows(to_matrix(batch["features"])).T])
+                probes = np.hstack([probes, probe_of_cell[:, batch["cell"].to_numpy()]])
+                best = np.argpartition(-scores, min(k, scores.shape[1] - 1), axis=1)[:, : k + 1]
+                scores, probes = (np.take_along_axis(values, best, axis=1) for values in (scores, probes))
+            query = np.repeat(np.arange(len(queries)), scores.shape[1])
+            yield pa.record_batch({"query": query, "score": scores.ravel(), "probe": probes.ravel()})
+
+        closest = self.members.mapInArrow(closest_in_partition, "query bigint, score double, probe smallint")
+        # Rank 1 is the query itself, or a copy of it.
+        neighbors = top_k(closest, ["query"], "score DESC, probe", k + 1).where("rank > 1")
+        return math.ceil(neighbors.selectExpr(f"percentile(probe, {self.settings.recall})").first()[0] or 1)
+
+    def _visit(self, visits: DataFrame, n_visits: dict[int, int]) -> DataFrame:
         visits = visits.selectExpr("cell", "id", "features", "floor", "array(id) AS banned")
-        return best_matches(visits, self._members, self.k, cosine=True)
+        return best_matches(visits, n_visits, self.members, self.n_members, self.k, cosine=True)
 
 
 def default_cell_size(n_vectors: int, settings: SearchSettings) -> int:
@@ -119,57 +124,6 @@ def default_cell_size(n_vectors: int, settings: SearchSettings) -> int:
     return max(EXACT_CELL_SIZE if settings.exact else MIN_APPROXIMATE_CELL_SIZE, 4 * math.isqrt(n_vectors))
 
 
-def compare_search_settings(
-    vectors: DataFrame,
-    settings: SearchSettings = APPROXIMATE_SEARCH,
-    cell_sizes: Sequence[int] = (),
-    sample_size: int | None = None,
-) -> DataFrame:
-    """Recall and cost of the approximate search by `cell_size` and `n_probes`, measured against an exact one.
-
-    The cost is `comparisons_per_id`. `is_chosen` marks the cheapest setting that reaches `settings.recall`;
-    there always is one, as the last setting of each cell size is exact. All ids are measured unless
-    `sample_size` asks for a random few, which keeps the exact search linear in the number of vectors.
-    """
-    if not cell_sizes:
-        usual = default_cell_size(vectors.count(), settings)
-        cell_sizes = [usual // 4, usual]
-    owners = None
-    if sample_size:
-        owners = materialize(vectors.orderBy(F.expr("xxhash64(id, 1)"), "id").limit(sample_size))
-
-    def start(cell_size: int) -> tuple[CellSearch, DataFrame]:
-        search = CellSearch(vectors, replace(settings, cell_size=cell_size), owners)
-        return search, search.start()
-
-    searches = for_each(vectors.sparkSession, cell_sizes, start)
-    coarsest, started = searches[max(cell_sizes)]
-    truth = materialize(coarsest.finish(started))
-    measured = union_all(_measure(search, started, truth) for search, started in searches.values())
-    cheapest_first = "meets_target DESC, comparisons_per_id, n_probes, cell_size DESC"
-    measured = materialize(measured.withColumn("meets_target", F.expr(f"recall >= {settings.recall}")))
-    chosen = measured.selectExpr("*", "0 AS everything")
-    chosen = top_k(chosen, ["everything"], cheapest_first, 1).selectExpr("struct(cell_size, n_probes)").scalar()
-    return measured.withColumn("is_chosen", F.struct("cell_size", "n_probes") == chosen)
-
-
-def _measure(search: CellSearch, started: DataFrame, truth: DataFrame) -> DataFrame:
-    """Recall and cost at a ladder of probe counts. A true neighbour is found just if its cell is probed."""
-    ladder = sorted({min(search.n_cells, round(1.5**step)) for step in range(24)})
-    traced = search.trace(started, truth).select("*", F.explode(F.lit(ladder)).alias("n_probes"))
-    sizes = search.cell_sizes()
-    compared = F.aggregate(F.expr("slice(probed_cells, 1, n_probes)"), F.expr("0L"), lambda n, cell: n + sizes[cell])
-    return (
-        traced.groupBy("n_probes")
-        .agg(
-            F.expr("count(*) AS n_ids"),
-            F.expr("sum(size(filter(needed_probes, n -> n <= n_probes))) / sum(size(needed_probes)) AS recall"),
-            F.avg(compared).alias("comparisons_per_id"),
-        )
-        .selectExpr(f"{search.settings.cell_size} AS cell_size", f"{search.n_cells} AS n_cells", "*")
-    )
-
-
 def _without_surplus_copies(vectors: DataFrame, n_kept: int, exact: bool) -> DataFrame:
     """Only the `n_kept` smallest ids of equal vectors, since ties leave the others no chance of being listed.
 
@@ -181,65 +135,3 @@ def _without_surplus_copies(vectors: DataFrame, n_kept: int, exact: bool) -> Dat
         "id", "features", f"{'features' if exact else f'xxhash64({direction})'} AS original"
     )
     return top_k(keyed, ["original"], "id", n_kept).select("id", "features")
-
-
-def _fit_centers(vectors: DataFrame, n_cells: int) -> np.ndarray:
-    """Centre directions by spherical k-means on a sample of at most `MAX_CELLS * _SAMPLES_PER_CELL` vectors.
-
-    The centres only steer the work: exact results are the same for any choice of them.
-    """
-    sample = vectors.orderBy(F.expr("xxhash64(id)"), "id").limit(n_cells * _SAMPLES_PER_CELL)
-    points = unit_rows(to_matrix(sample.select("features").toArrow()["features"]))
-    points = points[points.any(axis=1)]
-    centers = points[:n_cells]
-    for _ in range(_CENTER_ROUNDS if len(points) else 0):
-        cells = _closest_center(points, centers)
-        sums = np.zeros_like(centers)
-        np.add.at(sums, cells, points)
-        sizes = np.bincount(cells, minlength=len(centers))
-        centers = unit_rows(sums[sizes >= min(sizes.max(), _SAMPLES_PER_CELL // 4)])
-    return centers
-
-
-def _closest_center(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    chunks = np.array_split(points, len(points) // _ROWS_PER_CHUNK + 1)
-    return np.concatenate([(chunk @ centers.T).argmax(axis=1) for chunk in chunks])
-
-
-def _nearest_cell(centers: np.ndarray) -> Column:
-    @F.arrow_udf("int")
-    def nearest_cell(features: pa.Array) -> pa.Array:
-        return pa.array(_closest_center(to_matrix(features), centers), pa.int32())
-
-    return nearest_cell("features")
-
-
-def _route(centers: np.ndarray, n_probes: int | None = None) -> Column:
-    """The cells that a started query has yet to probe, nearest first.
-
-    A query whose list is not full ignores the limit, so that every list comes out complete.
-    """
-    if len(centers) < 2:
-        return F.expr("CAST(array() AS array<int>)")
-
-    def route_chunk(points: np.ndarray, own: np.ndarray, floors: np.ndarray) -> pa.Array:
-        rows = np.arange(len(points))
-        closeness = points @ centers.T
-        # Sines of the angle to the border with each cell, and of the angle within which a match must lie.
-        separation = np.sqrt(np.maximum(2 - 2 * centers[own] @ centers.T, 0)) + 1e-6
-        border = (closeness[rows, own][:, None] - closeness) / separation
-        reach = np.sqrt(1 - np.clip(floors - 1e-8, 0, 1) ** 2) + 1e-6
-        border[rows, own] = np.inf
-        nearest_first = np.argsort(-closeness, axis=1, kind="stable").astype(np.int32)
-        wanted = np.take_along_axis(border, nearest_first, axis=1) <= reach[:, None]
-        if n_probes is not None:
-            wanted &= (np.cumsum(wanted, axis=1) < n_probes) | np.isinf(floors)[:, None]
-        return to_lists(nearest_first[wanted], wanted.sum(axis=1))
-
-    @F.arrow_udf("array<int>")
-    def route(features: pa.Array, cell: pa.Array, floor: pa.Array) -> pa.Array:
-        columns = (unit_rows(to_matrix(features)), cell.to_numpy(), floor.to_numpy())
-        chunks = (np.array_split(column, len(cell) // _ROWS_PER_CHUNK + 1) for column in columns)
-        return pa.concat_arrays([route_chunk(*chunk) for chunk in zip(*chunks, strict=True)])
-
-    return route("features", "cell", "floor")

@@ -7,16 +7,19 @@ best `k` matches of each query, never the pairs that it compared.
 """
 
 import math
+from collections.abc import Iterator, Mapping
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelkin.functions.matrices import flat_values, list_sizes, to_lists, to_matrix, unit_rows
 from reelkin.functions.stars import DECIMALS
 from reelkin.functions.vectors import COSINE_EPSILON
+from reelkin.operators.relational import literal_rows
 from reelkin.session import core_count
 
 MAX_CELLS = 4096
@@ -26,7 +29,9 @@ TILE_VISITS = 32_768
 MERGE_FAN_IN = 1024
 
 _PAIRS_PER_CHUNK = 2**19
+_MIN_PAIRS_PER_TASK = 2 * 10**6
 _PAIRS_PER_TASK = 5 * 10**8
+_MAX_TASKS_PER_CORE = 64
 # Shipping one visit costs about as much as this many comparisons.
 _PAIRS_PER_VISIT = 3000
 # Exceeds the error of a single-precision product of two unit vectors.
@@ -36,21 +41,47 @@ _SCREEN_SLACK = 2e-5
 _TILE_SCHEMA = "id bigint, piece int, matches array<struct<negated_score: double, match_id: bigint>>"
 
 
-def best_matches(visits: DataFrame, members: DataFrame, k: int, cosine: bool) -> DataFrame:
+class _Layout(NamedTuple):
+    """How one cell is cut, and the numbers from which its tiles and pieces are counted."""
+
+    n_pieces: int
+    n_lanes: int
+    first_tile: int
+    first_piece: int
+
+
+def count_by_cell(rows: DataFrame) -> dict[int, int]:
+    """The number of rows in each of the at most `MAX_CELLS` cells."""
+    return dict(rows.groupBy("cell").count().collect())
+
+
+def best_matches(
+    visits: DataFrame,
+    n_visits: Mapping[int, int],
+    members: DataFrame,
+    n_members: Mapping[int, int],
+    k: int,
+    cosine: bool,
+) -> DataFrame:
     """`id` and `matches` of each query: its best `k` members in the cells that it visits.
 
     `members` has `cell`, `id` and `features`. `visits` has the same, a `floor` below which no score is of
-    interest, and the array of `banned` member ids. The score is the rounded cosine or the inner product.
-    Cell numbers are below `MAX_CELLS`. Both inputs are read twice.
+    interest, and the array of `banned` member ids. Each comes with its `count_by_cell`, or an upper bound of
+    it. The score is the rounded cosine or the inner product.
     """
     spark = visits.sparkSession
-    grid, n_tasks = _lay_out_tiles(visits, members)
+    grid, n_tasks = _lay_out_tiles(n_visits, n_members, core_count(spark))
     if not grid:
-        return spark.createDataFrame([], _TILE_SCHEMA).drop("piece").limit(0)
-    layout = F.broadcast(spark.createDataFrame(pa.Table.from_pylist(grid)))
-
-    def tiled(rows: DataFrame, piece: str, lane: str):
-        placed = rows.join(layout, "cell").selectExpr("*", f"{piece} AS piece_no", f"{lane} AS lane_no")
+        return literal_rows(spark, [], _TILE_SCHEMA).drop("piece")
+    # Rows of a cell that lacks either visits or members have no layout and drop out.
+    layouts = ", ".join(f"array{tuple(grid[cell])}" if cell in grid else "NULL" for cell in range(max(grid) + 1))
+
+    def tiled(rows: DataFrame, piece: str, lane: str) -> GroupedData:
+        placed = (
+            rows.selectExpr("*", f"get(array({layouts}), cell) AS layout")
+            .selectExpr("*", *(f"layout[{at}] AS {name}" for at, name in enumerate(_Layout._fields)))
+            .selectExpr("*", f"{piece} AS piece_no", f"{lane} AS lane_no")
+        )
         numbered = placed.selectExpr(
             "int(first_tile + piece_no * n_lanes + lane_no) AS tile",
             "int(first_piece + piece_no) AS piece",
@@ -63,7 +94,7 @@ def best_matches(visits: DataFrame, members: DataFrame, k: int, cosine: bool) ->
     targets = tiled(members, "pmod(xxhash64(id), n_pieces)", "explode(sequence(0, n_lanes - 1))")
     found = queries.cogroup(targets).applyInArrow(partial(_search_tile, k=k, cosine=cosine), _TILE_SCHEMA)
 
-    n_lists = sum(cell["n_pieces"] for cell in grid)
+    n_lists = sum(layout.n_pieces for layout in grid.values())
     while n_lists > MERGE_FAN_IN:
         found = merge_matches(found.withColumn("piece", F.expr(f"piece div {MERGE_FAN_IN}")), k, "piece")
         n_lists = math.ceil(n_lists / MERGE_FAN_IN)
@@ -88,34 +119,20 @@ def ranked_matches(found: DataFrame, owner: str, match: str, score: str) -> Data
     )
 
 
-def _lay_out_tiles(visits: DataFrame, members: DataFrame) -> tuple[list[dict[str, int]], int]:
-    """How to cut each of the at most `MAX_CELLS` cells, and how many tasks the tiles deserve."""
-    cells = (
-        visits.selectExpr("cell", "true AS is_visit")
-        .union(members.selectExpr("cell", "false AS is_visit"))
-        .groupBy("cell")
-        .agg(F.expr("count_if(is_visit) AS n_visits"), F.expr("count_if(NOT is_visit) AS n_members"))
-        .where("n_visits > 0 AND n_members > 0")
-        .selectExpr("*", f"double(n_visits) * (n_members + {_PAIRS_PER_VISIT}) AS work")
-        .collect()
-    )
-    cores = core_count(visits.sparkSession)
-    total_work = sum(cell.work for cell in cells)
-    n_tasks = cores * min(64, math.ceil(total_work / (_PAIRS_PER_TASK * cores)))
-    grid, n_tiles, n_all_pieces = [], 0, 0
+def _lay_out_tiles(n_visits: Mapping[int, int], n_members: Mapping[int, int], cores: int) -> tuple[dict[int, _Layout], int]:
+    """The layout of each cell that has work, and the number of tasks that all the work deserves."""
+    work = {
+        cell: n_visits[cell] * (size + _PAIRS_PER_VISIT) for cell, size in n_members.items() if size and n_visits.get(cell)
+    }
+    total_work = sum(work.values())
+    n_tasks = cores * min(_MAX_TASKS_PER_CORE, math.ceil(total_work / (_PAIRS_PER_TASK * cores)))
+    n_tasks = min(n_tasks, math.ceil(total_work / _MIN_PAIRS_PER_TASK))
+    grid, n_tiles, n_all_pieces = {}, 0, 0
     # Tiles are dealt to tasks in turn, so numbering the costly cells first evens out the tasks.
-    for cell in sorted(cells, key=lambda cell: (-cell.work, cell.cell)):
-        n_pieces = math.ceil(cell.n_members / TILE_MEMBERS)
-        n_lanes = max(math.ceil(cell.n_visits / TILE_VISITS), round(n_tasks * cell.work / total_work / n_pieces))
-        grid.append(
-            {
-                "cell": cell.cell,
-                "n_pieces": n_pieces,
-                "n_lanes": n_lanes,
-                "first_tile": n_tiles,
-                "first_piece": n_all_pieces,
-            }
-        )
+    for cell in sorted(work, key=lambda cell: (-work[cell], cell)):
+        n_pieces = math.ceil(n_members[cell] / TILE_MEMBERS)
+        n_lanes = max(math.ceil(n_visits[cell] / TILE_VISITS), round(n_tasks * work[cell] / total_work / n_pieces))
+        grid[cell] = _Layout(n_pieces, n_lanes, n_tiles, n_all_pieces)
         n_tiles += n_pieces * n_lanes
         n_all_pieces += n_pieces
     return grid, min(n_tasks, n_tiles)
@@ -162,7 +179,7 @@ def _screen(
     banned: tuple[np.ndarray, np.ndarray],
     k: int,
     cosine: bool,
-):
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Yield, for a few queries at a time, the rows and columns of all pairs that may be among the best `k`."""
     query_norms, target_norms = np.linalg.norm(queries, axis=1), np.linalg.norm(targets, axis=1)
     is_zero = query_norms == 0

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelkin.operators import parsing
 from reelkin.operators.catalog import genre_rows
-from reelkin.operators.relational import labelled_union, union_all
+from reelkin.operators.relational import combinations, labelled_union, union_all
 from reelkin.session import concurrently, for_each
 from reelkin.sources.deliveries import read_lines, read_unnumbered_lines
 from reelkin.sources.warehouse import Snapshot, Transaction, Warehouse
@@ -69,14 +69,20 @@ def write_database(changes: Transaction, movie_files: str | None, rating_files:
 def describe_database(tables: Snapshot) -> DataFrame:
     """Per loaded table: its rows, its distinct movies and the rejected lines of the delivery behind it."""
     quarantine = tables.read("quarantine")
-    described = {
-        name: union_all([tables.read(name).selectExpr("movie_id"), quarantine.where(f"source = '{source}'")]).selectExpr(
-            "count_if(reason IS NULL) AS n_rows", "count(DISTINCT movie_id) AS n_movies", "count(reason) AS n_rejected"
-        )
+    rows = {
+        name: union_all([tables.read(name).select("movie_id"), quarantine.where(f"source = '{source}'").select("reason")])
         for name, source in _SOURCE_OF_TABLE.items()
         if tables.has(name)
     }
-    return labelled_union(described, "table_name")
+    return (
+        union_all([labelled_union(rows, "table_name"), combinations(tables.spark, table_name=list(rows))])
+        .groupBy("table_name")
+        .agg(
+            F.expr("count(movie_id) AS n_rows"),
+            F.expr("count(DISTINCT movie_id) AS n_movies"),
+            F.expr("count(reason) AS n_rejected"),
+        )
+    )
 
 
 def _checked_lines(spark: SparkSession, movie_files: str | None, rating_files: str | None) -> dict[str, DataFrame]:

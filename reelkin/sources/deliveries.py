@@ -47,6 +47,7 @@ def number_lines(text: DataFrame) -> DataFrame:
     shifts = (
         lines.groupBy(*split)
         .agg(F.expr("count(*) AS n_lines"), F.expr("max(place) AS last_place"))
+        .coalesce(1)
         .selectExpr(
             *split,
             "sum(n_lines) OVER (ORDER BY file_path, split_start) - last_place AS id_shift",

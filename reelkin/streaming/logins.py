@@ -23,6 +23,7 @@ def start_login_answers(
     """
     data = ServingData.open(Warehouse(spark, warehouse_path))
     ready, recommender = data.is_ready(), data.recommender(top_n)
+    recommender.keep_prepared()
 
     def apply_batch(changes: Transaction, batch: DataFrame) -> None:
         requests = validate_requests(batch, ready)

@@ -22,7 +22,9 @@ def start_half_star_errors(
     """Keep the one row of `half_star_errors` at the totals and means over all test ratings so far."""
     tables = Warehouse(spark, warehouse_path)
     data, overall_mean = concurrently(
-        spark, lambda: ServingData.open(tables), lambda: materialize(evaluator_mean(tables.read_or_empty("ratings")))
+        spark,
+        lambda: ServingData.open(tables).stored(),
+        lambda: materialize(evaluator_mean(tables.read_or_empty("ratings"))),
     )
 
     def apply_batch(changes: Transaction, batch: DataFrame) -> None:
@@ -38,7 +40,7 @@ def start_daily_errors(spark: SparkSession, warehouse_path: str, output_path: st
 
     A late rating corrects its own day, however long ago that was published. Ratings without a time are left out.
     """
-    data = ServingData.open(Warehouse(spark, warehouse_path))
+    data = ServingData.open(Warehouse(spark, warehouse_path)).stored()
     keys = ("model", "epoch_day")
 
     def apply_batch(changes: Transaction, batch: DataFrame) -> None:

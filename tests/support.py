@@ -1,16 +1,53 @@
-"""Comparing results, and running SQL over a folder of tables."""
+"""Writing input tables, running SQL over them and comparing results."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 
 from reelkin.sources.schemas import INPUT_TABLES
 
 # One unit in the last of the nine decimals that scores are rounded to, plus floating-point noise.
 TOLERANCE = 1.1e-9
 
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "timestamp_ntz": pa.timestamp("us"),
+    "array<float>": pa.list_(pa.float32()),
+}
+
+
+def write_rows(path: Path, schema: str, rows) -> str:
+    """Write tuples as one Parquet file."""
+    fields = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(", "))])
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields), path)
+    return str(path)
+
+
+def write_tables(folder: Path, **tables) -> str:
+    """Write every input table; those that are not given are empty."""
+    for name, schema in INPUT_TABLES.items():
+        write_rows(folder / f"{name}.parquet", schema, tables.get(name, []))
+    return str(folder)
+
+
+def write_lines(path: Path, *lines: str) -> str:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(path)
+
+
+def read_rows(data_dir: str, name: str) -> list[tuple]:
+    return list(zip(*pq.read_table(Path(data_dir, f"{name}.parquet")).to_pydict().values()))
+
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement, with each input table in `data_dir` as a view."""
@@ -50,3 +87,13 @@ def assert_same_rows(actual, expected, tolerance: float = TOLERANCE) -> None:
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.column_names == expected.column_names
     assert_same_rows(*(list(zip(*table.to_pydict().values())) for table in (actual, expected)))
+
+
+def plan_of(frame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
+def vectors_of(frame) -> dict[int, np.ndarray]:
+    return {row.id: np.array(row.features) for row in frame.select("id", "features").collect()}

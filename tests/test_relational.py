@@ -1,0 +1,65 @@
+import pytest
+from pyspark.sql import functions as F
+
+from reelkin.operators.relational import common_elements, lookup, many_to_many, ranked_within, top_k
+from tests.support import assert_same_rows, plan_of
+
+
+@pytest.fixture
+def facts(spark):
+    """A third of the rows are identical copies with key 0; some keys are null or unknown."""
+    key = "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 50 != 1 THEN id % 200 END AS key"
+    return spark.range(0, 3000, 1, 12).selectExpr(key, "IF(id % 3 = 0, 0, id) AS value")
+
+
+def largest_share(frame) -> float:
+    sizes = [row[1] for row in frame.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salted_lookup_equals_a_plain_join(spark, facts, as_on_a_cluster, how):
+    table = spark.range(300).selectExpr("id % 150 AS key", "id AS label")
+    assert_same_rows(lookup(facts, table, "key", how), facts.join(table, "key", how).collect())
+
+
+def test_salted_lookup_spreads_a_hot_key_of_identical_rows(spark, facts, as_on_a_cluster, configure):
+    configure("spark.sql.shuffle.partitions", "24")
+    table = spark.range(200).selectExpr("id AS key", "id AS label")
+    assert largest_share(facts.join(table, "key")) > 1 / 3
+    assert largest_share(lookup(facts, table, "key")) < 1 / 6
+
+
+def test_lookup_broadcasts_only_a_table_of_checked_size(spark, facts):
+    assert "BroadcastHashJoin" in plan_of(lookup(facts, spark.range(10).toDF("key"), "key", "left"))
+    assert "BroadcastHashJoin" not in plan_of(lookup(facts, spark.range(10**9).toDF("key"), "key", "left"))
+
+
+def test_many_to_many_with_a_key_that_is_hot_on_both_sides(spark, facts, as_on_a_cluster):
+    other = spark.range(120).selectExpr("IF(id < 40, 0, id) AS key", "id AS label")
+    joined = many_to_many(facts, other, "key")
+    assert_same_rows(joined, facts.join(other, "key").collect())
+    assert largest_share(joined) < 1 / 3
+
+
+def test_common_elements_walks_either_side(spark, as_on_a_cluster):
+    sets = {1: range(200), 2: range(0, 300, 50), 3: [500], 4: range(0, 300, 50)}
+    rows = spark.createDataFrame([(key, item) for key, items in sets.items() for item in items], "key int, item int")
+    pairs = [(a, b) for a in range(1, 6) for b in range(1, 6)]
+    found = common_elements(
+        spark.createDataFrame(pairs, "a int, b int"), rows.toDF("a", "item"), rows.toDF("b", "item"), "item"
+    )
+    expected = [(a, b, item) for a, b in pairs for item in set(sets.get(a, ())) & set(sets.get(b, ()))]
+    assert_same_rows(found.select("a", "b", "item"), expected)
+
+
+def test_top_k_cuts_groups_before_the_shuffle(facts):
+    assert "row_number(), 5, Partial" in plan_of(top_k(facts, ["key"], "value DESC", 5))
+
+
+@pytest.mark.parametrize("keys", [["key"], []])
+def test_ranked_within_equals_a_window_when_groups_span_partitions(spark, as_on_a_cluster, keys):
+    rows = spark.range(2000).selectExpr("IF(id % 2 = 0, 7, id % 40) AS key", "id * 37 % 11 AS value", "id")
+    group = "PARTITION BY key" if keys else ""
+    expected = rows.selectExpr("*", f"row_number() OVER ({group} ORDER BY value DESC, id)", f"count(*) OVER ({group})")
+    assert_same_rows(ranked_within(rows, keys, ["-value", "id"]), expected.collect())
