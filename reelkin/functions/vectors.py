@@ -1,8 +1,11 @@
-"""Column expressions on taste vectors, all in double precision."""
+"""Column expressions on taste vectors. Products and lengths are taken in double precision."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelkin.functions.matrices import from_matrix, unit_rows
 from reelkin.functions.stars import DECIMALS
 from reelkin.settings import N_FACTORS
 
@@ -34,10 +37,18 @@ def cosine(left: str, right: str, left_norm: str, right_norm: str) -> Column:
 def random_direction(key: str, n_factors: int, seed: int) -> Column:
     """A unit vector of uniformly random direction that depends only on the value of `key` and the seed."""
 
-    def uniform(stream: int) -> str:
-        return f"((shiftrightunsigned(xxhash64({seed}L, {stream}, {key}, i), 12) + 0.5D) / {2**52}D)"
+    @F.arrow_udf("array<float>")
+    def directions(hashes: pa.Array) -> pa.Array:
+        radius, angle = np.split(_uniform_draws(hashes.to_numpy().view(np.uint64), 2 * n_factors), 2, axis=1)
+        gaussian = np.sqrt(-2 * np.log(radius)) * np.cos(2 * np.pi * angle)
+        return from_matrix(unit_rows(gaussian).astype(np.float32))
 
-    gaussian = f"sqrt(-2 * ln({uniform(0)})) * cos(2 * pi() * {uniform(1)})"
-    draws = f"array(transform(sequence(1, {n_factors}), i -> {gaussian}))"
-    length = "sqrt(aggregate(v, 0D, (sum, x) -> sum + x * x))"
-    return F.expr(f"transform({draws}, v -> zip_with(v, array_repeat({length}, size(v)), (x, n) -> x / n))[0]")
+    return directions(F.expr(f"xxhash64({seed}L, {key})"))
+
+
+def _uniform_draws(seeds: np.ndarray, n_draws: int) -> np.ndarray:
+    """Per seed, its first values in (0, 1) from the SplitMix64 generator, which can run for all seeds at once."""
+    bits = seeds[:, None] + np.arange(1, n_draws + 1, dtype=np.uint64) * 0x9E3779B97F4A7C15
+    bits = (bits ^ (bits >> 30)) * 0xBF58476D1CE4E5B9
+    bits = (bits ^ (bits >> 27)) * 0x94D049BB133111EB
+    return (((bits ^ (bits >> 31)) >> 12) + 0.5) / 2**52

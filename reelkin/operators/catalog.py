@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.cells import genre_pieces
-from reelkin.operators.relational import lookup, ranked_within
+from reelkin.operators.joins import lookup
+from reelkin.operators.ranking import ranked_within
 
 
 def genre_rows(movies: DataFrame) -> DataFrame:

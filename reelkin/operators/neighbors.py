@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.stars import is_finite
 from reelkin.functions.vectors import cosine, is_valid_vector, norm
-from reelkin.operators.relational import lookup, top_k, widen
+from reelkin.operators.joins import lookup, widen
+from reelkin.operators.ranking import top_k
 from reelkin.operators.search import nearest_neighbors
 from reelkin.settings import EXACT_SEARCH, N_FACTORS, N_NEIGHBORS, SearchSettings
 

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.stars import DECIMALS, clamp_stars, half_stars
+from reelkin.operators.frames import labelled_union, union_all
+from reelkin.operators.joins import build_side, lookup, screened, widen, with_sketch
 from reelkin.operators.ratings import PAIR, CurrentRatings, serving_mean
-from reelkin.operators.relational import labelled_union, lookup, union_all, widen
 from reelkin.settings import BASELINE, ITEM_BASED, SERVING_DEFAULT_STARS, USER_BASED
 
 _LIST_COLUMNS = ["rank AS neighbor_rank", "neighbor_id", "similarity"]
@@ -30,16 +31,18 @@ def neighbor_ratings(pairs: DataFrame, ratings: CurrentRatings, lists: Mapping[s
     probes = {}
     if ITEM_BASED in lists:
         similar_movies = lists[ITEM_BASED].selectExpr("id AS movie_id", *_LIST_COLUMNS)
-        probes[ITEM_BASED] = lookup(pairs, similar_movies, "movie_id").selectExpr(
+        asked = lookup(with_sketch(pairs, ratings.rows, *PAIR), similar_movies, "movie_id", like=pairs)
+        probes[ITEM_BASED] = screened(asked, "neighbor_id").selectExpr(
             "*", "0D AS center", "user_id AS rater_id", "neighbor_id AS rated_id"
         )
     if USER_BASED in lists:
-        centers = ratings.user_means.selectExpr("user_id AS neighbor_id", "mean_rating AS center")
-        similar_users = lookup(lists[USER_BASED].selectExpr("id AS user_id", *_LIST_COLUMNS), centers, "neighbor_id")
-        probes[USER_BASED] = lookup(pairs, similar_users, "user_id").selectExpr(
+        raters = with_sketch(ratings.user_means.selectExpr("user_id", "mean_rating AS center"), ratings.rows, *PAIR)
+        similar_users = lists[USER_BASED].selectExpr("id AS user_id", *_LIST_COLUMNS)
+        similar_users = lookup(similar_users, raters.withColumnRenamed("user_id", "neighbor_id"), "neighbor_id")
+        probes[USER_BASED] = screened(lookup(pairs, similar_users, "user_id"), "movie_id").selectExpr(
             "*", "neighbor_id AS rater_id", "movie_id AS rated_id"
         )
-    given = ratings.rows.selectExpr("user_id AS rater_id", "movie_id AS rated_id", "rating")
+    given = build_side(ratings.rows.selectExpr("user_id AS rater_id", "movie_id AS rated_id", "rating"))
     return labelled_union(probes, "model").join(given, ["rater_id", "rated_id"]).drop("rater_id", "rated_id")
 
 

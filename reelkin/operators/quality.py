@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from reelkin.functions.stars import is_finite
 from reelkin.functions.vectors import is_valid_vector, norm
 from reelkin.operators.catalog import genre_rows
+from reelkin.operators.frames import union_all
+from reelkin.operators.joins import lookup
 from reelkin.operators.neighbors import usable_links, valid_vectors
 from reelkin.operators.parsing import parse_movie_lines
 from reelkin.operators.ratings import PAIR, distinct_pairs, usable
-from reelkin.operators.relational import lookup, union_all
 from reelkin.settings import MAX_STARS, MIN_STARS, N_FACTORS, N_NEIGHBORS
 
 # The documented genre values, spelled exactly as the catalogue must spell them.
@@ -134,7 +135,7 @@ def holdout_categories(test_rows: DataFrame, history: DataFrame) -> DataFrame:
     trained = distinct_pairs(usable(history))
     tested = test_rows.groupBy(*PAIR, is_finite("rating").alias("has_rating")).agg(F.expr("count(*) AS n_rows"))
     for key in PAIR:
-        tested = lookup(tested, trained.selectExpr(key, f"true AS knows_{key}").distinct(), key, "left")
+        tested = lookup(tested, trained.selectExpr(key, f"true AS knows_{key}").distinct(), key, "left", like=test_rows)
     category = """CASE WHEN user_id IS NULL OR movie_id IS NULL OR has_rating IS NOT TRUE THEN 'unusable'
                        WHEN knows_pair THEN 'leaked'
                        WHEN knows_user_id AND knows_movie_id THEN 'warm'

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.stars import is_finite
-from reelkin.operators.relational import labelled_union
+from reelkin.operators.frames import labelled_union
 from reelkin.settings import EVALUATOR_DEFAULT_STARS, SERVING_DEFAULT_STARS
 from reelkin.sources.scratch import materialize
 

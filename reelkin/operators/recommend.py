@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.stars import nearest_half_star, ranking_score
 from reelkin.operators.catalog import known_movie_ids, with_titles
+from reelkin.operators.frames import labelled_union, union_all
+from reelkin.operators.joins import lookup, widen
 from reelkin.operators.predict import neighbor_ratings, serving_fallback
+from reelkin.operators.ranking import ranked_within, top_k
 from reelkin.operators.ratings import PAIR, CurrentRatings, serving_mean
-from reelkin.operators.relational import labelled_union, lookup, ranked_within, top_k, union_all, widen
-from reelkin.session import concurrently, for_each
+from reelkin.session import concurrently, core_count, estimated_bytes, for_each, shuffle_partitions
 from reelkin.settings import ITEM_BASED, TOP_N
 from reelkin.sources.scratch import materialize
 
@@ -30,6 +32,9 @@ SHELF_SIZE = 100_000
 # How many of the smallest movie ids are tried as fillers before a user's list is searched in depth.
 HEAD_SIZE = 256
 
+_RATINGS_PER_TASK = 25_000
+_MAX_TASKS_PER_CORE = 64
+
 # What a bundle says about its movies. Where bundles meet on a movie, the highest kind counts.
 _EVIDENCE, _FILLER, _RATED = range(3)
 
@@ -64,7 +69,7 @@ class Recommender:
         self.top_n = top_n
         self._head = [row.movie_id for row in head]
         self._n_shelves = max(1, math.ceil(self._n_known / shelf_size))
-        self._global_mean = overall.global_mean
+        self._n_ratings, self._global_mean = overall
         self._offers = {method: self._offered_by_neighbor(method) for method in lists}
 
     def keep_prepared(self) -> None:
@@ -124,7 +129,7 @@ class Recommender:
         fillers = audience.selectExpr(
             "user_id", "mean_rating", "0 AS shelf", f"{_FILLER} AS kind", f"slice({head}, 1, {depth}) AS movie_ids"
         )
-        scored = self._score(method, union_all([self._bundles(method, audience), fillers]))
+        scored = self._score(method, audience, union_all([self._bundles(method, audience), fillers]))
         return self._best(scored.where(f"score > fallback OR (score = fallback AND kind = {_FILLER})"))
 
     def _deep_lists(self, method: str, audience: DataFrame, pages: DataFrame) -> DataFrame:
@@ -136,7 +141,7 @@ class Recommender:
             "user_id", "mean_rating", f"explode(sequence(0, ({depth} - 1) div {len(self._head)})) AS page"
         )
         fillers = lookup(wanted, pages, "page").withColumn("kind", F.lit(_FILLER)).drop("page")
-        return self._best(self._score(method, union_all([bundles, fillers])))
+        return self._best(self._score(method, audience, union_all([bundles, fillers])))
 
     def _filler_pages(self) -> DataFrame:
         """All known movies in id order, cut into numbered pages."""
@@ -176,17 +181,26 @@ class Recommender:
         own = lookup(self.ratings.rows, audience, "user_id")
         if method == ITEM_BASED:
             sources = own.withColumnRenamed("movie_id", "neighbor_id")
+            everyones = self.ratings.rows.withColumnRenamed("movie_id", "neighbor_id")
         else:
-            neighbors = self._links(method).withColumnRenamed("id", "user_id").join(audience, "user_id")
+            everyones = self._links(method).withColumnRenamed("id", "user_id")
             centers = self.ratings.user_means.selectExpr("user_id AS neighbor_id", "mean_rating AS center")
-            sources = lookup(neighbors, centers, "neighbor_id")
-        evidence = lookup(sources, self._offers[method], "neighbor_id")
+            sources = lookup(everyones.join(audience, "user_id"), centers, "neighbor_id", like=everyones)
+        evidence = lookup(sources, self._offers[method], "neighbor_id", like=everyones)
         rated = own.select("user_id", "mean_rating", self._shelf("movie_id"), F.expr("array(movie_id) AS movie_ids"))
         return union_all(
             [evidence.selectExpr("* EXCEPT (neighbor_id)", f"{_EVIDENCE} AS kind"), rated.selectExpr("*", f"{_RATED} AS kind")]
         )
 
-    def _score(self, method: str, bundles: DataFrame) -> DataFrame:
+    def _n_tasks(self, audience: DataFrame) -> int:
+        """Tasks for an audience by its share of the ratings. The shuffled bytes would understate the work."""
+        spark = audience.sparkSession
+        share = min(1, estimated_bytes(audience) / estimated_bytes(self.ratings.user_means))
+        cores = core_count(spark)
+        n_waves = math.ceil(share * self._n_ratings / (_RATINGS_PER_TASK * cores))
+        return min(cores * max(1, n_waves), max(cores * _MAX_TASKS_PER_CORE, shuffle_partitions(spark)))
+
+    def _score(self, method: str, audience: DataFrame, bundles: DataFrame) -> DataFrame:
         """The `score` and the user's `fallback` score for each unrated movie in the bundles."""
         amount = "amounts[slot]"
         if method == ITEM_BASED:
@@ -196,7 +210,7 @@ class Recommender:
             estimate = f"coalesce(mean_rating, 0) + {shift}"
         fallback = serving_fallback(method, F.lit(self._global_mean))
         return (
-            bundles.repartition("user_id", "shelf")
+            bundles.repartition(self._n_tasks(audience), "user_id", "shelf")
             # Adding up one user after the other keeps the active part of the hash table in the CPU cache.
             .sortWithinPartitions("user_id")
             .selectExpr("*", "posexplode(movie_ids) AS (slot, movie_id)")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from reelkin.functions.matrices import to_matrix, unit_rows
 from reelkin.functions.vectors import norm
 from reelkin.operators.centers import fit_centers, further_cells, nearest_cell, sample_directions
-from reelkin.operators.relational import top_k
+from reelkin.operators.ranking import top_k
 from reelkin.operators.tiles import MAX_CELLS, best_matches, count_by_cell, merge_matches, ranked_matches, with_floor
 from reelkin.session import concurrently
 from reelkin.settings import APPROXIMATE_SEARCH, SearchSettings
@@ -131,7 +131,7 @@ def _without_surplus_copies(vectors: DataFrame, n_kept: int, exact: bool) -> Dat
     vectors of the same direction as copies, unless they are so short that their length affects the cosine.
     """
     direction = "IF(length < 0.01, features, transform(features, x -> float(rint(x / length * 1e6))))"
-    keyed = vectors.withColumn("length", norm("features")).selectExpr(
-        "id", "features", f"{'features' if exact else f'xxhash64({direction})'} AS original"
-    )
-    return top_k(keyed, ["original"], "id", n_kept).select("id", "features")
+    compared = vectors.withColumn("length", norm("features")).withColumn("shape", F.expr("features" if exact else direction))
+    # Sorting by a 128-bit digest is many times faster than sorting by the arrays themselves.
+    digested = compared.selectExpr("id", "features", "xxhash64(0, shape) AS high", "xxhash64(1, shape) AS low")
+    return top_k(digested, ["high", "low"], "id", n_kept).select("id", "features")

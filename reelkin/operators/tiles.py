@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from reelkin.functions.matrices import flat_values, list_sizes, to_lists, to_matrix, unit_rows
 from reelkin.functions.stars import DECIMALS
 from reelkin.functions.vectors import COSINE_EPSILON
-from reelkin.operators.relational import literal_rows
+from reelkin.operators.frames import literal_rows
 from reelkin.session import core_count
 
 MAX_CELLS = 4096

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelkin.errors import DuplicateKeyError
+from reelkin.operators.frames import labelled_union
 from reelkin.operators.quality import neighbor_table_audit
-from reelkin.operators.relational import labelled_union
 from reelkin.settings import N_NEIGHBORS, SIDES
 from reelkin.sources.scratch import materialize
 from reelkin.sources.warehouse import Warehouse

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelkin.operators import parsing
 from reelkin.operators.catalog import genre_rows
-from reelkin.operators.relational import combinations, labelled_union, union_all
+from reelkin.operators.frames import combinations, labelled_union, union_all
 from reelkin.session import concurrently, for_each
 from reelkin.sources.deliveries import read_lines, read_unnumbered_lines
 from reelkin.sources.warehouse import Snapshot, Transaction, Warehouse

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelkin.operators import quality
-from reelkin.operators.relational import labelled_union
+from reelkin.operators.frames import labelled_union
 from reelkin.plans import audit
 from reelkin.queries.inputs import Inputs
 from reelkin.settings import SIDES

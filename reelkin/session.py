@@ -1,4 +1,4 @@
-"""Starting a Spark session and running independent jobs in it side by side."""
+"""Starting a Spark session, asking it about sizes, and running independent jobs in it side by side."""
 
 import contextvars
 from collections.abc import Callable, Iterable, Mapping
@@ -7,7 +7,7 @@ from functools import partial
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 K = TypeVar("K")
 V = TypeVar("V")
@@ -34,6 +34,20 @@ def core_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's `spark.sql.autoBroadcastJoinThreshold` in bytes."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def estimated_bytes(frame: DataFrame) -> int:
+    """Spark's size estimate, which costs no job: file sizes for scans, and a generous upper bound after joins."""
+    return int(frame._jdf.queryExecution().analyzed().stats().sizeInBytes())
+
+
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark jobs together and return their results in order.
 

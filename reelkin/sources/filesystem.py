@@ -1,6 +1,13 @@
 """Small file operations on whatever storage Spark itself can reach."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def write_parquet(frame: DataFrame, folder: str) -> None:
+    """Write a new Parquet folder."""
+    # Vector elements never repeat, and finding that out makes Parquet's dictionary encoder extremely slow.
+    has_vectors = any(kind in ("array<float>", "array<double>") for _, kind in frame.dtypes)
+    frame.write.option("parquet.enable.dictionary", not has_vectors).parquet(folder)
 
 
 class StoragePath:

@@ -9,7 +9,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from reelkin.errors import ConfigurationError
-from reelkin.sources.filesystem import StoragePath
+from reelkin.sources.filesystem import StoragePath, write_parquet
 
 _scoped_folders: ContextVar[list[StoragePath] | None] = ContextVar("scoped_folders", default=None)
 
@@ -56,5 +56,5 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     location = f"{scratch_folder(spark)}/rows"
-    frame.write.parquet(location)
+    write_parquet(frame, location)
     return spark.read.schema(frame.schema).parquet(location)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.errors import ConcurrentWriteError, MissingTableError
-from reelkin.sources.filesystem import StoragePath
+from reelkin.sources.filesystem import StoragePath, write_parquet
 from reelkin.sources.schemas import INPUT_TABLES
 from reelkin.sources.scratch import scratch_folder
 
@@ -188,7 +188,7 @@ class Transaction(Snapshot):
 
     def _write(self, name: str, rows: DataFrame) -> str:
         folder = _unused_folder(name)
-        rows.write.parquet(str(self._path(folder)))
+        write_parquet(rows, str(self._path(folder)))
         return folder
 
     def _first_outgrown_layer(self, table: _Table) -> int:

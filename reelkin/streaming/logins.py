@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reelkin.operators.joins import lookup
 from reelkin.operators.logins import accepted_users, validate_requests
-from reelkin.operators.relational import lookup
 from reelkin.plans.serving import ServingData
 from reelkin.settings import METHODS, TOP_N
 from reelkin.sources import schemas

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from reelkin.operators import evaluate
+from reelkin.operators.frames import add_up
 from reelkin.operators.ratings import evaluator_mean
-from reelkin.operators.relational import add_up
 from reelkin.plans.serving import ServingData
 from reelkin.session import concurrently
 from reelkin.sources import schemas

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from reelkin.operators import relational
+from reelkin.operators import joins
 from reelkin.session import build_session
 from tests import odd_tables
 from tests.support import write_tables
@@ -66,5 +66,5 @@ def as_on_a_cluster(configure, monkeypatch: pytest.MonkeyPatch) -> None:
     """Makes small tables take the paths meant for large ones: no broadcasts, salted keys, many partitions."""
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    monkeypatch.setattr(relational, "MIN_BYTES_TO_SALT", 0)
-    monkeypatch.setattr(relational, "ROWS_PER_PART", 10)
+    monkeypatch.setattr(joins, "MIN_BYTES_TO_SALT", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_PART", 10)

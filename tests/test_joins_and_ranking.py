@@ -1,7 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from reelkin.operators.relational import common_elements, lookup, many_to_many, ranked_within, top_k
+from reelkin.operators.joins import common_elements, lookup, many_to_many
+from reelkin.operators.ranking import ranked_within, top_k
 from tests.support import assert_same_rows, plan_of
 
 

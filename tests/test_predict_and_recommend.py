@@ -4,11 +4,11 @@ import math
 
 import pytest
 
+from reelkin.operators.frames import literal_rows
 from reelkin.operators.neighbors import ranked_lists
 from reelkin.operators.predict import half_star_predictions, serving_predictions
-from reelkin.operators.ratings import CurrentRatings, evaluator_mean
+from reelkin.operators.ratings import evaluator_mean
 from reelkin.operators.recommend import Recommender
-from reelkin.operators.relational import literal_rows
 from reelkin.queries import evaluation, evaluation_sql, neighbors, neighbors_sql, predictions, predictions_sql
 from reelkin.queries.inputs import Inputs
 from reelkin.queries.recommendations_sql import ITEM_RECOMMENDATIONS, USER_RECOMMENDATIONS

@@ -6,7 +6,7 @@ from urllib.parse import urlparse
 import pytest
 
 from reelkin.errors import ConcurrentWriteError, ConfigurationError, MissingTableError
-from reelkin.operators.relational import literal_rows
+from reelkin.operators.frames import literal_rows
 from reelkin.session import concurrently
 from reelkin.sources import schemas
 from reelkin.sources.deliveries import fingerprint, read_lines
