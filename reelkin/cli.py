@@ -62,6 +62,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "requests": {"help": "Parquet table of login requests"},
     "arrivals": {"help": "folder in which new files arrive"},
     "side": {"choices": SIDES},
+    "table": {"help": "name of a table in the warehouse"},
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": ", ".join(sorted(QUERIES))},
     "strict": {"action": "store_true", "help": "fail on the first rejected line"},
     "means": {"action": "store_true", "help": "maintain the users' means too"},
@@ -260,6 +261,18 @@ def build_parser() -> argparse.ArgumentParser:
         f"warehouse output {_STREAM} --top-n",
         lambda spark, a: start_login_answers(spark, a.warehouse, a.output, _arrivals(a), a.top_n),
     )
+    add(
+        "table",
+        "show or export a published table",
+        "warehouse table --save",
+        lambda spark, a: Warehouse(spark, a.warehouse).read(a.table),
+    )
+    add(
+        "unused",
+        "list the folders that the newest version no longer needs",
+        "warehouse",
+        lambda spark, a: "\n".join(Warehouse(spark, a.warehouse).unused_folders()),
+    )
     add(
         "query",
         "run a ready-made analysis, which changes nothing",

@@ -14,13 +14,34 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.stars import DECIMALS, clamp_stars, half_stars
 from reelkin.operators.frames import labelled_union, union_all
-from reelkin.operators.joins import build_side, lookup, screened, widen, with_sketch
-from reelkin.operators.ratings import PAIR, CurrentRatings, serving_mean
+from reelkin.operators.joins import build_side, fits_broadcast, lookup, screened, widen, with_sketch
+from reelkin.operators.ratings import PAIR, CurrentRatings
+from reelkin.session import estimated_bytes
 from reelkin.settings import BASELINE, ITEM_BASED, SERVING_DEFAULT_STARS, USER_BASED
+from reelkin.sources.scratch import materialize
+
+# A request counts as small up to this share of the size of the ratings.
+SMALL_REQUEST = 0.001
 
 _LIST_COLUMNS = ["rank AS neighbor_rank", "neighbor_id", "similarity"]
 
 
+def narrowed_to(
+    asking: DataFrame, ratings: CurrentRatings, lists: Mapping[str, DataFrame]
+) -> tuple[CurrentRatings, Mapping[str, DataFrame]]:
+    """Just the ratings and user lists that bear on the `user_id` values in `asking`, if those are few.
+
+    A small request, such as a micro-batch, then costs one scan of the large tables and no shuffle of them.
+    """
+    if fits_broadcast(ratings.rows) or estimated_bytes(asking) > SMALL_REQUEST * estimated_bytes(ratings.rows):
+        return ratings, lists
+    raters = asking.select("user_id").distinct()
+    if USER_BASED in lists:
+        lists = {**lists, USER_BASED: materialize(lookup(lists[USER_BASED], raters.toDF("id"), "id", "left_semi"))}
+        raters = raters.union(lists[USER_BASED].select("neighbor_id")).distinct()
+    return ratings.of_users(raters), lists
+
+
 def neighbor_ratings(pairs: DataFrame, ratings: CurrentRatings, lists: Mapping[str, DataFrame]) -> DataFrame:
     """The ratings that bear on each pair: one row per pair, `model` and neighbour that supplies one.
 
@@ -59,6 +80,7 @@ def estimate_ratings(
     is null without evidence, which includes evidence of zero weight; `n_support` counts the neighbours that
     supply a rating. `n_ratings` and `mean_rating` describe the user.
     """
+    ratings, lists = narrowed_to(pairs, ratings, lists)
     pairs = widen(pairs.select(*PAIR))
     models = [BASELINE, *lists] if baseline else list(lists)
     # One blank row per pair and model carries the user's mean and keeps pairs without evidence.
@@ -97,7 +119,7 @@ def serving_predictions(
 
     With `baseline`, a third model always predicts the global mean.
     """
-    global_mean = serving_mean(ratings.rows).select("global_mean").scalar()
+    global_mean = ratings.overall.select("global_mean").scalar()
     prediction = global_mean if baseline else F.lit(None)
     for method in lists:
         served = clamp_stars(F.coalesce("estimate", serving_fallback(method, global_mean)))

@@ -1,14 +1,16 @@
 """Checks of the rules that the tables are meant to keep but that Parquet cannot enforce."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.stars import is_finite
 from reelkin.functions.vectors import is_valid_vector, norm
 from reelkin.operators.catalog import genre_rows
-from reelkin.operators.frames import union_all
+from reelkin.operators.frames import combinations, labelled_union, union_all
 from reelkin.operators.joins import lookup
-from reelkin.operators.neighbors import usable_links, valid_vectors
+from reelkin.operators.neighbors import NEIGHBOR_KEY, usable_links, valid_vectors
 from reelkin.operators.parsing import parse_movie_lines
 from reelkin.operators.ratings import PAIR, distinct_pairs, usable
 from reelkin.settings import MAX_STARS, MIN_STARS, N_FACTORS, N_NEIGHBORS
@@ -99,7 +101,10 @@ def neighbor_table_audit(neighbors: DataFrame, list_size: int = N_NEIGHBORS) ->
             F.expr("count_if(id = neighbor_id) AS n_self"),
         )
         .selectExpr(
-            "*", "1 AS n_ids", f"int(n_rows < {list_size}) AS n_short_lists", f"int(n_rows > {list_size}) AS n_long_lists"
+            "*",
+            "1 AS n_ids",
+            f"int(n_rows < {list_size}) AS n_short_lists",
+            f"int(n_rows > {list_size}) AS n_long_lists",
         )
     )
     per_pair = (
@@ -171,3 +176,43 @@ def coverage_gaps(side: str, history: DataFrame, vectors: DataFrame, neighbors:
         )
         .where("NOT (n_ratings > 0 AND has_vector AND has_list)")
     )
+
+
+def table_sizes(ids: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table, its rows and its distinct users and movies. `ids` has each table's `user_id` and `movie_id`."""
+    spark = next(iter(ids.values())).sparkSession
+    rows = labelled_union(ids, "table_name").selectExpr("*", "posexplode(array(user_id, movie_id)) AS (at, id)")
+    per_id = rows.groupBy("table_name", "at", "id").agg(F.expr("count(*) AS n"))
+    return (
+        union_all([per_id, combinations(spark, table_name=list(ids))])
+        .groupBy("table_name")
+        .agg(
+            F.expr("coalesce(sum(n) FILTER (WHERE at = 0), 0) AS n_rows"),
+            F.expr("count(id) FILTER (WHERE at = 0) AS n_users"),
+            F.expr("count(id) FILTER (WHERE at = 1) AS n_movies"),
+        )
+    )
+
+
+def rule_violations(
+    movies: DataFrame, genres: DataFrame, history: DataFrame, neighbors: Mapping[str, DataFrame]
+) -> DataFrame:
+    """Per key, foreign key and value domain of the tables, the number of rows that break it."""
+
+    def surplus_rows(table: DataFrame, *key: str) -> DataFrame:
+        return table.groupBy(*key).agg(F.expr("count(*) - 1 AS n"))
+
+    def uncatalogued_rows(table: DataFrame) -> DataFrame:
+        per_movie = table.where("movie_id IS NOT NULL").groupBy("movie_id").agg(F.expr("count(*) AS n"))
+        return per_movie.join(movies, "movie_id", "left_anti")
+
+    broken = {
+        "movies_are_unique": surplus_rows(movies, "movie_id"),
+        "genres_name_a_movie": uncatalogued_rows(genres),
+        "genres_are_documented": genres.where(~F.col("genre").isin(*KNOWN_GENRES)).selectExpr("1L AS n"),
+        "ratings_name_a_movie": uncatalogued_rows(history),
+        "ratings_are_valid": faulty_ratings(history).selectExpr("1L AS n"),
+        **{f"{side}_neighbors_are_unique": surplus_rows(table, *NEIGHBOR_KEY) for side, table in neighbors.items()},
+    }
+    counted = {rule: rows.selectExpr("coalesce(sum(n), 0) AS n_violations") for rule, rows in broken.items()}
+    return labelled_union(counted, "rule")

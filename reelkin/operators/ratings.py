@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.stars import is_finite
 from reelkin.operators.frames import labelled_union
+from reelkin.operators.joins import lookup
 from reelkin.settings import EVALUATOR_DEFAULT_STARS, SERVING_DEFAULT_STARS
 from reelkin.sources.scratch import materialize
 
@@ -86,17 +87,18 @@ def evaluator_fallbacks(history: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class CurrentRatings:
-    """One `rating` per `user_id` and `movie_id`, with the users' means."""
+    """One `rating` per `user_id` and `movie_id`, with the users' means and the one row of `serving_mean`."""
 
     rows: DataFrame
     user_means: DataFrame
+    overall: DataFrame
     is_stored: bool = False
 
     @classmethod
     def of(cls, current: DataFrame, is_stored: bool = False) -> "CurrentRatings":
         """From usable rows that are unique by user and movie; `is_stored` if they are a plain table scan."""
         rows = current.select(*PAIR, "rating")
-        return cls(rows, user_means(rows), is_stored)
+        return cls(rows, user_means(rows), serving_mean(rows), is_stored)
 
     @classmethod
     def from_history(cls, history: DataFrame) -> "CurrentRatings":
@@ -106,3 +108,8 @@ class CurrentRatings:
     def stored(self) -> "CurrentRatings":
         """The same ratings computed once, for use in several jobs."""
         return self if self.is_stored else self.of(materialize(self.rows), is_stored=True)
+
+    def of_users(self, users: DataFrame) -> "CurrentRatings":
+        """The stored ratings of some users only. The global mean stays that of everyone."""
+        rows = materialize(lookup(self.rows, users, "user_id", "left_semi"))
+        return CurrentRatings(rows, user_means(rows), self.overall, is_stored=True)

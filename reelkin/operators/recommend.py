@@ -21,13 +21,15 @@ from reelkin.functions.stars import nearest_half_star, ranking_score
 from reelkin.operators.catalog import known_movie_ids, with_titles
 from reelkin.operators.frames import labelled_union, union_all
 from reelkin.operators.joins import lookup, widen
-from reelkin.operators.predict import neighbor_ratings, serving_fallback
+from reelkin.operators.predict import narrowed_to, neighbor_ratings, serving_fallback
 from reelkin.operators.ranking import ranked_within, top_k
-from reelkin.operators.ratings import PAIR, CurrentRatings, serving_mean
+from reelkin.operators.ratings import PAIR, CurrentRatings
 from reelkin.session import concurrently, core_count, estimated_bytes, for_each, shuffle_partitions
 from reelkin.settings import ITEM_BASED, TOP_N
 from reelkin.sources.scratch import materialize
 
+LIST_KEY = ["user_id", "method"]
+
 SHELF_SIZE = 100_000
 # How many of the smallest movie ids are tried as fillers before a user's list is searched in depth.
 HEAD_SIZE = 256
@@ -61,7 +63,7 @@ class Recommender:
             lambda: materialize(ratings.user_means),
             self._known.count,
             self._known.orderBy("movie_id").limit(head_size).collect,
-            serving_mean(ratings.rows).first,
+            ratings.overall.first,
         )
         self.ratings = replace(ratings, user_means=means)
         self.movies = movies
@@ -70,16 +72,6 @@ class Recommender:
         self._head = [row.movie_id for row in head]
         self._n_shelves = max(1, math.ceil(self._n_known / shelf_size))
         self._n_ratings, self._global_mean = overall
-        self._offers = {method: self._offered_by_neighbor(method) for method in lists}
-
-    def keep_prepared(self) -> None:
-        """Store what all audiences share, which pays off if many of them follow."""
-        spark = self.movies.sparkSession
-        self._offers, self.lists = concurrently(
-            spark,
-            lambda: for_each(spark, self.lists, lambda method: materialize(self._offers[method])),
-            lambda: for_each(spark, self.lists, lambda method: materialize(self.lists[method])),
-        )
 
     def top_movies(self, users: DataFrame | Mapping[str, DataFrame] | None = None) -> DataFrame:
         """`user_id`, `method`, `rank`, `movie_id`, `score` and `used_fallback` of each list entry.
@@ -91,16 +83,14 @@ class Recommender:
         quick = {method: self._quick_lists(method, audience) for method, audience in audiences.items()}
         found = materialize(labelled_union(quick, "method"))
 
-        owner = ["user_id", "method"]
-        complete = found.where(f"rank = {self.top_n}").select(*owner)
-        unsettled = labelled_union(audiences, "method").join(complete, owner, "left_anti")
+        complete = found.where(f"rank = {self.top_n}").select(*LIST_KEY)
+        unsettled = labelled_union(audiences, "method").join(complete, LIST_KEY, "left_anti")
         if self._head and not unsettled.isEmpty():
-            unsettled, pages = concurrently(found.sparkSession, lambda: materialize(unsettled), self._filler_pages)
-            deep = for_each(
-                found.sparkSession, audiences, lambda method: self._deep_lists(method, _of_method(unsettled, method), pages)
-            )
-            found = materialize(found.join(complete, owner, "left_semi").unionByName(labelled_union(deep, "method")))
-        return found.select(*owner, "rank", "movie_id", "score", "used_fallback")
+            spark = found.sparkSession
+            unsettled, pages = concurrently(spark, lambda: materialize(unsettled), self._filler_pages)
+            deep = for_each(spark, audiences, lambda method: self._deep_lists(method, unsettled, pages))
+            found = materialize(found.join(complete, LIST_KEY, "left_semi").unionByName(labelled_union(deep, "method")))
+        return found.select(*LIST_KEY, "rank", "movie_id", "score", "used_fallback")
 
     def titled_top_movies(self, users: DataFrame | Mapping[str, DataFrame] | None = None) -> DataFrame:
         """`top_movies` as users see them, with the `title` (null if unknown) and a half-star `display_score`."""
@@ -124,7 +114,7 @@ class Recommender:
         a higher score or a tried movie with that same score. A list that comes out full is final.
         """
         head = f"CAST(array({', '.join(f'{movie_id}L' for movie_id in self._head)}) AS array<bigint>)"
-        # Newcomers get the whole head: evidence around a mean of 0 only ever scores below their fallback.
+        # Newcomers, whose count is null, get the whole head: evidence around a mean of 0 seldom beats a fallback.
         depth = f"int(least(n_ratings + {3 * self.top_n}, {len(self._head)}))"
         fillers = audience.selectExpr(
             "user_id", "mean_rating", "0 AS shelf", f"{_FILLER} AS kind", f"slice({head}, 1, {depth}) AS movie_ids"
@@ -132,8 +122,9 @@ class Recommender:
         scored = self._score(method, audience, union_all([self._bundles(method, audience), fillers]))
         return self._best(scored.where(f"score > fallback OR (score = fallback AND kind = {_FILLER})"))
 
-    def _deep_lists(self, method: str, audience: DataFrame, pages: DataFrame) -> DataFrame:
+    def _deep_lists(self, method: str, unsettled: DataFrame, pages: DataFrame) -> DataFrame:
         """Whole lists, trying `top_n` more fillers than the user has rated and scored movies."""
+        audience = _of_method(unsettled, method)
         bundles = materialize(self._bundles(method, audience))
         taken = bundles.groupBy("user_id").agg(F.expr("sum(size(movie_ids)) AS n_taken"))
         depth = f"least(coalesce(n_taken, 0) + {self.top_n}, {self._n_known})"
@@ -146,50 +137,43 @@ class Recommender:
     def _filler_pages(self) -> DataFrame:
         """All known movies in id order, cut into numbered pages."""
         placed = ranked_within(self._known, [], ["movie_id"])
-        paged = placed.groupBy(F.expr(f"(rank - 1) div {len(self._head)} AS page"), self._shelf("movie_id"))
+        paged = placed.groupBy(F.expr(f"(rank - 1) div {len(self._head)} AS page"), self._shelf())
         return materialize(paged.agg(F.expr("collect_list(movie_id) AS movie_ids")))
 
-    def _shelf(self, movie: str) -> Column:
-        """The shelf of a movie. The smallest ids share shelf 0, so that a user's fillers are one bundle."""
+    def _shelf(self) -> Column:
+        """The shelf of `movie_id`. The smallest ids share shelf 0, so that a user's fillers are one bundle."""
         last_of_head = max(self._head, default=0)
-        return F.expr(f"IF({movie} <= {last_of_head}L, 0, int(pmod(xxhash64({movie}), {self._n_shelves}))) AS shelf")
-
-    def _links(self, method: str) -> DataFrame:
-        return self.lists[method].where("similarity != 0").select("id", "neighbor_id", "similarity")
-
-    def _offered_by_neighbor(self, method: str) -> DataFrame:
-        """Per `neighbor_id` and shelf, the candidates that it speaks for: parallel `movie_ids` and `amounts`.
-
-        A movie offers the known movies that list it, with their similarity; a user offers their ratings.
-        """
-        if method == ITEM_BASED:
-            offers = self._links(method).toDF("movie_id", "neighbor_id", "amount").join(self._known, "movie_id", "left_semi")
-        else:
-            offers = self.ratings.rows.selectExpr("movie_id", "user_id AS neighbor_id", "rating AS amount")
-        packed = (
-            offers.select("*", self._shelf("movie_id"))
-            # Lists gain nothing from being collected in parts before the shuffle.
-            .repartition("neighbor_id", "shelf")
-            .groupBy("neighbor_id", "shelf")
-            .agg(F.expr("collect_list(struct(movie_id, amount)) AS entries"))
-        )
-        return packed.selectExpr("neighbor_id", "shelf", "entries.movie_id AS movie_ids", "entries.amount AS amounts")
+        return F.expr(f"IF(movie_id <= {last_of_head}L, 0, int(pmod(xxhash64(movie_id), {self._n_shelves}))) AS shelf")
 
     def _bundles(self, method: str, audience: DataFrame) -> DataFrame:
         """For each user, the movies that the user has rated and the movies with neighbour evidence."""
+        ratings, lists = narrowed_to(audience, self.ratings, {method: self.lists[method]})
+        links = lists[method].where("similarity != 0").select("id", "neighbor_id", "similarity")
         audience = audience.select("user_id", "mean_rating")
-        own = lookup(self.ratings.rows, audience, "user_id")
+        own = lookup(ratings.rows, audience, "user_id")
         if method == ITEM_BASED:
-            sources = own.withColumnRenamed("movie_id", "neighbor_id")
-            everyones = self.ratings.rows.withColumnRenamed("movie_id", "neighbor_id")
+            # Each rated movie speaks for the known movies that list it.
+            listers = links.join(self._known.toDF("id"), "id", "left_semi").select("neighbor_id", "id", "similarity")
+            evidence = lookup(own, self._packed(listers, "movie_id"), "movie_id", like=ratings.rows).drop("movie_id")
         else:
-            everyones = self._links(method).withColumnRenamed("id", "user_id")
-            centers = self.ratings.user_means.selectExpr("user_id AS neighbor_id", "mean_rating AS center")
-            sources = lookup(everyones.join(audience, "user_id"), centers, "neighbor_id", like=everyones)
-        evidence = lookup(sources, self._offers[method], "neighbor_id", like=everyones)
-        rated = own.select("user_id", "mean_rating", self._shelf("movie_id"), F.expr("array(movie_id) AS movie_ids"))
-        return union_all(
-            [evidence.selectExpr("* EXCEPT (neighbor_id)", f"{_EVIDENCE} AS kind"), rated.selectExpr("*", f"{_RATED} AS kind")]
+            # Each neighbour speaks for the movies that they have rated.
+            centers = ratings.user_means.selectExpr("user_id AS neighbor_id", "mean_rating AS center")
+            evidence = links.withColumnRenamed("id", "user_id").join(audience, "user_id")
+            for table in (centers, self._packed(ratings.rows, "neighbor_id")):
+                evidence = lookup(evidence, table, "neighbor_id", like=links)
+        rated = own.select("user_id", "mean_rating", self._shelf(), F.expr("array(movie_id) AS movie_ids"))
+        return union_all([evidence.withColumn("kind", F.lit(_EVIDENCE)), rated.withColumn("kind", F.lit(_RATED))])
+
+    def _packed(self, entries: DataFrame, key: str) -> DataFrame:
+        """Rows of a key, a movie and an amount, as parallel arrays `movie_ids` and `amounts` per key and shelf."""
+        return (
+            entries.toDF("key", "movie_id", "amount")
+            .select("*", self._shelf())
+            # Lists gain nothing from being collected in parts before the shuffle.
+            .repartition("key", "shelf")
+            .groupBy("key", "shelf")
+            .agg(F.expr("collect_list(struct(movie_id, amount)) AS entries"))
+            .selectExpr(f"key AS {key}", "shelf", "entries.movie_id AS movie_ids", "entries.amount AS amounts")
         )
 
     def _n_tasks(self, audience: DataFrame) -> int:
@@ -217,7 +201,8 @@ class Recommender:
             .groupBy("user_id", "shelf", "mean_rating", "movie_id")
             .agg(F.expr(f"{estimate} AS estimate"), F.expr("max(kind) AS kind"))
             .where(f"kind != {_RATED}")
-            .withColumns({"score": ranking_score(F.coalesce("estimate", fallback)), "fallback": ranking_score(fallback)})
+            .withColumn("score", ranking_score(F.coalesce("estimate", fallback)))
+            .withColumn("fallback", ranking_score(fallback))
         )
 
     def _best(self, scored: DataFrame) -> DataFrame:

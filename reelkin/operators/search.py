@@ -131,7 +131,8 @@ def _without_surplus_copies(vectors: DataFrame, n_kept: int, exact: bool) -> Dat
     vectors of the same direction as copies, unless they are so short that their length affects the cosine.
     """
     direction = "IF(length < 0.01, features, transform(features, x -> float(rint(x / length * 1e6))))"
-    compared = vectors.withColumn("length", norm("features")).withColumn("shape", F.expr("features" if exact else direction))
+    measured = vectors.withColumn("length", norm("features"))
+    compared = measured.withColumn("shape", F.expr("features" if exact else direction))
     # Sorting by a 128-bit digest is many times faster than sorting by the arrays themselves.
     digested = compared.selectExpr("id", "features", "xxhash64(0, shape) AS high", "xxhash64(1, shape) AS low")
     return top_k(digested, ["high", "low"], "id", n_kept).select("id", "features")

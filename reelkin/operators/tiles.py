@@ -119,10 +119,14 @@ def ranked_matches(found: DataFrame, owner: str, match: str, score: str) -> Data
     )
 
 
-def _lay_out_tiles(n_visits: Mapping[int, int], n_members: Mapping[int, int], cores: int) -> tuple[dict[int, _Layout], int]:
+def _lay_out_tiles(
+    n_visits: Mapping[int, int], n_members: Mapping[int, int], cores: int
+) -> tuple[dict[int, _Layout], int]:
     """The layout of each cell that has work, and the number of tasks that all the work deserves."""
     work = {
-        cell: n_visits[cell] * (size + _PAIRS_PER_VISIT) for cell, size in n_members.items() if size and n_visits.get(cell)
+        cell: n_visits[cell] * (size + _PAIRS_PER_VISIT)
+        for cell, size in n_members.items()
+        if size and n_visits.get(cell)
     }
     total_work = sum(work.values())
     n_tasks = cores * min(_MAX_TASKS_PER_CORE, math.ceil(total_work / (_PAIRS_PER_TASK * cores)))

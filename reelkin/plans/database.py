@@ -10,6 +10,9 @@ from reelkin.session import concurrently, for_each
 from reelkin.sources.deliveries import read_lines, read_unnumbered_lines
 from reelkin.sources.warehouse import Snapshot, Transaction, Warehouse
 
+# The mark that holds the last `row_no` of the history from before any lines were streamed into it.
+STREAM_OFFSET = "ratings.stream_offset"
+
 _LINE_CHECKS = {"movies": parsing.check_movie_lines, "ratings": parsing.check_rating_lines}
 _SOURCE_OF_TABLE = {"movies": "movies", "genres": "movies", "ratings": "ratings"}
 
@@ -61,6 +64,7 @@ def write_database(changes: Transaction, movie_files: str | None, rating_files:
     def write_ratings() -> None:
         changes.replace("ratings", parsing.accepted_ratings(checked["ratings"]))
         changes.forget("current_ratings", "user_means")
+        changes.set_mark(STREAM_OFFSET, None)
 
     writers = {"movies": write_catalog, "ratings": write_ratings}
     concurrently(changes.spark, write_quarantine, *(writers[source] for source in checked))
@@ -68,9 +72,9 @@ def write_database(changes: Transaction, movie_files: str | None, rating_files:
 
 def describe_database(tables: Snapshot) -> DataFrame:
     """Per loaded table: its rows, its distinct movies and the rejected lines of the delivery behind it."""
-    quarantine = tables.read("quarantine")
+    quarantine = tables.read("quarantine").select("source", "reason")
     rows = {
-        name: union_all([tables.read(name).select("movie_id"), quarantine.where(f"source = '{source}'").select("reason")])
+        name: union_all([tables.read(name).select("movie_id"), quarantine.where(f"source = '{source}'")])
         for name, source in _SOURCE_OF_TABLE.items()
         if tables.has(name)
     }

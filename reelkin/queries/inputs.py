@@ -6,7 +6,6 @@ from reelkin.operators.logins import accepted_users, validate_requests
 from reelkin.operators.neighbors import ranked_lists, valid_vectors
 from reelkin.operators.ratings import CurrentRatings
 from reelkin.operators.search import nearest_neighbors
-from reelkin.plans.serving import current_rating_rows
 from reelkin.session import for_each
 from reelkin.settings import EXACT_SEARCH, METHODS, N_NEIGHBORS, SIDE_OF_METHOD
 from reelkin.sources.scratch import materialize
@@ -28,7 +27,9 @@ class Inputs:
         return self.tables.read(name)
 
     def current_ratings(self) -> CurrentRatings:
-        return CurrentRatings.of(current_rating_rows(self.tables))
+        if self.tables.has("current_ratings"):
+            return CurrentRatings.of(self["current_ratings"], self.tables.is_plain("current_ratings"))
+        return CurrentRatings.from_history(self["ratings"])
 
     def stored_lists(self, *methods: str, k: int = N_NEIGHBORS) -> dict[str, DataFrame]:
         """The ranked lists of the given methods, by default both, from the stored neighbour tables."""

@@ -46,3 +46,5 @@ NEIGHBOR_PEARSON = statement(CURRENT, LINKS, agreement("links"), select="SELECT
 TOP_SHARED_MOVIES = statement(
     CURRENT, LINKS, lists(k=10), agreement("lists"), select="SELECT * FROM shared WHERE rank <= 5"
 )
+
+ALL_SHARED_MOVIES = statement(CURRENT, LINKS, lists(k=10), agreement("lists"), select="SELECT * FROM shared")

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelkin.operators import quality
+from reelkin.operators.catalog import genre_rows
 from reelkin.operators.frames import labelled_union
+from reelkin.operators.ratings import PAIR
 from reelkin.plans import audit
 from reelkin.queries.inputs import Inputs
 from reelkin.settings import SIDES
@@ -50,3 +52,22 @@ def model_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         for side in SIDES
     }
     return labelled_union(gaps, "side")
+
+
+def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows, users and movies each of the rating, catalogue, vector and neighbour tables holds."""
+    inputs = Inputs(spark, data_dir)
+    ids = {name: inputs[name].select(*PAIR) for name in ("ratings", "holdout_ratings")}
+    ids["movies"] = inputs["movies"].select("movie_id")
+    for side in SIDES:
+        for name in (f"{side}_vectors", f"{side}_neighbors"):
+            ids[name] = inputs[name].selectExpr(f"id AS {side}_id")
+    return quality.table_sizes(ids)
+
+
+def integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows break each key, foreign key and value domain: one table to gate a release on."""
+    inputs = Inputs(spark, data_dir)
+    genres = inputs["genres"] if inputs.tables.has("genres") else genre_rows(inputs["movies"])
+    neighbors = {side: inputs[f"{side}_neighbors"] for side in SIDES}
+    return quality.rule_violations(inputs["movies"], genres, inputs["ratings"], neighbors)

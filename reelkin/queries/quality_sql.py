@@ -30,14 +30,16 @@ NEIGHBOR_AUDIT = statement(
     LINKS,
     """
 counted AS (
-    SELECT *, count(*) OVER (PARTITION BY side, id) AS n_owned, count(*) OVER (PARTITION BY side, neighbor_id) AS n_listed,
+    SELECT *, count(*) OVER (PARTITION BY side, id) AS n_owned,
+           count(*) OVER (PARTITION BY side, neighbor_id) AS n_listed,
            EXISTS (FROM all_links b WHERE b.side = a.side AND b.id = a.neighbor_id AND b.neighbor_id = a.id) AS returned
     FROM all_links a)""",
     select=f"""
 SELECT side, count(id) AS n_rows, count(DISTINCT id) AS n_ids,
        count(id) FILTER (similarity IS NULL OR isnan(similarity) OR abs(similarity) > 1) AS n_bad_similarity,
        count(id) FILTER (similarity < 0) AS n_negative, count(id) FILTER (id = neighbor_id) AS n_self,
-       count(DISTINCT id) FILTER (n_owned < 50) AS n_short_lists, count(DISTINCT id) FILTER (n_owned > 50) AS n_long_lists,
+       count(DISTINCT id) FILTER (n_owned < 50) AS n_short_lists,
+       count(DISTINCT id) FILTER (n_owned > 50) AS n_long_lists,
        count(id) FILTER (returned AND id <> neighbor_id) AS n_mutual, coalesce(max(n_listed), 0) AS max_listed
 FROM {_BOTH_SIDES} LEFT JOIN counted USING (side) GROUP BY side""",
 )
@@ -81,3 +83,25 @@ FROM rated FULL JOIN vectors USING (side, id)
 FULL JOIN (SELECT DISTINCT side, id, true AS listed FROM links) USING (side, id)
 WHERE n IS NULL OR norm IS NULL OR listed IS NULL""",
 )
+
+TABLE_SIZES = """
+SELECT 'ratings' AS table_name, count(*) AS n_rows, count(DISTINCT user_id) AS n_users,
+       count(DISTINCT movie_id) AS n_movies FROM ratings
+UNION ALL SELECT 'holdout_ratings', count(*), count(DISTINCT user_id), count(DISTINCT movie_id) FROM holdout_ratings
+UNION ALL SELECT 'movies', count(*), 0, count(DISTINCT movie_id) FROM movies
+UNION ALL SELECT 'movie_vectors', count(*), 0, count(DISTINCT id) FROM movie_vectors
+UNION ALL SELECT 'movie_neighbors', count(*), 0, count(DISTINCT id) FROM movie_neighbors
+UNION ALL SELECT 'user_vectors', count(*), count(DISTINCT id), 0 FROM user_vectors
+UNION ALL SELECT 'user_neighbors', count(*), count(DISTINCT id), 0 FROM user_neighbors"""
+
+RULE_VIOLATIONS = statement(
+    GENRES,
+    select=f"""
+SELECT 'movies_are_unique' AS rule, count(*) - count(DISTINCT movie_id) AS n_violations FROM movies
+UNION ALL SELECT 'genres_name_a_movie', count(*) FROM genre_pieces ANTI JOIN movies USING (movie_id)
+UNION ALL SELECT 'genres_are_documented', coalesce(sum(n_pieces), 0)::BIGINT FROM ({UNKNOWN_GENRES})
+UNION ALL SELECT 'ratings_name_a_movie', count(movie_id) FROM ratings ANTI JOIN movies USING (movie_id)
+UNION ALL SELECT 'ratings_are_valid', count(*) FROM ({INVALID_RATINGS})
+UNION ALL SELECT 'movie_neighbors_are_unique', count(*) - count(DISTINCT (id, neighbor_id)) FROM movie_neighbors
+UNION ALL SELECT 'user_neighbors_are_unique', count(*) - count(DISTINCT (id, neighbor_id)) FROM user_neighbors""",
+)

@@ -11,6 +11,7 @@ opened as a warehouse.
 import copy
 import json
 import logging
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -30,9 +31,12 @@ from reelkin.sources.scratch import scratch_folder
 
 logger = logging.getLogger(__name__)
 
-_MANIFESTS = "_manifests"
+# Appends and upserts add a folder each. Beyond this many, the small ones are merged.
 MAX_LAYERS = 8
 
+_MANIFESTS = "_manifests"
+_WRITTEN_FOLDER = re.compile(r"\w+/[0-9a-f]{32}")
+
 
 @dataclass(frozen=True)
 class _Table:
@@ -180,14 +184,14 @@ class Transaction(Snapshot):
 
     def new_folder(self, name: str) -> str:
         """A location for files of any format that replace those published as `name`."""
-        self._manifest.folders[name] = _unused_folder(name)
+        self._manifest.folders[name] = _fresh_folder(name)
         return self.folder(name)
 
     def set_mark(self, name: str, value: Any) -> None:
         self._manifest.marks[name] = value
 
     def _write(self, name: str, rows: DataFrame) -> str:
-        folder = _unused_folder(name)
+        folder = _fresh_folder(name)
         write_parquet(rows, str(self._path(folder)))
         return folder
 
@@ -202,15 +206,18 @@ class Transaction(Snapshot):
 
 
 class Warehouse(Snapshot):
-    """The warehouse at `root`, as published when it was opened or last written through this object."""
+    """The warehouse at `root`, as published when it was opened, refreshed or last written through this object."""
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root, _Manifest())
         published = [name for name in self._path(_MANIFESTS).child_names() if name.endswith(".json")]
         if published:
-            stored = json.loads(self._path(f"{_MANIFESTS}/{max(published)}").read_text())
-            tables = {name: _Table(**table) for name, table in stored.pop("tables").items()}
-            self._manifest = _Manifest(tables=tables, **stored)
+            self._load(int(max(published).removesuffix(".json")))
+
+    def refresh(self) -> None:
+        """Catch up with what other jobs have published since."""
+        while self._manifest_path(self.version + 1).exists():
+            self._load(self.version + 1)
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
@@ -220,7 +227,7 @@ class Warehouse(Snapshot):
         yield Transaction(self.spark, self.root, manifest)
         draft = self._path(f"{_MANIFESTS}/{uuid.uuid4().hex}.draft")
         draft.write_text(json.dumps(asdict(manifest), indent=1))
-        if not draft.rename_if_free(self._path(f"{_MANIFESTS}/{manifest.version:012d}.json")):
+        if not draft.rename_if_free(self._manifest_path(manifest.version)):
             raise ConcurrentWriteError(f"another job published version {manifest.version} of {self.root}")
         self._manifest = manifest
 
@@ -229,6 +236,23 @@ class Warehouse(Snapshot):
         with self.transaction() as changes:
             return changes.replace(name, rows)
 
+    def unused_folders(self) -> list[str]:
+        """Folders of earlier versions and stopped runs. They can go once no job or reader is at work on them."""
+        self.refresh()
+        manifest = self._manifest
+        in_use = {*manifest.folders.values(), *(layer for table in manifest.tables.values() for layer in table.layers)}
+        names = StoragePath(self.spark, self.root).child_names()
+        written = (f"{name}/{child}" for name in names for child in self._path(name).child_names())
+        return sorted(folder for folder in written if _WRITTEN_FOLDER.fullmatch(folder) and folder not in in_use)
+
+    def _manifest_path(self, version: int) -> StoragePath:
+        return self._path(f"{_MANIFESTS}/{version:012d}.json")
+
+    def _load(self, version: int) -> None:
+        stored = json.loads(self._manifest_path(version).read_text())
+        tables = {name: _Table(**table) for name, table in stored.pop("tables").items()}
+        self._manifest = _Manifest(tables=tables, **stored)
+
 
 def working_copy(spark: SparkSession, source_path: str) -> str:
     """The path of a scratch warehouse that starts with all tables of another one, without copying them."""
@@ -243,5 +267,5 @@ def _schema_of(rows: DataFrame) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
 
 
-def _unused_folder(name: str) -> str:
+def _fresh_folder(name: str) -> str:
     return f"{name}/{uuid.uuid4().hex}"

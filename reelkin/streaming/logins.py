@@ -21,9 +21,8 @@ def start_login_answers(
 
     A retry is recognised by its `request_id`, however late it comes. The model is read once, at the start.
     """
-    data = ServingData.open(Warehouse(spark, warehouse_path))
+    data = ServingData.open(Warehouse(spark, warehouse_path), repeated_use=True)
     ready, recommender = data.is_ready(), data.recommender(top_n)
-    recommender.keep_prepared()
 
     def apply_batch(changes: Transaction, batch: DataFrame) -> None:
         requests = validate_requests(batch, ready)

@@ -23,30 +23,34 @@ def start_half_star_errors(
     tables = Warehouse(spark, warehouse_path)
     data, overall_mean = concurrently(
         spark,
-        lambda: ServingData.open(tables).stored(),
+        lambda: ServingData.open(tables, repeated_use=True),
         lambda: materialize(evaluator_mean(tables.read_or_empty("ratings"))),
     )
 
     def apply_batch(changes: Transaction, batch: DataFrame) -> None:
         sums = evaluate.half_star_error_sums(evaluate.half_star_rows(batch, data.ratings, data.lists, overall_mean))
-        changes.replace("half_star_errors", evaluate.with_half_star_maes(_plus_stored(changes, "half_star_errors", sums)))
+        totals = _plus_stored(changes, "half_star_errors", sums)
+        changes.replace("half_star_errors", evaluate.with_half_star_maes(totals))
 
     stream = arrivals.rows(spark, schemas.HOLDOUT_RATINGS)
     return start_stream("half_star_errors", stream, output_path, apply_batch, arrivals.interval)
 
 
-def start_daily_errors(spark: SparkSession, warehouse_path: str, output_path: str, arrivals: Arrivals) -> StreamingQuery:
+def start_daily_errors(
+    spark: SparkSession, warehouse_path: str, output_path: str, arrivals: Arrivals
+) -> StreamingQuery:
     """Keep `daily_errors` at the errors and fallback use per model and `epoch_day` of the rating time.
 
     A late rating corrects its own day, however long ago that was published. Ratings without a time are left out.
     """
-    data = ServingData.open(Warehouse(spark, warehouse_path)).stored()
+    data = ServingData.open(Warehouse(spark, warehouse_path), repeated_use=True)
     keys = ("model", "epoch_day")
 
     def apply_batch(changes: Transaction, batch: DataFrame) -> None:
         dated = batch.where("rated_at > 0").selectExpr("*", f"rated_at div {_SECONDS_PER_DAY} AS epoch_day")
         sums = evaluate.error_sums(evaluate.scored_rows(dated, data.ratings, data.lists), *keys)
-        changes.replace("daily_errors", evaluate.with_error_means(_plus_stored(changes, "daily_errors", sums, *keys)))
+        totals = _plus_stored(changes, "daily_errors", sums, *keys)
+        changes.replace("daily_errors", evaluate.with_error_means(totals))
 
     stream = arrivals.rows(spark, schemas.HOLDOUT_RATINGS)
     return start_stream("daily_errors", stream, output_path, apply_batch, arrivals.interval)

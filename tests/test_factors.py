@@ -75,7 +75,8 @@ def test_training_covers_every_id_and_fits_as_well_as_spark_ml(spark, results, r
 
 def test_refit_equals_direct_least_squares(results, rows, stored):
     *_, (users, movies, _, _) = brute_force.refit(rows, stored, 10)
-    expected = [(side, key, x.tolist()) for side, vectors in ((USER, users), (MOVIE, movies)) for key, x in vectors.items()]
+    sides = {USER: users, MOVIE: movies}
+    expected = [(side, key, x.tolist()) for side, vectors in sides.items() for key, x in vectors.items()]
     assert_same_rows(results[queries.refit_factors_from_stored], expected)
 
 

@@ -4,14 +4,23 @@ import math
 
 import pytest
 
+from reelkin.operators import predict
 from reelkin.operators.frames import literal_rows
 from reelkin.operators.neighbors import ranked_lists
 from reelkin.operators.predict import half_star_predictions, serving_predictions
 from reelkin.operators.ratings import evaluator_mean
 from reelkin.operators.recommend import Recommender
-from reelkin.queries import evaluation, evaluation_sql, neighbors, neighbors_sql, predictions, predictions_sql
+from reelkin.queries import (
+    evaluation,
+    evaluation_sql,
+    neighbors,
+    neighbors_sql,
+    predictions,
+    predictions_sql,
+    recommendations,
+)
 from reelkin.queries.inputs import Inputs
-from reelkin.queries.recommendations_sql import ITEM_RECOMMENDATIONS, USER_RECOMMENDATIONS
+from reelkin.queries.recommendations_sql import ITEM_RECOMMENDATIONS, REFRESHED_RECOMMENDATIONS, USER_RECOMMENDATIONS
 from reelkin.sources import schemas
 from tests.support import assert_same_rows, assert_same_table, plan_of, run_sql, write_tables
 
@@ -33,7 +42,8 @@ def inputs(spark, tmp_path_factory):
 
 
 def test_lists_are_ordered_by_absolute_similarity(spark):
-    stored = literal_rows(spark, [(1, 2, 0.1), (1, 3, -0.3), (1, 4, -0.9), (1, 5, 0.3), (1, 6, math.nan)], schemas.NEIGHBORS)
+    rows = [(1, 2, 0.1), (1, 3, -0.3), (1, 4, -0.9), (1, 5, 0.3), (1, 6, math.nan)]
+    stored = literal_rows(spark, rows, schemas.NEIGHBORS)
     assert_same_rows(ranked_lists(stored, 3).select("rank", "neighbor_id"), [(1, 4), (2, 5), (3, 3)])
 
 
@@ -59,7 +69,8 @@ def test_serving_predictions(spark, inputs):
 
 def test_the_evaluator_neither_clamps_early_nor_skips_a_zero_mean(spark, inputs):
     pairs = literal_rows(spark, [(1, 13), (3, 15), (8, 15)], "user_id bigint, movie_id bigint")
-    found = half_star_predictions(pairs, inputs.current_ratings(), inputs.stored_lists(), evaluator_mean(inputs["ratings"]))
+    overall_mean = evaluator_mean(inputs["ratings"])
+    found = half_star_predictions(pairs, inputs.current_ratings(), inputs.stored_lists(), overall_mean)
     assert_same_rows(found, [(1, 13, -4.0, 3.0, 0.5, 3.0), (3, 15, 0.0, 0.0, 0.5, 0.5), (8, 15, None, None, 2.5, 2.5)])
 
 
@@ -103,6 +114,20 @@ def test_salted_plans_give_the_same_rows_and_pair_nothing_blindly(spark, odd_dir
     assert_same_table(result.toArrow(), run_sql(sql, odd_dir))
 
 
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (predictions.score_holdout_rows, predictions_sql.SCORED_TEST_ROWS),
+        (recommendations.refresh_recommendations, REFRESHED_RECOMMENDATIONS),
+    ],
+    ids=["scores", "lists"],
+)
+def test_narrowing_the_ratings_to_a_small_request_changes_nothing(spark, odd_dir, monkeypatch, query, sql):
+    monkeypatch.setattr(predict, "fits_broadcast", lambda _: False)
+    monkeypatch.setattr(predict, "SMALL_REQUEST", 1000)
+    assert_same_table(query(spark, odd_dir).toArrow(), run_sql(sql, odd_dir))
+
+
 def test_error_percentiles_are_within_a_thousandth_in_rank(spark, odd_dir):
     scored = run_sql(predictions_sql.SCORED_TEST_ROWS, odd_dir).to_pylist()
     report = evaluation.error_percentiles(spark, odd_dir).collect()

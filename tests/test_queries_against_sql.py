@@ -38,6 +38,7 @@ SQL_OF_QUERY = {
     evaluation.fallback_report: evaluation_sql.FALLBACK_COUNTS,
     evaluation.half_star_confusion: evaluation_sql.STAR_CONFUSION,
     evaluation.neighbor_count_sweep: evaluation_sql.ERRORS_BY_NEIGHBOR_COUNT,
+    neighbors.all_shared_movies: neighbors_sql.ALL_SHARED_MOVIES,
     neighbors.movie_neighbors_exact: neighbors_sql.EXACT_MOVIE_NEIGHBORS,
     neighbors.neighbor_pearson: neighbors_sql.NEIGHBOR_PEARSON,
     neighbors.rank_stored_neighbors: neighbors_sql.RANKED_LISTS,
@@ -52,6 +53,8 @@ SQL_OF_QUERY = {
     predictions.score_holdout_rows: predictions_sql.SCORED_TEST_ROWS,
     quality.audit_holdout: quality_sql.HOLDOUT_AUDIT,
     quality.audit_neighbor_tables: quality_sql.NEIGHBOR_AUDIT,
+    quality.dataset_summary: quality_sql.TABLE_SIZES,
+    quality.integrity_report: quality_sql.RULE_VIOLATIONS,
     quality.invalid_rating_rows: quality_sql.INVALID_RATINGS,
     quality.model_coverage_gaps: quality_sql.COVERAGE_GAPS,
     quality.orphan_rated_movies: quality_sql.ORPHAN_MOVIES,

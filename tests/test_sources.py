@@ -73,6 +73,14 @@ def test_a_reader_keeps_its_version_and_a_stale_writer_fails(warehouse, rows):
     assert_same_rows(reopened(warehouse).read("table"), [(2, 2)])
 
 
+def test_unused_folders_are_those_of_earlier_versions(warehouse, rows):
+    (earlier,) = {Path(file).parent.name for file in warehouse.publish("table", rows((1, 1))).inputFiles()}
+    reader = reopened(warehouse)
+    assert reader.unused_folders() == []
+    warehouse.publish("table", rows((2, 2)))
+    assert reader.unused_folders() == [f"table/{earlier}"]
+
+
 def test_upsert_replaces_all_rows_of_a_key(warehouse, rows):
     with warehouse.transaction() as changes:
         changes.append("table", rows((1, 1), (1, 2), (2, 1)))
