@@ -16,20 +16,25 @@ _FITTING_PASSES = 6
 _ROWS_PER_CHUNK = 1024
 
 
-def random_rows(vectors: DataFrame, size: int, seed: int) -> DataFrame:
-    """At most `size` rows, drawn by a hash of the id and so the same in every run."""
-    return vectors.orderBy(F.expr(f"xxhash64(id, {seed})"), "id").limit(size)
+def random_rows(vectors: DataFrame, n_vectors: int, size: int, seed: int) -> DataFrame:
+    """At most `size` of about `n_vectors` rows, drawn by a hash of the id and so the same in every run."""
+    draw = f"pmod(xxhash64(id, {seed}), {max(1, n_vectors)})"
+    # Without the filter, every partition would send its own `size` rows to the one task that picks among them.
+    return vectors.where(f"{draw} < {2 * size}").orderBy(F.expr(draw), "id").limit(size)
 
 
-def sample_directions(vectors: DataFrame, size: int, seed: int) -> np.ndarray:
+def sample_directions(vectors: DataFrame, n_vectors: int, size: int, seed: int) -> np.ndarray:
     """The directions of at most `size` random vectors, as unit rows. Zero vectors have none."""
-    sample = random_rows(vectors.where("exists(features, x -> x != 0)"), size, seed).select("features").toArrow()
+    directed = vectors.where("exists(features, x -> x != 0)")
+    sample = random_rows(directed, n_vectors, size, seed).select("features").toArrow()
     return unit_rows(to_matrix(sample["features"])) if sample.num_rows else np.empty((0, 0))
 
 
-def fit_centers(vectors: DataFrame, n_cells: int) -> np.ndarray:
+def fit_centers(vectors: DataFrame, n_vectors: int, n_cells: int) -> np.ndarray:
     """Up to `n_cells` centres by spherical k-means on `SAMPLES_PER_CELL` vectors each; none for one cell."""
-    points = sample_directions(vectors, n_cells * SAMPLES_PER_CELL, seed=0) if n_cells > 1 else np.empty((0, 0))
+    if n_cells < 2:
+        return np.empty((0, 0))
+    points = sample_directions(vectors, n_vectors, n_cells * SAMPLES_PER_CELL, seed=0)
     centers = points[:n_cells]
     for _ in range(_FITTING_PASSES if len(points) else 0):
         cells = _closest_center(points, centers)
@@ -49,6 +54,8 @@ def _closest_center(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
 
 def nearest_cell(centers: np.ndarray) -> Column:
     """The cell of column `features`."""
+    if len(centers) < 2:
+        return F.lit(0)
 
     @F.arrow_udf("int")
     def nearest(features: pa.Array) -> pa.Array:

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.session import broadcast_limit, core_count, estimated_bytes, shuffle_partitions
+from reelkin.settings import N_NEIGHBORS
 from reelkin.sources.scratch import materialize
 
 # A hot key is cut into parts of about this many rows, but into no more than MAX_PARTS parts.
@@ -58,45 +59,66 @@ def lookup(
         return facts.join(F.broadcast(table), keys, how)
     if estimated_bytes(like) < MIN_BYTES_TO_SALT:
         return facts.join(table, keys, how)
-    hot = _hot_keys(like, keys)
-    return _dealt(facts, hot, "_salt").join(_copied(table, hot, "_salt"), [*keys, "_salt"], how).drop("_salt")
+    hot = _hottest(like.groupBy(*keys).agg(_parts("count(*)", "_salts")), keys, "_salts")
+    facts = _dealt(_with_parts(facts, hot, keys), "_salts", keys)
+    table = _copied(table.join(hot, keys, "left"), "_salts")
+    return facts.join(table, [*keys, "_salts"], how).drop("_salts")
 
 
-def many_to_many(left: DataFrame, right: DataFrame, on: str, like: DataFrame | None = None) -> DataFrame:
-    """Inner join in which a key may be hot on either side, or on both. `like` stands in for `left` as above."""
+def many_to_many(
+    left: DataFrame, right: DataFrame, on: str, left_like: DataFrame | None = None, right_like: DataFrame | None = None
+) -> DataFrame:
+    """Inner join in which a key may be hot on either side, or on both.
+
+    Unless `right` can be broadcast, the product of a hot key is cut into a grid whose cells each yield about as
+    many rows as one part of a `lookup` into neighbour lists. The keys are counted in the `like` frames, if given.
+    """
     if fits_broadcast(right):
         return left.join(F.broadcast(right), on)
-    hot_left, hot_right = _hot_keys(left if like is None else like, [on]), _hot_keys(right, [on])
-    left = _copied(_dealt(left, hot_left, "_row"), hot_right, "_column")
-    right = _copied(_dealt(right, hot_right, "_column"), hot_left, "_row")
-    return left.join(right, [on, "_row", "_column"]).drop("_row", "_column")
-
-
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The at most `MAX_HOT_KEYS` keys that need cutting, followed by their number of `_parts`."""
-    return F.broadcast(
-        rows.groupBy(*keys)
-        .agg(F.expr(f"int(least(ceil(count(*) / {ROWS_PER_PART}), {MAX_PARTS})) AS _parts"))
-        .where("_parts > 1")
-        .orderBy(F.desc("_parts"), *keys)
-        .limit(MAX_HOT_KEYS)
+    counts = (
+        (left if left_like is None else left_like)
+        .selectExpr(on, "true AS is_left")
+        .union((right if right_like is None else right_like).selectExpr(on, "false"))
+        .groupBy(on)
+        .agg(F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right"))
     )
+    fan_out = f"greatest(1, least(n_right, {ROWS_PER_PART}) / {N_NEIGHBORS})"
+    grid = counts.select(on, _parts(f"n_left * {fan_out}", "_rows"), _parts("n_right", "_columns"))
+    hot = _hottest(grid, [on], "_rows * _columns")
+    left = _copied(_dealt(_with_parts(left, hot, [on]), "_rows", [on]), "_columns")
+    right = _copied(_dealt(_with_parts(right, hot, [on]), "_columns", [on]), "_rows")
+    return left.join(right, [on, "_rows", "_columns"]).drop("_rows", "_columns")
+
+
+def _parts(n_rows: str, name: str) -> Column:
+    return F.expr(f"int(greatest(1, least(ceil({n_rows} / {ROWS_PER_PART}), {MAX_PARTS}))) AS {name}")
+
+
+def _hottest(parts: DataFrame, keys: list[str], total: str) -> DataFrame:
+    """The at most `MAX_HOT_KEYS` keys with the highest `total` of parts, ready to be broadcast."""
+    return F.broadcast(parts.where(f"{total} > 1").orderBy(F.expr(f"-{total}"), *keys).limit(MAX_HOT_KEYS))
+
+
+def _with_parts(rows: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:
+    """Add the part counts of each row's key, null unless it is hot, and a `_draw` to choose a part by.
+
+    The draw must be the same when a lost task is run again. It therefore ignores floats and arrays, which may
+    depend on the order of an aggregation, and tells identical rows apart by their input partition.
+    """
+    ids = ", ".join(name for name, kind in rows.dtypes if kind in ("int", "bigint") or name in keys)
+    return rows.selectExpr("*", f"xxhash64({ids}, spark_partition_id()) AS _draw").join(hot, keys, "left")
 
 
-def _dealt(rows: DataFrame, hot: DataFrame, part: str) -> DataFrame:
-    """Each row in one of its key's parts. Rows with a null key match nothing and may go anywhere."""
-    keys = hot.columns[:-1]
+def _dealt(rows: DataFrame, parts: str, keys: list[str]) -> DataFrame:
+    """Replace the count in column `parts` by one of those parts. A null key matches nothing and may go anywhere."""
     has_null = " OR ".join(f"{key} IS NULL" for key in keys)
-    # The input partition separates identical rows. Unlike a random number, it is the same on a task retry.
-    drawn = rows.selectExpr("*", "xxhash64(*) div 2 + spark_partition_id() AS _draw").join(hot, keys, "left")
-    n_parts = f"coalesce(_parts, IF({has_null}, {MAX_PARTS}, 1))"
-    return drawn.selectExpr("* EXCEPT (_draw, _parts)", f"int(pmod(_draw, {n_parts})) AS {part}")
+    part = f"int(pmod(_draw, IF({has_null}, {MAX_PARTS}, coalesce({parts}, 1))))"
+    return rows.selectExpr(f"* EXCEPT (_draw, {parts})", f"{part} AS {parts}")
 
 
-def _copied(rows: DataFrame, hot: DataFrame, part: str) -> DataFrame:
-    """Each row in all of its key's parts."""
-    sized = rows.join(hot, hot.columns[:-1], "left")
-    return sized.selectExpr("* EXCEPT (_parts)", f"explode(sequence(0, coalesce(_parts, 1) - 1)) AS {part}")
+def _copied(rows: DataFrame, parts: str) -> DataFrame:
+    """Replace the count in column `parts` by each of those parts in turn."""
+    return rows.selectExpr(f"* EXCEPT ({parts})", f"explode(sequence(0, coalesce({parts}, 1) - 1)) AS {parts}")
 
 
 def with_sketch(rows: DataFrame, sets: DataFrame, key: str, element: str) -> DataFrame:
@@ -138,7 +160,7 @@ def common_elements(pairs: DataFrame, left: DataFrame, right: DataFrame, element
 
     def walk(chosen: DataFrame, walked: DataFrame, walked_key: str, probed: DataFrame, probed_key: str) -> DataFrame:
         walking = with_sketch(widen(chosen.drop("walks_left")), probed, probed_key, element)
-        questions = screened(many_to_many(walking, walked, walked_key, like=chosen), element)
+        questions = screened(many_to_many(walking, walked, walked_key, left_like=chosen), element)
         return questions.join(build_side(probed), [probed_key, element])
 
     return walk(sized.where("walks_left"), left, left_key, right, right_key).unionByName(

@@ -52,8 +52,8 @@ def neighbor_changes(stored: DataFrame, vectors: DataFrame, search: SearchSettin
     row gets a list `inserted`.
     """
     measured = vectors.select("id", "features", norm("features").alias("length"))
-    pairs = lookup(widen(stored.select(*NEIGHBOR_KEY)), measured, "id")
-    pairs = lookup(pairs, measured.toDF("neighbor_id", "other_features", "other_length"), "neighbor_id")
+    pairs = lookup(widen(stored.select(*NEIGHBOR_KEY)), measured, "id", like=stored)
+    pairs = lookup(pairs, measured.toDF("neighbor_id", "other_features", "other_length"), "neighbor_id", like=stored)
     similarity = cosine("features", "other_features", "length", "other_length")
     updated = pairs.select(*NEIGHBOR_KEY, similarity.alias("similarity"), F.expr("'updated' AS action"))
 

@@ -150,7 +150,7 @@ def half_star_predictions(
     """
     raw = F.expr(f"round(coalesce(estimate, mean_rating), {DECIMALS})")
     wide = side_by_side(estimate_ratings(pairs, ratings, lists).withColumn("raw", raw), list(lists), "raw")
-    global_mean = overall_mean.select("global_mean").scalar()
+    global_mean = overall_mean.selectExpr(f"round(global_mean, {DECIMALS})").scalar()
     return wide.withColumns(
         {f"{method}_stars": half_stars(F.coalesce(f"{method}_raw", global_mean)) for method in lists}
     )

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from reelkin.functions.stars import nearest_half_star, ranking_score
 from reelkin.operators.catalog import known_movie_ids, with_titles
 from reelkin.operators.frames import labelled_union, union_all
-from reelkin.operators.joins import lookup, widen
+from reelkin.operators.joins import lookup, many_to_many, widen
 from reelkin.operators.predict import narrowed_to, neighbor_ratings, serving_fallback
 from reelkin.operators.ranking import ranked_within, top_k
 from reelkin.operators.ratings import PAIR, CurrentRatings
@@ -153,27 +153,28 @@ class Recommender:
         own = lookup(ratings.rows, audience, "user_id")
         if method == ITEM_BASED:
             # Each rated movie speaks for the known movies that list it.
-            listers = links.join(self._known.toDF("id"), "id", "left_semi").select("neighbor_id", "id", "similarity")
-            evidence = lookup(own, self._packed(listers, "movie_id"), "movie_id", like=ratings.rows).drop("movie_id")
+            all_sources = ratings.rows.selectExpr("movie_id AS neighbor_id")
+            sources = own.withColumnRenamed("movie_id", "neighbor_id")
+            offers = links.toDF("movie_id", "neighbor_id", "amount").join(self._known, "movie_id", "left_semi")
         else:
-            # Each neighbour speaks for the movies that they have rated.
+            # Each of the user's neighbours speaks for the movies that they have rated.
+            all_sources = links.withColumnRenamed("id", "user_id")
             centers = ratings.user_means.selectExpr("user_id AS neighbor_id", "mean_rating AS center")
-            evidence = links.withColumnRenamed("id", "user_id").join(audience, "user_id")
-            for table in (centers, self._packed(ratings.rows, "neighbor_id")):
-                evidence = lookup(evidence, table, "neighbor_id", like=links)
+            sources = lookup(all_sources.join(audience, "user_id"), centers, "neighbor_id", like=all_sources)
+            offers = ratings.rows.selectExpr("movie_id", "user_id AS neighbor_id", "rating AS amount")
+        evidence = many_to_many(sources, self._packed(offers), "neighbor_id", all_sources, offers)
         rated = own.select("user_id", "mean_rating", self._shelf(), F.expr("array(movie_id) AS movie_ids"))
         return union_all([evidence.withColumn("kind", F.lit(_EVIDENCE)), rated.withColumn("kind", F.lit(_RATED))])
 
-    def _packed(self, entries: DataFrame, key: str) -> DataFrame:
-        """Rows of a key, a movie and an amount, as parallel arrays `movie_ids` and `amounts` per key and shelf."""
+    def _packed(self, offers: DataFrame) -> DataFrame:
+        """One row per `neighbor_id` and shelf, with its offers as the parallel arrays `movie_ids` and `amounts`."""
         return (
-            entries.toDF("key", "movie_id", "amount")
-            .select("*", self._shelf())
+            offers.select("*", self._shelf())
             # Lists gain nothing from being collected in parts before the shuffle.
-            .repartition("key", "shelf")
-            .groupBy("key", "shelf")
+            .repartition("neighbor_id", "shelf")
+            .groupBy("neighbor_id", "shelf")
             .agg(F.expr("collect_list(struct(movie_id, amount)) AS entries"))
-            .selectExpr(f"key AS {key}", "shelf", "entries.movie_id AS movie_ids", "entries.amount AS amounts")
+            .selectExpr("neighbor_id", "shelf", "entries.movie_id AS movie_ids", "entries.amount AS amounts")
         )
 
     def _n_tasks(self, audience: DataFrame) -> int:

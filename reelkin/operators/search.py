@@ -18,7 +18,15 @@ from reelkin.functions.matrices import to_matrix, unit_rows
 from reelkin.functions.vectors import norm
 from reelkin.operators.centers import fit_centers, further_cells, nearest_cell, sample_directions
 from reelkin.operators.ranking import top_k
-from reelkin.operators.tiles import MAX_CELLS, best_matches, count_by_cell, merge_matches, ranked_matches, with_floor
+from reelkin.operators.tiles import (
+    MAX_CELLS,
+    TILE_MEMBERS,
+    best_matches,
+    count_by_cell,
+    merge_matches,
+    ranked_matches,
+    with_floor,
+)
 from reelkin.session import concurrently
 from reelkin.settings import APPROXIMATE_SEARCH, SearchSettings
 from reelkin.sources.scratch import materialize
@@ -57,13 +65,14 @@ class CellSearch:
         owners = vectors if owners is None else owners.select("id", "features")
         n_vectors = vectors.count()
         n_cells = min(MAX_CELLS, n_vectors // (settings.cell_size or default_cell_size(n_vectors, settings)))
-        self._centers = fit_centers(vectors, n_cells)
+        self._centers = fit_centers(vectors, n_vectors, n_cells)
         self.n_cells = max(1, len(self._centers))
 
         def in_cells(rows: DataFrame) -> tuple[DataFrame, dict[int, int]]:
-            if self.n_cells == 1:
-                return rows.selectExpr("*", "0 AS cell"), {0: n_vectors}
-            placed = materialize(rows.withColumn("cell", nearest_cell(self._centers)))
+            placed = rows.withColumn("cell", nearest_cell(self._centers))
+            if self.n_cells == 1 and n_vectors <= TILE_MEMBERS:
+                return placed, {0: n_vectors}
+            placed = materialize(placed)
             return placed, count_by_cell(placed)
 
         members = _without_surplus_copies(vectors, self.k + 1, settings.exact)
@@ -94,7 +103,8 @@ class CellSearch:
 
         The true neighbours of the `CALIBRATION_SIZE` sampled owners take one pass over the members.
         """
-        queries, k = sample_directions(self._owners, CALIBRATION_SIZE, seed=1), self.k
+        k = self.k
+        queries = sample_directions(self._owners, sum(self._n_owners.values()), CALIBRATION_SIZE, seed=1)
         if not len(queries):
             return 1
         probe_of_cell = np.argsort(np.argsort(-queries @ self._centers.T, axis=1), axis=1).astype(np.int16) + 1
