@@ -64,7 +64,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "side": {"choices": SIDES},
     "table": {"help": "name of a table in the warehouse"},
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": ", ".join(sorted(QUERIES))},
-    "strict": {"action": "store_true", "help": "fail on the first rejected line"},
+    "strict": {"action": "store_true", "help": "fail if any line is rejected"},
     "means": {"action": "store_true", "help": "maintain the users' means too"},
     "factors": {"type": int, "default": DEFAULT_FACTORS.n_factors, "help": "length of the vectors"},
     "penalty": {"type": float, "default": DEFAULT_FACTORS.penalty, "help": "weight of the regularisation"},
@@ -103,6 +103,7 @@ def _tune(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser whose result carries the chosen job as `run(spark, args)`."""
     parser = argparse.ArgumentParser(prog="reelkin", description="Neighbourhood movie recommendations on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -283,6 +284,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit code."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("reelkin").setLevel(logging.INFO)

@@ -22,6 +22,7 @@ _SKETCH_WORDS = 16
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
+    """The size check that stands before every broadcast of data that can grow."""
     return estimated_bytes(frame) <= broadcast_limit(frame.sparkSession)
 
 

@@ -7,7 +7,7 @@ best `k` matches of each query, never the pairs that it compared.
 """
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from functools import partial
 from typing import NamedTuple
 
@@ -143,77 +143,82 @@ def _lay_out_tiles(
 
 
 def _search_tile(visits: pa.Table, members: pa.Table, *, k: int, cosine: bool) -> pa.Table:
-    """Screen all pairs of a tile in single precision, then score the few survivors in double precision."""
-    if not members.num_rows:
-        visits = visits.slice(0, 0)
-    members = members.sort_by("id")
-    member_ids = members["id"].to_numpy()
+    """The `matches` of each visit that has any in this tile."""
     chunks = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if visits.num_rows:
-        queries, targets = to_matrix(visits["features"]), to_matrix(members["features"])
-        query_norms, target_norms = np.linalg.norm(queries, axis=1), np.linalg.norm(targets, axis=1)
-        banned = _banned_pairs(visits["banned"], member_ids)
-        for rows, columns in _screen(queries, targets, visits["floor"].to_numpy(), banned, k, cosine):
-            scores = np.einsum("ij,ij->i", queries[rows], targets[columns])
-            if cosine:
-                scores = np.round(scores / (query_norms[rows] * target_norms[columns] + COSINE_EPSILON), DECIMALS)
-            # The pairs arrive by row and id, and the sort is stable, so ties stay in id order.
-            order = np.lexsort((-scores, rows))
-            best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-            chunks.append((rows[best], columns[best], scores[best]))
-    rows, columns, scores = map(np.concatenate, zip(*chunks, strict=True))
-    entries = pa.StructArray.from_arrays([-scores, member_ids[columns]], ["negated_score", "match_id"])
+    if visits.num_rows and members.num_rows:
+        tile, step = _Tile(visits, members, k, cosine), max(1, _PAIRS_PER_CHUNK // members.num_rows)
+        chunks += [tile.best(start, start + step) for start in range(0, visits.num_rows, step)]
+    rows, match_ids, scores = map(np.concatenate, zip(*chunks, strict=True))
+    entries = pa.StructArray.from_arrays([-scores, match_ids], ["negated_score", "match_id"])
     sizes = np.bincount(rows, minlength=visits.num_rows)
     return visits.select(["id", "piece"]).append_column("matches", to_lists(entries, sizes)).filter(sizes > 0)
 
 
-def _banned_pairs(banned: pa.ChunkedArray, member_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Row and column of each banned id that is in this tile, by row."""
-    ids = flat_values(banned)
-    rows = np.repeat(np.arange(len(banned)), list_sizes(banned))
-    columns = np.minimum(np.searchsorted(member_ids, ids), len(member_ids) - 1)
-    present = member_ids[columns] == ids
-    return rows[present], columns[present]
+class _Tile:
+    """A matrix of scores with a row per visit and a column per member, in id order, never held whole.
 
+    All pairs are screened in single precision; only the few that survive are scored in double precision.
+    """
 
-def _screen(
-    queries: np.ndarray,
-    targets: np.ndarray,
-    floors: np.ndarray,
-    banned: tuple[np.ndarray, np.ndarray],
-    k: int,
-    cosine: bool,
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Yield, for a few queries at a time, the rows and columns of all pairs that may be among the best `k`."""
-    query_norms, target_norms = np.linalg.norm(queries, axis=1), np.linalg.norm(targets, axis=1)
-    is_zero = query_norms == 0
-    if cosine:
-        scaled_targets = unit_rows(targets)
-        shortest = query_norms.min(where=~is_zero, initial=1) * target_norms.min(where=target_norms > 0, initial=1)
-        epsilon_matters = shortest * _SCREEN_SLACK < 10 * COSINE_EPSILON
-    else:
-        longest = target_norms.max() or 1.0
-        scaled_targets, floors = targets / longest, floors / np.where(is_zero, 1.0, query_norms) / longest
-        epsilon_matters = False
-    left, right = unit_rows(queries).astype(np.float32), np.ascontiguousarray(scaled_targets.T, np.float32)
-
-    step = max(1, _PAIRS_PER_CHUNK // len(targets))
-    for start in range(0, len(queries), step):
-        chunk = slice(start, start + step)
-        rough = left[chunk] @ right
-        if epsilon_matters:
-            lengths = np.outer(query_norms[chunk], target_norms)
+    def __init__(self, visits: pa.Table, members: pa.Table, k: int, cosine: bool):
+        members = members.sort_by("id")
+        self.k, self.cosine, self.member_ids = k, cosine, members["id"].to_numpy()
+        self.queries, self.targets = to_matrix(visits["features"]), to_matrix(members["features"])
+        self.query_norms, self.target_norms = np.linalg.norm(self.queries, axis=1), np.linalg.norm(self.targets, axis=1)
+
+        # Screening works on scores scaled to -1..1, so that one slack fits all.
+        self.floors, scaled_targets = visits["floor"].to_numpy(), unit_rows(self.targets)
+        if not cosine:
+            longest = self.target_norms.max() or 1.0
+            self.floors = self.floors / np.where(self.query_norms > 0, self.query_norms, 1.0) / longest
+            scaled_targets = self.targets / longest
+        self.left = unit_rows(self.queries).astype(np.float32)
+        self.right = np.ascontiguousarray(scaled_targets.T, np.float32)
+        shortest = math.prod(norms.min(where=norms > 0, initial=1) for norms in (self.query_norms, self.target_norms))
+        self.epsilon_matters = cosine and shortest * _SCREEN_SLACK < 10 * COSINE_EPSILON
+
+        banned = flat_values(visits["banned"])
+        rows = np.repeat(np.arange(visits.num_rows), list_sizes(visits["banned"]))
+        columns = np.minimum(np.searchsorted(self.member_ids, banned), members.num_rows - 1)
+        is_here = self.member_ids[columns] == banned
+        self.banned_rows, self.banned_columns = rows[is_here], columns[is_here]
+
+    def best(self, start: int, stop: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Row, member id and score of the best `k` pairs in each row of a range, best first."""
+        rows, columns = np.divmod(np.flatnonzero(self._screen(start, stop)), len(self.member_ids))
+        rows += start
+        products = np.einsum("ij,ij->i", self.queries[rows], self.targets[columns])
+        scores = self._score(products, self.query_norms[rows] * self.target_norms[columns])
+        # The pairs arrive by row and id, and the sort is stable, so ties stay in id order.
+        order = np.lexsort((-scores, rows))
+        best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < self.k]
+        return rows[best], self.member_ids[columns[best]], scores[best]
+
+    def _score(self, products: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        return np.round(products / (lengths + COSINE_EPSILON), DECIMALS) if self.cosine else products
+
+    def _screen(self, start: int, stop: int) -> np.ndarray:
+        """For a range of rows, whether each pair may be among the best `k` of its row."""
+        rough = self.left[start:stop] @ self.right
+        if self.epsilon_matters:
+            lengths = np.outer(self.query_norms[start:stop], self.target_norms)
             rough *= lengths / (lengths + COSINE_EPSILON)
-        in_chunk = slice(*np.searchsorted(banned[0], [start, start + step]))
-        rough[banned[0][in_chunk] - start, banned[1][in_chunk]] = -np.inf
-        # Scaled scores lie in -1..1, so a cut of -2 lets everything pass but the banned pairs.
-        cut = np.clip(np.maximum(floors[chunk], _at_most_kth_largest(rough, k)) - _SCREEN_SLACK, -2, 2)
-        passed = rough >= cut.astype(np.float32)[:, None]
-        # A zero query ties with everything, so only its smallest ids need scoring.
-        zeros = np.flatnonzero(is_zero[chunk])
-        passed[zeros] &= np.cumsum(passed[zeros], axis=1) <= k
-        rows, columns = np.divmod(np.flatnonzero(passed), len(targets))
-        yield rows + start, columns
+        banned = slice(*np.searchsorted(self.banned_rows, [start, stop]))
+        rough[self.banned_rows[banned] - start, self.banned_columns[banned]] = -np.inf
+        cut = np.maximum(self.floors[start:stop], _at_most_kth_largest(rough, self.k)) - _SCREEN_SLACK
+        # The lowest cut, -2, lets everything pass but the banned pairs.
+        passed = rough >= np.clip(cut, -2, 2).astype(np.float32)[:, None]
+        if np.count_nonzero(passed) > len(passed) * max(2 * self.k, passed.shape[1] // 20):
+            passed &= self._break_ties(start, stop, passed)
+        return passed
+
+    def _break_ties(self, start: int, stop: int, passed: np.ndarray) -> np.ndarray:
+        """A second, exact screen for when zero vectors or near copies tie with a large part of the tile."""
+        lengths = np.outer(self.query_norms[start:stop], self.target_norms)
+        scores = np.where(passed, self._score(self.queries[start:stop] @ self.targets.T, lengths), -np.inf)
+        last_place = np.partition(scores, -self.k, axis=1)[:, [-self.k]]
+        tied = scores == last_place
+        return (scores > last_place) | (tied & (np.cumsum(tied, axis=1) <= self.k))
 
 
 def _at_most_kth_largest(scores: np.ndarray, k: int) -> np.ndarray:

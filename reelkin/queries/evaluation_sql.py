@@ -68,7 +68,7 @@ FALLBACK_COUNTS = statement(
     "lists AS (SELECT * FROM links)",
     predictions(),
     """
-judged AS (
+marked AS (
     SELECT model, n_support,
            CASE WHEN model = 'item' THEN movie_id IN (SELECT id FROM links WHERE side = 'movie')
                 ELSE user_id IN (SELECT id FROM links WHERE side = 'user') END AS has_list
@@ -76,7 +76,7 @@ judged AS (
     select="""
 SELECT model, count(n_support) AS n_test, count(*) FILTER (n_support = 0) AS n_fallback,
        count(*) FILTER (NOT has_list) AS n_no_list
-FROM (VALUES ('item'), ('user')) models(model) LEFT JOIN judged USING (model) GROUP BY model""",
+FROM (VALUES ('item'), ('user')) models(model) LEFT JOIN marked USING (model) GROUP BY model""",
 )
 
 ERRORS_BY_NEIGHBOR_COUNT = " UNION ALL ".join(

@@ -27,6 +27,7 @@ class Inputs:
         return self.tables.read(name)
 
     def current_ratings(self) -> CurrentRatings:
+        """From the maintained table if there is one, or else from the history."""
         if self.tables.has("current_ratings"):
             return CurrentRatings.of(self["current_ratings"], self.tables.is_plain("current_ratings"))
         return CurrentRatings.from_history(self["ratings"])
@@ -36,6 +37,7 @@ class Inputs:
         return {method: ranked_lists(self[f"{SIDE_OF_METHOD[method]}_neighbors"], k) for method in methods or METHODS}
 
     def vectors(self, side: str) -> DataFrame:
+        """The valid stored vectors of a side."""
         return valid_vectors(self[f"{side}_vectors"])
 
     def fresh_lists(self) -> dict[str, DataFrame]:

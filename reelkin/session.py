@@ -17,16 +17,22 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(
     name: str = "reelkin", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with the recommended settings; `settings` override them."""
-    builder = SparkSession.builder.appName(name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start a session. The recommended settings apply where neither `settings` nor the cluster says otherwise."""
+    # Recording the Python call site of every column costs more than building the plans themselves.
+    builder = SparkSession.builder.appName(name).config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    builder = builder.config(map=dict(settings or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    configured = spark.sparkContext.getConf()
+    for key, value in RECOMMENDED_SETTINGS.items():
+        if not configured.contains(key):
+            spark.conf.set(key, value)
+    return spark
 
 
 def core_count(spark: SparkSession) -> int:

@@ -12,6 +12,7 @@ from reelkin.sources.scratch import materialize
 
 
 def is_line_table(path: str) -> bool:
+    """Whether the delivery is a Parquet table of numbered lines rather than CSV files."""
     return path.rstrip("/").endswith(".parquet")
 
 

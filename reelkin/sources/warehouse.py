@@ -9,13 +9,14 @@ opened as a warehouse.
 """
 
 import copy
+import dataclasses
 import json
 import logging
 import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 from functools import reduce
 from typing import Any
 
@@ -85,6 +86,7 @@ class Snapshot:
         return table is not None and table.is_plain
 
     def read(self, name: str) -> DataFrame:
+        """The rows of a table; raises `MissingTableError` if there is none."""
         return self._scan(self._require(name))
 
     def read_or_empty(self, name: str) -> DataFrame:
@@ -165,7 +167,7 @@ class Transaction(Snapshot):
         if stored and len(stored.layers) > 1 and (stored.keys, stored.newest_by) != (list(keys), newest_by):
             stored = self._fold(name, stored, start=0)
         added = _Table(_schema_of(rows), [self._write(name, rows)], list(keys), newest_by)
-        table = replace(added, layers=stored.layers + added.layers) if stored else added
+        table = dataclasses.replace(added, layers=stored.layers + added.layers) if stored else added
         if len(table.layers) > MAX_LAYERS:
             table = self._fold(name, table, self._first_outgrown_layer(table))
         self._manifest.tables[name] = table
@@ -175,7 +177,7 @@ class Transaction(Snapshot):
         """Take over a table of another warehouse without copying it; later changes stay in this one."""
         table = source._require(name)
         locations = [str(source._path(layer)) for layer in table.layers]
-        self._manifest.tables[name] = replace(table, layers=locations)
+        self._manifest.tables[name] = dataclasses.replace(table, layers=locations)
 
     def forget(self, *names: str) -> None:
         """Take tables out of the manifest. Their files stay."""
@@ -201,8 +203,8 @@ class Transaction(Snapshot):
         return next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), len(sizes) - 2)
 
     def _fold(self, name: str, table: _Table, start: int) -> _Table:
-        folded = self._write(name, self._scan(replace(table, layers=table.layers[start:])))
-        return replace(table, layers=[*table.layers[:start], folded])
+        folded = self._write(name, self._scan(dataclasses.replace(table, layers=table.layers[start:])))
+        return dataclasses.replace(table, layers=[*table.layers[:start], folded])
 
 
 class Warehouse(Snapshot):

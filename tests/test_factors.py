@@ -5,6 +5,7 @@ import pytest
 from pyspark.ml.recommendation import ALS
 
 from reelkin.operators import factors, tiles
+from reelkin.operators.factor_scores import factor_recommendations
 from reelkin.queries import factors as queries
 from reelkin.session import concurrently
 from reelkin.settings import MOVIE, SIDES, USER, FactorSettings
@@ -132,7 +133,7 @@ def test_skipping_short_movie_vectors_loses_no_recommendation(spark, as_on_a_clu
         for side, table in ((USER, users), (MOVIE, movies))
     }
     ratings = spark.createDataFrame([(*row, 0) for row in rows], schemas.HOLDOUT_RATINGS)
-    found = factors.factor_recommendations(ratings, vectors, top_n=5, band_size=16)
+    found = factor_recommendations(ratings, vectors, top_n=5, band_size=16)
     assert_same_rows(found, best_unrated(rows, users, movies, 5))
 
 
