@@ -63,7 +63,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "arrivals": {"help": "folder in which new files arrive"},
     "side": {"choices": SIDES},
     "table": {"help": "name of a table in the warehouse"},
-    "name": {"choices": sorted(QUERIES), "metavar": "name", "help": ", ".join(sorted(QUERIES))},
+    "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of the analyses listed below"},
     "strict": {"action": "store_true", "help": "fail if any line is rejected"},
     "means": {"action": "store_true", "help": "maintain the users' means too"},
     "factors": {"type": int, "default": DEFAULT_FACTORS.n_factors, "help": "length of the vectors"},
@@ -280,6 +280,9 @@ def build_parser() -> argparse.ArgumentParser:
         "name warehouse --save",
         lambda spark, a: QUERIES[a.name](spark, a.warehouse),
     )
+    query = commands.choices["query"]
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {function.__doc__}" for name, function in sorted(QUERIES.items()))
     return parser
 
 

@@ -175,15 +175,15 @@ RMSE_AND_MAE = "sqrt(avg(error * error)) AS rmse, avg(abs(error)) AS mae"
 def agreement(links: str) -> str:
     """`shared` movies and the `agreement` of every pair of users in `links`."""
     return f"""
+offered AS MATERIALIZED (
+    SELECT user_id, neighbor_id, movie_id, rating FROM {links} JOIN latest ON user_id = id WHERE side = 'user'),
 shared AS (
-    SELECT l.id AS user_id, l.neighbor_id,
-           row_number() OVER (PARTITION BY l.id, l.neighbor_id
+    SELECT a.user_id, a.neighbor_id,
+           row_number() OVER (PARTITION BY a.user_id, a.neighbor_id
                ORDER BY (a.rating + b.rating) / 2 DESC, abs(a.rating - b.rating), a.movie_id)::INT AS rank,
            a.movie_id, coalesce(m.title, '') AS title, a.rating AS rating_a, b.rating AS rating_b
-    FROM {links} l JOIN latest a ON a.user_id = l.id
-    JOIN latest b ON b.user_id = l.neighbor_id AND b.movie_id = a.movie_id
-    LEFT JOIN movies m ON m.movie_id = a.movie_id
-    WHERE l.side = 'user'),
+    FROM offered a JOIN latest b ON b.user_id = a.neighbor_id AND b.movie_id = a.movie_id
+    LEFT JOIN movies m ON m.movie_id = a.movie_id),
 agreement AS (
     SELECT l.id AS user_id, l.* EXCLUDE (side, id), coalesce(overlap, 0) AS overlap, pearson,
            coalesce(shared_list, []) AS shared
