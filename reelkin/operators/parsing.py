@@ -1,7 +1,7 @@
 """Typed rows from raw CSV lines, and the rules by which each kind of load refuses a line.
 
-The `check_*` functions keep the line's own columns and add the typed ones and a `reason`, which is null for a
-line that loads.
+The `parse_*` functions add typed columns to lines. The `check_*` functions take parsed, numbered lines and add
+a `reason`, which is null for a line that loads.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -23,58 +23,59 @@ def _with_typed_cells(lines: DataFrame, cell_names: list[str], typed: dict[str,
 
 
 def parse_rating_lines(lines: DataFrame) -> DataFrame:
-    """Add `user_id`, `movie_id`, `rating` and `rated_at`, each null where its cell is absent or unreadable."""
-    return _with_typed_cells(
-        lines,
-        ["user_cell", "movie_cell", "rating_cell", "time_cell"],
-        {
-            "user_id": as_integer("user_cell"),
-            "movie_id": as_integer("movie_cell"),
-            "rating": as_number("rating_cell"),
-            "rated_at": as_integer("time_cell"),
-            "n_cells": F.expr("size(_cells)"),
-            "has_time": F.expr("coalesce(time_cell != '', false)"),
-        },
-    )
-
+    """Add `user_id`, `movie_id`, `rating` and `rated_at`, each null where its cell is absent or unreadable.
 
-def _with_rating_fault(lines: DataFrame, min_cells: int, time_is_bad: str) -> DataFrame:
+    No load refuses a line that has all four, so such a line gives up its `raw_line` and is cheap to store.
+    """
+    typed = {
+        "user_id": as_integer("user_cell"),
+        "movie_id": as_integer("movie_cell"),
+        "rating": as_number("rating_cell"),
+        "rated_at": as_integer("time_cell"),
+        "n_cells": F.expr("size(_cells)"),
+        "has_time": F.expr("coalesce(time_cell != '', false)"),
+    }
+    parsed = _with_typed_cells(lines, ["user_cell", "movie_cell", "rating_cell", "time_cell"], typed)
+    return parsed.withColumn("raw_line", F.expr(f"IF({_RATING_IS_READABLE} AND rated_at IS NOT NULL, NULL, raw_line)"))
+
+
+def _with_rating_fault(parsed: DataFrame, min_cells: int, time_is_bad: str) -> DataFrame:
     reason = f"""CASE WHEN raw_line = '' THEN 'blank'
                       WHEN n_cells < {min_cells} THEN 'too_few_cells'
                       WHEN user_id IS NULL OR movie_id IS NULL THEN 'bad_id'
                       WHEN rating IS NULL THEN 'bad_rating'
                       WHEN {time_is_bad} THEN 'bad_timestamp' END"""
-    return parse_rating_lines(lines).withColumn("reason", F.expr(reason)).drop("n_cells", "has_time")
+    return parsed.withColumn("reason", F.expr(reason))
 
 
-def check_rating_lines(lines: DataFrame) -> DataFrame:
+def check_rating_lines(parsed: DataFrame) -> DataFrame:
     """Rules of the database load: a file's first line is its header, and all four cells must be readable."""
-    return _with_rating_fault(lines.where("line_no != 1"), 4, "rated_at IS NULL")
+    return _with_rating_fault(parsed.where("line_no != 1"), 4, "rated_at IS NULL")
 
 
-def check_rating_lines_for_split(lines: DataFrame) -> DataFrame:
+def check_rating_lines_for_split(parsed: DataFrame) -> DataFrame:
     """Rules of the holdout split: blank lines are passed over, and the time may be empty or absent."""
-    return _with_rating_fault(lines.where("line_no != 1 AND raw_line != ''"), 3, "has_time AND rated_at IS NULL")
+    below_header = parsed.where("line_no != 1 AND raw_line IS DISTINCT FROM ''")
+    return _with_rating_fault(below_header, 3, "has_time AND rated_at IS NULL")
 
 
-def check_rating_lines_leniently(lines: DataFrame) -> DataFrame:
+def check_rating_lines_leniently(parsed: DataFrame) -> DataFrame:
     """Rules of continuous loading: any line may hold a rating, and an unreadable time is only null.
 
     `skipped` marks the unreadable lines that are no cause for alarm: blank ones and a file's first.
     """
-    return _with_rating_fault(lines, 3, "false").withColumn(
-        "skipped", F.expr("reason IS NOT NULL AND (line_no = 1 OR raw_line = '')")
+    return _with_rating_fault(parsed, 3, "false").withColumn(
+        "skipped", F.expr("reason IS NOT NULL AND (line_no = 1 OR reason = 'blank')")
     )
 
 
-def readable_ratings(lines: DataFrame) -> DataFrame:
+def readable_ratings(parsed: DataFrame) -> DataFrame:
     """Ratings of all lines that hold a user, a movie and a rating; headers and the like drop out silently.
 
     The `line_id` of numbered lines becomes `row_no`.
     """
-    position = ["line_id AS row_no"] if "line_id" in lines.columns else []
-    readable = parse_rating_lines(lines).where(_RATING_IS_READABLE)
-    return readable.selectExpr(*position, "user_id", "movie_id", "rating", "rated_at")
+    position = ["line_id AS row_no"] if "line_id" in parsed.columns else []
+    return parsed.where(_RATING_IS_READABLE).selectExpr(*position, "user_id", "movie_id", "rating", "rated_at")
 
 
 def accepted_ratings(checked: DataFrame) -> DataFrame:
@@ -84,24 +85,25 @@ def accepted_ratings(checked: DataFrame) -> DataFrame:
 
 
 def parse_movie_lines(lines: DataFrame) -> DataFrame:
-    """The lines below each header with `movie_id`, `title`, `genres` and the `reason` that one is malformed."""
-    parsed = _with_typed_cells(
-        lines.where("line_no != 1"),
-        ["id_cell", "title", "genres"],
-        {"movie_id": as_integer("id_cell"), "title": F.col("title"), "genres": F.col("genres")},
-    )
+    """Add `movie_id`, `title` and `genres`, each null where its cell is absent or unreadable."""
+    typed = {"movie_id": as_integer("id_cell"), "title": F.col("title"), "genres": F.col("genres")}
+    return _with_typed_cells(lines, ["id_cell", "title", "genres"], typed)
+
+
+def check_movie_format(parsed: DataFrame) -> DataFrame:
+    """Rules for a movie line on its own: a file's first line is its header, and the others need three cells."""
     reason = """CASE WHEN raw_line = '' THEN 'blank'
                      WHEN genres IS NULL THEN 'too_few_cells'
                      WHEN movie_id IS NULL THEN 'bad_id' END"""
-    return parsed.withColumn("reason", F.expr(reason))
+    return parsed.where("line_no != 1").withColumn("reason", F.expr(reason))
 
 
-def check_movie_lines(lines: DataFrame) -> DataFrame:
+def check_movie_lines(parsed: DataFrame) -> DataFrame:
     """Rules of the catalogue load: a line must be well-formed and the first well-formed one with its id."""
-    parsed = parse_movie_lines(lines)
-    firsts = parsed.where("reason IS NULL").groupBy("movie_id").agg(F.expr("min(line_id) AS line_id"))
+    checked = check_movie_format(parsed)
+    firsts = checked.where("reason IS NULL").groupBy("movie_id").agg(F.expr("min(line_id) AS line_id"))
     # Joined by line, not by movie, so that an id repeated on very many lines is no hot key.
-    marked = parsed.join(firsts.selectExpr("line_id", "true AS is_first"), "line_id", "left")
+    marked = checked.join(firsts.selectExpr("line_id", "true AS is_first"), "line_id", "left")
     reason = "coalesce(reason, IF(is_first, NULL, 'duplicate_id'))"
     return marked.withColumn("reason", F.expr(reason)).drop("is_first")
 

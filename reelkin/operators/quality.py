@@ -11,7 +11,7 @@ from reelkin.operators.catalog import genre_rows
 from reelkin.operators.frames import combinations, labelled_union, union_all
 from reelkin.operators.joins import lookup
 from reelkin.operators.neighbors import NEIGHBOR_KEY, usable_links, valid_vectors
-from reelkin.operators.parsing import parse_movie_lines
+from reelkin.operators.parsing import check_movie_format, parse_movie_lines
 from reelkin.operators.ratings import PAIR, distinct_pairs, usable
 from reelkin.settings import MAX_STARS, MIN_STARS, N_FACTORS, N_NEIGHBORS
 
@@ -42,7 +42,7 @@ KNOWN_GENRES = (
 def repeated_movie_ids(movie_lines: DataFrame) -> DataFrame:
     """Ids on several well-formed lines of a delivery, with the number of different versions among them."""
     return (
-        parse_movie_lines(movie_lines)
+        check_movie_format(parse_movie_lines(movie_lines))
         .where("reason IS NULL")
         .groupBy("movie_id")
         .agg(

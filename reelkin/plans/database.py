@@ -13,6 +13,7 @@ from reelkin.sources.warehouse import Snapshot, Transaction, Warehouse
 # The mark that holds the last `row_no` of the history from before any lines were streamed into it.
 STREAM_OFFSET = "ratings.stream_offset"
 
+_LINE_PARSERS = {"movies": parsing.parse_movie_lines, "ratings": parsing.parse_rating_lines}
 _LINE_CHECKS = {"movies": parsing.check_movie_lines, "ratings": parsing.check_rating_lines}
 _SOURCE_OF_TABLE = {"movies": "movies", "genres": "movies", "ratings": "ratings"}
 
@@ -45,7 +46,12 @@ def check_deliveries(
 
 def read_rating_files(spark: SparkSession, rating_files: str) -> DataFrame:
     """The ratings in CSV files, with or without headers, in one pass; lines that hold none are passed over."""
-    return parsing.readable_ratings(read_unnumbered_lines(spark, rating_files))
+    return parsing.readable_ratings(parsing.parse_rating_lines(read_unnumbered_lines(spark, rating_files)))
+
+
+def read_rating_lines(spark: SparkSession, rating_files: str) -> DataFrame:
+    """All lines of a rating delivery, parsed and numbered."""
+    return read_lines(spark, rating_files, parsing.parse_rating_lines)
 
 
 def write_database(changes: Transaction, movie_files: str | None, rating_files: str | None, strict: bool) -> None:
@@ -93,7 +99,8 @@ def _checked_lines(spark: SparkSession, movie_files: str | None, rating_files: s
     paths = {source: path for source, path in (("movies", movie_files), ("ratings", rating_files)) if path}
     if not paths:
         raise ValueError("give movie files, rating files or both")
-    return for_each(spark, paths, lambda source: _LINE_CHECKS[source](read_lines(spark, paths[source])))
+    parsed = for_each(spark, paths, lambda source: read_lines(spark, paths[source], _LINE_PARSERS[source]))
+    return {source: _LINE_CHECKS[source](lines) for source, lines in parsed.items()}
 
 
 def _write_quarantine(changes: Transaction, checked: dict[str, DataFrame]) -> DataFrame:

@@ -4,12 +4,17 @@ A delivery is a CSV file, a folder or glob of them, or a Parquet table (a path e
 already holds one numbered row per line.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.sources import schemas
 from reelkin.sources.scratch import materialize
 
+# Adds typed columns to rows that have a `raw_line`.
+LineParser = Callable[[DataFrame], DataFrame]
+
 
 def is_line_table(path: str) -> bool:
     """Whether the delivery is a Parquet table of numbered lines rather than CSV files."""
@@ -23,11 +28,14 @@ def read_unnumbered_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.TEXT).text(path)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of a delivery, blank ones included: `line_id`, `file_name`, `line_no`, `raw_line`."""
+def read_lines(spark: SparkSession, path: str, parse: LineParser = lambda lines: lines) -> DataFrame:
+    """Every line of a delivery, blank ones included: `line_id`, `file_name`, `line_no` and `raw_line`.
+
+    Numbering CSV files means storing their lines once. `parse` is applied before that, so it runs only once too.
+    """
     if is_line_table(path):
-        return spark.read.schema(schemas.LINES).parquet(path)
-    return number_lines(with_file_splits(read_unnumbered_lines(spark, path)))
+        return parse(spark.read.schema(schemas.LINES).parquet(path))
+    return number_lines(with_file_splits(read_unnumbered_lines(spark, path)), parse)
 
 
 def with_file_splits(text: DataFrame) -> DataFrame:
@@ -37,18 +45,17 @@ def with_file_splits(text: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(text: DataFrame) -> DataFrame:
-    """Number the output of `with_file_splits`: `line_no` within a file, `line_id` across files by path.
+def number_lines(text: DataFrame, parse: LineParser) -> DataFrame:
+    """Parse and number the output of `with_file_splits`: `line_no` within a file, `line_id` across files by path.
 
     A large file is still read by many tasks. Only one row per file split is sorted to find how many lines
     come before that split; the lines themselves are never gathered by file.
     """
     split = ["file_path", "split_start"]
-    lines = materialize(text.withColumn("place", F.monotonically_increasing_id()))
+    lines = materialize(parse(text.withColumn("place", F.monotonically_increasing_id())))
     shifts = (
         lines.groupBy(*split)
         .agg(F.expr("count(*) AS n_lines"), F.expr("max(place) AS last_place"))
-        .coalesce(1)
         .selectExpr(
             *split,
             "sum(n_lines) OVER (ORDER BY file_path, split_start) - last_place AS id_shift",
@@ -56,7 +63,10 @@ def number_lines(text: DataFrame) -> DataFrame:
         )
     )
     return lines.join(materialize(shifts), split).selectExpr(
-        "place + id_shift AS line_id", "file_name", "place + no_shift AS line_no", "raw_line"
+        "place + id_shift AS line_id",
+        "file_name",
+        "place + no_shift AS line_no",
+        *(column for column in lines.columns if column not in (*split, "file_name", "place")),
     )
 
 
