@@ -73,6 +73,8 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "neighbors": {"type": int, "default": N_NEIGHBORS, "help": "neighbours per movie or user"},
     "recall": {"type": float, "default": TARGET_RECALL, "help": "share of true neighbours to find; 1 is exact"},
     "cell-size": {"type": int, "help": "mean number of vectors per search cell"},
+    "probes": {"type": int, "help": "cells to search per vector, instead of as many as the recall needs"},
+    "min-growth": {"type": float, "default": 0.0, "help": "retrain once the ratings have grown by this share"},
     "sample": {"type": int, "help": "measure this many random ids instead of all"},
     "top-n": {"type": int, "default": TOP_N, "help": "length of a recommendation list"},
     "train-share": {"type": float, "default": TRAIN_SHARE},
@@ -81,7 +83,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "save": {"help": "write the result to this new Parquet folder instead of printing its first rows"},
 }
 _FACTORS = "--factors --penalty --rounds --seed"
-_SEARCH = "--neighbors --recall --cell-size"
+_SEARCH = "--neighbors --recall --cell-size --probes"
 _STREAM = "arrivals --interval --files-per-batch"
 
 
@@ -90,7 +92,7 @@ def _factors(args: argparse.Namespace) -> FactorSettings:
 
 
 def _search(args: argparse.Namespace) -> SearchSettings:
-    return SearchSettings(args.neighbors, args.recall, args.cell_size)
+    return SearchSettings(args.neighbors, args.recall, args.cell_size, args.probes)
 
 
 def _arrivals(args: argparse.Namespace) -> Arrivals:
@@ -99,7 +101,8 @@ def _arrivals(args: argparse.Namespace) -> Arrivals:
 
 def _tune(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     vectors = valid_vectors(Warehouse(spark, args.warehouse).read(f"{args.side}_vectors"), args.factors)
-    return compare_search_settings(vectors, _search(args), [args.cell_size] if args.cell_size else [], args.sample)
+    cell_sizes = [args.cell_size] if args.cell_size else []
+    return compare_search_settings(vectors, SearchSettings(args.neighbors, args.recall), cell_sizes, args.sample)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -163,7 +166,12 @@ def build_parser() -> argparse.ArgumentParser:
         f"warehouse side {_SEARCH} --factors",
         lambda spark, a: model.refresh_neighbors(spark, a.warehouse, a.side, _search(a), a.factors),
     )
-    add("tune", "measure recall against search cost", f"warehouse side {_SEARCH} --factors --sample --save", _tune)
+    add(
+        "tune",
+        "measure recall against search cost, to choose --cell-size and --probes",
+        "warehouse side --neighbors --recall --cell-size --factors --sample --save",
+        _tune,
+    )
     add(
         "audit",
         "check both neighbour tables",
@@ -235,8 +243,8 @@ def build_parser() -> argparse.ArgumentParser:
     add(
         "stream-model",
         "ingest arriving CSV files and keep retraining vectors and neighbours",
-        f"warehouse {_STREAM} {_FACTORS} {_SEARCH}",
-        lambda spark, a: start_model_refresh(spark, a.warehouse, _arrivals(a), _factors(a), _search(a)),
+        f"warehouse {_STREAM} {_FACTORS} {_SEARCH} --min-growth",
+        lambda spark, a: start_model_refresh(spark, a.warehouse, _arrivals(a), _factors(a), _search(a), a.min_growth),
     )
     add(
         "stream-ratings",
@@ -293,7 +301,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("reelkin").setLevel(logging.INFO)
     try:
         _present(args.run(SparkSession.getActiveSession() or build_session(), args), args.save)
-    except ReelkinError as error:
+    except (ReelkinError, ValueError) as error:
         print(f"reelkin: {error}", file=sys.stderr)
         return 1
     return 0

@@ -26,7 +26,7 @@ def with_titles(rows: DataFrame, movies: DataFrame, missing: str | None = None)
 
 def known_movie_ids(movies: DataFrame, current: DataFrame) -> DataFrame:
     """Every `movie_id` that can be recommended: the catalogued ones and the merely rated ones."""
-    return movies.select("movie_id").union(current.select("movie_id")).distinct()
+    return movies.select("movie_id").union(current.select("movie_id")).where("movie_id IS NOT NULL").distinct()
 
 
 def movie_audiences(movies: DataFrame, current: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from reelkin.operators.joins import lookup, many_to_many, widen
 from reelkin.operators.predict import narrowed_to, neighbor_ratings, serving_fallback
 from reelkin.operators.ranking import ranked_within, top_k
 from reelkin.operators.ratings import PAIR, CurrentRatings
-from reelkin.session import concurrently, core_count, estimated_bytes, for_each, shuffle_partitions
+from reelkin.session import concurrently, estimated_bytes, for_each, task_count
 from reelkin.settings import ITEM_BASED, TOP_N
 from reelkin.sources.scratch import materialize
 
@@ -35,7 +35,6 @@ SHELF_SIZE = 100_000
 HEAD_SIZE = 256
 
 _RATINGS_PER_TASK = 25_000
-_MAX_TASKS_PER_CORE = 64
 
 # What a bundle says about its movies. Where bundles meet on a movie, the highest kind counts.
 _EVIDENCE, _FILLER, _RATED = range(3)
@@ -179,11 +178,8 @@ class Recommender:
 
     def _n_tasks(self, audience: DataFrame) -> int:
         """Tasks for an audience by its share of the ratings. The shuffled bytes would understate the work."""
-        spark = audience.sparkSession
         share = min(1, estimated_bytes(audience) / estimated_bytes(self.ratings.user_means))
-        cores = core_count(spark)
-        n_waves = math.ceil(share * self._n_ratings / (_RATINGS_PER_TASK * cores))
-        return min(cores * max(1, n_waves), max(cores * _MAX_TASKS_PER_CORE, shuffle_partitions(spark)))
+        return task_count(audience.sparkSession, share * self._n_ratings / _RATINGS_PER_TASK)
 
     def _score(self, method: str, audience: DataFrame, bundles: DataFrame) -> DataFrame:
         """The `score` and the user's `fallback` score for each unrated movie in the bundles."""

@@ -50,6 +50,8 @@ def nearest_neighbors(
         found = search.search_own_cells()
     elif settings.exact:
         found = search.finish(search.start())
+    elif settings.n_probes:
+        found = search.finish(search.start(), settings.n_probes)
     else:
         found = search.finish(*concurrently(vectors.sparkSession, search.start, search.calibrate))
     return ranked_matches(found, "id", "neighbor_id", "similarity")

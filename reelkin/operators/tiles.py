@@ -13,14 +13,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.functions.matrices import flat_values, list_sizes, to_lists, to_matrix, unit_rows
 from reelkin.functions.stars import DECIMALS
 from reelkin.functions.vectors import COSINE_EPSILON
 from reelkin.operators.frames import literal_rows
-from reelkin.session import core_count
+from reelkin.session import task_count
 
 MAX_CELLS = 4096
 TILE_MEMBERS = 32_768
@@ -30,8 +30,7 @@ MERGE_FAN_IN = 1024
 
 _PAIRS_PER_CHUNK = 2**19
 _MIN_PAIRS_PER_TASK = 2 * 10**6
-_PAIRS_PER_TASK = 5 * 10**8
-_MAX_TASKS_PER_CORE = 64
+_PAIRS_PER_TASK = 2 * 10**8
 # Shipping one visit costs about as much as this many comparisons.
 _PAIRS_PER_VISIT = 3000
 # Exceeds the error of a single-precision product of two unit vectors.
@@ -70,7 +69,7 @@ def best_matches(
     it. The score is the rounded cosine or the inner product.
     """
     spark = visits.sparkSession
-    grid, n_tasks = _lay_out_tiles(n_visits, n_members, core_count(spark))
+    grid, n_tasks = _lay_out_tiles(spark, n_visits, n_members)
     if not grid:
         return literal_rows(spark, [], _TILE_SCHEMA).drop("piece")
     # Rows of a cell that lacks either visits or members have no layout and drop out.
@@ -120,7 +119,7 @@ def ranked_matches(found: DataFrame, owner: str, match: str, score: str) -> Data
 
 
 def _lay_out_tiles(
-    n_visits: Mapping[int, int], n_members: Mapping[int, int], cores: int
+    spark: SparkSession, n_visits: Mapping[int, int], n_members: Mapping[int, int]
 ) -> tuple[dict[int, _Layout], int]:
     """The layout of each cell that has work, and the number of tasks that all the work deserves."""
     work = {
@@ -129,8 +128,7 @@ def _lay_out_tiles(
         if size and n_visits.get(cell)
     }
     total_work = sum(work.values())
-    n_tasks = cores * min(_MAX_TASKS_PER_CORE, math.ceil(total_work / (_PAIRS_PER_TASK * cores)))
-    n_tasks = min(n_tasks, math.ceil(total_work / _MIN_PAIRS_PER_TASK))
+    n_tasks = min(task_count(spark, total_work / _PAIRS_PER_TASK), math.ceil(total_work / _MIN_PAIRS_PER_TASK))
     grid, n_tiles, n_all_pieces = {}, 0, 0
     # Tiles are dealt to tasks in turn, so numbering the costly cells first evens out the tasks.
     for cell in sorted(work, key=lambda cell: (-work[cell], cell)):

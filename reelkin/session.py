@@ -1,6 +1,7 @@
 """Starting a Spark session, asking it about sizes, and running independent jobs in it side by side."""
 
 import contextvars
+import math
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 K = TypeVar("K")
 V = TypeVar("V")
 
+_MAX_WAVES = 64
+
 # Results never depend on these; they only make the jobs faster.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -41,9 +44,16 @@ def core_count(spark: SparkSession) -> int:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's `spark.sql.shuffle.partitions`."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(spark: SparkSession, wanted: float) -> int:
+    """About `wanted` tasks, in whole waves over the cores, and no more than the cluster is set up to shuffle."""
+    cores = core_count(spark)
+    return min(cores * max(1, math.ceil(wanted / cores)), max(cores * _MAX_WAVES, shuffle_partitions(spark)))
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's `spark.sql.autoBroadcastJoinThreshold` in bytes."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

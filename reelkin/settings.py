@@ -52,13 +52,15 @@ class FactorSettings:
 class SearchSettings:
     """Settings of the cosine neighbour search.
 
-    A `recall` of 1 asks for the exact neighbours. `cell_size` is the mean number of vectors in one cell of
-    the search and is derived from the number of vectors if left out.
+    A `recall` of 1 asks for the exact neighbours. `cell_size` is the mean number of vectors in one cell of the
+    search, and `n_probes` the number of cells that an approximate search looks at per vector. If left out, they
+    are derived from the number of vectors and from the recall.
     """
 
     n_neighbors: int = N_NEIGHBORS
     recall: float = TARGET_RECALL
     cell_size: int | None = None
+    n_probes: int | None = None
 
     def __post_init__(self) -> None:
         if self.n_neighbors < 1 or not 0 < self.recall <= 1:

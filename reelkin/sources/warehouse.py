@@ -211,7 +211,7 @@ class Warehouse(Snapshot):
     """The warehouse at `root`, as published when it was opened, refreshed or last written through this object."""
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, _Manifest())
+        super().__init__(spark, str(root), _Manifest())
         published = [name for name in self._path(_MANIFESTS).child_names() if name.endswith(".json")]
         if published:
             self._load(int(max(published).removesuffix(".json")))

@@ -82,7 +82,7 @@ def test_tuning_foretells_the_recall_of_a_real_search(clustered):
 
     search = CellSearch(clustered, settings)
     assert search.calibrate() < search.n_cells / 4
-    found = tiles.ranked_matches(search.finish(search.start(), n_probes=2), "id", "neighbor_id", "similarity")
+    found = nearest_neighbors(clustered, SearchSettings(K, cell_size=50, n_probes=2))
     (foretold,) = [row.recall for row in report if (row.cell_size, row.n_probes) == (50, 2)]
     assert brute_force.checked_recall(found.collect(), vectors_of(clustered), K) == pytest.approx(foretold, abs=1e-3)
 
