@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelkin.errors import ReelkinError
 from reelkin.operators.neighbors import valid_vectors
 from reelkin.operators.tuning import compare_search_settings
-from reelkin.plans import audit, database, holdout, merge, model, rebuild, serving
+from reelkin.plans import audit, dashboards, database, holdout, merge, model, rebuild, serving
 from reelkin.queries import (
     deliveries,
     evaluation,
@@ -214,7 +214,7 @@ def build_parser() -> argparse.ArgumentParser:
         "dashboards",
         "write the four panels of every requested user",
         "warehouse requests output --top-n --neighbors",
-        lambda spark, a: serving.serve_dashboards(spark, a.warehouse, a.requests, a.output, a.top_n, a.neighbors),
+        lambda spark, a: dashboards.serve_dashboards(spark, a.warehouse, a.requests, a.output, a.top_n, a.neighbors),
     )
     add(
         "merge-movies",

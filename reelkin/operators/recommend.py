@@ -55,15 +55,15 @@ class Recommender:
         shelf_size: int = SHELF_SIZE,
         head_size: int = HEAD_SIZE,
     ):
-        ratings = ratings.stored()
-        self._known = known_movie_ids(movies, ratings.rows)
-        means, self._n_known, head, overall = concurrently(
-            movies.sparkSession,
+        spark, ratings = movies.sparkSession, ratings.stored()
+        means, self._known, overall = concurrently(
+            spark,
             lambda: materialize(ratings.user_means),
-            self._known.count,
-            self._known.orderBy("movie_id").limit(head_size).collect,
+            lambda: materialize(known_movie_ids(movies, ratings.rows)),
             ratings.overall.first,
         )
+        smallest = self._known.orderBy("movie_id").limit(head_size)
+        self._n_known, head = concurrently(spark, self._known.count, smallest.collect)
         self.ratings = replace(ratings, user_means=means)
         self.movies = movies
         self.lists = lists
@@ -147,6 +147,7 @@ class Recommender:
     def _bundles(self, method: str, audience: DataFrame) -> DataFrame:
         """For each user, the movies that the user has rated and the movies with neighbour evidence."""
         ratings, lists = narrowed_to(audience, self.ratings, {method: self.lists[method]})
+        is_narrowed = ratings is not self.ratings
         links = lists[method].where("similarity != 0").select("id", "neighbor_id", "similarity")
         audience = audience.select("user_id", "mean_rating")
         own = lookup(ratings.rows, audience, "user_id")
@@ -154,7 +155,10 @@ class Recommender:
             # Each rated movie speaks for the known movies that list it.
             all_sources = ratings.rows.selectExpr("movie_id AS neighbor_id")
             sources = own.withColumnRenamed("movie_id", "neighbor_id")
-            offers = links.toDF("movie_id", "neighbor_id", "amount").join(self._known, "movie_id", "left_semi")
+            if is_narrowed:
+                links = materialize(lookup(links, all_sources.distinct(), "neighbor_id", "left_semi"))
+            offers = links.selectExpr("id AS movie_id", "neighbor_id", "similarity AS amount")
+            offers = offers.join(self._known, "movie_id", "left_semi")
         else:
             # Each of the user's neighbours speaks for the movies that they have rated.
             all_sources = links.withColumnRenamed("id", "user_id")

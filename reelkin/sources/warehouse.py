@@ -14,7 +14,7 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import reduce
@@ -38,6 +38,12 @@ MAX_LAYERS = 8
 _MANIFESTS = "_manifests"
 _WRITTEN_FOLDER = re.compile(r"\w+/[0-9a-f]{32}")
 
+KeySelection = Callable[[DataFrame], DataFrame]
+
+
+def _all_keys(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 @dataclass(frozen=True)
 class _Table:
@@ -85,9 +91,13 @@ class Snapshot:
         table = self._find(name)
         return table is not None and table.is_plain
 
-    def read(self, name: str) -> DataFrame:
-        """The rows of a table; raises `MissingTableError` if there is none."""
-        return self._scan(self._require(name))
+    def read(self, name: str, select_keys: KeySelection = _all_keys) -> DataFrame:
+        """The rows of a table; raises `MissingTableError` if there is none.
+
+        `select_keys` may narrow the rows by their key columns. It runs before upserts are resolved, so that only
+        the selected rows are shuffled for that.
+        """
+        return self._scan(self._require(name), select_keys)
 
     def read_or_empty(self, name: str) -> DataFrame:
         """An input table, or no rows if it is missing."""
@@ -134,15 +144,16 @@ class Snapshot:
     def _empty(self, name: str) -> DataFrame:
         return self.spark.createDataFrame([], INPUT_TABLES[name]).limit(0)
 
-    def _scan(self, table: _Table) -> DataFrame:
+    def _scan(self, table: _Table, select_keys: KeySelection = _all_keys) -> DataFrame:
         reader = self.spark.read.schema(table.schema)
         locations = [str(self._path(layer)) for layer in table.layers]
         if table.is_plain:
-            return reader.parquet(*locations)
+            return select_keys(reader.parquet(*locations))
         layers = (reader.parquet(path).withColumn("_layer", F.lit(age)) for age, path in enumerate(locations))
         newest_first = ", ".join(f"{column} DESC" for column in (table.newest_by, "_layer") if column)
         age = f"rank() OVER (PARTITION BY {', '.join(table.keys)} ORDER BY {newest_first}) AS _age"
-        return reduce(DataFrame.union, layers).selectExpr("*", age).where("_age = 1").drop("_layer", "_age")
+        versions = select_keys(reduce(DataFrame.union, layers))
+        return versions.selectExpr("*", age).where("_age = 1").drop("_layer", "_age")
 
 
 class Transaction(Snapshot):

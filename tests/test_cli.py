@@ -37,7 +37,7 @@ def test_load_then_query(spark, tmp_path, capsys):
         ("evaluate-stars e --test t", "holdout.evaluate_half_stars", {"train_files": None, "test_files": "t"}),
         ("prepare w", "serving.prepare_serving", {"warehouse_path": "w"}),
         ("recommend w --top-n 3", "serving.publish_recommendations", {"top_n": 3}),
-        ("dashboards w q o", "serving.serve_dashboards", {"requests_path": "q", "output_path": "o"}),
+        ("dashboards w q o", "dashboards.serve_dashboards", {"requests_path": "q", "output_path": "o"}),
         ("merge-movies w m", "merge.merge_catalog", {"movie_files": "m"}),
         ("merge-ratings w r", "merge.merge_ratings", {"rating_files": "r"}),
         ("refresh w r --neighbors 5", "merge.refresh_recommendations", {"n_neighbors": 5}),

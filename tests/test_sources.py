@@ -87,6 +87,7 @@ def test_upsert_replaces_all_rows_of_a_key(warehouse, rows):
         changes.append("table", rows((2, 2)))
         changes.upsert("table", rows((1, 7), (1, 7), (3, 7)), ["key"])
     assert_same_rows(reopened(warehouse).read("table"), [(1, 7), (1, 7), (2, 1), (2, 2), (3, 7)])
+    assert_same_rows(warehouse.read("table", lambda versions: versions.where("key = 1")), [(1, 7), (1, 7)])
 
 
 def test_layers_are_folded_and_the_newest_value_survives(warehouse, rows):
