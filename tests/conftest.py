@@ -1,14 +1,14 @@
 import os
 from collections.abc import Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from reelkin.operators import joins
 from reelkin.session import build_session
 from tests import odd_tables
-from tests.support import write_tables
+from tests.support import large_data_paths, session_setting, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -50,21 +50,11 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator:
     """Sets session settings for the length of one test."""
-    before = {}
-
-    def set_value(key: str, value: str) -> None:
-        before.setdefault(key, spark.conf.get(key))
-        spark.conf.set(key, value)
-
-    yield set_value
-    for key, value in before.items():
-        spark.conf.set(key, value)
+    with ExitStack() as settings:
+        yield lambda key, value: settings.enter_context(session_setting(spark, key, value))
 
 
 @pytest.fixture
-def as_on_a_cluster(configure, monkeypatch: pytest.MonkeyPatch) -> None:
-    """Makes small tables take the paths meant for large ones: no broadcasts, salted keys, many partitions."""
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    monkeypatch.setattr(joins, "MIN_BYTES_TO_SALT", 0)
-    monkeypatch.setattr(joins, "ROWS_PER_PART", 10)
+def as_on_a_cluster(spark: SparkSession) -> Iterator[None]:
+    with large_data_paths(spark):
+        yield

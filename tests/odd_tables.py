@@ -15,8 +15,8 @@ ONLY_ZEROS, ONLY_FIVES, SAW_EVERYTHING, SAW_NEARLY_ALL, NEWCOMER, NEWCOMER_WITH_
 UNKNOWN_MOVIE = -100
 
 
-def build() -> dict[str, list[tuple]]:
-    draw = random.Random(7)
+def build(seed: int = 7) -> dict[str, list[tuple]]:
+    draw = random.Random(seed)
     return {
         "ratings": _ratings(draw),
         "holdout_ratings": _holdout_ratings(draw),

@@ -1,15 +1,17 @@
 """Writing input tables, running SQL over them and comparing results."""
 
-import io
 import math
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from reelkin.operators import joins
 from reelkin.sources.schemas import INPUT_TABLES
 
 # One unit in the last of the nine decimals that scores are rounded to, plus floating-point noise.
@@ -90,9 +92,28 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
 
 def plan_of(frame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        frame.explain()
-    return text.getvalue()
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def session_setting(spark, key: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+@contextmanager
+def large_data_paths(spark) -> Iterator[None]:
+    """Makes small tables take the paths meant for large ones: no broadcasts, salted keys, many partitions."""
+    with (
+        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+        mock.patch.multiple(joins, MIN_BYTES_TO_SALT=0, ROWS_PER_PART=10),
+    ):
+        yield
 
 
 def vectors_of(frame) -> dict[int, np.ndarray]:

@@ -10,19 +10,16 @@ from reelkin.operators.neighbors import ranked_lists
 from reelkin.operators.predict import half_star_predictions, serving_predictions
 from reelkin.operators.ratings import evaluator_mean
 from reelkin.operators.recommend import Recommender
-from reelkin.queries import (
-    evaluation,
-    evaluation_sql,
-    neighbors,
-    neighbors_sql,
-    predictions,
-    predictions_sql,
-    recommendations,
-)
+from reelkin.queries import evaluation, predictions, predictions_sql, recommendations
 from reelkin.queries.inputs import Inputs
-from reelkin.queries.recommendations_sql import ITEM_RECOMMENDATIONS, REFRESHED_RECOMMENDATIONS, USER_RECOMMENDATIONS
+from reelkin.queries.recommendations_sql import (
+    DASHBOARDS,
+    ITEM_RECOMMENDATIONS,
+    REFRESHED_RECOMMENDATIONS,
+    USER_RECOMMENDATIONS,
+)
 from reelkin.sources import schemas
-from tests.support import assert_same_rows, assert_same_table, plan_of, run_sql, write_tables
+from tests.support import assert_same_rows, assert_same_table, run_sql, write_tables
 
 # User 1 has mean 3 after revising movie 10, user 2 has mean 4 and user 3 has mean 0.
 HISTORY = [(1, 10, 0.5), (1, 10, 4.0), (1, 11, 2.0), (2, 10, 3.0), (2, 12, 5.0), (3, 10, 0.0)]
@@ -99,28 +96,14 @@ def test_lists_are_exact_with_many_shelves_and_too_few_fillers(spark, odd_dir, a
         assert_same_table(entries.where(f"method = '{method}'").select(expected.column_names).toArrow(), expected)
 
 
-@pytest.mark.parametrize(
-    ("query", "sql"),
-    [
-        (predictions.score_holdout_rows, predictions_sql.SCORED_TEST_ROWS),
-        (evaluation.fallback_report, evaluation_sql.FALLBACK_COUNTS),
-        (neighbors.similar_users, neighbors_sql.SIMILAR_USERS),
-    ],
-    ids=["scores", "fallbacks", "similar users"],
-)
-def test_salted_plans_give_the_same_rows_and_pair_nothing_blindly(spark, odd_dir, as_on_a_cluster, query, sql):
-    result = query(spark, odd_dir)
-    assert "Cartesian" not in plan_of(result) and "NestedLoop" not in plan_of(result)
-    assert_same_table(result.toArrow(), run_sql(sql, odd_dir))
-
-
 @pytest.mark.parametrize(
     ("query", "sql"),
     [
         (predictions.score_holdout_rows, predictions_sql.SCORED_TEST_ROWS),
         (recommendations.refresh_recommendations, REFRESHED_RECOMMENDATIONS),
+        (recommendations.serve_user_dashboards, DASHBOARDS),
     ],
-    ids=["scores", "lists"],
+    ids=["scores", "lists", "dashboards"],
 )
 def test_narrowing_the_ratings_to_a_small_request_changes_nothing(spark, odd_dir, monkeypatch, query, sql):
     monkeypatch.setattr(predict, "fits_broadcast", lambda _: False)

@@ -1,6 +1,7 @@
 """Every query whose result can be stated exactly, against that statement in brute-force SQL."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
 
@@ -23,7 +24,7 @@ from reelkin.queries import (
     streams,
     streams_sql,
 )
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, large_data_paths, plan_of, run_sql
 
 SQL_OF_QUERY = {
     deliveries.duplicate_movie_ids: deliveries_sql.DUPLICATE_MOVIE_IDS,
@@ -87,27 +88,33 @@ SQL_OF_QUERY = {
 }
 
 
+@pytest.fixture(scope="module", params=["odd", "empty", "sample", "odd as on a cluster"])
+def data_dir(request, spark):
+    tables, _, as_on_a_cluster = request.param.partition(" ")
+    with large_data_paths(spark) if as_on_a_cluster else nullcontext():
+        yield request.getfixturevalue(f"{tables}_dir")
+
+
 @pytest.fixture(scope="module")
-def results(request, spark):
-    """The selected cases, run a few at a time, because one small query leaves most cores idle."""
-    cases = [item.callspec.params for item in request.session.items if item.function is test_query_matches_sql]
+def results(request, spark, data_dir):
+    """The plan and rows of the selected queries, run a few at a time because one leaves most cores idle."""
+    selected = (item for item in request.session.items if item.function is test_query_matches_sql)
+    queries = dict.fromkeys(item.callspec.params["query"] for item in selected)
 
-    def run(query, data_dir):
-        return query(spark, data_dir).toArrow()
+    def run(query):
+        result = query(spark, data_dir)
+        return plan_of(result), result.toArrow()
 
     pool = ThreadPoolExecutor(6)
-    yield {
-        (case["query"], case["tables"]): pool.submit(run, case["query"], request.getfixturevalue(case["tables"]))
-        for case in cases
-    }
+    yield {query: pool.submit(run, query) for query in queries}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("query", SQL_OF_QUERY, ids=lambda query: query.__name__)
-@pytest.mark.parametrize("tables", ["odd_dir", "empty_dir", "sample_dir"])
-def test_query_matches_sql(request, results, query, tables):
-    result = results[query, tables]
-    if (query, tables) == (deliveries.user_means_from_files, "empty_dir"):
-        assert isinstance(result.exception(), EmptyInputError)
-    else:
-        assert_same_table(result.result(), run_sql(SQL_OF_QUERY[query], request.getfixturevalue(tables)))
+def test_query_matches_sql(results, data_dir, empty_dir, query):
+    if (query, data_dir) == (deliveries.user_means_from_files, empty_dir):
+        assert isinstance(results[query].exception(), EmptyInputError)
+        return
+    plan, rows = results[query].result()
+    assert "Cartesian" not in plan and "NestedLoop" not in plan
+    assert_same_table(rows, run_sql(SQL_OF_QUERY[query], data_dir))
