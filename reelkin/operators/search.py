@@ -63,8 +63,8 @@ class CellSearch:
     def __init__(self, vectors: DataFrame, settings: SearchSettings, owners: DataFrame | None = None):
         self.settings = settings
         self.k = settings.n_neighbors
-        vectors = vectors.select("id", "features")
-        owners = vectors if owners is None else owners.select("id", "features")
+        vectors = vectors.selectExpr("bigint(id) AS id", "features")
+        owners = vectors if owners is None else owners.selectExpr("bigint(id) AS id", "features")
         n_vectors = vectors.count()
         n_cells = min(MAX_CELLS, n_vectors // (settings.cell_size or default_cell_size(n_vectors, settings)))
         self._centers = fit_centers(vectors, n_vectors, n_cells)
