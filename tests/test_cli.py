@@ -19,6 +19,15 @@ def test_load_then_query(spark, tmp_path, capsys):
     assert "n_rejected" in capsys.readouterr().out
     assert cli.main(["query", "user_mean_ratings", warehouse, "--save", saved]) == 0
     assert tuple(spark.read.parquet(saved).first()) == (1, 2, 3.5)
+    assert cli.main(["table", warehouse, "quarantine"]) == 0
+    assert "blank" in capsys.readouterr().out
+    assert cli.main(["unused", warehouse]) == 0
+    assert [folder.split("/")[0] for folder in capsys.readouterr().out.split()] == ["quarantine", "ratings"]
+
+
+def test_tune(spark, sample_dir, capsys):
+    assert cli.main(["tune", sample_dir, "movie", "--neighbors", "3", "--sample", "20"]) == 0
+    assert "is_chosen" in capsys.readouterr().out
 
 
 @pytest.mark.parametrize(

@@ -6,11 +6,12 @@ from pyspark.ml.recommendation import ALS
 
 from reelkin.operators import factors, tiles
 from reelkin.operators.factor_scores import factor_recommendations
+from reelkin.plans.model import refit_vectors
 from reelkin.queries import factors as queries
 from reelkin.session import concurrently
 from reelkin.settings import MOVIE, SIDES, USER, FactorSettings
 from reelkin.sources import schemas
-from reelkin.sources.warehouse import Warehouse
+from reelkin.sources.warehouse import Warehouse, working_copy
 from tests import brute_force
 from tests.support import assert_same_rows, read_rows, vectors_of
 
@@ -81,6 +82,14 @@ def test_refit_equals_direct_least_squares(results, rows, stored):
     assert_same_rows(results[queries.refit_factors_from_stored], expected)
 
 
+def test_a_refit_replaces_both_vector_tables(spark, odd_dir, rows, stored):
+    path = working_copy(spark, odd_dir)
+    refit_vectors(spark, path, FactorSettings(n_rounds=1))
+    for side, vectors in zip((USER, MOVIE), next(brute_force.refit(rows, stored, 1))):
+        written = Warehouse(spark, path).read(f"{side}_vectors").select("id", "features")
+        assert_same_rows(written, [(key, x.tolist()) for key, x in vectors.items()], tolerance=1e-6)
+
+
 def test_fold_in_equals_direct_least_squares(results, rows, stored):
     known = [row for row in rows if row[1] in stored]
     counts = Counter(row[0] for row in known)
