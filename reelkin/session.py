@@ -2,8 +2,11 @@
 
 import contextvars
 import math
-from collections.abc import Callable, Iterable, Mapping
+import threading
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 from typing import Any, TypeVar
 
@@ -15,6 +18,10 @@ V = TypeVar("V")
 
 _MAX_WAVES = 64
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_cleanup_lock = threading.Lock()
+_cleanup_users: Counter[SparkSession] = Counter()
+
 # Results never depend on these; they only make the jobs faster.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -31,13 +38,39 @@ def build_session(
     builder = SparkSession.builder.appName(name).config("spark.python.sql.dataFrameDebugging.enabled", "false")
     builder = builder.config(map=dict(settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
-    configured = spark.sparkContext.getConf()
-    for key, value in RECOMMENDED_SETTINGS.items():
-        if not configured.contains(key):
-            spark.conf.set(key, value)
+    set_defaults(spark, RECOMMENDED_SETTINGS)
     return spark
 
 
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those of the settings that nobody has chosen a value for."""
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
+@contextmanager
+def releasing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files when it ends, not at some later garbage collection.
+
+    This keeps the disk of a job with many steps at that of its largest step. A choice of the user's stands.
+    """
+    with _cleanup_lock:
+        is_ours = spark in _cleanup_users or spark.conf.get(_SHUFFLE_CLEANUP, None) is None
+        if is_ours:
+            _cleanup_users[spark] += 1
+            spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _cleanup_lock:
+            if is_ours:
+                _cleanup_users[spark] -= 1
+                if not _cleanup_users[spark]:
+                    del _cleanup_users[spark]
+                    spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
 def core_count(spark: SparkSession) -> int:
     """The number of tasks that the cluster runs at once."""
     return spark.sparkContext.defaultParallelism

@@ -2,12 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelkin.session import releasing_shuffle_files
+
 
 def write_parquet(frame: DataFrame, folder: str) -> None:
-    """Write a new Parquet folder."""
+    """Write a new Parquet folder, and free the executors' disks of the shuffles that led to it."""
     # Vector elements never repeat, and finding that out makes Parquet's dictionary encoder extremely slow.
     has_vectors = any(kind in ("array<float>", "array<double>") for _, kind in frame.dtypes)
-    frame.write.option("parquet.enable.dictionary", not has_vectors).parquet(folder)
+    with releasing_shuffle_files(frame.sparkSession):
+        frame.write.option("parquet.enable.dictionary", not has_vectors).parquet(folder)
 
 
 class StoragePath:

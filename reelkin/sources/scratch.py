@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -54,7 +54,25 @@ def materialize(frame: DataFrame) -> DataFrame:
 
     This cuts the lineage, and unlike a cache it gives the optimizer the true size for later joins.
     """
-    spark = frame.sparkSession
-    location = f"{scratch_folder(spark)}/rows"
-    write_parquet(frame, location)
-    return spark.read.schema(frame.schema).parquet(location)
+    return _stored(frame, scratch_folder(frame.sparkSession))
+
+
+def materialize_steps(frame: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply the steps in turn, each to the stored result of the one before.
+
+    When a step ends, its own scratch tables and its input are released, so the disk does not fill up with the steps.
+    """
+    spark, previous = frame.sparkSession, None
+    for step in steps:
+        folder = scratch_folder(spark)
+        with scratch_scope():
+            frame = _stored(step(frame), folder)
+        if previous:
+            StoragePath(spark, previous).release_temporary_folder()
+        previous = folder
+    return frame
+
+
+def _stored(frame: DataFrame, folder: str) -> DataFrame:
+    write_parquet(frame, f"{folder}/rows")
+    return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/rows")
