@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reelkin.llm.arrays import as_bytes
 from reelkin.llm.batches import Columns, map_batches, map_texts
-from reelkin.llm.markup import INLINE, LINK, PLAIN, ZONES, Token, blocks_of, tokens_of
+from reelkin.llm.markup import HEADLINE, INLINE, LINK, PLAIN, ZONES, Token, blocks_of, tokens_of
 
 MAX_LABELLED_PAGES = 2000
 
@@ -32,6 +32,7 @@ _PRIOR_OF_ELEMENT = {
 }
 _PRIOR_SHARES = {
     PLAIN: 0.9,
+    HEADLINE: 0.9,
     LINK: 0.3,
     **dict.fromkeys(ZONES, 0.001),
     **{f"<{slash}{name}>": share for name, share in _PRIOR_OF_ELEMENT.items() for slash in ("", "/")},
@@ -39,6 +40,8 @@ _PRIOR_SHARES = {
 }
 # No single tag may cost so much that an advert between two paragraphs ends the article.
 _LEAST_TAG_SHARE = 0.2
+# An article's headline counts as this many more words, which carries it over the byline and boxes below it.
+_HEADLINE_BONUS = 10
 
 
 def label_by_markup(pages: DataFrame, max_pages: int = MAX_LABELLED_PAGES) -> DataFrame:
@@ -120,7 +123,7 @@ def best_stretch(scores: Sequence[float]) -> slice:
 def _score(token: Token, shares: Mapping[str, float]) -> float:
     if token.text is None:
         return math.log(max(shares.get(token.kind, shares[_OTHER_TAG]), _LEAST_TAG_SHARE))
-    return shares[token.kind] * _n_words(token.text)
+    return shares[token.kind] * (_n_words(token.text) + _HEADLINE_BONUS * (token.kind == HEADLINE))
 
 
 def _n_words(text: str) -> int:

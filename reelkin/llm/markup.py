@@ -27,7 +27,7 @@ ZONES = {
     "comments": ("", "comment comments replies"),
 }
 # What text outside these zones is called.
-PLAIN, LINK = "text", "link"
+PLAIN, LINK, HEADLINE = "text", "link", "headline"
 
 _ZONE_OF_ELEMENT = {name: zone for zone, (names, _) in ZONES.items() for name in names.split()}
 _ZONE_OF_HINT = {hint: zone for zone, (_, hints) in ZONES.items() for hint in hints.split()}
@@ -51,7 +51,7 @@ _DESCRIBES_LAYOUT = ("has-", "no-", "with-", "tag-", "category-")
 
 
 class Token(NamedTuple):
-    """A tag, whose `kind` is like "<p>", "</p>" or "<menu>", or a `text`, whose kind is its zone, PLAIN or LINK."""
+    """A tag, whose `kind` is like "<p>", "</p>" or "<menu>", or a `text`, whose kind is like "menu" or "link"."""
 
     kind: str
     text: str | None
@@ -96,7 +96,8 @@ class _Reader:
         self._block = 0
 
     def text(self, text: str) -> None:
-        self._add(self._open[-1].zone or (LINK if self._n_open["a"] else PLAIN), text)
+        is_headline = self._n_open["h1"] and self._n_open["article"]
+        self._add(self._open[-1].zone or (HEADLINE if is_headline else LINK if self._n_open["a"] else PLAIN), text)
 
     def start_tag(self, name: str, attributes: str) -> None:
         if name not in INLINE:
