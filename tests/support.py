@@ -1,7 +1,7 @@
 """Writing input tables, running SQL over them and comparing results."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
@@ -10,6 +10,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 
 from reelkin.operators import joins
 from reelkin.sources.schemas import INPUT_TABLES
@@ -95,6 +96,23 @@ def plan_of(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def assert_no_cross_join(plan: str) -> None:
+    assert "Cartesian" not in plan and "NestedLoop" not in plan, plan
+
+
+@contextmanager
+def inspecting_writes(inspect: Callable[[str], None]) -> Iterator[None]:
+    """Shows `inspect` the plan of every Parquet table that is written, scratch tables and other threads' included."""
+    write = DataFrameWriter.parquet
+
+    def inspected(writer, *args, **options):
+        inspect(plan_of(writer._df))
+        return write(writer, *args, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", inspected):
+        yield
+
+
 @contextmanager
 def session_setting(spark, key: str, value: str) -> Iterator[None]:
     before = spark.conf.get(key)
