@@ -3,24 +3,37 @@
 The centres only steer the work of a search: its exact results are the same for any choice of them.
 """
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.functions.matrices import to_lists, to_matrix, unit_rows
+from reelkin.functions.matrices import from_matrix, to_matrix, unit_rows
+from reelkin.sources.scratch import materialize
+
+# Every task gets all centres. Their number grows with the root of the input, and is checked against this size.
+MAX_CENTER_BYTES = 2**29
+
+_FITTING_PASSES = 3
+_SCORES_PER_CHUNK = 2**21
+
 
-SAMPLES_PER_CELL = 32
+class Cells(NamedTuple):
+    """The unit `centers`, the stored `members` with their `cell`, and how many of them each cell has."""
 
-_FITTING_PASSES = 6
-_ROWS_PER_CHUNK = 1024
+    centers: np.ndarray
+    members: DataFrame
+    sizes: np.ndarray
 
 
 def random_rows(vectors: DataFrame, n_vectors: int, size: int, seed: int) -> DataFrame:
     """At most `size` of about `n_vectors` rows, drawn by a hash of the id and so the same in every run."""
     draw = f"pmod(xxhash64(id, {seed}), {max(1, n_vectors)})"
     # Without the filter, every partition would send its own `size` rows to the one task that picks among them.
-    return vectors.where(f"{draw} < {2 * size}").orderBy(F.expr(draw), "id").limit(size)
+    return vectors.where(f"{draw} < {2 * size + 32}").orderBy(F.expr(draw), "id").limit(size)
 
 
 def sample_directions(vectors: DataFrame, n_vectors: int, size: int, seed: int) -> np.ndarray:
@@ -30,67 +43,61 @@ def sample_directions(vectors: DataFrame, n_vectors: int, size: int, seed: int)
     return unit_rows(to_matrix(sample["features"])) if sample.num_rows else np.empty((0, 0))
 
 
-def fit_centers(vectors: DataFrame, n_vectors: int, n_cells: int) -> np.ndarray:
-    """Up to `n_cells` centres by spherical k-means on `SAMPLES_PER_CELL` vectors each; none for one cell."""
-    if n_cells < 2:
-        return np.empty((0, 0))
-    points = sample_directions(vectors, n_vectors, n_cells * SAMPLES_PER_CELL, seed=0)
-    centers = points[:n_cells]
-    for _ in range(_FITTING_PASSES if len(points) else 0):
-        cells = _closest_center(points, centers)
-        sums = np.zeros_like(centers)
-        np.add.at(sums, cells, points)
-        sizes = np.bincount(cells, minlength=len(centers))
-        centers = unit_rows(sums[(sizes >= SAMPLES_PER_CELL // 4) & sums.any(axis=1)])
-        if len(centers) < 2:
-            break
-    return centers
-
-
-def _closest_center(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    chunks = np.array_split(points, len(points) // _ROWS_PER_CHUNK + 1)
-    return np.concatenate([(chunk @ centers.T).argmax(axis=1) for chunk in chunks])
-
+def fit_cells(vectors: DataFrame, n_vectors: int, n_cells: int, least_size: int = 1) -> Cells:
+    """Up to `n_cells` cells by spherical k-means over all vectors. Tasks add them up, and only the sums are collected.
 
-def nearest_cell(centers: np.ndarray) -> Column:
-    """The cell of column `features`."""
+    A centre that attracts fewer than `least_size` vectors in some pass is given up.
+    """
+    centers = sample_directions(vectors, n_vectors, n_cells, seed=0) if n_cells > 1 else np.empty((0, 0))
+    if centers.nbytes > MAX_CENTER_BYTES:
+        raise ValueError(f"the centres of {n_cells} cells are too large to broadcast; choose larger cells")
+    for _ in range(_FITTING_PASSES):
+        centers = _mean_directions(vectors, centers, least_size) if len(centers) > 1 else centers
     if len(centers) < 2:
-        return F.lit(0)
+        return Cells(np.zeros((1, 0)), vectors.selectExpr("*", "0 AS cell"), np.array([n_vectors]))
 
     @F.arrow_udf("int")
     def nearest(features: pa.Array) -> pa.Array:
-        return pa.array(_closest_center(to_matrix(features), centers), pa.int32())
-
-    return nearest("features")
-
-
-def further_cells(centers: np.ndarray, n_probes: int | None = None) -> Column:
-    """The cells other than its own `cell` in which `features` may find a cosine of `floor`, nearest first.
-
-    `n_probes` limits the number of cells, its own included. A query without a floor, whose list is not yet
-    full, ignores the limit so that its list comes out complete.
-    """
-    if len(centers) < 2:
-        return F.expr("CAST(array() AS array<int>)")
-
-    def route_chunk(points: np.ndarray, own: np.ndarray, floors: np.ndarray) -> pa.Array:
-        rows = np.arange(len(points))
-        closeness = points @ centers.T
-        # Sines of the angle to the border with each cell, and of the angle within which a match must lie.
-        separation = np.sqrt(np.maximum(2 - 2 * centers[own] @ centers.T, 0)) + 1e-6
-        border = (closeness[rows, own][:, None] - closeness) / separation
-        reach = np.sqrt(1 - np.clip(floors - 1e-8, 0, 1) ** 2) + 1e-6
-        border[rows, own] = np.inf
-        nearest_first = np.argsort(-closeness, axis=1, kind="stable").astype(np.int32)
-        wanted = np.take_along_axis(border, nearest_first, axis=1) <= reach[:, None]
-        if n_probes is not None:
-            wanted &= (np.cumsum(wanted, axis=1) < n_probes) | np.isinf(floors)[:, None]
-        return to_lists(nearest_first[wanted], wanted.sum(axis=1))
-
-    @F.arrow_udf("array<int>")
-    def route(features: pa.Array, cell: pa.Array, floor: pa.Array) -> pa.Array:
-        columns = (unit_rows(to_matrix(features)), cell.to_numpy(), floor.to_numpy())
-        chunks = (np.array_split(column, len(cell) // _ROWS_PER_CHUNK + 1) for column in columns)
-        return pa.concat_arrays([route_chunk(*chunk) for chunk in zip(*chunks, strict=True)])
-
-    return route("features", "cell", "floor")
+        cells = [closeness.argmax(axis=1) for _, _, closeness in closeness_in_chunks(features, centers)]
+        return pa.array(np.concatenate(cells), pa.int32())
+
+    members = materialize(vectors.withColumn("cell", nearest("features")))
+    counts = members.groupBy("cell").count().toArrow()
+    return Cells(centers, members, np.bincount(counts["cell"], counts["count"], len(centers)).astype(np.int64))
+
+
+def closeness_in_chunks(features: pa.Array, centers: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """For a few rows at a time: which rows, their directions, and their cosines with all centres."""
+    step = max(16, _SCORES_PER_CHUNK // len(centers))
+    for start in range(0, len(features), step):
+        rows = slice(start, start + step)
+        points = unit_rows(to_matrix(features[rows]))
+        yield rows, points, points[:, : centers.shape[1]] @ centers.T
+
+
+def with_cell_columns(rows: DataFrame, **values: np.ndarray) -> DataFrame:
+    """Add, for each row's `cell`, its entry in each of the arrays."""
+    n_cells = len(next(iter(values.values())))
+    table = pa.table({"cell": np.arange(n_cells, dtype=np.int32), **values})
+    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(table)), "cell")
+
+
+def _mean_directions(vectors: DataFrame, centers: np.ndarray, least_size: int) -> np.ndarray:
+    """The mean direction of each cell that has one and is large enough."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, sizes = np.zeros_like(centers), np.zeros(len(centers), np.int64)
+        for batch in batches:
+            for _, points, closeness in closeness_in_chunks(batch["features"], centers):
+                nearest = closeness.argmax(axis=1)
+                sizes += np.bincount(nearest, minlength=len(centers))
+                # Whole numbers add up to the same in any order, so every run gets the same cells.
+                np.add.at(sums, nearest, np.rint(points * 2**20))
+        cells = np.flatnonzero(sums.any(axis=1))
+        yield pa.record_batch({"cell": cells, "size": sizes[cells], "sums": from_matrix(sums[cells])})
+
+    total = ", ".join(f"sum(sums[{at}])" for at in range(centers.shape[1]))
+    parts = vectors.select("features").mapInArrow(add_up, "cell bigint, size bigint, sums array<double>")
+    totals = parts.groupBy("cell").agg(F.expr(f"array({total}) AS sums"), F.expr("sum(size) AS size"))
+    sums = totals.where(f"size >= {least_size}").toArrow().sort_by("cell")["sums"]
+    return unit_rows(to_matrix(sums)) if len(sums) else centers[:1]

@@ -1,40 +1,19 @@
-"""Nearest neighbours by cosine, exact or to a chosen recall.
+"""Nearest neighbours by cosine, exact (`exact_search`) or to a chosen recall (`probing_search`)."""
 
-Vectors are grouped into cells by their nearest centre direction. Each vector first searches its own cell,
-which tells it how similar a better neighbour would have to be. It then visits the other cells, nearest
-first, skipping those whose border is too far away to hold one. Visiting all that remain is exact. An
-approximate search stops after the number of cells that reaches the wanted recall on a sample.
-"""
-
-import math
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.functions.matrices import to_matrix, unit_rows
 from reelkin.functions.vectors import norm
-from reelkin.operators.centers import fit_centers, further_cells, nearest_cell, sample_directions
+from reelkin.operators.exact_search import ExactSearch
+from reelkin.operators.joins import lookup
+from reelkin.operators.probing_search import ProbingSearch
 from reelkin.operators.ranking import top_k
-from reelkin.operators.tiles import (
-    MAX_CELLS,
-    TILE_MEMBERS,
-    best_matches,
-    count_by_cell,
-    merge_matches,
-    ranked_matches,
-    with_floor,
-)
+from reelkin.operators.tiles import best_matches, ranked_matches
 from reelkin.session import concurrently
 from reelkin.settings import APPROXIMATE_SEARCH, SearchSettings
 from reelkin.sources.scratch import materialize
 
-# Below these mean cell sizes, shipping a vector to a cell costs more than the comparisons that it saves.
-EXACT_CELL_SIZE = 16_384
-MIN_APPROXIMATE_CELL_SIZE = 1024
-CALIBRATION_SIZE = 512
+_DIGEST = ["high", "low"]
 
 
 def nearest_neighbors(
@@ -45,106 +24,56 @@ def nearest_neighbors(
     `vectors` has a unique `id` and finite `features` of one length. Lists are made for `owners`, a subset of
     those rows, or else for all. Similarities are true cosines even when the choice of neighbours is not exact.
     """
-    search = CellSearch(vectors, settings, owners)
-    if search.n_cells == 1:
-        found = search.search_own_cells()
-    elif settings.exact:
-        found = search.finish(search.start())
-    elif settings.n_probes:
-        found = search.finish(search.start(), settings.n_probes)
+    members = listable_vectors(vectors, settings)
+    if not settings.exact:
+        search = ProbingSearch(members.select("id", "features"), settings)
+        found = search.matches(_id_and_features(vectors if owners is None else owners))
+    elif owners is None:
+        found = _exact_for_all(vectors, members, settings)
     else:
-        found = search.finish(*concurrently(vectors.sparkSession, search.start, search.calibrate))
+        found = _exact_for_some(materialize(_id_and_features(owners)), members, settings.n_neighbors)
     return ranked_matches(found, "id", "neighbor_id", "similarity")
 
 
-class CellSearch:
-    """The steps of one search. A *probe* is one cell that a query looks at, its own being the first."""
-
-    def __init__(self, vectors: DataFrame, settings: SearchSettings, owners: DataFrame | None = None):
-        self.settings = settings
-        self.k = settings.n_neighbors
-        vectors = vectors.selectExpr("bigint(id) AS id", "features")
-        owners = vectors if owners is None else owners.selectExpr("bigint(id) AS id", "features")
-        n_vectors = vectors.count()
-        n_cells = min(MAX_CELLS, n_vectors // (settings.cell_size or default_cell_size(n_vectors, settings)))
-        self._centers = fit_centers(vectors, n_vectors, n_cells)
-        self.n_cells = max(1, len(self._centers))
-
-        def in_cells(rows: DataFrame) -> tuple[DataFrame, dict[int, int]]:
-            placed = rows.withColumn("cell", nearest_cell(self._centers))
-            if self.n_cells == 1 and n_vectors <= TILE_MEMBERS:
-                return placed, {0: n_vectors}
-            placed = materialize(placed)
-            return placed, count_by_cell(placed)
-
-        members = _without_surplus_copies(vectors, self.k + 1, settings.exact)
-        (self.members, self.n_members), (self._owners, self._n_owners) = concurrently(
-            vectors.sparkSession, lambda: in_cells(members), lambda: in_cells(owners)
-        )
-
-    def search_own_cells(self) -> DataFrame:
-        """The `matches` of each owner within its own cell."""
-        return self._visit(self._owners.selectExpr("*", "double('-inf') AS floor"), self._n_owners)
-
-    def start(self) -> DataFrame:
-        """The owners after their first probe: `id`, `features`, `cell`, `matches` and `floor`."""
-        return materialize(with_floor(self._owners.join(self.search_own_cells(), "id", "left"), self.k))
-
-    def route(self, n_probes: int | None = None) -> Column:
-        """The cells that a started query has yet to probe, nearest first."""
-        return further_cells(self._centers, n_probes)
-
-    def finish(self, started: DataFrame, n_probes: int | None = None) -> DataFrame:
-        """The `matches` of the started queries after `n_probes` probes, or after all that could matter."""
-        visits = started.withColumn("cell", F.explode(self.route(n_probes)))
-        further = self._visit(visits, count_by_cell(visits))
-        return merge_matches(started.select("id", "matches").union(further), self.k)
-
-    def calibrate(self) -> int:
-        """The fewest probes with which a sample of the owners would find the wanted share of its neighbours.
-
-        The true neighbours of the `CALIBRATION_SIZE` sampled owners take one pass over the members.
-        """
-        k = self.k
-        queries = sample_directions(self._owners, sum(self._n_owners.values()), CALIBRATION_SIZE, seed=1)
-        if not len(queries):
-            return 1
-        probe_of_cell = np.argsort(np.argsort(-queries @ self._centers.T, axis=1), axis=1).astype(np.int16) + 1
-
-        def closest_in_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            scores, probes = np.empty((len(queries), 0)), np.empty((len(queries), 0), np.int16)
-            for batch in batches:
-                scores = np.hstack([scores, queries @ unit_rows(to_matrix(batch["features"])).T])
-                probes = np.hstack([probes, probe_of_cell[:, batch["cell"].to_numpy()]])
-                best = np.argpartition(-scores, min(k, scores.shape[1] - 1), axis=1)[:, : k + 1]
-                scores, probes = (np.take_along_axis(values, best, axis=1) for values in (scores, probes))
-            query = np.repeat(np.arange(len(queries)), scores.shape[1])
-            yield pa.record_batch({"query": query, "score": scores.ravel(), "probe": probes.ravel()})
-
-        closest = self.members.mapInArrow(closest_in_partition, "query bigint, score double, probe smallint")
-        # Rank 1 is the query itself, or a copy of it.
-        neighbors = top_k(closest, ["query"], "score DESC, probe", k + 1).where("rank > 1")
-        return math.ceil(neighbors.selectExpr(f"percentile(probe, {self.settings.recall})").first()[0] or 1)
-
-    def _visit(self, visits: DataFrame, n_visits: dict[int, int]) -> DataFrame:
-        visits = visits.selectExpr("cell", "id", "features", "floor", "array(id) AS banned")
-        return best_matches(visits, n_visits, self.members, self.n_members, self.k, cosine=True)
-
-
-def default_cell_size(n_vectors: int, settings: SearchSettings) -> int:
-    """Cells that grow with the root of the input keep both their number and their size moderate."""
-    return max(EXACT_CELL_SIZE if settings.exact else MIN_APPROXIMATE_CELL_SIZE, 4 * math.isqrt(n_vectors))
-
-
-def _without_surplus_copies(vectors: DataFrame, n_kept: int, exact: bool) -> DataFrame:
-    """Only the `n_kept` smallest ids of equal vectors, since ties leave the others no chance of being listed.
+def listable_vectors(vectors: DataFrame, settings: SearchSettings) -> DataFrame:
+    """Of equal vectors only the k + 1 smallest ids, with their `rank`, as ties leave the others no chance to be listed.
 
     This keeps a large group of copies from being compared with itself. An approximate search also treats
     vectors of the same direction as copies, unless they are so short that their length affects the cosine.
     """
+    return materialize(top_k(_digested(vectors, settings.exact), _DIGEST, "id", settings.n_neighbors + 1))
+
+
+def _id_and_features(vectors: DataFrame) -> DataFrame:
+    return vectors.selectExpr("bigint(id) AS id", "features")
+
+
+def _digested(vectors: DataFrame, exact: bool) -> DataFrame:
     direction = "IF(length < 0.01, features, transform(features, x -> float(rint(x / length * 1e6))))"
-    measured = vectors.withColumn("length", norm("features"))
+    measured = _id_and_features(vectors).withColumn("length", norm("features"))
     compared = measured.withColumn("shape", F.expr("features" if exact else direction))
     # Sorting by a 128-bit digest is many times faster than sorting by the arrays themselves.
-    digested = compared.selectExpr("id", "features", "xxhash64(0, shape) AS high", "xxhash64(1, shape) AS low")
-    return top_k(digested, ["high", "low"], "id", n_kept).select("id", "features")
+    return compared.selectExpr("id", "features", "xxhash64(0, shape) AS high", "xxhash64(1, shape) AS low")
+
+
+def _exact_for_all(vectors: DataFrame, members: DataFrame, settings: SearchSettings) -> DataFrame:
+    """The members' matches. A surplus copy gets those of the last listable one, which has k copies before it too."""
+    last_copies = members.where(f"rank > {settings.n_neighbors}").selectExpr(*_DIGEST, "id AS last_id")
+    found, has_no_surplus = concurrently(
+        vectors.sparkSession,
+        lambda: ExactSearch(members.select("id", "features"), settings).matches(),
+        last_copies.isEmpty,
+    )
+    if has_no_surplus:
+        return found
+    found = materialize(found)
+    bequests = materialize(last_copies.join(found.withColumnRenamed("id", "last_id"), "last_id"))
+    heirs = lookup(_digested(vectors, exact=True).drop("features"), bequests, _DIGEST).where("id > last_id")
+    return found.union(heirs.select("id", "matches"))
+
+
+def _exact_for_some(owners: DataFrame, members: DataFrame, k: int) -> DataFrame:
+    n_owners, n_members = concurrently(owners.sparkSession, owners.count, members.count)
+    visits = owners.selectExpr("0 AS region", "*", "double('-inf') AS floor", "array(id) AS banned")
+    members = members.selectExpr("0 AS region", "id", "features")
+    return best_matches(visits, {0: n_owners}, members, {0: n_members}, k, cosine=True)

@@ -1,18 +1,19 @@
-"""Best matches between vectors that meet in the same cell, as matrix products of bounded size.
+"""Best matches between vectors that meet in the same region, as matrix products of bounded size.
 
-A search puts its *members* into cells and sends each query on *visits* to the cells worth looking at. Here a
-cell's members are cut into pieces and its visits into lanes. One piece and one lane make a *tile*, the unit
-that a task multiplies; a crowded or much-visited cell simply has more tiles. A tile returns no more than the
+A search puts its *members* into regions and sends each query on *visits* to the regions worth looking at. Here a
+region's members are cut into pieces and its visits into lanes. One piece and one lane make a *tile*, the unit
+that a task multiplies; a crowded or much-visited region simply has more tiles. A tile returns no more than the
 best `k` matches of each query, never the pairs that it compared.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,26 +23,35 @@ from reelkin.functions.vectors import COSINE_EPSILON
 from reelkin.operators.frames import literal_rows
 from reelkin.session import task_count
 
-MAX_CELLS = 4096
-TILE_MEMBERS = 32_768
-TILE_VISITS = 32_768
+TILE_MEMBERS = 65_536
+TILE_VISITS = 65_536
 # At most this many partial lists of one query are merged in one step.
 MERGE_FAN_IN = 1024
 
-_PAIRS_PER_CHUNK = 2**19
+_PAIRS_PER_CHUNK = 2**21
 _MIN_PAIRS_PER_TASK = 2 * 10**6
 _PAIRS_PER_TASK = 2 * 10**8
 # Shipping one visit costs about as much as this many comparisons.
 _PAIRS_PER_VISIT = 3000
 # Exceeds the error of a single-precision product of two unit vectors.
-_SCREEN_SLACK = 2e-5
+SCREEN_SLACK = 2e-5
 
 # Scores are negated so that a plain ascending sort puts the best match first and breaks ties by smaller id.
-_TILE_SCHEMA = "id bigint, piece int, matches array<struct<negated_score: double, match_id: bigint>>"
+MATCHES = "matches array<struct<negated_score: double, match_id: bigint>>"
+_TILE_SCHEMA = f"id bigint, piece int, {MATCHES}"
+_BEST_FIRST = [(name, "ascending") for name in ("row", "negated", "id")]
+
+
+class Found(NamedTuple):
+    """Pairs of a tile's row and a member's id, with their scores. The pairs of a row are in order, best first."""
+
+    rows: np.ndarray
+    match_ids: np.ndarray
+    scores: np.ndarray
 
 
 class _Layout(NamedTuple):
-    """How one cell is cut, and the numbers from which its tiles and pieces are counted."""
+    """How one region is cut, and the numbers from which its tiles and pieces are counted."""
 
     n_pieces: int
     n_lanes: int
@@ -49,9 +59,9 @@ class _Layout(NamedTuple):
     first_piece: int
 
 
-def count_by_cell(rows: DataFrame) -> dict[int, int]:
-    """The number of rows in each of the at most `MAX_CELLS` cells."""
-    return dict(rows.groupBy("cell").count().collect())
+def count_by_region(rows: DataFrame) -> dict[int, int]:
+    """The number of rows in each region."""
+    return dict(rows.groupBy("region").count().collect())
 
 
 def best_matches(
@@ -62,42 +72,58 @@ def best_matches(
     k: int,
     cosine: bool,
 ) -> DataFrame:
-    """`id` and `matches` of each query: its best `k` members in the cells that it visits.
+    """`id` and `matches` of each query: its best `k` members in the regions that it visits.
 
-    `members` has `cell`, `id` and `features`. `visits` has the same, a `floor` below which no score is of
-    interest, and the array of `banned` member ids. Each comes with its `count_by_cell`, or an upper bound of
+    `members` has `region`, `id` and `features`. `visits` has the same, a `floor` below which no score is of
+    interest, and the array of `banned` member ids. Each comes with its `count_by_region`, or an upper bound of
     it. The score is the rounded cosine or the inner product.
     """
+
+    def search(visits: pa.Table, members: pa.Table) -> Found:
+        return Tile(visits, members.sort_by("id"), k, cosine).best_of_all()
+
+    return search_tiles(visits, n_visits, members, n_members, k, search)
+
+
+def search_tiles(
+    visits: DataFrame,
+    n_visits: Mapping[int, int],
+    members: DataFrame,
+    n_members: Mapping[int, int],
+    k: int,
+    search: Callable[[pa.Table, pa.Table], Found],
+) -> DataFrame:
+    """`best_matches` with any `search` of a tile's visits among its members."""
     spark = visits.sparkSession
     grid, n_tasks = _lay_out_tiles(spark, n_visits, n_members)
     if not grid:
         return literal_rows(spark, [], _TILE_SCHEMA).drop("piece")
-    # Rows of a cell that lacks either visits or members have no layout and drop out.
-    layouts = ", ".join(f"array{tuple(grid[cell])}" if cell in grid else "NULL" for cell in range(max(grid) + 1))
+    # Rows of a region that lacks either visits or members have no layout and drop out.
+    schema = ", ".join(f"{name} int" for name in ("region", *_Layout._fields))
+    layouts = F.broadcast(literal_rows(spark, [(region, *layout) for region, layout in grid.items()], schema))
 
     def tiled(rows: DataFrame, piece: str, lane: str) -> GroupedData:
-        placed = (
-            rows.selectExpr("*", f"get(array({layouts}), cell) AS layout")
-            .selectExpr("*", *(f"layout[{at}] AS {name}" for at, name in enumerate(_Layout._fields)))
-            .selectExpr("*", f"{piece} AS piece_no", f"{lane} AS lane_no")
-        )
+        placed = rows.join(layouts, "region").selectExpr("*", f"{piece} AS piece_no", f"{lane} AS lane_no")
         numbered = placed.selectExpr(
             "int(first_tile + piece_no * n_lanes + lane_no) AS tile",
             "int(first_piece + piece_no) AS piece",
             # Fresh aliases keep the two sides apart when both stem from one table.
-            *(f"{column} AS {column}" for column in rows.columns if column != "cell"),
+            *(f"{column} AS {column}" for column in rows.columns if column != "region"),
         )
         return numbered.repartitionById(n_tasks, "tile").groupBy("tile")
 
     queries = tiled(visits, "explode(sequence(0, n_pieces - 1))", "pmod(xxhash64(id), n_lanes)")
     targets = tiled(members, "pmod(xxhash64(id), n_pieces)", "explode(sequence(0, n_lanes - 1))")
-    found = queries.cogroup(targets).applyInArrow(partial(_search_tile, k=k, cosine=cosine), _TILE_SCHEMA)
+    found = queries.cogroup(targets).applyInArrow(partial(_matches_in_tile, search=search), _TILE_SCHEMA)
+    return merge_pieces(found, sum(layout.n_pieces for layout in grid.values()), k)
 
-    n_lists = sum(layout.n_pieces for layout in grid.values())
-    while n_lists > MERGE_FAN_IN:
+
+def merge_pieces(found: DataFrame, n_pieces: int, k: int) -> DataFrame:
+    """The best `k` matches per `id`, from one list per `piece` of the members."""
+    while n_pieces > MERGE_FAN_IN:
         found = merge_matches(found.withColumn("piece", F.expr(f"piece div {MERGE_FAN_IN}")), k, "piece")
-        n_lists = math.ceil(n_lists / MERGE_FAN_IN)
-    return merge_matches(found, k) if n_lists > 1 else found.drop("piece")
+        n_pieces = math.ceil(n_pieces / MERGE_FAN_IN)
+    return merge_matches(found, k) if n_pieces > 1 else found.drop("piece")
 
 
 def merge_matches(found: DataFrame, k: int, *more_keys: str) -> DataFrame:
@@ -121,45 +147,64 @@ def ranked_matches(found: DataFrame, owner: str, match: str, score: str) -> Data
 def _lay_out_tiles(
     spark: SparkSession, n_visits: Mapping[int, int], n_members: Mapping[int, int]
 ) -> tuple[dict[int, _Layout], int]:
-    """The layout of each cell that has work, and the number of tasks that all the work deserves."""
+    """The layout of each region that has work, and the number of tasks that all the work deserves."""
     work = {
-        cell: n_visits[cell] * (size + _PAIRS_PER_VISIT)
-        for cell, size in n_members.items()
-        if size and n_visits.get(cell)
+        region: n_visits[region] * (size + _PAIRS_PER_VISIT)
+        for region, size in n_members.items()
+        if size and n_visits.get(region)
     }
     total_work = sum(work.values())
     n_tasks = min(task_count(spark, total_work / _PAIRS_PER_TASK), math.ceil(total_work / _MIN_PAIRS_PER_TASK))
     grid, n_tiles, n_all_pieces = {}, 0, 0
-    # Tiles are dealt to tasks in turn, so numbering the costly cells first evens out the tasks.
-    for cell in sorted(work, key=lambda cell: (-work[cell], cell)):
-        n_pieces = math.ceil(n_members[cell] / TILE_MEMBERS)
-        n_lanes = max(math.ceil(n_visits[cell] / TILE_VISITS), round(n_tasks * work[cell] / total_work / n_pieces))
-        grid[cell] = _Layout(n_pieces, n_lanes, n_tiles, n_all_pieces)
+    # Tiles are dealt to tasks in turn, so numbering the costly regions first evens out the tasks.
+    for region in sorted(work, key=lambda region: (-work[region], region)):
+        n_pieces = math.ceil(n_members[region] / TILE_MEMBERS)
+        n_lanes = max(math.ceil(n_visits[region] / TILE_VISITS), round(n_tasks * work[region] / total_work / n_pieces))
+        grid[region] = _Layout(n_pieces, n_lanes, n_tiles, n_all_pieces)
         n_tiles += n_pieces * n_lanes
         n_all_pieces += n_pieces
     return grid, min(n_tasks, n_tiles)
 
 
-def _search_tile(visits: pa.Table, members: pa.Table, *, k: int, cosine: bool) -> pa.Table:
+def _matches_in_tile(visits: pa.Table, members: pa.Table, *, search: Callable[[pa.Table, pa.Table], Found]) -> pa.Table:
     """The `matches` of each visit that has any in this tile."""
-    chunks = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if visits.num_rows and members.num_rows:
-        tile, step = _Tile(visits, members, k, cosine), max(1, _PAIRS_PER_CHUNK // members.num_rows)
-        chunks += [tile.best(start, start + step) for start in range(0, visits.num_rows, step)]
-    rows, match_ids, scores = map(np.concatenate, zip(*chunks, strict=True))
-    entries = pa.StructArray.from_arrays([-scores, match_ids], ["negated_score", "match_id"])
-    sizes = np.bincount(rows, minlength=visits.num_rows)
-    return visits.select(["id", "piece"]).append_column("matches", to_lists(entries, sizes)).filter(sizes > 0)
+    matches = as_match_lists(search(visits, members) if len(visits) and len(members) else _together([]), len(visits))
+    return visits.select(["id", "piece"]).append_column("matches", matches).filter(list_sizes(matches) > 0)
+
+
+def as_match_lists(found: Found, n_rows: int) -> pa.ListArray:
+    """The `matches` column of a tile's rows."""
+    order = np.argsort(found.rows, kind="stable")
+    entries = pa.StructArray.from_arrays([-found.scores[order], found.match_ids[order]], ["negated_score", "match_id"])
+    return to_lists(entries, np.bincount(found.rows, minlength=n_rows))
+
 
+def best_per_row(parts: Sequence[Found], k: int) -> Found:
+    """The best `k` of the pairs, in any order, that the parts have for each row; ties go to the smaller id."""
+    rows, match_ids, scores = _together(parts)
+    order = np.asarray(pc.sort_indices(pa.table({"row": rows, "negated": -scores, "id": match_ids}), _BEST_FIRST))
+    sizes = np.bincount(rows)
+    best = order[np.arange(len(rows)) - np.repeat(np.cumsum(sizes) - sizes, sizes) < k]
+    return Found(rows[best], match_ids[best], scores[best])
 
-class _Tile:
+
+def _together(parts: Sequence[Found]) -> Found:
+    nothing = Found(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
+    return Found(*map(np.concatenate, zip(nothing, *parts, strict=True)))
+
+
+def rounded_cosines(products: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The similarities that neighbour tables store, from inner products and the products of the two lengths."""
+    return np.round(products / (lengths + COSINE_EPSILON), DECIMALS)
+
+
+class Tile:
     """A matrix of scores with a row per visit and a column per member, in id order, never held whole.
 
     All pairs are screened in single precision; only the few that survive are scored in double precision.
     """
 
     def __init__(self, visits: pa.Table, members: pa.Table, k: int, cosine: bool):
-        members = members.sort_by("id")
         self.k, self.cosine, self.member_ids = k, cosine, members["id"].to_numpy()
         self.queries, self.targets = to_matrix(visits["features"]), to_matrix(members["features"])
         self.query_norms, self.target_norms = np.linalg.norm(self.queries, axis=1), np.linalg.norm(self.targets, axis=1)
@@ -173,53 +218,70 @@ class _Tile:
         self.left = unit_rows(self.queries).astype(np.float32)
         self.right = np.ascontiguousarray(scaled_targets.T, np.float32)
         shortest = math.prod(norms.min(where=norms > 0, initial=1) for norms in (self.query_norms, self.target_norms))
-        self.epsilon_matters = cosine and shortest * _SCREEN_SLACK < 10 * COSINE_EPSILON
-
-        banned = flat_values(visits["banned"])
-        rows = np.repeat(np.arange(visits.num_rows), list_sizes(visits["banned"]))
-        columns = np.minimum(np.searchsorted(self.member_ids, banned), members.num_rows - 1)
-        is_here = self.member_ids[columns] == banned
-        self.banned_rows, self.banned_columns = rows[is_here], columns[is_here]
-
-    def best(self, start: int, stop: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Row, member id and score of the best `k` pairs in each row of a range, best first."""
-        rows, columns = np.divmod(np.flatnonzero(self._screen(start, stop)), len(self.member_ids))
-        rows += start
-        products = np.einsum("ij,ij->i", self.queries[rows], self.targets[columns])
-        scores = self._score(products, self.query_norms[rows] * self.target_norms[columns])
-        # The pairs arrive by row and id, and the sort is stable, so ties stay in id order.
-        order = np.lexsort((-scores, rows))
-        best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < self.k]
-        return rows[best], self.member_ids[columns[best]], scores[best]
-
-    def _score(self, products: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        return np.round(products / (lengths + COSINE_EPSILON), DECIMALS) if self.cosine else products
-
-    def _screen(self, start: int, stop: int) -> np.ndarray:
-        """For a range of rows, whether each pair may be among the best `k` of its row."""
+        self.epsilon_matters = cosine and shortest * SCREEN_SLACK < 10 * COSINE_EPSILON
+
+        self.banned_rows = self.banned_columns = np.empty(0, np.int64)
+        if "banned" in visits.column_names:
+            banned = flat_values(visits["banned"])
+            rows = np.repeat(np.arange(visits.num_rows), list_sizes(visits["banned"]))
+            columns = np.minimum(np.searchsorted(self.member_ids, banned), members.num_rows - 1)
+            is_here = self.member_ids[columns] == banned
+            self.banned_rows, self.banned_columns = rows[is_here], columns[is_here]
+
+    def best_of_all(self) -> Found:
+        """The best `k` pairs of every row."""
+        step = max(1, _PAIRS_PER_CHUNK // len(self.member_ids))
+        return _together([self.best(self.products(at, at + step), at, 0) for at in range(0, len(self.left), step)])
+
+    def products(self, start: int, stop: int) -> np.ndarray:
+        """The rough scores of a range of rows; minus infinity for banned pairs."""
         rough = self.left[start:stop] @ self.right
         if self.epsilon_matters:
             lengths = np.outer(self.query_norms[start:stop], self.target_norms)
             rough *= lengths / (lengths + COSINE_EPSILON)
         banned = slice(*np.searchsorted(self.banned_rows, [start, stop]))
         rough[self.banned_rows[banned] - start, self.banned_columns[banned]] = -np.inf
-        cut = np.maximum(self.floors[start:stop], _at_most_kth_largest(rough, self.k)) - _SCREEN_SLACK
-        # The lowest cut, -2, lets everything pass but the banned pairs.
-        passed = rough >= np.clip(cut, -2, 2).astype(np.float32)[:, None]
-        if np.count_nonzero(passed) > len(passed) * max(2 * self.k, passed.shape[1] // 20):
-            passed &= self._break_ties(start, stop, passed)
+        return rough
+
+    def best(self, rough: np.ndarray, first_row: int, first_column: int) -> Found:
+        """The best `k` pairs in each row of a rectangle of `products`."""
+        end_row, end_column = first_row + rough.shape[0], first_column + rough.shape[1]
+        passed = self._screen(rough, slice(first_row, end_row), slice(first_column, end_column))
+        # The pairs are looked for in the order in which they lie in memory, which a transposed rectangle reverses.
+        order = "C" if passed.flags.c_contiguous else "F"
+        rows, columns = np.unravel_index(np.flatnonzero(passed.ravel(order)), passed.shape, order)
+        rows, columns = rows + first_row, columns + first_column
+        products = np.einsum("ij,ij->i", self.queries[rows], self.targets[columns])
+        scores = self._score(products, self.query_norms[rows] * self.target_norms[columns])
+        return best_per_row([Found(rows, self.member_ids[columns], scores)], self.k)
+
+    def _score(self, products: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        return rounded_cosines(products, lengths) if self.cosine else products
+
+    def _screen(self, rough: np.ndarray, rows: slice, columns: slice) -> np.ndarray:
+        """Whether each pair may be among the best `k` of its row. Each finer test runs only if too many are left."""
+
+        def reaching(cut: np.ndarray) -> np.ndarray:
+            # The lowest cut, -2, lets everything pass but the banned pairs.
+            return rough >= np.clip(cut - SCREEN_SLACK, -2, 2).astype(np.float32)[:, None]
+
+        passed = reaching(self.floors[rows])
+        if np.count_nonzero(passed) > min(len(passed) * self.k, passed.size // 100):
+            passed &= reaching(at_most_kth_largest(rough, self.k))
+            if np.count_nonzero(passed) > len(passed) * max(2 * self.k, passed.shape[1] // 20):
+                passed &= self._break_ties(rows, columns, passed)
         return passed
 
-    def _break_ties(self, start: int, stop: int, passed: np.ndarray) -> np.ndarray:
-        """A second, exact screen for when zero vectors or near copies tie with a large part of the tile."""
-        lengths = np.outer(self.query_norms[start:stop], self.target_norms)
-        scores = np.where(passed, self._score(self.queries[start:stop] @ self.targets.T, lengths), -np.inf)
+    def _break_ties(self, rows: slice, columns: slice, passed: np.ndarray) -> np.ndarray:
+        """An exact screen for when zero vectors or near copies tie with a large part of the tile."""
+        lengths = np.outer(self.query_norms[rows], self.target_norms[columns])
+        scores = np.where(passed, self._score(self.queries[rows] @ self.targets[columns].T, lengths), -np.inf)
         last_place = np.partition(scores, -self.k, axis=1)[:, [-self.k]]
         tied = scores == last_place
         return (scores > last_place) | (tied & (np.cumsum(tied, axis=1) <= self.k))
 
 
-def _at_most_kth_largest(scores: np.ndarray, k: int) -> np.ndarray:
+def at_most_kth_largest(scores: np.ndarray, k: int) -> np.ndarray:
     """A tight lower bound of each row's k-th largest value, from the maxima of 8k groups of columns."""
     n_rows, n_columns = scores.shape
     if n_columns < k:

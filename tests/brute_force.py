@@ -64,6 +64,14 @@ def half_step(rows, fixed: dict[int, np.ndarray], penalty: float = 0.1) -> dict[
     return solved
 
 
+def fit(rows, users: dict[int, np.ndarray], penalty: float = 0.1, n_rounds: int = 10) -> tuple[dict, dict]:
+    """The user and movie vectors after so many rounds from the given users, the movies being solved first."""
+    for _ in range(n_rounds):
+        movies = half_step([(movie, user, rating) for user, movie, rating in rows], users, penalty)
+        users = half_step(rows, movies, penalty)
+    return users, movies
+
+
 def refit(rows, stored: dict[int, np.ndarray], n_rounds: int):
     """Yield the user vectors, movie vectors, loss and RMSE after each round."""
     movies = {movie: stored.get(movie, np.zeros(40)) for _, movie, _ in rows}

@@ -4,12 +4,13 @@ import numpy as np
 import pytest
 from pyspark.ml.recommendation import ALS
 
+from reelkin.functions.vectors import random_direction
 from reelkin.operators import factors, tiles
 from reelkin.operators.factor_scores import factor_recommendations
 from reelkin.plans.model import refit_vectors
 from reelkin.queries import factors as queries
 from reelkin.session import concurrently
-from reelkin.settings import MOVIE, SIDES, USER, FactorSettings
+from reelkin.settings import MOVIE, SEED, SIDES, USER, FactorSettings
 from reelkin.sources import schemas
 from reelkin.sources.warehouse import Warehouse, working_copy
 from tests import brute_force
@@ -156,6 +157,20 @@ def test_models_fitted_together_equal_the_one_fitted_alone(results, odd_dir, row
     assert [row.test_rmse for row in report.values() if row.is_best] == [min(row.test_rmse for row in report.values())]
 
 
+def test_every_setting_and_the_predictions_match_a_fit_in_numpy(spark, results, odd_dir, rows):
+    users = spark.createDataFrame(sorted({row[:1] for row in rows}), "id long")
+    predicted = results[queries.predict_from_factors]
+    holdout = brute_force.training_rows((0, *row) for row in read_rows(odd_dir, "holdout_ratings"))
+    tested = [row for row in holdout if row[:2] in {pair[:2] for pair in predicted}]
+    for row in results[queries.search_factor_settings]:
+        start = vectors_of(users.withColumn("features", random_direction("id", row.n_factors, SEED)))
+        fitted = brute_force.fit(rows, start, float(row.penalty))
+        expected = (len(tested), brute_force.rmse(rows, *fitted), brute_force.rmse(tested, *fitted))
+        assert row[2:5] == pytest.approx(expected, rel=1e-4)
+        if (row.n_factors, row.penalty) == (40, "0.1"):
+            assert_same_rows(predicted, [(u, m, float(fitted[0][u] @ fitted[1][m])) for u, m, _ in predicted], 1e-4)
+
+
 def test_no_ratings(spark, empty_dir):
     results = run_all(spark, empty_dir)
     report = results.pop(queries.search_factor_settings)

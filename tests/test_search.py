@@ -1,12 +1,16 @@
+from pathlib import Path
+
 import numpy as np
 import pytest
 
-from reelkin.operators import tiles
-from reelkin.operators.search import CellSearch, nearest_neighbors
+from reelkin.operators import exact_search, tiles
+from reelkin.operators.exact_search import ExactSearch
+from reelkin.operators.probing_search import ProbingSearch
+from reelkin.operators.search import listable_vectors, nearest_neighbors
 from reelkin.operators.tuning import compare_search_settings
-from reelkin.plans.model import refresh_neighbors, search_neighbors
+from reelkin.plans.model import refresh_neighbors, search_neighbors, write_model
 from reelkin.queries import neighbors
-from reelkin.settings import MOVIE, SearchSettings
+from reelkin.settings import MOVIE, SIDES, SearchSettings
 from reelkin.sources import schemas
 from reelkin.sources.warehouse import Warehouse, working_copy
 from tests import brute_force
@@ -46,22 +50,38 @@ def test_exact_search_equals_all_pairs(peculiar, cell_size):
 
 
 def test_exact_search_with_crowded_cells_cut_into_many_tiles(peculiar, monkeypatch, as_on_a_cluster):
+    monkeypatch.setattr(exact_search, "BLOCK_SIZE", 60)
+    monkeypatch.setattr(exact_search, "_ROWS_PER_STRIPE", 11)
     monkeypatch.setattr(tiles, "TILE_MEMBERS", 25)
     monkeypatch.setattr(tiles, "TILE_VISITS", 100)
     monkeypatch.setattr(tiles, "MERGE_FAN_IN", 4)
     found = nearest_neighbors(peculiar, SearchSettings(K, 1.0, cell_size=200))
-    assert_same_rows(found, brute_force.neighbors(vectors_of(peculiar), K))
+    expected = brute_force.neighbors(vectors_of(peculiar), K)
+    assert_same_rows(found, expected)
+    of_some = nearest_neighbors(peculiar, SearchSettings(K, 1.0), owners=peculiar.where("id % 3 = 0"))
+    assert_same_rows(of_some, [row for row in expected if row[0] % 3 == 0])
+
+
+def test_two_blocks_meet_once_at_most_and_distant_ones_never(spark, tmp_path):
+    draw = np.random.default_rng(3)
+    matrix = np.repeat(draw.normal(size=(30, 8)), 50, axis=0) + draw.normal(scale=0.05, size=(1500, 8))
+    vectors, settings = as_table(spark, tmp_path, matrix), SearchSettings(K, 1.0, cell_size=30)
+    search = ExactSearch(vectors, settings)
+    meetings = {tuple(row) for row in search.meetings().select("block", "piece", "tile").distinct().collect()}
+    pairs = {frozenset(meeting[:2]) for meeting in meetings}
+    assert len({tile for *_, tile in meetings}) == len(pairs) < search.n_blocks * (search.n_blocks - 1) / 2 / 5
+    assert_same_rows(nearest_neighbors(vectors, settings), brute_force.neighbors(vectors_of(vectors), K))
 
 
 def test_a_large_group_of_copies_is_not_compared_with_itself(peculiar):
-    search = CellSearch(peculiar, SearchSettings(K, 1.0, cell_size=100))
-    assert sum(search.n_members.values()) == 900 - (300 - K - 1) - (40 - K - 1)
+    assert listable_vectors(peculiar, SearchSettings(K, 1.0)).count() == 900 - (300 - K - 1) - (40 - K - 1)
 
 
 @pytest.mark.parametrize("matrix", [np.ones((1, 3)), np.zeros((70, 3)), np.array([[1.0, 0], [-1, 0], [0, 0]])])
-def test_degenerate_inputs(spark, tmp_path, matrix):
+@pytest.mark.parametrize("recall", [0.98, 1.0])
+def test_degenerate_inputs(spark, tmp_path, matrix, recall):
     vectors = as_table(spark, tmp_path, matrix)
-    found = nearest_neighbors(vectors, SearchSettings(K, cell_size=1))
+    found = nearest_neighbors(vectors, SearchSettings(K, recall, cell_size=1))
     assert_same_rows(found, brute_force.neighbors(vectors_of(vectors), K))
 
 
@@ -72,6 +92,20 @@ def test_approximate_search_reaches_its_recall(request, table):
     assert brute_force.checked_recall(found, vectors_of(vectors), K) >= 0.96
 
 
+def test_packing_cells_into_regions_does_not_change_the_lists(clustered, monkeypatch, as_on_a_cluster):
+    settings = SearchSettings(K, n_probes=4)
+    in_one_region = nearest_neighbors(clustered, settings).collect()
+    monkeypatch.setattr(tiles, "TILE_MEMBERS", 40)
+    assert_same_rows(nearest_neighbors(clustered, settings), in_one_region)
+
+
+@pytest.mark.parametrize("settings", [SearchSettings(K, n_probes=1), SearchSettings(K, recall=0.7)])
+def test_a_small_model_gets_the_search_that_was_asked_for(spark, tmp_path, clustered, settings):
+    with Warehouse(spark, str(tmp_path)).transaction() as changes:
+        write_model(changes, dict.fromkeys(SIDES, clustered.selectExpr("*", "1L AS n_ratings")), settings)
+    assert 0.3 < brute_force.checked_recall(changes.read("user_neighbors").collect(), vectors_of(clustered), K) < 0.93
+
+
 def test_tuning_foretells_the_recall_of_a_real_search(clustered):
     settings = SearchSettings(K, cell_size=50)
     report = compare_search_settings(clustered, settings, cell_sizes=[50, 400]).collect()
@@ -80,8 +114,8 @@ def test_tuning_foretells_the_recall_of_a_real_search(clustered):
     assert chosen.comparisons_per_id == min(row.comparisons_per_id for row in report if row.meets_target) < 2000 / 4
     assert all(row.recall == 1 for row in report if row.n_probes == row.n_cells)
 
-    search = CellSearch(clustered, settings)
-    assert search.calibrate() < search.n_cells / 4
+    search = ProbingSearch(clustered, settings)
+    assert search.calibrate() < len(search.cells.centers) / 4
     found = nearest_neighbors(clustered, SearchSettings(K, cell_size=50, n_probes=2))
     (foretold,) = [row.recall for row in report if (row.cell_size, row.n_probes) == (50, 2)]
     assert brute_force.checked_recall(found.collect(), vectors_of(clustered), K) == pytest.approx(foretold, abs=1e-3)
@@ -106,6 +140,14 @@ def test_approximate_queries_list_every_valid_vector(spark, odd_dir, query, tabl
     assert brute_force.checked_recall(query(spark, odd_dir).collect(), vectors, 50) >= 0.96
 
 
+@pytest.mark.parametrize("side", SIDES)
+def test_approximate_queries_probe_only_some_cells_and_keep_their_recall(spark, sample_dir, side):
+    data_dir = str(Path(sample_dir).with_name("sf0.01"))
+    found = getattr(neighbors, f"{side}_neighbors_approx")(spark, data_dir).collect()
+    vectors = brute_force.valid_vectors(read_rows(data_dir, f"{side}_vectors"))
+    assert 0.96 <= brute_force.checked_recall(found, vectors, 50) < 1
+
+
 def test_a_search_leaves_no_earlier_row(spark, odd_dir):
     path = working_copy(spark, odd_dir)
     search_neighbors(spark, path, MOVIE, SearchSettings(3, 1.0))
