@@ -7,17 +7,20 @@ a list. Those few are added as *fillers* and compete with the scored candidates.
 Evidence is a sparse matrix product with some fifty terms per rating. To keep its one shuffle small, it moves
 as *bundles*: one row with an array of candidates. Movies are spread over *shelves* of bounded size and no
 bundle spans two shelves, so neither an array nor the work for one user and shelf grows with a user's
-activity or a movie's popularity.
+activity or a movie's popularity. Users whose evidence is mostly that of one hub get only its few offers that
+can matter to them (`hubs`).
 """
 
 import math
 from collections.abc import Mapping
 from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.stars import nearest_half_star, ranking_score
+from reelkin.operators import hubs
 from reelkin.operators.catalog import known_movie_ids, with_titles
 from reelkin.operators.frames import labelled_union, union_all
 from reelkin.operators.joins import lookup, many_to_many, widen
@@ -40,6 +43,15 @@ _RATINGS_PER_TASK = 25_000
 _EVIDENCE, _FILLER, _RATED = range(3)
 
 
+class _Evidence(NamedTuple):
+    """A user's `sources` and the `offers` of each source meet on `neighbor_id`. `rated` holds finished bundles."""
+
+    sources: DataFrame
+    all_sources: DataFrame
+    offers: DataFrame
+    rated: DataFrame
+
+
 class Recommender:
     """Prepares the ratings once and then answers any number of audiences.
 
@@ -63,11 +75,14 @@ class Recommender:
             ratings.overall.first,
         )
         smallest = self._known.orderBy("movie_id").limit(head_size)
-        self._n_known, head = concurrently(spark, self._known.count, smallest.collect)
         self.ratings = replace(ratings, user_means=means)
         self.movies = movies
         self.lists = lists
         self.top_n = top_n
+        largest = labelled_union({method: self._offer_counts(method) for method in lists}, "method")
+        largest = largest.where(f"n_offers > {hubs.HUB_SIZE}").select("method").distinct()
+        self._n_known, head, with_hubs = concurrently(spark, self._known.count, smallest.collect, largest.collect)
+        self._methods_with_hubs = {row.method for row in with_hubs}
         self._head = [row.movie_id for row in head]
         self._n_shelves = max(1, math.ceil(self._n_known / shelf_size))
         self._n_ratings, self._global_mean = overall
@@ -78,18 +93,17 @@ class Recommender:
         `users` holds distinct ids, with or without ratings, and may differ by method. By default every user
         with ratings is served.
         """
-        audiences = self._audiences(users)
-        quick = {method: self._quick_lists(method, audience) for method, audience in audiences.items()}
-        found = materialize(labelled_union(quick, "method"))
-
-        complete = found.where(f"rank = {self.top_n}").select(*LIST_KEY)
-        unsettled = labelled_union(audiences, "method").join(complete, LIST_KEY, "left_anti")
-        if self._head and not unsettled.isEmpty():
-            spark = found.sparkSession
-            unsettled, pages = concurrently(spark, lambda: materialize(unsettled), self._filler_pages)
-            deep = for_each(spark, audiences, lambda method: self._deep_lists(method, unsettled, pages))
-            found = materialize(found.join(complete, LIST_KEY, "left_semi").unionByName(labelled_union(deep, "method")))
-        return found.select(*LIST_KEY, "rank", "movie_id", "score", "used_fallback")
+        audiences, found = self._audiences(users), []
+        for method in sorted(self._methods_with_hubs.intersection(audiences)):
+            audience = audiences[method]
+            sources = self._evidence(method, audience).sources
+            followers = materialize(hubs.hub_followers(sources, self._offer_counts(method), audience))
+            if not followers.isEmpty():
+                audiences[method] = materialize(audience.join(followers, "user_id", "left_anti"))
+                entries = self._hub_lists(method, audience, followers)
+                found.append(materialize(entries.withColumn("method", F.lit(method))))
+        entries = union_all([self._plain_lists(audiences), *found])
+        return entries.select(*LIST_KEY, "rank", "movie_id", "score", "used_fallback")
 
     def titled_top_movies(self, users: DataFrame | Mapping[str, DataFrame] | None = None) -> DataFrame:
         """`top_movies` as users see them, with the `title` (null if unknown) and a half-star `display_score`."""
@@ -106,6 +120,19 @@ class Recommender:
         everyone = materialize(labelled_union(users, "method").join(means, "user_id", "left"))
         return {method: _of_method(everyone, method) for method in users}
 
+    def _plain_lists(self, audiences: Mapping[str, DataFrame]) -> DataFrame:
+        quick = {method: self._quick_lists(method, audience) for method, audience in audiences.items()}
+        found = materialize(labelled_union(quick, "method"))
+
+        complete = found.where(f"rank = {self.top_n}").select(*LIST_KEY)
+        unsettled = labelled_union(audiences, "method").join(complete, LIST_KEY, "left_anti")
+        if self._head and not unsettled.isEmpty():
+            spark = found.sparkSession
+            unsettled, pages = concurrently(spark, lambda: materialize(unsettled), self._filler_pages)
+            deep = for_each(spark, audiences, lambda method: self._deep_lists(method, unsettled, pages))
+            found = materialize(found.join(complete, LIST_KEY, "left_semi").unionByName(labelled_union(deep, "method")))
+        return found
+
     def _quick_lists(self, method: str, audience: DataFrame) -> DataFrame:
         """The entries that are certain after trying only the smallest ids as fillers.
 
@@ -118,13 +145,14 @@ class Recommender:
         fillers = audience.selectExpr(
             "user_id", "mean_rating", "0 AS shelf", f"{_FILLER} AS kind", f"slice({head}, 1, {depth}) AS movie_ids"
         )
-        scored = self._score(method, audience, union_all([self._bundles(method, audience), fillers]))
+        bundles = self._bundles(self._evidence(method, audience))
+        scored = self._score(method, audience, union_all([bundles, fillers]))
         return self._best(scored.where(f"score > fallback OR (score = fallback AND kind = {_FILLER})"))
 
     def _deep_lists(self, method: str, unsettled: DataFrame, pages: DataFrame) -> DataFrame:
         """Whole lists, trying `top_n` more fillers than the user has rated and scored movies."""
         audience = _of_method(unsettled, method)
-        bundles = materialize(self._bundles(method, audience))
+        bundles = materialize(self._bundles(self._evidence(method, audience)))
         taken = bundles.groupBy("user_id").agg(F.expr("sum(size(movie_ids)) AS n_taken"))
         depth = f"least(coalesce(n_taken, 0) + {self.top_n}, {self._n_known})"
         wanted = audience.join(taken, "user_id", "left").selectExpr(
@@ -133,6 +161,27 @@ class Recommender:
         fillers = lookup(wanted, pages, "page").withColumn("kind", F.lit(_FILLER)).drop("page")
         return self._best(self._score(method, audience, union_all([bundles, fillers])))
 
+    def _hub_lists(self, method: str, audience: DataFrame, followers: DataFrame) -> DataFrame:
+        """Whole lists from all evidence but the hub's, and from the hub's decisive offers, which include fillers."""
+        audience, link = materialize(audience.join(followers, "user_id", "left_semi")), ["user_id", "neighbor_id"]
+        evidence = self._evidence(method, audience)
+        sources = materialize(evidence.sources)
+        others = materialize(self._bundles(evidence._replace(sources=sources.join(followers, link, "left_anti"))))
+        touched = materialize(others.selectExpr("user_id", "explode(movie_ids) AS movie_id").distinct())
+        offers = evidence.offers.withColumn("level", F.signum("amount") if method == ITEM_BASED else F.col("amount"))
+        decisive = materialize(hubs.decisive_offers(followers, touched, offers, self._known, self.top_n))
+        single = [*link, self._shelf(), F.expr("array(movie_id) AS movie_ids"), F.expr("array(amount) AS amounts")]
+        offered = lookup(decisive.where("amount IS NOT NULL").select(*single), sources, link)
+        fillers = lookup(decisive.where("amount IS NULL").select(*single), sources.select(*link, "mean_rating"), link)
+        bundles = [others, offered.withColumn("kind", F.lit(_EVIDENCE)), fillers.withColumn("kind", F.lit(_FILLER))]
+        return self._best(self._score(method, audience, union_all(bundles)))
+
+    def _offer_counts(self, method: str) -> DataFrame:
+        """For each `neighbor_id`, no less than the number of its offers."""
+        if method == ITEM_BASED:
+            return self.lists[method].groupBy("neighbor_id").agg(F.expr("count(*) AS n_offers"))
+        return self.ratings.user_means.selectExpr("user_id AS neighbor_id", "n_ratings AS n_offers")
+
     def _filler_pages(self) -> DataFrame:
         """All known movies in id order, cut into numbered pages."""
         placed = ranked_within(self._known, [], ["movie_id"])
@@ -144,8 +193,13 @@ class Recommender:
         last_of_head = max(self._head, default=0)
         return F.expr(f"IF(movie_id <= {last_of_head}L, 0, int(pmod(xxhash64(movie_id), {self._n_shelves}))) AS shelf")
 
-    def _bundles(self, method: str, audience: DataFrame) -> DataFrame:
+    def _bundles(self, evidence: _Evidence) -> DataFrame:
         """For each user, the movies that the user has rated and the movies with neighbour evidence."""
+        sources, all_sources, offers, rated = evidence
+        offered = many_to_many(sources, self._packed(offers), "neighbor_id", all_sources, offers)
+        return union_all([offered.withColumn("kind", F.lit(_EVIDENCE)), rated.withColumn("kind", F.lit(_RATED))])
+
+    def _evidence(self, method: str, audience: DataFrame) -> _Evidence:
         ratings, lists = narrowed_to(audience, self.ratings, {method: self.lists[method]})
         is_narrowed = ratings is not self.ratings
         links = lists[method].where("similarity != 0").select("id", "neighbor_id", "similarity")
@@ -165,9 +219,8 @@ class Recommender:
             centers = ratings.user_means.selectExpr("user_id AS neighbor_id", "mean_rating AS center")
             sources = lookup(all_sources.join(audience, "user_id"), centers, "neighbor_id", like=all_sources)
             offers = ratings.rows.selectExpr("movie_id", "user_id AS neighbor_id", "rating AS amount")
-        evidence = many_to_many(sources, self._packed(offers), "neighbor_id", all_sources, offers)
         rated = own.select("user_id", "mean_rating", self._shelf(), F.expr("array(movie_id) AS movie_ids"))
-        return union_all([evidence.withColumn("kind", F.lit(_EVIDENCE)), rated.withColumn("kind", F.lit(_RATED))])
+        return _Evidence(sources, all_sources, offers, rated)
 
     def _packed(self, offers: DataFrame) -> DataFrame:
         """One row per `neighbor_id` and shelf, with its offers as the parallel arrays `movie_ids` and `amounts`."""

@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from reelkin.operators import predict
+from reelkin.operators import hubs, predict
 from reelkin.operators.frames import literal_rows
 from reelkin.operators.neighbors import ranked_lists
 from reelkin.operators.predict import half_star_predictions, serving_predictions
@@ -18,12 +18,14 @@ from reelkin.queries.recommendations_sql import (
     REFRESHED_RECOMMENDATIONS,
     USER_RECOMMENDATIONS,
 )
+from reelkin.settings import METHODS
 from reelkin.sources import schemas
 from tests.support import assert_same_rows, assert_same_table, run_sql, write_tables
 
 # User 1 has mean 3 after revising movie 10, user 2 has mean 4 and user 3 has mean 0.
 HISTORY = [(1, 10, 0.5), (1, 10, 4.0), (1, 11, 2.0), (2, 10, 3.0), (2, 12, 5.0), (3, 10, 0.0)]
 GLOBAL_MEAN = 14 / 5
+SQL_OF_METHOD = {"item": ITEM_RECOMMENDATIONS, "user": USER_RECOMMENDATIONS}
 
 
 @pytest.fixture(scope="module")
@@ -91,11 +93,47 @@ def test_lists_are_exact_with_many_shelves_and_too_few_fillers(spark, odd_dir, a
     odd = Inputs(spark, odd_dir)
     recommender = Recommender(odd.current_ratings(), odd["movies"], odd.stored_lists(), shelf_size=9, head_size=12)
     entries = recommender.titled_top_movies()
-    for method, sql in (("item", ITEM_RECOMMENDATIONS), ("user", USER_RECOMMENDATIONS)):
+    for method, sql in SQL_OF_METHOD.items():
         expected = run_sql(sql, odd_dir)
         assert_same_table(entries.where(f"method = '{method}'").select(expected.column_names).toArrow(), expected)
 
 
+@pytest.mark.parametrize("offers_per_question", [0, 1], ids=["everyone follows a hub", "some do"])
+def test_lists_are_exact_with_several_hubs_and_negative_similarities(spark, odd_dir, monkeypatch, offers_per_question):
+    monkeypatch.setattr(hubs, "HUB_SIZE", 4)
+    monkeypatch.setattr(hubs, "OFFERS_PER_QUESTION", offers_per_question)
+    odd = Inputs(spark, odd_dir)
+    entries = Recommender(odd.current_ratings(), odd["movies"], odd.stored_lists(), shelf_size=30).titled_top_movies()
+    for method, sql in SQL_OF_METHOD.items():
+        expected = run_sql(sql, odd_dir)
+        assert_same_table(entries.where(f"method = '{method}'").select(expected.column_names).toArrow(), expected)
+
+
+@pytest.mark.parametrize(("method", "sql"), SQL_OF_METHOD.items(), ids=METHODS)
+def test_the_terms_of_a_hub_do_not_grow_as_its_offers_times_its_followers(spark, tmp_path, monkeypatch, method, sql):
+    """User 0 has rated every movie and is everyone's neighbour. Movie 0 is rated by all and is in every list."""
+    users, movies = range(1, 40), range(1, 1500)
+    given = [(0, movie, 1 + movie * 7 % 8 / 2) for movie in movies] + [(user, user, 4.0) for user in users]
+    given += [(user, 0, 1 + user % 9 / 2) for user in users]
+    folder = write_tables(
+        tmp_path,
+        ratings=[(row_no, *row, 1) for row_no, row in enumerate(given)],
+        user_neighbors=[(user, 0, 0.5 - user % 2) for user in users] + [(user, user + 1, 0.3) for user in users],
+        movie_neighbors=[(movie, 0, movie % 5 - 1.5) for movie in movies] + [(700, 3, 0.4)],
+    )
+    n_terms, score = [], Recommender._score
+
+    def counted_score(recommender, method, audience, bundles):
+        n_terms.append(bundles.selectExpr("coalesce(sum(size(movie_ids)), 0)").first()[0])
+        return score(recommender, method, audience, bundles)
+
+    monkeypatch.setattr(hubs, "HUB_SIZE", 100)
+    monkeypatch.setattr(Recommender, "_score", counted_score)
+    found = getattr(recommendations, f"recommend_{method}_based")(spark, folder)
+    assert_same_table(found.toArrow(), run_sql(sql, folder))
+    assert sum(n_terms) < 4 * len(movies) + 100 * len(users) < len(movies) * len(users) / 5
+
+
 @pytest.mark.parametrize(
     ("query", "sql"),
     [
