@@ -63,7 +63,7 @@ def neighbor_ratings(pairs: DataFrame, ratings: CurrentRatings, lists: Mapping[s
         probes[USER_BASED] = screened(lookup(pairs, similar_users, "user_id"), "movie_id").selectExpr(
             "*", "neighbor_id AS rater_id", "movie_id AS rated_id"
         )
-    given = build_side(ratings.rows.selectExpr("user_id AS rater_id", "movie_id AS rated_id", "rating"))
+    given = build_side(ratings.rows.withColumnsRenamed({"user_id": "rater_id", "movie_id": "rated_id"}))
     return labelled_union(probes, "model").join(given, ["rater_id", "rated_id"]).drop("rater_id", "rated_id")
 
 
@@ -81,13 +81,13 @@ def estimate_ratings(
     supply a rating. `n_ratings` and `mean_rating` describe the user.
     """
     ratings, lists = narrowed_to(pairs, ratings, lists)
-    pairs = widen(pairs.select(*PAIR))
+    ratings, pairs = ratings.stored(), widen(pairs.select(*PAIR))
     models = [BASELINE, *lists] if baseline else list(lists)
     # One blank row per pair and model carries the user's mean and keeps pairs without evidence.
     blanks = lookup(pairs, ratings.user_means, "user_id", "left").select(
         "*", F.explode(F.lit(models)).alias("model"), F.expr("0 AS neighbor_rank")
     )
-    terms = union_all([neighbor_ratings(pairs, ratings, lists), blanks]).repartition(*PAIR)
+    terms = union_all([neighbor_ratings(pairs, ratings, lists), blanks])
     keys = [*PAIR, "model"]
     if cuts:
         terms = terms.withColumn("k", F.explode(F.lit(list(cuts)))).where("neighbor_rank <= k")
@@ -119,6 +119,7 @@ def serving_predictions(
 
     With `baseline`, a third model always predicts the global mean.
     """
+    ratings = ratings.stored()
     global_mean = ratings.overall.select("global_mean").scalar()
     prediction = global_mean if baseline else F.lit(None)
     for method in lists:

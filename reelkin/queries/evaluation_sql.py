@@ -5,11 +5,13 @@ from reelkin.queries.inputs_sql import (
     ERRORS,
     EXACT_LINKS,
     GENRES,
+    IS_USABLE,
     LINKS,
     PREDICTIONS,
     RMSE_AND_MAE,
     STARRED,
     TESTED,
+    clamp,
     half_stars,
     lists,
     predictions,
@@ -89,3 +91,37 @@ ERRORS_BY_NEIGHBOR_SOURCE = " UNION ALL ".join(
         _accuracy_and_coverage("'fresh' AS source, model", EXACT_LINKS, lists("exact_links")),
     ]
 )
+
+REPLAYED_DAILY_ERRORS = statement(
+    LINKS,
+    lists(),
+    f"""
+dated AS (SELECT *, rated_at // 86400 AS day FROM ratings WHERE {IS_USABLE} AND rated_at > 0),
+known AS MATERIALIZED (
+    SELECT today.day, user_id, movie_id, arg_max(rating, row_no) AS rating
+    FROM (SELECT DISTINCT day FROM dated) today JOIN dated ON dated.day < today.day GROUP BY ALL),
+means AS MATERIALIZED (SELECT day, user_id, avg(rating) AS mean_rating FROM known GROUP BY ALL),
+asked AS MATERIALIZED (
+    SELECT row_no, day, 'item' AS model, similarity, user_id, neighbor_id AS movie_id
+    FROM dated JOIN lists ON side = 'movie' AND id = movie_id
+    UNION ALL
+    SELECT row_no, day, 'user', similarity, neighbor_id, movie_id
+    FROM dated JOIN lists ON side = 'user' AND id = user_id),
+shifts AS (
+    SELECT row_no, model, sum(similarity * (rating - CASE WHEN model = 'user' THEN mean_rating ELSE 0 END))
+                          / nullif(sum(abs(similarity)), 0) AS shift
+    FROM asked JOIN known USING (day, user_id, movie_id) JOIN means USING (day, user_id) GROUP BY ALL),
+errors AS (
+    SELECT *, CASE model
+        WHEN 'item' THEN {clamp("coalesce(shift, mean_rating, 3)")}
+        WHEN 'user' THEN {clamp("coalesce(coalesce(mean_rating, 0) + shift, nullif(mean_rating, 0), global_mean, 3)")}
+        ELSE coalesce(global_mean, 3) END - rating AS error
+    FROM (SELECT *, unnest(['baseline', 'item', 'user']) AS model FROM dated)
+    LEFT JOIN shifts USING (row_no, model) LEFT JOIN means USING (day, user_id)
+    LEFT JOIN (SELECT day, avg(rating) AS global_mean FROM known GROUP BY day) USING (day))""",
+    select="""
+SELECT model, day AS epoch_day, count(*) AS n_test, count(*) FILTER (mean_rating IS NULL) AS n_cold,
+       count(*) FILTER (shift IS NULL AND model <> 'baseline') AS n_fallback,
+       round(sqrt(avg(error * error)), 9) AS rmse, round(avg(abs(error)), 9) AS mae
+FROM errors GROUP BY ALL""",
+)

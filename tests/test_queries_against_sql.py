@@ -24,7 +24,8 @@ from reelkin.queries import (
     streams,
     streams_sql,
 )
-from tests.support import assert_same_table, large_data_paths, plan_of, run_sql
+from reelkin.sources.scratch import materialize
+from tests.support import assert_no_cross_join, assert_same_table, inspecting_writes, large_data_paths, plan_of, run_sql
 
 SQL_OF_QUERY = {
     deliveries.duplicate_movie_ids: deliveries_sql.DUPLICATE_MOVIE_IDS,
@@ -38,6 +39,7 @@ SQL_OF_QUERY = {
     evaluation.evaluate_rmse_mae: evaluation_sql.MODEL_ERRORS,
     evaluation.fallback_report: evaluation_sql.FALLBACK_COUNTS,
     evaluation.half_star_confusion: evaluation_sql.STAR_CONFUSION,
+    evaluation.replay_rating_history: evaluation_sql.REPLAYED_DAILY_ERRORS,
     evaluation.neighbor_count_sweep: evaluation_sql.ERRORS_BY_NEIGHBOR_COUNT,
     neighbors.all_shared_movies: neighbors_sql.ALL_SHARED_MOVIES,
     neighbors.movie_neighbors_exact: neighbors_sql.EXACT_MOVIE_NEIGHBORS,
@@ -97,17 +99,19 @@ def data_dir(request, spark):
 
 @pytest.fixture(scope="module")
 def results(request, spark, data_dir):
-    """The plan and rows of the selected queries, run a few at a time because one leaves most cores idle."""
+    """The rows of the selected queries, run a few at a time because one leaves most cores idle."""
     selected = (item for item in request.session.items if item.function is test_query_matches_sql)
     queries = dict.fromkeys(item.callspec.params["query"] for item in selected)
 
     def run(query):
         result = query(spark, data_dir)
-        return plan_of(result), result.toArrow()
+        assert_no_cross_join(plan_of(result))
+        return result.toArrow()
 
     pool = ThreadPoolExecutor(6)
-    yield {query: pool.submit(run, query) for query in queries}
-    pool.shutdown(cancel_futures=True)
+    with inspecting_writes(assert_no_cross_join):
+        yield {query: pool.submit(run, query) for query in queries}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("query", SQL_OF_QUERY, ids=lambda query: query.__name__)
@@ -115,6 +119,9 @@ def test_query_matches_sql(results, data_dir, empty_dir, query):
     if (query, data_dir) == (deliveries.user_means_from_files, empty_dir):
         assert isinstance(results[query].exception(), EmptyInputError)
         return
-    plan, rows = results[query].result()
-    assert "Cartesian" not in plan and "NestedLoop" not in plan
-    assert_same_table(rows, run_sql(SQL_OF_QUERY[query], data_dir))
+    assert_same_table(results[query].result(), run_sql(SQL_OF_QUERY[query], data_dir))
+
+
+def test_the_guard_sees_a_cross_join_behind_a_scratch_table(spark):
+    with inspecting_writes(assert_no_cross_join), pytest.raises(AssertionError):
+        materialize(spark.range(3).crossJoin(spark.range(3).toDF("other")))
