@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import re
 import sys
 from collections.abc import Callable, Sequence
 from typing import Any
@@ -28,7 +29,9 @@ from reelkin.queries import (
 from reelkin.session import build_session
 from reelkin.settings import (
     DEFAULT_FACTORS,
+    MIN_OVERLAP,
     N_NEIGHBORS,
+    N_SIMILAR_USERS,
     SEED,
     SIDES,
     TARGET_RECALL,
@@ -50,6 +53,11 @@ QUERIES = {
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
 
+
+def _id_or_path(text: str) -> int | str:
+    return int(text) if re.fullmatch(r"[+-]?[0-9]+", text) else text
+
+
 # Every argument that some subcommand takes. A subcommand lists it with or without the leading dashes.
 _ARGUMENTS: dict[str, dict[str, Any]] = {
     "warehouse": {"help": "folder of the published tables"},
@@ -59,7 +67,8 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "ratings": {"help": "rating CSV file, folder or pattern"},
     "train": {"help": "training CSV files, if not the experiment's own"},
     "test": {"help": "test CSV files, if not the experiment's own"},
-    "requests": {"help": "Parquet table of login requests"},
+    "requests": {"type": _id_or_path, "help": "a user id, or a Parquet table of login requests"},
+    "users": {"type": _id_or_path, "nargs": "+", "help": "two user ids, or a Parquet table of user_a and user_b"},
     "arrivals": {"help": "folder in which new files arrive"},
     "side": {"choices": SIDES},
     "table": {"help": "name of a table in the warehouse"},
@@ -77,14 +86,18 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "min-growth": {"type": float, "default": 0.0, "help": "retrain once the ratings have grown by this share"},
     "sample": {"type": int, "help": "measure this many random ids instead of all"},
     "top-n": {"type": int, "default": TOP_N, "help": "length of a recommendation list"},
+    "similar-users": {"type": int, "default": N_SIMILAR_USERS, "help": "similar users to show"},
+    "min-overlap": {"type": int, "default": MIN_OVERLAP, "help": "shared movies that a correlation needs"},
+    "shared": {"type": int, "help": "shared movies to list per pair, instead of all"},
     "train-share": {"type": float, "default": TRAIN_SHARE},
     "interval": {"help": "keep running and look for files this often, e.g. '1 minute'"},
     "files-per-batch": {"type": int},
+    "feed": {"help": "name of a further feed, which keeps its own record of the files that it has taken"},
     "save": {"help": "write the result to this new Parquet folder instead of printing its first rows"},
 }
 _FACTORS = "--factors --penalty --rounds --seed"
 _SEARCH = "--neighbors --recall --cell-size --probes"
-_STREAM = "arrivals --interval --files-per-batch"
+_STREAM = "arrivals --interval --files-per-batch --feed"
 
 
 def _factors(args: argparse.Namespace) -> FactorSettings:
@@ -96,7 +109,7 @@ def _search(args: argparse.Namespace) -> SearchSettings:
 
 
 def _arrivals(args: argparse.Namespace) -> Arrivals:
-    return Arrivals(args.arrivals, args.files_per_batch, args.interval)
+    return Arrivals(args.arrivals, args.files_per_batch, args.interval, args.feed)
 
 
 def _tune(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -105,6 +118,17 @@ def _tune(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return compare_search_settings(vectors, SearchSettings(args.neighbors, args.recall), cell_sizes, args.sample)
 
 
+def _compare(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    match args.users:
+        case [int(user_a), int(user_b)]:
+            pairs = (user_a, user_b)
+        case [str(path)]:
+            pairs = spark.read.parquet(path)
+        case _:
+            raise ValueError("give two user ids or one table of pairs")
+    return dashboards.compare_users(spark, args.warehouse, pairs, args.min_overlap, args.shared)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """A parser whose result carries the chosen job as `run(spark, args)`."""
     parser = argparse.ArgumentParser(prog="reelkin", description="Neighbourhood movie recommendations on Spark.")
@@ -213,8 +237,16 @@ def build_parser() -> argparse.ArgumentParser:
     add(
         "dashboards",
         "write the four panels of every requested user",
-        "warehouse requests output --top-n --neighbors",
-        lambda spark, a: dashboards.serve_dashboards(spark, a.warehouse, a.requests, a.output, a.top_n, a.neighbors),
+        "warehouse requests output --top-n --neighbors --similar-users --min-overlap",
+        lambda spark, a: dashboards.serve_dashboards(
+            spark, a.warehouse, a.requests, a.output, a.top_n, a.neighbors, a.similar_users, a.min_overlap
+        ),
+    )
+    add(
+        "compare",
+        "list the shared movies and the correlation of any two users",
+        "warehouse users --min-overlap --shared --save",
+        _compare,
     )
     add(
         "merge-movies",
@@ -224,10 +256,16 @@ def build_parser() -> argparse.ArgumentParser:
     )
     add(
         "merge-ratings",
-        "upsert delivered ratings into the current ratings",
+        "add delivered ratings to the history and the current ratings",
         "warehouse ratings",
         lambda spark, a: merge.merge_ratings(spark, a.warehouse, a.ratings),
     )
+    add(
+        "merge-retrain",
+        "merge delivered ratings and learn new vectors and neighbours",
+        f"warehouse ratings {_FACTORS} {_SEARCH}",
+        lambda spark, a: merge.merge_and_retrain(spark, a.warehouse, a.ratings, _factors(a), _search(a)),
+    )
     add(
         "refresh",
         "merge delivered ratings and replace the lists that depend on them",

@@ -27,3 +27,7 @@ class MissingTableError(ReelkinError):
 
 class ConcurrentWriteError(ReelkinError):
     """Another job published to the warehouse while this one was writing."""
+
+
+class LostCheckpointError(ReelkinError):
+    """A stream's checkpoint does not belong to what the stream has published, so rows would be lost or doubled."""

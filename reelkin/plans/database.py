@@ -8,16 +8,20 @@ from reelkin.operators.catalog import genre_rows
 from reelkin.operators.frames import combinations, labelled_union, union_all
 from reelkin.session import concurrently, for_each
 from reelkin.sources.deliveries import read_lines, read_unnumbered_lines
+from reelkin.sources.scratch import scratch_scope
 from reelkin.sources.warehouse import Snapshot, Transaction, Warehouse
 
 # The mark that holds the last `row_no` of the history from before any lines were streamed into it.
 STREAM_OFFSET = "ratings.stream_offset"
+# The mark that holds, by a digest of each merged delivery, the first and last `row_no` that it got in the history.
+MERGED_DELIVERIES = "ratings.merged_deliveries"
 
 _LINE_PARSERS = {"movies": parsing.parse_movie_lines, "ratings": parsing.parse_rating_lines}
 _LINE_CHECKS = {"movies": parsing.check_movie_lines, "ratings": parsing.check_rating_lines}
 _SOURCE_OF_TABLE = {"movies": "movies", "genres": "movies", "ratings": "ratings"}
 
 
+@scratch_scope()
 def load_database(
     spark: SparkSession,
     warehouse_path: str,
@@ -36,6 +40,7 @@ def load_database(
     return describe_database(warehouse)
 
 
+@scratch_scope()
 def check_deliveries(
     spark: SparkSession, warehouse_path: str, movie_files: str | None = None, rating_files: str | None = None
 ) -> DataFrame:
@@ -71,6 +76,7 @@ def write_database(changes: Transaction, movie_files: str | None, rating_files:
         changes.replace("ratings", parsing.accepted_ratings(checked["ratings"]))
         changes.forget("current_ratings", "user_means")
         changes.set_mark(STREAM_OFFSET, None)
+        changes.set_mark(MERGED_DELIVERIES, {})
 
     writers = {"movies": write_catalog, "ratings": write_ratings}
     concurrently(changes.spark, write_quarantine, *(writers[source] for source in checked))

@@ -26,6 +26,9 @@ TOP_N = 10
 N_SIMILAR_USERS = 10
 N_TOP_SHARED = 5
 
+# Two users need this many shared movies to have a correlation.
+MIN_OVERLAP = 2
+
 N_FACTORS = 40
 TRAIN_SHARE = 0.8
 SEED = 42

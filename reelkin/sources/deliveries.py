@@ -73,11 +73,11 @@ def number_lines(text: DataFrame, parse: LineParser) -> DataFrame:
 def write_rating_files(ratings: DataFrame, folder: str) -> None:
     """Write ratings into a new folder of CSV files, each with a header.
 
-    Repeats of a user and movie share a file and follow `row_no`, so the last write is still the last one
-    when the files are read back.
+    The files, by name, and their lines follow `row_no`, so the last write is still the last one when they are read
+    back.
     """
     (
-        ratings.repartition("user_id", "movie_id")
+        ratings.repartitionByRange("row_no")
         .sortWithinPartitions("row_no")
         .selectExpr(*(f"{column} AS {name}" for column, name in schemas.RATING_FILE_HEADER.items()))
         .write.csv(folder, header=True)

@@ -5,6 +5,8 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,8 +24,15 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if context.master.partition("[")[0] != "local":
         raise ConfigurationError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="reelkin-"))
-    return context.getCheckpointDir()
+    return _own_folder(spark)
+
+
+@cache
+def _own_folder(spark: SparkSession) -> str:
+    """A local session's stand-in for the shared folder, which goes away with the application."""
+    folder = StoragePath(spark, Path(tempfile.gettempdir()).resolve().as_uri(), f"reelkin-{uuid.uuid4().hex}")
+    folder.make_temporary_folder()
+    return str(folder)
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -38,7 +47,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Release the scratch folders made inside the block, so that long-running jobs do not pile them up."""
+    """Release the scratch folders made inside the block or decorated job, so that a session does not pile them up."""
     folders: list[StoragePath] = []
     token = _scoped_folders.set(folders)
     try:

@@ -34,7 +34,7 @@ def start_login_answers(
         changes.append("login_answers", _answers(requests, recommender.top_movies(accepted_users(requests))))
 
     stream = arrivals.rows(spark, schemas.LOGIN_REQUESTS).select("request_id", "user_text")
-    return start_stream("login_answers", stream, output_path, apply_batch, arrivals.interval)
+    return start_stream("login_answers", stream, output_path, apply_batch, arrivals)
 
 
 def _answers(requests: DataFrame, entries: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ def start_half_star_errors(
         changes.replace("half_star_errors", evaluate.with_half_star_maes(totals))
 
     stream = arrivals.rows(spark, schemas.HOLDOUT_RATINGS)
-    return start_stream("half_star_errors", stream, output_path, apply_batch, arrivals.interval)
+    return start_stream("half_star_errors", stream, output_path, apply_batch, arrivals)
 
 
 def start_daily_errors(
@@ -53,7 +53,7 @@ def start_daily_errors(
         changes.replace("daily_errors", evaluate.with_error_means(totals))
 
     stream = arrivals.rows(spark, schemas.HOLDOUT_RATINGS)
-    return start_stream("daily_errors", stream, output_path, apply_batch, arrivals.interval)
+    return start_stream("daily_errors", stream, output_path, apply_batch, arrivals)
 
 
 def _plus_stored(changes: Transaction, name: str, sums: DataFrame, *keys: str) -> DataFrame:

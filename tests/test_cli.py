@@ -46,7 +46,10 @@ def test_tune(spark, sample_dir, capsys):
         ("evaluate-stars e --test t", "holdout.evaluate_half_stars", {"train_files": None, "test_files": "t"}),
         ("prepare w", "serving.prepare_serving", {"warehouse_path": "w"}),
         ("recommend w --top-n 3", "serving.publish_recommendations", {"top_n": 3}),
-        ("dashboards w q o", "dashboards.serve_dashboards", {"requests_path": "q", "output_path": "o"}),
+        ("dashboards w q o", "dashboards.serve_dashboards", {"requests": "q", "output_path": "o"}),
+        ("dashboards w 7 o --similar-users 3", "dashboards.serve_dashboards", {"requests": 7, "n_similar_users": 3}),
+        ("compare w 1 2 --min-overlap 5", "dashboards.compare_users", {"pairs": (1, 2), "min_overlap": 5}),
+        ("merge-retrain w r --rounds 2", "merge.merge_and_retrain", {"factors": FactorSettings(n_rounds=2)}),
         ("merge-movies w m", "merge.merge_catalog", {"movie_files": "m"}),
         ("merge-ratings w r", "merge.merge_ratings", {"rating_files": "r"}),
         ("refresh w r --neighbors 5", "merge.refresh_recommendations", {"n_neighbors": 5}),

@@ -5,7 +5,10 @@ import pytest
 from reelkin.errors import DuplicateKeyError, RejectedLinesError
 from reelkin.plans import merge
 from reelkin.plans.audit import audit_neighbors
+from reelkin.plans.dashboards import serve_dashboards
 from reelkin.plans.database import load_database, read_rating_files
+from reelkin.queries import ratings
+from reelkin.settings import FactorSettings, SearchSettings
 from reelkin.sources.warehouse import Transaction, Warehouse, working_copy
 from tests.support import assert_same_rows, write_lines, write_tables
 
@@ -93,6 +96,24 @@ def test_merging_ratings_again_changes_no_rating_or_time(spark, stored, files):
     assert_same_rows(Warehouse(spark, stored).read("current_ratings").drop("row_no"), [row[:4] for row in expected])
 
 
+def test_a_merged_delivery_is_seen_once_by_means_training_and_dashboards(spark, tmp_path, stored, files):
+    settings = FactorSettings(n_factors=2, n_rounds=1), SearchSettings(n_neighbors=2)
+    merge.merge_ratings(spark, stored, files[1])
+    same_again = write_lines(tmp_path / "renamed.csv", *RATING_LINES)
+    described = merge.merge_and_retrain(spark, stored, same_again, *settings)
+    expected = [("movie", 1, 3, 2, 1, 10.0, 2), ("movie", 7, 1, 0, 1, 2.0, 2), ("movie", 9, 1, 1, 1, 2.0, 2)]
+    expected += [("user", 1, 4, 2, 2, 6.0, 1), ("user", 3, 1, 1, 1, 2.0, 1)]
+    assert_same_rows(
+        described.selectExpr("* EXCEPT (features, neighbors)", "size(neighbors)"),
+        [(*row[:-1], 14 / 3, 3.9, row[-1]) for row in expected],
+    )
+    assert_same_rows(ratings.current_ratings(spark, stored).select("rating", "n_writes"), [(10.0, 3), *[(2.0, 1)] * 2])
+    assert_same_rows(ratings.user_mean_ratings(spark, stored), [(1, 2, 6.0), (3, 1, 2.0)])
+    assert_same_rows(ratings.global_mean_ratings(spark, stored), [("serving", 3, 14 / 3), ("evaluator", 5, 3.9)])
+    panels = serve_dashboards(spark, stored, 3, str(tmp_path / "panels")).select("panel", "entry_id")
+    assert_same_rows(panels, [("rated", 9), ("similar", 1), ("item", 1), ("item", 7), ("user", 1), ("user", 7)])
+
+
 def test_the_audit_fails_on_a_pair_that_is_stored_twice(spark, tmp_path):
     with pytest.raises(DuplicateKeyError, match="user_neighbors"):
         audit_neighbors(spark, write_tables(tmp_path, user_neighbors=[(2, 1, 0.5), (2, 1, 0.6)]))
