@@ -24,7 +24,7 @@ MAX_ROWS_PER_LABEL = 10_000
 N_PAIRS = 60_000
 PASS_SCORE = 0.3
 
-_PENALTY = 1e-5
+_PENALTY = 1e-6
 _NEWTON_STEPS = 25
 # Strengths are kept on this grid, so that their histogram over any corpus is small and its quantiles are exact.
 _STRENGTH_STEP, _MAX_STRENGTH = 1 / 64, 256
@@ -93,9 +93,9 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, reject_share: float |
 
 
 def _features(texts: pa.Array) -> np.ndarray:
-    """The shares, and their roots and squares, so that a little of something and much of it can weigh differently."""
+    """The shares and their roots, so that a little of something and much of it can weigh differently."""
     shares = text_statistics(texts)
-    return np.hstack([np.sqrt(shares), shares, shares**2])
+    return np.hstack([np.sqrt(shares), shares])
 
 
 def _strengths(docs: DataFrame, model: QualityModel) -> DataFrame:
