@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from reelkin.operators.frames import literal_rows
 
 # Names that the operators use for their results or on the way to them.
-CLASHING_COLUMNS = """score predicted strength kept keep_id key page bucket content row_hash whole repeat known_id digest
-    component_id n_shingles token_ids n_tokens length piece offset sequence_id rank part vector label""".split()
+CLASHING_COLUMNS = """score predicted strength kept keep_id key page bucket content row_hash whole repeat known_id
+    digest component_id n_shingles token_ids n_tokens length piece offset sequence_id rank part vector label""".split()
 
 # Texts that tokenizers tend to get wrong.
 TRICKY_TEXTS = [
@@ -22,8 +22,8 @@ TRICKY_TEXTS = [
     "a  b   c \n d\n\ne\r\n\tf  ",
     "It's they'RE we've ''s 'll'd x'",
     "1234567 3.14 ٣٤ ½ x2y",
-    "naïve Größe, 日本語のテキスト。 🙂🙂 é",
-    "a  b  c  d　 \u0085e \x1cf\x0b\x0cg",
+    "naïve Größe, 日本語のテキスト。 🙂🙂 e\u0301",
+    "a\u00a0 b \u00a0c \u2003d\u3000 \u0085e \x1cf\x0b\x0cg",
     "before <|endoftext|> after",
     "\x00\x01 \x7f",
     "=" * 300 + " " * 300 + "z" * 3000,
@@ -44,7 +44,8 @@ def insulting(draw: random.Random, n_words: int) -> str:
     """Prose with a few nonsense words that stand for insults."""
     tokens = prose(draw, n_words).split(" ")
     for _ in range(2 + n_words // 60):
-        tokens.insert(draw.randrange(len(tokens)), draw.choice(["gruxt", "zwop", "vyxx"]) + draw.choice(["", "er", "ish"]))
+        insult = draw.choice(["gruxt", "zwop", "vyxx"]) + draw.choice(["", "er", "ish"])
+        tokens.insert(draw.randrange(len(tokens)), insult)
     return " ".join(tokens)
 
 

@@ -29,13 +29,13 @@ PAGES = {
         f"Title\n{STORY}",
     ),
     "anonymous boxes": (
-        f"<div><div>Site</div><div>{LINKS}</div></div><div><p>{FIRST}<p>{SECOND}</div><div>{LINKS}</div><div>By us</div>",
+        f"<div><div>Site</div><div>{LINKS}</div></div><div><p>{FIRST}<p>{SECOND}</div><div>{LINKS}</div>By us",
         STORY,
     ),
     "wrapped in a form": (f"<body class=sidebar><form><nav>{LINKS}<main><p>{FIRST}</p></main></form>", FIRST),
     "references and spaces": (
-        "<p> Fish&nbsp;&amp;\n\t chips &lt;b&gt; un<B>believ</B>able &#233;&#x1F642; <a href='a>b'>here</a>, 1 < 2 </p>",
-        "Fish & chips <b> unbelievable é🙂 here, 1 < 2",
+        "<p> Fish&nbsp;&amp;\n\t chips &lt;b&gt; un<B>eat</B>able &#233;&#x1F642; <a href='a>b'>here</a>, 1 < 2 </p>",
+        "Fish & chips <b> uneatable é🙂 here, 1 < 2",
     ),
     "blocks": (
         f"<p>{FIRST}<br>Next line</p><ul><li>One item<li>Two items</ul><blockquote>{SECOND}</blockquote>",

@@ -68,7 +68,8 @@ def rows():
     crowd, passage, long = words(draw, 80), words(draw, 60), words(draw, 30_000)
     texts += [edited(draw, crowd, draw.randint(1, 3)) for _ in range(130)] + [passage] * 30
     texts += [passage + words(draw, draw.randint(1, 40)) for _ in range(40)] + [long, edited(draw, long, 300)]
-    texts = [" ".join(tokens) for tokens in texts] + [None, "", " \n", " \n", "Ab  C", "ab\tc", "Éa", "éa", "x " * 50, "x"]
+    texts = [" ".join(tokens) for tokens in texts]
+    texts += [None, "", " \n", " \n", "Ab  C", "ab\tc", "Éa", "éa", "x " * 50, "x"]
     return list(zip(draw.sample(range(-(2**40), 2**40), len(texts)), texts))
 
 
@@ -125,7 +126,7 @@ def test_bitmaps_pass_every_similar_pair_and_few_others(rows):
 def test_components_of_links_that_need_many_tasks(spark):
     draw = random.Random(2)
     nodes = draw.sample(range(-1000, 1000), 400)
-    links = [*zip(nodes[:120], nodes[1:120]), *((nodes[150], node) for node in nodes[150:300]), (nodes[130], nodes[130])]
-    links += [tuple(draw.sample(nodes[300:], 2)) for _ in range(50)]
+    links = [*zip(nodes[:120], nodes[1:120]), *((nodes[150], node) for node in nodes[150:300])]
+    links += [tuple(draw.sample(nodes[300:], 2)) for _ in range(50)] + [(nodes[130], nodes[130])]
     found = connected_components(literal_rows(spark, links, "a long, b long").repartition(7), links_per_task=60)
     assert_same_rows(found, [pair for pair in smallest_reachable(nodes, links).items() if pair[0] != pair[1]])

@@ -34,7 +34,7 @@ def library_encoder(ranks):
 
 
 @settings(max_examples=1500, deadline=None, database=None)
-@given(st.lists(st.text("  \n\n\t'sdlé1٣.—  　\x1c\x85日", max_size=10), max_size=4))
+@given(st.lists(st.text("  \n\n\t'sdlé1٣.—\u00a0\u2003\u3000\x1c\x85日", max_size=10), max_size=4))
 def test_fragments_hold_the_same_pretokens_as_whole_texts(texts):
     fragments, text_offsets = fragments_of(byte_strings(texts))
     found, offsets = pretokens_of(fragments)
@@ -69,7 +69,8 @@ def test_the_hash_is_minimal_and_perfect(ranks):
 def test_encoding_matches_the_library_and_decoding_restores_the_text(spark, file):
     ranks = read_ranks(tokenizer_file(file))
     encoded, library = bpe.encode(documents(spark, ROWS), ranks), library_encoder(ranks)
-    assert_same_rows(encoded, [(key, np.array(library.encode_ordinary(text or ""), "<u4").tobytes()) for key, text in ROWS])
+    expected = [(key, np.array(library.encode_ordinary(text or ""), "<u4").tobytes()) for key, text in ROWS]
+    assert_same_rows(encoded, expected)
     assert_same_rows(bpe.decode(encoded, ranks), [(key, (text or "").encode()) for key, text in ROWS])
 
 
