@@ -8,20 +8,25 @@ import base64
 import os
 import string
 from collections.abc import Callable
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 from reelkin.errors import ConfigurationError
-from reelkin.llm.arrays import WHITE_SPACE, byte_set, cut_bytes, flat_bytes
+from reelkin.llm.arrays import WHITE_SPACE, byte_set, cut_bytes, flat_bytes, hash_spans
 
 # The split pattern of the public byte-level BPE vocabularies.
 SPLIT_PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
 MAX_REMEMBERED = 2**20
-MAX_REMEMBERED_BYTES = 64 * 2**20
+MAX_REMEMBERED_BYTES = 32 * 2**20
+
+_SLOTS_PER_ENTRY = 8
+_FRAGMENTS_PER_CALL = 4096
 
 _SPACING, _ALPHANUMERIC, _PUNCTUATION, _NO_SPACE = 1, 2, 4, 8
 # Every white-space character outside ASCII begins with one of these bytes in UTF-8.
@@ -85,25 +90,42 @@ def fragments_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 class FragmentMemo:
     """Remembers what `compute` gives for each fragment, within a bounded amount of memory.
 
-    In a broadcast variable it lasts as long as the Python worker, so later tasks profit from earlier ones. When
-    it is full it keeps its older half, because frequent fragments are met early.
+    In a broadcast variable it lasts as long as the Python worker, so later tasks profit from earlier ones. A hash
+    names the one slot where a fragment may be noted, and a comparison of the bytes confirms it. When the memo is full
+    it keeps its older half, because frequent fragments are met early.
     """
 
     def __init__(self, compute: Callable[[pa.Array], pa.Array], kind: pa.DataType):
         self._compute = compute
-        self._fragments = pa.array([], pa.large_binary())
-        self._results = pa.array([], kind)
+        # Entry 0, the empty string, equals no fragment and stands in all free slots.
+        self._fragments = pa.array([b""], pa.large_binary())
+        self._results = pa.nulls(1, kind)
+
+    @cached_property
+    def _entry_of_slot(self) -> np.ndarray:
+        return np.zeros(_SLOTS_PER_ENTRY * MAX_REMEMBERED, np.int32)
 
     def results(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The result for each fragment of the texts in turn, and the offsets of each text's results."""
         fragments, offsets = fragments_of(texts)
-        n_known = len(self._fragments)
-        coded = pa.concat_arrays([self._fragments, fragments]).dictionary_encode()
-        self._fragments, step = coded.dictionary, 2**14
-        new = [self._compute(self._fragments[at : at + step]) for at in range(n_known, len(self._fragments), step)]
-        self._results = pa.concat_arrays([self._results, *new])
-        results = self._results.take(coded.indices[n_known:])
+        coded = fragments.dictionary_encode()
+        entries = self._entries(coded.dictionary)
+        results = self._results.take(entries).take(coded.indices)
         while len(self._fragments) > MAX_REMEMBERED or self._fragments.nbytes > MAX_REMEMBERED_BYTES:
-            half = len(self._fragments) // 2
+            half = (len(self._fragments) + 1) // 2
             self._fragments, self._results = self._fragments[:half], self._results[:half]
+            self._entry_of_slot[self._entry_of_slot >= half] = 0
         return results, offsets
+
+    def _entries(self, distinct: pa.Array) -> np.ndarray:
+        """Where the fragments are, after those that were missing have been computed and added."""
+        data, offsets = flat_bytes(distinct)
+        slots = hash_spans(data, offsets[:-1], np.diff(offsets)) % len(self._entry_of_slot)
+        entries = self._entry_of_slot[slots]
+        is_new = pc.not_equal(self._fragments.take(entries), distinct).to_numpy(zero_copy_only=False)
+        new = distinct.filter(is_new)
+        computed = [self._compute(new[at : at + _FRAGMENTS_PER_CALL]) for at in range(0, len(new), _FRAGMENTS_PER_CALL)]
+        entries[is_new] = self._entry_of_slot[slots[is_new]] = len(self._fragments) + np.arange(len(new))
+        self._fragments = pa.concat_arrays([self._fragments, new])
+        self._results = pa.concat_arrays([self._results, *computed])
+        return entries
