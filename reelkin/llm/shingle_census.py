@@ -11,6 +11,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,7 +42,9 @@ def shingle_census(texts: DataFrame, width: int) -> DataFrame:
         for span, block in slices(batch["text"], row_bytes=SLICE_BYTES // (_SEVERAL_OWNERS - 8)):
             yield _parcels(batch[span], shingle_sets(block, width), n_shards)
 
-    parcels = map_batches(texts, send, f"shard long, block long, fingerprints binary, owners binary, {_ROSTER}")
+    # A task that is run again must form the same blocks, even if its rows arrive in another order.
+    ordered = texts.sortWithinPartitions("row_hash")
+    parcels = map_batches(ordered, send, f"shard long, block long, fingerprints binary, owners binary, {_ROSTER}")
     answers = map_groups(parcels, "shard", _owners_of_shared, f"block long, owners binary, {_ROSTER}")
     return map_groups(answers, "block", _counted, _MEMBER)
 
@@ -61,8 +64,7 @@ def _parcels(rows: pa.RecordBatch, sets: ShingleSets, n_shards: int) -> Columns:
     n_unshared = np.bincount(owners, minlength=len(rows))[: len(rows)]
     members = [rows["doc_id"], rows["row_hash"], sets.sizes(), digests, n_unshared]
     members = pa.StructArray.from_arrays(members, [field.split()[0] for field in _MEMBER.split(", ")])
-    # A block is named after its rows, so a lost task that is run again can never mix up two of them.
-    block = xxhash.xxh3_64_intdigest(rows["row_hash"].to_numpy()) - 2**63
+    block = xxhash.xxh3_64_intdigest(rows["row_hash"].to_numpy(), seed=TaskContext.get().partitionId()) - 2**63
     return [
         np.append(shards[starts], block % n_shards),
         np.full(len(starts) + 1, block),
