@@ -17,6 +17,7 @@ BITS_PER_SHINGLE = 4
 MIN_BITS, MAX_BITS = 64, 2**14
 
 PROPOSAL = "cell long, left_id long, right_id long, has_more boolean"
+LINK = "left_doc long, right_doc long, similarity double"
 
 
 def is_similar(overlap: np.ndarray, summed_sizes: np.ndarray, percent: int) -> np.ndarray:
@@ -58,13 +59,14 @@ def propose_pairs(tile: pa.RecordBatch, percent: int, quota: int) -> Columns:
 
 
 def confirmed_pairs(pairs: pa.RecordBatch, percent: int) -> Iterator[Columns]:
-    """The `left_doc` and `right_doc` of the pairs whose sorted `left_shingles` and `right_shingles` are similar."""
-    confirmed = []
-    for left, right in zip(pairs["left_shingles"], pairs["right_shingles"], strict=True):
-        left, right = left.values.to_numpy(), right.values.to_numpy()
-        overlap = np.count_nonzero(right.take(np.searchsorted(right, left), mode="clip") == left)
-        confirmed.append(is_similar(overlap, len(left) + len(right), percent))
-    yield pairs.select(["left_doc", "right_doc"]).filter(pa.array(confirmed, pa.bool_())).columns
+    """The pairs whose sorted `left_shingles` and `right_shingles` are similar, as rows of `LINK`."""
+    overlap, summed = np.zeros((2, len(pairs)), np.int64)
+    for row, sides in enumerate(zip(pairs["left_shingles"], pairs["right_shingles"], strict=True)):
+        left, right = (side.values.to_numpy() for side in sides)
+        overlap[row] = np.count_nonzero(right.take(np.searchsorted(right, left), mode="clip") == left)
+        summed[row] = len(left) + len(right)
+    linked = is_similar(overlap, summed, percent)
+    yield [*pairs.select(["left_doc", "right_doc"]).filter(linked).columns, (overlap / (summed - overlap))[linked]]
 
 
 def _folded(bitmaps: list[bytes]) -> np.ndarray:

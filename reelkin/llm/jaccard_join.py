@@ -1,13 +1,13 @@
-"""An exact n-gram Jaccard self-join, by size-banded tiles of bitmap signatures, that returns groups of near copies.
+"""An exact n-gram Jaccard self-join, by size-banded tiles of bitmap signatures: similar pairs, and their groups.
 
 1. A document with too many shingles of its own can be similar to nothing, and equal sets are compared only once.
 2. Similar sets have similar sizes, and their rarest common shingle is among the rarest few of each. So sets meet in
    cells, one per such shingle and size band, and no others need to meet.
 3. A cell is cut into tiles of bounded size, in which bit counts rule out most pairs (`bitmap_tiles`). The sorted
    shingles of the other pairs are intersected.
-4. Links between documents that are connected already change nothing. So the first round looks for one link per set,
-   which joins up a crowd of near copies in linear time. Later rounds go through all that is left between different
-   components, with a growing quota, until no pair is held back.
+4. For groups, links between documents that are connected already change nothing. So the first round looks for one
+   link per set, which joins up a crowd of near copies in linear time. Later rounds go through all that is left
+   between different components, with a growing quota, until no pair is held back.
 
 Shingles are compared by their 64-bit hashes.
 """
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.matrices import to_lists
 from reelkin.llm.batches import Columns, ids_and_texts, map_batches, map_groups, map_texts
-from reelkin.llm.bitmap_tiles import PROPOSAL, confirmed_pairs, propose_pairs, signatures
+from reelkin.llm.bitmap_tiles import LINK, PROPOSAL, confirmed_pairs, propose_pairs, signatures
 from reelkin.llm.components import connected_components
 from reelkin.llm.shingle_census import shingle_census
 from reelkin.llm.shingles import shingle_sets
@@ -35,6 +35,7 @@ MAX_BROADCAST_ROWS = 2**21
 
 _BAND_RATIO = 1.25
 _QUOTA_GROWTH = 16
+_NO_QUOTA = 2**31
 
 
 @dataclass(frozen=True)
@@ -64,16 +65,8 @@ def jaccard_components(docs: DataFrame, settings: JoinSettings = NEAR_COPIES) ->
     one shingle. A null, empty or blank text has none and links with nothing. Rows that share a `doc_id` are one node,
     which has the links of all their texts. A row without an id takes no part and has a null component.
     """
-    texts = ids_and_texts(docs).select("*", row_hash())
-    census = materialize(shingle_census(texts, settings.width))
-    hopeful = census.where(
-        f"doc_id IS NOT NULL AND n_shingles > 0 AND 100 * (n_shingles - n_private) >= {settings.percent} * n_shingles"
-    )
-    firsts = hopeful.groupBy("digest").agg(F.expr("min(doc_id) AS first"), F.expr("min_by(row_hash, doc_id) row_hash"))
-    firsts = materialize(firsts)
-    copies = lookup(hopeful.select("digest", "doc_id"), firsts.select("digest", "first"), "digest")
-    sets = _stored_sets(texts, firsts, settings.width)
-    components = _linked(sets, copies.where("doc_id != first").select("doc_id", "first"), settings)
+    census, members, sets = _distinct_sets(docs, settings)
+    components = _linked(sets, members.where("doc_id != first_id"), settings)
     return census.join(components, census.doc_id == components.node, "left").selectExpr(
         "doc_id", "n_shingles", "coalesce(component, doc_id) AS component_id", "row_hash"
     )
@@ -84,6 +77,36 @@ def drop_near_copies(docs: DataFrame, settings: JoinSettings = NEAR_COPIES) -> D
     return surviving_rows(docs, jaccard_components(docs, settings).where("doc_id <=> component_id"))
 
 
+def similar_pairs(docs: DataFrame, settings: JoinSettings = NEAR_COPIES) -> tuple[DataFrame, DataFrame]:
+    """Every link between different sets, and the documents that each of them stands for.
+
+    The links have `left_id`, a larger `right_id` and their `similarity`. A set is named by the smallest id that has it,
+    and the second table gives that `first_id` for every other `doc_id` with the same set. Odd rows are treated as by
+    `jaccard_components`, which is far cheaper where n near copies make n * (n - 1) / 2 links.
+    """
+    _, members, sets = _distinct_sets(docs, settings)
+    unconnected = _cells(sets, settings.percent).selectExpr(
+        "cell", "set_id", "set_id AS component", "NULL AS major", "0 AS n_major", "n_sets AS n_minor"
+    )
+    proposals = _proposals(_remaining_tiles(unconnected, sets, settings.tile_size), settings.percent, _NO_QUOTA)
+    links = _confirmed(proposals, sets, settings.percent).where("left_doc != right_doc")
+    ends = ["least(left_doc, right_doc) AS left_id", "greatest(left_doc, right_doc) AS right_id"]
+    return links.selectExpr(*ends, "similarity"), members.where("doc_id != first_id")
+
+
+def _distinct_sets(docs: DataFrame, settings: JoinSettings) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The census of all rows; for those that may have links, the `first_id` with the same set; and those sets."""
+    texts = ids_and_texts(docs).select("*", row_hash())
+    census = materialize(shingle_census(texts, settings.width))
+    hopeful = census.where(
+        f"doc_id IS NOT NULL AND n_shingles > 0 AND 100 * (n_shingles - n_private) >= {settings.percent} * n_shingles"
+    )
+    first_row = [F.expr("min(doc_id) AS first_id"), F.expr("min_by(row_hash, doc_id) AS row_hash")]
+    firsts = materialize(hopeful.groupBy("digest").agg(*first_row))
+    members = lookup(hopeful.select("digest", "doc_id"), firsts.select("digest", "first_id"), "digest")
+    return census, members.drop("digest"), _stored_sets(texts, firsts, settings.width)
+
+
 def _stored_sets(texts: DataFrame, firsts: DataFrame, width: int) -> DataFrame:
     """`set_id`, `doc_id`, `size`, sorted `shingles` and `bitmap` of the rows that stand for their equals."""
     wanted = firsts.select("row_hash")
@@ -140,9 +163,9 @@ def _linked(sets: DataFrame, copies: DataFrame, settings: JoinSettings) -> DataF
     tiles, quota, components = _first_tiles(cells, sets, settings.first_tile_size), 1, copies
     unfinished = cells.where(f"n_sets > {settings.first_tile_size}").select("cell")
     while True:
-        propose = partial(propose_pairs, percent=settings.percent, quota=quota)
-        proposals = materialize(map_groups(tiles, "tile", propose, PROPOSAL))
-        components = connected_components(components.union(_confirmed(proposals, sets, settings.percent)))
+        proposals = materialize(_proposals(tiles, settings.percent, quota))
+        links = _confirmed(proposals, sets, settings.percent).drop("similarity")
+        components = connected_components(components.union(links))
         unfinished = materialize(unfinished.union(proposals.where("has_more").select("cell")).distinct())
         if unfinished.isEmpty():
             return components
@@ -195,9 +218,13 @@ def _remaining_tiles(members: DataFrame, sets: DataFrame, tile_size: int) -> Dat
     )
 
 
+def _proposals(tiles: DataFrame, percent: int, quota: int) -> DataFrame:
+    return map_groups(tiles, "tile", partial(propose_pairs, percent=percent, quota=quota), PROPOSAL)
+
+
 def _confirmed(proposals: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     pairs = proposals.select("left_id", "right_id").distinct()
     for side in ("right", "left"):
         named = sets.selectExpr(f"set_id AS {side}_id", f"doc_id AS {side}_doc", f"shingles AS {side}_shingles")
         pairs = pairs.join(named, f"{side}_id")
-    return map_batches(pairs, partial(confirmed_pairs, percent=percent), "left_doc long, right_doc long")
+    return map_batches(pairs, partial(confirmed_pairs, percent=percent), LINK)

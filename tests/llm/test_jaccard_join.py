@@ -11,7 +11,7 @@ from reelkin.llm.arrays import as_bytes
 from reelkin.llm.batches import ids_and_texts
 from reelkin.llm.bitmap_tiles import propose_pairs, signatures
 from reelkin.llm.components import connected_components
-from reelkin.llm.jaccard_join import JoinSettings, drop_near_copies, jaccard_components
+from reelkin.llm.jaccard_join import JoinSettings, drop_near_copies, jaccard_components, similar_pairs
 from reelkin.llm.queries_sql import CLOSE_COPY_GROUPS
 from reelkin.llm.shingle_census import shingle_census
 from reelkin.llm.shingles import shingle_sets
@@ -35,7 +35,7 @@ def smallest_reachable(nodes, links):
     return {node: min(members) for node, members in group.items()}
 
 
-def similar_pairs(sets, percent):
+def all_links(sets, percent):
     for (left, a), (right, b) in combinations(sets.items(), 2):
         if a and 100 * len(a & b) >= percent * (len(a) + len(b) - len(a & b)):
             yield left, right
@@ -43,7 +43,7 @@ def similar_pairs(sets, percent):
 
 def brute_force(rows, settings):
     sets = {key: shingles(text, settings.width) for key, text in rows}
-    component = smallest_reachable(sets, similar_pairs(sets, settings.percent))
+    component = smallest_reachable(sets, all_links(sets, settings.percent))
     return [(key, len(sets[key]), component[key]) for key in sets]
 
 
@@ -83,6 +83,15 @@ def test_components_equal_those_of_all_pairs(spark, rows, settings, as_on_a_clus
     assert_same_rows(jaccard_components(documents(spark, rows), settings).drop("row_hash"), brute_force(rows, settings))
 
 
+def test_pairs_and_members_hold_every_link(spark, rows):
+    sets, first_of = {key: frozenset(shingles(text, 5)) for key, text in sorted(rows)}, {}
+    copies = [(key, first) for key in sets if sets[key] and (first := first_of.setdefault(sets[key], key)) != key]
+    pairs = all_links({key: members for members, key in first_of.items()}, 80)
+    links, members = similar_pairs(documents(spark, rows), JoinSettings(tile_size=50))
+    assert_same_rows(links, [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in pairs])
+    assert_same_rows(members, copies)
+
+
 def test_the_query_matches_sql(spark, sample_dir):
     expected = run_sql(CLOSE_COPY_GROUPS, documents=read_table(spark, sample_dir, "documents"))
     assert_same_table(queries.jaccard_join(spark, sample_dir).toArrow(), expected)
@@ -117,7 +126,7 @@ def test_bitmaps_pass_every_similar_pair_and_few_others(rows):
     columns = {"cell": 0 * ids, "set_id": ids, "component": ids, "is_left": everyone, "is_right": everyone}
     tile = pa.record_batch(columns | {"size": sets.sizes(), "bitmap": signatures(sets)})
     _, left, right, has_more = propose_pairs(tile, 85, quota=len(texts))
-    similar = set(similar_pairs({key: shingles(text, 4) for key, text in enumerate(texts)}, 85))
+    similar = set(all_links({key: shingles(text, 4) for key, text in enumerate(texts)}, 85))
     assert similar <= set(zip(right, left)) and len(left) < 1.5 * len(similar) and not has_more.any()
     _, left, _, has_more = propose_pairs(tile, 85, quota=1)
     assert len(set(left)) == len(left) and has_more.any()
