@@ -223,7 +223,7 @@ def _proposals(tiles: DataFrame, percent: int, quota: int) -> DataFrame:
 
 
 def _confirmed(proposals: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    pairs = proposals.select("left_id", "right_id").distinct()
+    pairs = proposals.selectExpr("greatest(left_id, right_id) left_id", "least(left_id, right_id) right_id").distinct()
     for side in ("right", "left"):
         named = sets.selectExpr(f"set_id AS {side}_id", f"doc_id AS {side}_doc", f"shingles AS {side}_shingles")
         pairs = pairs.join(named, f"{side}_id")
