@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.matrices import from_matrix, to_matrix, unit_rows
+from reelkin.operators.frames import with_known_columns
 from reelkin.sources.scratch import materialize
 
 # Every task gets all centres. Their number grows with the root of the input, and is checked against this size.
@@ -78,8 +79,7 @@ def closeness_in_chunks(features: pa.Array, centers: np.ndarray) -> Iterator[tup
 def with_cell_columns(rows: DataFrame, **values: np.ndarray) -> DataFrame:
     """Add, for each row's `cell`, its entry in each of the arrays."""
     n_cells = len(next(iter(values.values())))
-    table = pa.table({"cell": np.arange(n_cells, dtype=np.int32), **values})
-    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(table)), "cell")
+    return with_known_columns(rows, "cell", pa.table({"cell": np.arange(n_cells, dtype=np.int32), **values}))
 
 
 def _mean_directions(vectors: DataFrame, centers: np.ndarray, least_size: int) -> np.ndarray:

@@ -32,6 +32,15 @@ def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Dat
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)))
 
 
+def with_known_columns(rows: DataFrame, key: str, known: pa.Table) -> DataFrame:
+    """The rows whose `key` is in a small, known table, with that table's other columns."""
+    if len(known) > 1:
+        return rows.join(F.broadcast(rows.sparkSession.createDataFrame(known)), key)
+    # A single key is often a constant, which would make the join a cross join.
+    (values,) = known.to_pylist()
+    return rows.where(F.col(key) == values.pop(key)).withColumns({name: F.lit(value) for name, value in values.items()})
+
+
 def combinations(spark: SparkSession, **values: Sequence[str | int]) -> DataFrame:
     """One row per combination of a few constants, for reports that list a group even if it is empty."""
     rows = spark.sql("SELECT 1").select()

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from reelkin.functions.matrices import flat_values, list_sizes, to_lists, to_matrix, unit_rows
 from reelkin.functions.stars import DECIMALS
 from reelkin.functions.vectors import COSINE_EPSILON
-from reelkin.operators.frames import literal_rows
+from reelkin.operators.frames import literal_rows, with_known_columns
 from reelkin.session import task_count
 
 TILE_MEMBERS = 65_536
@@ -99,11 +99,11 @@ def search_tiles(
     if not grid:
         return literal_rows(spark, [], _TILE_SCHEMA).drop("piece")
     # Rows of a region that lacks either visits or members have no layout and drop out.
-    schema = ", ".join(f"{name} int" for name in ("region", *_Layout._fields))
-    layouts = F.broadcast(literal_rows(spark, [(region, *layout) for region, layout in grid.items()], schema))
+    layouts = pa.Table.from_pylist([{"region": region, **layout._asdict()} for region, layout in grid.items()])
 
     def tiled(rows: DataFrame, piece: str, lane: str) -> GroupedData:
-        placed = rows.join(layouts, "region").selectExpr("*", f"{piece} AS piece_no", f"{lane} AS lane_no")
+        laid_out = with_known_columns(rows, "region", layouts)
+        placed = laid_out.selectExpr("*", f"{piece} AS piece_no", f"{lane} AS lane_no")
         numbered = placed.selectExpr(
             "int(first_tile + piece_no * n_lanes + lane_no) AS tile",
             "int(first_piece + piece_no) AS piece",
