@@ -94,7 +94,7 @@ def build_directory(entries: DataFrame, page_bytes: int | None = None) -> Direct
         .selectExpr("*", f"shiftleft(shiftright(slot, {spare_bits}), {spare_bits}) AS bucket")
         .selectExpr("*", f"ceil(sum(with_copies) OVER (PARTITION BY bucket) / {page_bytes}) AS n_pages")
     )
-    return Directory(depth, materialize(slots.drop("with_copies")))
+    return Directory(depth, materialize(slots.drop("with_copies").fillna({"n_pages": 1})))
 
 
 def _entries(docs: DataFrame, key_bits: int) -> DataFrame:

@@ -46,8 +46,8 @@ class QualityModel(NamedTuple):
 def fit_quality(docs: DataFrame, labels: DataFrame, max_rows_per_label: int = MAX_ROWS_PER_LABEL) -> QualityModel:
     """Learn from `N_PAIRS` pairs, in which a document of `label` 1 is preferred to one of label 0.
 
-    The pairs are drawn from a sample of `max_rows_per_label` documents of each label, of which only the features reach
-    the driver. Unless both labels occur there are no pairs, and all documents are equally strong.
+    The pairs are drawn from a sample of `max_rows_per_label` documents of each label, of which only the features are
+    collected. Unless both labels occur there are no pairs, and all documents are equally strong.
     """
     sample = labelled_sample(docs, labels, max_rows_per_label).rows
     described = map_texts(sample, "text", lambda texts: [from_matrix(_features(texts))], "features array<double>")

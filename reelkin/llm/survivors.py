@@ -1,4 +1,4 @@
-"""Applying the verdicts of a deduplication to the rows that it judged."""
+"""Applying the decisions of a deduplication to its input rows."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F

@@ -32,7 +32,7 @@ _PHRASE_WORDS = 4
 class ToxicitySettings:
     """The shape of the network and its training.
 
-    Only the training sample reaches the driver. It has whole documents, at most `max_rows_per_label` and
+    Only the training sample is collected. It has whole documents, at most `max_rows_per_label` and
     `max_bytes_per_label` of each label.
     """
 
