@@ -36,9 +36,10 @@ def signatures(sets: ShingleSets) -> pa.Array:
 
 
 def propose_pairs(tile: pa.RecordBatch, percent: int, quota: int) -> Columns:
-    """For each set on the tile's left side, up to `quota` sets on its right side that the bound lets through.
+    """The pairs of a set on the tile's left side and one on its right side that the bound lets through.
 
-    Sets of one component need no further link. `has_more` says that the quota held back some pair.
+    Sets of one component need no further link. If there are more than `quota` pairs per set of the tile, each left set
+    proposes only so many, and `has_more` says that it held some back.
     """
     tile = tile.sort_by("set_id")
     ids, sizes, components = (tile[name].to_numpy() for name in ("set_id", "size", "component"))
@@ -53,6 +54,8 @@ def propose_pairs(tile: pa.RecordBatch, percent: int, quota: int) -> Columns:
     most_shared = np.minimum((summed - differing) // 2, np.minimum(sizes[left], sizes[right]))
     is_new = (components[left] != components[right]) & (~is_left[right] | (right < left))
     possible = is_new & is_similar(most_shared, summed, percent)
+    if possible.sum() <= quota * len(tile):
+        quota = len(right)
     row, column = np.nonzero(possible & (possible.cumsum(axis=1) <= quota))
     proposing = left[row, 0]
     return [tile["cell"].take(proposing), ids[proposing], ids[right[column]], possible.sum(axis=1)[row] > quota]
