@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from reelkin.llm.arrays import as_bytes, run_starts
 
-SLICE_BYTES = 8 * 2**20
+SLICE_BYTES = 4 * 2**20
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
@@ -102,5 +102,7 @@ def _map_stream(rows: DataFrame, run: Callable[[Iterator], Iterable[Columns]], s
         for columns in run(batches):
             if len(columns[0]):
                 yield pa.record_batch(list(map(typed, columns, arrow_fields.types)), schema=arrow_fields)
+        # The worker lives on, perhaps idle, and would keep what Arrow has freed.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(convert, fields)

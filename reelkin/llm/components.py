@@ -24,9 +24,10 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     """
     forest = links.toDF("node", "component")
     while True:
-        forest = materialize(map_batches(forest, lambda batch: [_stars(batch)], _LINK))
+        forest = materialize(forest)
         n_shares = max(1, math.ceil(forest.count() / links_per_task))
-        dealt = forest.withColumn("share", F.pmod(F.xxhash64("node"), F.lit(n_shares)))
+        thinned = map_batches(forest, lambda batch: [_stars(batch)], _LINK)
+        dealt = thinned.withColumn("share", F.pmod(F.xxhash64("node"), F.lit(n_shares)))
         forest = materialize(map_groups(dealt, "share", _stars, _LINK))
         if n_shares == 1 or _is_settled(forest):
             return forest
