@@ -7,7 +7,7 @@ Token ids travel as one binary value per document, in little-endian unsigned 32-
 shards store them, and `numpy.frombuffer(token_ids, "<u4")` reads them. Neither direction shuffles.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -63,12 +63,20 @@ class _TwoTierEncoder:
     def __call__(self, fragments: pa.Array) -> pa.Array:
         pretokens, fragment_offsets = pretokens_of(fragments)
         whole_ids = self._whole.get(pa.array(pretokens, pa.large_binary())).tolist()
-        ids: list[int] = []
-        offsets = [0]
-        for pretoken, whole_id in zip(pretokens, whole_ids, strict=True):
-            ids += merge_bytes(pretoken, self._ranks) if whole_id == ABSENT else (whole_id,)
-            offsets.append(len(ids))
-        return cut_bytes(np.array(ids, TOKEN_ID), np.array(offsets)[fragment_offsets])
+        id_lists = (
+            merge_bytes(pretoken, self._ranks) if whole_id == ABSENT else [whole_id]
+            for pretoken, whole_id in zip(pretokens, whole_ids, strict=True)
+        )
+        return joined(packed_ids(id_lists), fragment_offsets)
+
+
+def packed_ids(id_lists: Iterable[list[int]]) -> pa.Array:
+    """One binary value for each list of ids."""
+    ids, offsets = [], [0]
+    for id_list in id_lists:
+        ids += id_list
+        offsets.append(len(ids))
+    return cut_bytes(np.array(ids, TOKEN_ID), np.array(offsets))
 
 
 def merge_bytes(pretoken: bytes, ranks: Mapping[bytes, int]) -> list[int]:

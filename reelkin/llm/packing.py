@@ -5,6 +5,7 @@ has one entry per possible length however large the corpus is. So one search (`b
 of the whole corpus, and every piece then finds its slot in that plan by its rank among the pieces of its length.
 """
 
+import codecs
 from collections import Counter
 from collections.abc import Iterator
 from pathlib import Path
@@ -20,8 +21,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 from reelkin.llm.arrays import cut_bytes, flat_bytes, joined, members_of, offsets_of
 from reelkin.llm.batches import Columns, ids_and_texts, map_batches, per_worker, slices
 from reelkin.llm.bin_completion import MAX_STEPS, Pattern, pack_lengths
-from reelkin.llm.bpe import TOKEN_ID
-from reelkin.llm.pretokens import FragmentMemo
+from reelkin.llm.bpe import TOKEN_ID, packed_ids
+from reelkin.llm.pretokens import FragmentMemo, pretokens_of
 from reelkin.operators.frames import literal_rows
 from reelkin.session import shuffle_partitions
 from reelkin.sources.scratch import materialize
@@ -30,6 +31,9 @@ SEQUENCE_LENGTH = 1024
 SEPARATOR_ID = 2
 
 _PIECE = "doc_id long, piece int, start long, length long, token_ids binary"
+# Byte-level models spell a byte as its Latin-1 character, and the invisible ones, in order, as those from U+0100 on.
+_INVISIBLE = [byte for byte in range(256) if chr(byte).isspace() or not chr(byte).isprintable()]
+_BYTE_ALPHABET = "".join(chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
 
 
 def cut_pieces(
@@ -91,7 +95,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 class _FragmentEncoder:
-    """Gives the packed ids of text fragments by the `tokenizers` library."""
+    """Gives the packed ids of text fragments by the model of a `tokenizers` file, without the cost of its offsets."""
 
     def __init__(self, path: str | Path):
         self._tokenizer = Tokenizer.from_file(str(path))
@@ -101,15 +105,10 @@ class _FragmentEncoder:
             raise ValueError(f"{path} is no plain byte-level tokenizer")
 
     def __call__(self, fragments: pa.Array) -> pa.Array:
-        # This setting does not survive the way to the executor.
-        self._tokenizer.encode_special_tokens = True
-        texts = [fragment.decode(errors="replace") for fragment in fragments.to_numpy(zero_copy_only=False)]
-        ids: list[int] = []
-        offsets = [0]
-        for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-            ids += encoding.ids
-            offsets.append(len(ids))
-        return cut_bytes(np.array(ids, TOKEN_ID), np.array(offsets))
+        pretokens, fragment_offsets = pretokens_of(fragments)
+        spelled = (codecs.charmap_decode(pretoken, "strict", _BYTE_ALPHABET)[0] for pretoken in pretokens)
+        id_lists = ([token.id for token in tokens] for tokens in map(self._tokenizer.model.tokenize, spelled))
+        return joined(packed_ids(id_lists), fragment_offsets)
 
 
 def _slots(spark: SparkSession, patterns: list[Pattern]) -> DataFrame:
