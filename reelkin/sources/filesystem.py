@@ -19,11 +19,12 @@ class StoragePath:
     def __init__(self, spark: SparkSession, location: str, child: str | None = None):
         self._jvm = spark._jvm
         path_class = self._java("org.apache.hadoop.fs.Path")
-        self._path = path_class(location, child) if child else path_class(location)
-        self._store = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        path = path_class(location, child) if child else path_class(location)
+        self._store = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._store.makeQualified(path)
 
     def __str__(self) -> str:
-        return self._store.makeQualified(self._path).toString()
+        return self._path.toString()
 
     def _java(self, class_name: str):
         return getattr(self._jvm, class_name)

@@ -61,6 +61,13 @@ def configure(spark: SparkSession) -> Iterator:
         yield lambda key, value: settings.enter_context(session_setting(spark, key, value))
 
 
+@pytest.fixture
+def scratch_root(tmp_path: Path, monkeypatch: pytest.MonkeyPatch) -> Path:
+    """A shared folder for this test alone, to see what is left in it."""
+    monkeypatch.setattr("reelkin.sources.scratch.shared_folder", lambda _: str(tmp_path / "shared"))
+    return tmp_path / "shared"
+
+
 @pytest.fixture
 def as_on_a_cluster(spark: SparkSession) -> Iterator[None]:
     with large_data_paths(spark):

@@ -1,6 +1,7 @@
 """Writing input tables, running SQL over them and comparing results."""
 
 import math
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -134,5 +135,31 @@ def large_data_paths(spark) -> Iterator[None]:
         yield
 
 
+def repeat_until_a_stage_was_lost(spark, check: Callable[[], None]) -> None:
+    """Run `check` while the executor's shuffle outputs vanish, until Spark has had to run some stage again."""
+    environment, finished = spark._jvm.org.apache.spark.SparkEnv.get(), threading.Event()
+    tracker, seen, retried = spark.sparkContext.statusTracker(), set(), set()
+
+    def lose_the_executor() -> None:
+        while not retried and not finished.is_set():
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for _ in range(50):
+                seen.update(tracker.getActiveStageIds())
+                finished.wait(0.02)
+            retried.update(stage for stage in map(tracker.getStageInfo, seen) if stage and stage.currentAttemptId)
+
+    losses = threading.Thread(target=lose_the_executor)
+    losses.start()
+    try:
+        for _ in range(20):
+            check()
+            if retried:
+                break
+    finally:
+        finished.set()
+        losses.join()
+    assert retried
+
+
 def vectors_of(frame) -> dict[int, np.ndarray]:
     return {row.id: np.array(row.features) for row in frame.select("id", "features").collect()}

@@ -1,4 +1,5 @@
 import gzip
+import time
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -11,7 +12,7 @@ from reelkin.session import concurrently
 from reelkin.sources import schemas
 from reelkin.sources.deliveries import fingerprint, read_lines
 from reelkin.sources.filesystem import StoragePath
-from reelkin.sources.scratch import materialize, scratch_folder, scratch_scope, shared_folder
+from reelkin.sources.scratch import materialize, materialize_steps, scratch_folder, scratch_scope, shared_folder
 from reelkin.sources.warehouse import MAX_LAYERS, Warehouse, working_copy
 from tests.support import assert_same_rows, write_lines, write_rows
 
@@ -130,6 +131,26 @@ def test_scratch_lives_in_the_shared_folder_until_its_scope_ends(spark):
     assert outside.count() == 3
 
 
+def test_only_the_last_of_several_stored_steps_is_kept(spark, scratch_root):
+    result = materialize_steps(spark.range(2), [lambda rows: materialize(rows).selectExpr("id + 1 AS id")] * 3)
+    assert len(list(scratch_root.iterdir())) == 1
+    assert_same_rows(result, [(3,), (4,)])
+
+
+def test_a_write_frees_its_shuffle_files_and_leaves_the_settings_alone(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files() -> set[Path]:
+        return {file for folder in disk.localDirsString() for file in Path(folder).glob("*/shuffle_*")}
+
+    files, settings = shuffle_files(), spark.conf.getAll
+    materialize(spark.range(100).repartition(3))
+    deadline = time.monotonic() + 30
+    while shuffle_files() - files and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert shuffle_files() <= files and spark.conf.getAll == settings
+
+
 def test_only_folders_made_as_temporary_can_be_released(spark, tmp_path):
     folder = StoragePath(spark, str(tmp_path))
     with pytest.raises(FileExistsError):
