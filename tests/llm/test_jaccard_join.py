@@ -19,7 +19,7 @@ from reelkin.llm.survivors import row_hash
 from reelkin.llm.tables import read_table
 from reelkin.operators.frames import literal_rows
 from tests.llm.corpus import documents, run_sql, words
-from tests.support import assert_same_rows, assert_same_table
+from tests.support import assert_same_rows, assert_same_table, repeat_until_a_stage_was_lost
 
 
 def shingles(text, width):
@@ -92,9 +92,11 @@ def test_pairs_and_members_hold_every_link(spark, rows):
     assert_same_rows(members, copies)
 
 
-def test_the_query_matches_sql(spark, sample_dir):
+def test_the_query_matches_sql_even_if_shuffle_files_are_lost(spark, sample_dir):
     expected = run_sql(CLOSE_COPY_GROUPS, documents=read_table(spark, sample_dir, "documents"))
-    assert_same_table(queries.jaccard_join(spark, sample_dir).toArrow(), expected)
+    repeat_until_a_stage_was_lost(
+        spark, lambda: assert_same_table(queries.jaccard_join(spark, sample_dir).toArrow(), expected)
+    )
 
 
 def test_the_threshold_itself_links_and_odd_ids_are_defined(spark):
