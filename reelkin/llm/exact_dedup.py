@@ -25,9 +25,9 @@ MAX_DEPTH = 20
 MIN_PAGE_BYTES = 64 * 2**10
 MAX_PAGE_BYTES = 256 * 2**20
 
-_PAGES_PER_TASK = 4
+_PAGES_PER_OWNER = 4
 _ENTRY_BYTES = 64
-_PAGE = ("bucket", "page")
+_PAGE = ("owner", "bucket", "page")
 _LINK = (*_PAGE, "key", "link")
 
 
@@ -36,6 +36,7 @@ class Directory(NamedTuple):
 
     depth: int
     slots: DataFrame
+    n_owners: int
 
 
 def mark_exact_copies(docs: DataFrame, page_bytes: int | None = None, key_bits: int = KEY_BITS) -> DataFrame:
@@ -71,10 +72,9 @@ def build_directory(entries: DataFrame, page_bytes: int | None = None) -> Direct
         .groupBy(_first_key(MAX_DEPTH).alias("key"))
         .agg(F.sum("size").alias("size"), F.max("size").alias("longest"), F.sum("with_copies").alias("with_copies"))
     )
-    total = loads.agg(F.sum("size")).first()[0] or 0
-    if page_bytes is None:
-        even_share = total // (_PAGES_PER_TASK * shuffle_partitions(entries.sparkSession))
-        page_bytes = min(max(even_share, MIN_PAGE_BYTES), MAX_PAGE_BYTES)
+    total, with_copies = loads.selectExpr("coalesce(sum(size), 0)", "coalesce(sum(with_copies), 0)").first()
+    n_owners = min(shuffle_partitions(entries.sparkSession), with_copies // (page_bytes or MIN_PAGE_BYTES) + 1)
+    page_bytes = page_bytes or min(max(total // (_PAGES_PER_OWNER * n_owners), MIN_PAGE_BYTES), MAX_PAGE_BYTES)
     # Up to this depth even the average bucket is overfull, so those doublings need no look at the loads.
     depth = min(math.ceil(math.log2(max(1, 2 * total / page_bytes))), MAX_DEPTH)
     slots = entries.sparkSession.range(2**depth).selectExpr("id AS slot", f"{depth} AS local_depth")
@@ -94,7 +94,7 @@ def build_directory(entries: DataFrame, page_bytes: int | None = None) -> Direct
         .selectExpr("*", f"shiftleft(shiftright(slot, {spare_bits}), {spare_bits}) AS bucket")
         .selectExpr("*", f"ceil(sum(with_copies) OVER (PARTITION BY bucket) / {page_bytes}) AS n_pages")
     )
-    return Directory(depth, materialize(slots.drop("with_copies").fillna({"n_pages": 1})))
+    return Directory(depth, materialize(slots.drop("with_copies").fillna({"n_pages": 1})), n_owners)
 
 
 def _entries(docs: DataFrame, key_bits: int) -> DataFrame:
@@ -118,11 +118,17 @@ def _first_key(depth: int) -> Column:
 
 
 def _routed(entries: DataFrame, directory: Directory) -> DataFrame:
-    """The entries in the tasks that own their pages. This is the only shuffle of all texts."""
+    """The entries in their owners' tasks, by the only shuffle of all texts.
+
+    Each owner has an equal range of the keys, and overflow pages go to the owners that follow.
+    """
     placed = entries.select("*", _slot(directory.depth)).join(F.broadcast(directory.slots), "slot", "left")
     # The input partition tells repeated rows apart, and stays the same when a lost task is run again.
     page = F.pmod(F.xxhash64("row_hash", F.spark_partition_id()), "n_pages")
-    return placed.drop("slot", "local_depth").withColumn("page", page).repartition(*_PAGE)
+    depth, _, n_owners = directory
+    owner = f"int((shiftright(bucket * {n_owners}, {depth}) + page) % {n_owners}) AS owner"
+    paged = placed.withColumn("page", page).selectExpr("* EXCEPT (slot, local_depth)", owner)
+    return paged.repartitionById(n_owners, "owner")
 
 
 def _chained(routed: DataFrame) -> DataFrame:
