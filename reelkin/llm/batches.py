@@ -40,10 +40,13 @@ def map_batches(rows: DataFrame, step: Callable[[pa.RecordBatch], Iterable[Colum
     return _map_stream(rows, lambda batches: (columns for batch in batches for columns in step(batch)), schema)
 
 
-def map_groups(rows: DataFrame, key: str, step: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+def map_groups(
+    rows: DataFrame, key: str, step: Callable[[pa.RecordBatch], Columns], schema: str, n_tasks: int | None = None
+) -> DataFrame:
     """The rows that `step` makes of each group, which must be of bounded size, with the same integer `key`.
 
-    Unlike `applyInArrow` this sends many small groups to Python in one batch.
+    Unlike `applyInArrow` this sends many small groups to Python in one batch. Keys that are numbered in a row can be
+    dealt to `n_tasks` in turn, which is more even than hashing them.
     """
 
     def fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -56,7 +59,8 @@ def map_groups(rows: DataFrame, key: str, step: Callable[[pa.RecordBatch], Colum
         for _, group in groupby(fragments(batches), lambda fragment: fragment[0]):
             yield step(pa.concat_batches([fragment for _, fragment in group]))
 
-    return _map_stream(rows.repartition(key).sortWithinPartitions(key), run, schema)
+    dealt = rows.repartitionById(n_tasks, F.expr(f"int({key} % {n_tasks})")) if n_tasks else rows.repartition(key)
+    return _map_stream(dealt.sortWithinPartitions(key), run, schema)
 
 
 def map_texts(rows: DataFrame, column: str, kernel: Callable[[pa.Array], Columns], added: str) -> DataFrame:

@@ -22,6 +22,8 @@ from reelkin.session import shuffle_partitions
 
 TEXT_BYTES_PER_SHARD = 16 * 2**20
 
+_LEAST_BYTES_PER_TASK = 2**18
+
 # A shingle's hash is read as 20 bits that choose its shard and a fingerprint of 32 bits. The last 12 bits make way
 # for its owner, the place in the block of the only text that has it.
 _SHARD_BITS, _OWNER_BITS = 20, 12
@@ -36,7 +38,8 @@ def shingle_census(texts: DataFrame, width: int) -> DataFrame:
     `n_private` can be a little too low, when fingerprints collide, but never too high.
     """
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_shards = min(max(total // TEXT_BYTES_PER_SHARD, 4 * shuffle_partitions(texts.sparkSession)), 2**_SHARD_BITS)
+    n_tasks = min(shuffle_partitions(texts.sparkSession), total // _LEAST_BYTES_PER_TASK + 1)
+    n_shards = min(n_tasks * (total // (n_tasks * TEXT_BYTES_PER_SHARD) + 1), 2**_SHARD_BITS)
 
     def send(batch: pa.RecordBatch) -> Iterator[Columns]:
         for span, block in slices(batch["text"], row_bytes=SLICE_BYTES // (_SEVERAL_OWNERS - 8)):
@@ -45,7 +48,7 @@ def shingle_census(texts: DataFrame, width: int) -> DataFrame:
     # A task that is run again must form the same blocks, even if its rows arrive in another order.
     ordered = texts.sortWithinPartitions("row_hash")
     parcels = map_batches(ordered, send, f"shard long, block long, fingerprints binary, owners binary, {_ROSTER}")
-    answers = map_groups(parcels, "shard", _owners_of_shared, f"block long, owners binary, {_ROSTER}")
+    answers = map_groups(parcels, "shard", _owners_of_shared, f"block long, owners binary, {_ROSTER}", n_tasks)
     return map_groups(answers, "block", _counted, _MEMBER)
 
 
