@@ -201,9 +201,13 @@ def _mixed_cells(cells: DataFrame, sets: DataFrame, components: DataFrame) -> tu
 
 
 def _remaining_tiles(members: DataFrame, sets: DataFrame, tile_size: int) -> DataFrame:
-    """A tile for every two chunks of a cell, except for two chunks of its major component, which are numbered last."""
+    """A tile for every two chunks of a cell, except for two chunks of its major component, which are numbered last.
+
+    Chunks grow with the root of the cell's size, so that a cell of middling size is spread over tasks too.
+    """
+    chunk_size = f"least({tile_size}, 4 * sqrt(n_minor + n_major))"
     sized = members.join(sets.select("set_id", "size", "bitmap"), "set_id").selectExpr(
-        "*", f"ceil(n_minor / {tile_size}) AS minors", f"ceil(n_major / {tile_size}) AS majors", "xxhash64(set_id) draw"
+        "*", f"ceil(n_minor / {chunk_size}) minors", f"ceil(n_major / {chunk_size}) majors", "xxhash64(set_id) draw"
     )
     dealt = sized.selectExpr(
         "*",
