@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from reelkin.llm.arrays import byte_set, flat_bytes, run_starts, sums_between
+from reelkin.llm.arrays import byte_set, flat_bytes, members_of, offsets_of, run_starts, sums_between
 from reelkin.llm.shingles import shingles_of_hashes
 from reelkin.llm.words import Words, split_words
 
@@ -24,6 +24,8 @@ _BYTE_CLASSES = {
 _CLASS_OF_BYTE = np.array([byte_set(members) for members in _BYTE_CLASSES.values()], float).T
 _SHORT_WORD, _LONG_WORD = 3, 30
 _PHRASE_WORDS = 3
+# Repeats are counted within stretches of at most this many words or lines, since a whole book repeats most words.
+_STRETCH = 1000
 
 
 def text_statistics(texts: pa.Array) -> np.ndarray:
@@ -49,6 +51,10 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
 
 
 def _repeats(spans: Words, hashes: np.ndarray, width: int) -> np.ndarray:
-    """How many runs of `width` spans have occurred before in the same text."""
-    n_runs = np.diff(spans.offsets) - width + 1
-    return np.maximum(n_runs - shingles_of_hashes(hashes, spans.offsets, width).sizes(), 0)
+    """For each text, how many runs of `width` spans have occurred before in the same stretch of it."""
+    sizes = np.diff(spans.offsets)
+    n_stretches = -(-sizes // _STRETCH)
+    text, number = members_of(n_stretches)
+    cuts = np.append(spans.offsets[text] + sizes[text] * number // n_stretches[text], len(hashes))
+    repeats = np.diff(cuts) - width + 1 - shingles_of_hashes(hashes, cuts, width).sizes()
+    return sums_between(np.maximum(repeats, 0), offsets_of(n_stretches))
