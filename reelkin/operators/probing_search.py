@@ -31,15 +31,18 @@ _SCORES_PER_CHUNK = 2**23
 
 
 class Routes(NamedTuple):
-    """For each query: all `cells`, nearest first; the members up to each; and the probes that a full list needs."""
+    """For each query: the `cells`, nearest first; the members up to each; and the probes that a full list needs."""
 
     cells: np.ndarray
     n_seen: np.ndarray
     least_probes: np.ndarray
 
     @classmethod
-    def of(cls, closeness: np.ndarray, sizes: np.ndarray, k: int) -> "Routes":
-        cells = np.argsort(-closeness, axis=1)
+    def of(cls, closeness: np.ndarray, sizes: np.ndarray, k: int, n_probes: int | None = None) -> "Routes":
+        """Whole routes, or only as much of them as `n_probes` or a full list can need."""
+        depth = min(max(n_probes or len(sizes), np.count_nonzero(np.cumsum(np.sort(sizes)) <= k) + 1), len(sizes))
+        cells = np.argpartition(-closeness, depth - 1, axis=1)[:, :depth]
+        cells = np.take_along_axis(cells, np.argsort(-np.take_along_axis(closeness, cells, axis=1), axis=1), axis=1)
         n_seen = np.cumsum(sizes[cells], axis=1)
         return cls(cells, n_seen, np.minimum((n_seen <= k).sum(axis=1) + 1, len(sizes)))
 
@@ -64,12 +67,13 @@ class ProbingSearch:
 
     def matches(self, owners: DataFrame) -> DataFrame:
         """`id` and `matches` of the owners. One whose probes would not fill its list probes more."""
-        routed = materialize(self._routed(owners, self.settings.n_probes or self.calibrate()))
-        first = self._visit(routed.selectExpr("*", "double('-inf') AS floor", "inline(slice(stops, 1, 1))"))
+        n_probes = self.settings.n_probes or self.calibrate()
+        routed = materialize(self._routed(owners, n_probes))
+        first = self._visit(routed.selectExpr("*", "double('-inf') AS floor", "inline(slice(stops, 1, 1))"), n_probes)
         if not self._region_of_cell.any():
             return first
         started = materialize(tiles.with_floor(routed.join(first, "id", "left"), self.k))
-        further = self._visit(started.selectExpr("*", "inline(slice(stops, 2, size(stops)))"))
+        further = self._visit(started.selectExpr("*", "inline(slice(stops, 2, size(stops)))"), n_probes)
         return tiles.merge_matches(started.select("id", "matches").union(further), self.k)
 
     def calibrate(self) -> int:
@@ -103,17 +107,17 @@ class ProbingSearch:
 
         @F.arrow_udf("array<struct<region: int, cells: array<int>>>")
         def stops(features: pa.Array) -> pa.Array:
-            routes = (Routes.of(closeness, sizes, k) for _, _, closeness in closeness_in_chunks(features, centers))
+            routes = (Routes.of(chunk, sizes, k, n_probes) for _, _, chunk in closeness_in_chunks(features, centers))
             return pa.concat_arrays([_stops(route, n_probes, region_of_cell) for route in routes])
 
         return owners.withColumn("stops", stops("features"))
 
-    def _visit(self, visits: DataFrame) -> DataFrame:
+    def _visit(self, visits: DataFrame, n_probes: int) -> DataFrame:
         visits = visits.select("region", "id", "features", "floor", "cells")
         members = with_cell_columns(self.cells.members, region=self._region_of_cell)
         n_members = dict(enumerate(np.bincount(self._region_of_cell, self.cells.sizes).astype(int).tolist()))
-        search = partial(_probe_tile, k=self.k)
-        return tiles.search_tiles(visits, tiles.count_by_region(visits), members, n_members, self.k, search)
+        search, share = partial(_probe_tile, k=self.k), min(1, n_probes / len(self.cells.sizes))
+        return tiles.search_tiles(visits, tiles.count_by_region(visits), members, n_members, self.k, search, share)
 
 
 def _regions(centers: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -133,7 +137,7 @@ def _regions(centers: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def _stops(routes: Routes, n_probes: int, region_of_cell: np.ndarray) -> pa.Array:
-    is_probed = np.arange(len(region_of_cell)) < np.maximum(routes.least_probes, n_probes)[:, None]
+    is_probed = np.arange(routes.cells.shape[1]) < np.maximum(routes.least_probes, n_probes)[:, None]
     query, cell = is_probed.nonzero()[0], routes.cells[is_probed].astype(np.int32)
     n_regions = region_of_cell.max() + 1
     turn = query * n_regions + (region_of_cell[cell] - region_of_cell[routes.cells[query, 0]]) % n_regions

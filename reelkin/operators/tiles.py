@@ -92,10 +92,11 @@ def search_tiles(
     n_members: Mapping[int, int],
     k: int,
     search: Callable[[pa.Table, pa.Table], Found],
+    share: float = 1.0,
 ) -> DataFrame:
-    """`best_matches` with any `search` of a tile's visits among its members."""
+    """`best_matches` with any `search` of a tile, which compares a visit with about a `share` of the members."""
     spark = visits.sparkSession
-    grid, n_tasks = _lay_out_tiles(spark, n_visits, n_members)
+    grid, n_tasks = _lay_out_tiles(spark, n_visits, n_members, share)
     if not grid:
         return literal_rows(spark, [], _TILE_SCHEMA).drop("piece")
     # Rows of a region that lacks either visits or members have no layout and drop out.
@@ -145,11 +146,11 @@ def ranked_matches(found: DataFrame, owner: str, match: str, score: str) -> Data
 
 
 def _lay_out_tiles(
-    spark: SparkSession, n_visits: Mapping[int, int], n_members: Mapping[int, int]
+    spark: SparkSession, n_visits: Mapping[int, int], n_members: Mapping[int, int], share: float
 ) -> tuple[dict[int, _Layout], int]:
     """The layout of each region that has work, and the number of tasks that all the work deserves."""
     work = {
-        region: n_visits[region] * (size + _PAIRS_PER_VISIT)
+        region: n_visits[region] * (size * share + _PAIRS_PER_VISIT)
         for region, size in n_members.items()
         if size and n_visits.get(region)
     }
