@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from reelkin.llm.arrays import as_bytes, run_starts
 
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2 * 2**20
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 

@@ -22,8 +22,8 @@ from reelkin.llm.arrays import WHITE_SPACE, byte_set, cut_bytes, flat_bytes, has
 # The split pattern of the public byte-level BPE vocabularies.
 SPLIT_PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
-MAX_REMEMBERED = 2**20
-MAX_REMEMBERED_BYTES = 32 * 2**20
+MAX_REMEMBERED = 2**19
+MAX_REMEMBERED_BYTES = 16 * 2**20
 
 _SLOTS_PER_ENTRY = 8
 _FRAGMENTS_PER_CALL = 4096
