@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelkin.operators.joins import lookup
 from reelkin.sources.scratch import materialize
 
 TURNS_PER_PART = 1024
@@ -42,12 +43,13 @@ def format_conversations(
 
     Returns `conv_id`, `part`, `n_turns`, `n_copies`, `text` and `trained_spans`: the code points, from 0 and
     without `end`, of the trained role's texts with their closings. So that no row grows without bound, a part holds
-    `turns_per_part` turn numbers; the parts, from 0, make up the conversation when put end to end.
+    `turns_per_part` turn numbers, and is cut further if more than twice as many different turns share them. The
+    parts, from 0, make up the conversation when put end to end.
 
     Of `n_copies` equal conversations the smallest `conv_id` stays. Only the order of the turn numbers matters.
     Repeated rows count once, different rows with one number are ordered by their digests, and turns without a
-    number form a last part. A null role is `missing_role`, a null text is empty, and a row without `conv_id`
-    belongs to no conversation.
+    number come last, in parts of their own. A null role is `missing_role`, a null text is empty, and a row without
+    `conv_id` belongs to no conversation.
     """
     turns = turns.where("conv_id IS NOT NULL").select(
         "conv_id",
@@ -56,7 +58,7 @@ def format_conversations(
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
     )
     digest = "left(sha2(concat(length(role), ' ', role, text), 256), 32) AS digest"
-    turns = turns.selectExpr("*", f"turn DIV {turns_per_part} AS part", digest)
+    turns = _with_parts(turns.selectExpr("*", digest), turns_per_part)
     by_part = turns.groupBy(*_PART)
     parts = materialize(by_part.agg(F.expr("sort_array(collect_set(struct(turn, digest))).digest AS digests")))
     numbered = parts.select(*_PART, F.expr("row_number() OVER (PARTITION BY conv_id ORDER BY part) - 1 AS number"))
@@ -72,6 +74,20 @@ def format_conversations(
     )
 
 
+def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add `part`, which sorts like the turns: a span of numbers or, in a crowded span, a range of one's digests."""
+    spanned = turns.selectExpr("*", f"turn DIV {turns_per_part} AS span")
+    is_crowded = f"in_span > {2 * turns_per_part}"
+    if spanned.groupBy("conv_id", "span").agg(F.expr("count(*) AS in_span")).where(is_crowded).isEmpty():
+        return spanned.withColumnRenamed("span", "part")
+    numbers = spanned.groupBy("conv_id", "span", "turn").agg(F.expr("count(DISTINCT digest) AS n_turns"))
+    crowded = numbers.selectExpr("*", "sum(n_turns) OVER (PARTITION BY conv_id, span) AS in_span").where(is_crowded)
+    ranges = materialize(crowded.selectExpr("conv_id", "turn", f"ceil(n_turns / {turns_per_part}) AS n_ranges"))
+    digest_range = "shiftright(bigint(conv(left(digest, 7), 16, 10)) * coalesce(n_ranges, 0), 28) AS digest_range"
+    part = f"struct(span, IF(n_ranges IS NULL, 0, turn) AS turn, {digest_range}) AS part"
+    return lookup(spanned, ranges, ["conv_id", "turn"], "left").selectExpr(*turns.columns, part)
+
+
 def _maximal_conversations(parts: DataFrame) -> DataFrame:
     """`conv_id` and `n_copies`. Both sides are aggregated first, so a common opening is one row of the anti-join."""
     counted = _with_earlier_parts(parts.selectExpr("*", "size(digests) AS n_turns"), "n_turns")

@@ -8,6 +8,7 @@ import pytest
 from reelkin.llm import queries
 from reelkin.llm.chat import ChatTemplate, format_conversations
 from reelkin.operators.frames import literal_rows
+from reelkin.sources.scratch import materialize
 from tests.llm.corpus import with_clashing_columns
 from tests.support import assert_same_rows, read_rows
 
@@ -61,6 +62,19 @@ def test_odd_rows_with_another_template(spark):
     assert formatted[2:] in ([(2, 0, 2, 2, text, [])] for text in ("[me] b;[me] c;", "[me] c;[me] b;"))
 
 
+def test_turns_that_share_a_number_or_have_none_are_spread_over_parts(spark, as_on_a_cluster):
+    log = [(number, "assistant", f"reply {i}") for number in (2, None) for i in range(150)]
+    log += [(1, "user", "before"), (3, "user", "after"), (40, "user", "later")]
+    rows = [(key, *turn) for key in (1, 2, 2) for turn in log]
+    rows += [(3, *turn) for turn in log if turn[0] is not None]
+    rows += [(4, 0, "user", "again"), (4, 1, "user", "and again")] * 50
+    formatted = materialize(format_conversations(turns(spark, rows), turns_per_part=10))
+    assert_same_rows(put_together(formatted), put_together(format_conversations(turns(spark, rows))))
+    sizes = formatted.select("conv_id", "n_copies", "n_turns").collect()
+    assert [size for size in sizes if size[:2] != (1, 2)] == [(4, 1, 2)]
+    assert max(size.n_turns for size in sizes) <= 20 and sum(size.n_turns for size in sizes) == len(log) + 2
+
+
 def test_the_query(spark, sample_dir):
     expected = brute_force(read_rows(sample_dir, "conversations"))
     assert_same_rows(put_together(queries.chat_texts(spark, sample_dir)), expected)
