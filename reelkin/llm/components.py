@@ -28,7 +28,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         n_shares = max(1, math.ceil(forest.count() / links_per_task))
         thinned = map_batches(forest, lambda batch: [_stars(batch)], _LINK)
         dealt = thinned.withColumn("share", F.pmod(F.xxhash64("node"), F.lit(n_shares)))
-        forest = materialize(map_groups(dealt, "share", _stars, _LINK))
+        forest = materialize(map_groups(dealt, "share", _stars, _LINK, n_shares))
         if n_shares == 1 or _is_settled(forest):
             return forest
         above = materialize(forest.groupBy("node").agg(F.min("component")).toDF("component", "above"))

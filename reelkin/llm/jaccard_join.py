@@ -166,10 +166,11 @@ def _linked(sets: DataFrame, copies: DataFrame, settings: JoinSettings) -> DataF
         proposals = materialize(_proposals(tiles, settings.percent, quota))
         links = _confirmed(proposals, sets, settings.percent).drop("similarity")
         components = connected_components(components.union(links))
-        unfinished = materialize(unfinished.union(proposals.where("has_more").select("cell")).distinct())
+        unfinished = unfinished.union(proposals.where("has_more").select("cell"))
         if unfinished.isEmpty():
             return components
-        members, shares = _mixed_cells(cells.join(unfinished, "cell", "left_semi"), sets, components)
+        open_cells = cells.join(materialize(unfinished.distinct()), "cell", "left_semi")
+        members, shares = _mixed_cells(open_cells, sets, components)
         if shares.isEmpty():
             return components
         tiles = _remaining_tiles(members.join(shares, "cell"), sets, settings.tile_size)
