@@ -8,6 +8,7 @@ from reelkin.llm.exact_dedup import mark_exact_copies
 from reelkin.llm.html_extraction import extract_main_text, fit_shares, label_by_markup
 from reelkin.llm.jaccard_join import JoinSettings, jaccard_components
 from reelkin.llm.labels import held_out
+from reelkin.llm.minhash_dedup import MinHashSettings, mark_near_duplicates
 from reelkin.llm.packing import cut_pieces, pack_pieces
 from reelkin.llm.pretokens import read_ranks, tokenizer_file
 from reelkin.llm.quality import score_quality
@@ -20,6 +21,7 @@ from reelkin.sources.scratch import materialize
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
 CLOSE_COPIES = JoinSettings(width=4, percent=85)
+FOUR_WORD_DUPLICATES = MinHashSettings(width=4, percent=80)
 QUERY_SPACING = 100
 
 
@@ -67,6 +69,11 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_components(read_table(spark, data_dir, "documents"), CLOSE_COPIES).drop("row_hash")
 
 
+def minhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, its group of those that share 80% of their four-word shingles, and whether it stays."""
+    return mark_near_duplicates(read_table(spark, data_dir, "documents"), FOUR_WORD_DUPLICATES).drop("row_hash")
+
+
 def top_k_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hundredth id, the ten other embeddings with the highest inner product."""
     vectors = materialize(quantized(read_table(spark, data_dir, "embeddings")))

@@ -12,7 +12,7 @@ FROM texts
 WINDOW by_claim AS (PARTITION BY content ORDER BY n_code_points DESC, doc_id)
 """
 
-CLOSE_COPY_GROUPS = r"""
+_SHINGLE_GROUPS = r"""
 WITH RECURSIVE words AS (
     SELECT doc_id, regexp_extract_all(
         translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS words
@@ -28,7 +28,7 @@ WITH RECURSIVE words AS (
     FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
 ), links AS MATERIALIZED (
     SELECT one, other FROM shared JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
-    WHERE 100 * overlap >= 85 * (a.size + b.size - overlap)
+    WHERE 100 * overlap >= {percent} * (a.size + b.size - overlap)
 ), reachable(doc_id, other) AS (
     SELECT doc_id, doc_id FROM documents
     UNION
@@ -38,6 +38,10 @@ SELECT doc_id, coalesce(size, 0) AS n_shingles, min(other) AS component_id
 FROM reachable LEFT JOIN sizes USING (doc_id) GROUP BY ALL
 """
 
+CLOSE_COPY_GROUPS = _SHINGLE_GROUPS.format(percent=85)
+
+NEAR_DUPLICATE_GROUPS = f"SELECT *, doc_id = component_id AS kept FROM ({_SHINGLE_GROUPS.format(percent=80)})"
+
 BEST_INNER_PRODUCTS = """
 WITH vectors AS (
     SELECT vec_id, [floor(1024 * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
