@@ -1,12 +1,13 @@
 """Near-duplicate groups from banded HyperMinHash sketches, with every link confirmed on the whole shingle sets.
 
 1. Each text is read once into 512 bytes of registers. Equal sets count once from there on.
-2. Sets that agree on a band of registers share a *cell*. Only their texts are read again, for the whole sets.
+2. Sets that agree on a band of registers share a *cell*. Only their texts go on.
 3. Each set meets a few others from its two largest cells. That joins up a crowd of near copies in linear time.
-4. The cells that still hold several groups are settled in full, but sets of one group are never compared again.
+4. The cells that still hold several groups are settled in full, but sets of one group are never compared again, and
+   pages that merely share a template are first told apart by counting the shingles that are theirs alone.
 
-Sets meet in tiles of bounded weight. There the sketches rule out most pairs, the others are intersected, and only links
-that join two groups come out.
+Sets meet in tiles of bounded size, and travel there as texts, which are half as large. In a tile the sketches rule out
+most pairs, the others are intersected, and only links that join two groups come out.
 """
 
 from dataclasses import dataclass
@@ -18,40 +19,42 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.functions.matrices import from_matrix, list_sizes, to_lists
-from reelkin.llm.arrays import as_bytes, cut_bytes, flat_bytes, members_of, offsets_of
+from reelkin.functions.matrices import from_matrix, to_lists
+from reelkin.llm.arrays import as_bytes, cut_bytes, flat_bytes, members_of
 from reelkin.llm.batches import Columns, ids_and_texts, map_groups, map_texts
 from reelkin.llm.components import connected_components
 from reelkin.llm.hyperminhash import N_BUCKETS, band_keys, estimate_similarity, may_reach, registers_of
-from reelkin.llm.shingles import ShingleSets, shingle_sets
+from reelkin.llm.shingles import shingle_sets
 from reelkin.llm.survivors import row_hash, surviving_rows
-from reelkin.operators.joins import lookup
+from reelkin.operators.joins import MAX_HOT_KEYS, lookup
 from reelkin.operators.ranking import top_k
 from reelkin.sources.scratch import materialize
 
-# What a set weighs in a tile besides its shingles.
-_SET_WEIGHT = 128
+# Up to this many 8-byte row hashes are broadcast to pick their texts. More are joined by a shuffle of the texts.
+MAX_BROADCAST_ROWS = 2**21
+
+_SKETCH_BYTES = 2 * N_BUCKETS
 _FIRST_TILE_SHARE = 8
-# The sizes of hot cells, which only decide how they are salted, are counted on one of so many sets.
-_SALTING_SAMPLE = 16
+# A cell counts as hot if it has this many members in a sample of one in so many sets.
+_HOT_SAMPLE_SIZE, _SAMPLE_SPACING = 8, 32
 
 
 @dataclass(frozen=True)
 class MinHashSettings:
     """Documents link if their sets of `width`-word shingles have a Jaccard similarity of `percent` or more.
 
-    The bands decide how likely a link is missed, see `miss_chance`; lower thresholds need smaller bands. `tile_weight`
-    is the number of shingles on one side of a tile.
+    The bands decide how likely a link is missed, see `miss_chance`; lower thresholds need smaller bands. `tile_bytes`
+    is the size of the texts and sketches on one side of a tile.
     """
 
     width: int = 5
     percent: int = 80
     n_bands: int = 40
     band_size: int = 5
-    tile_weight: int = 2**18
+    tile_bytes: int = 2**20
 
     def __post_init__(self) -> None:
-        if min(self.width, self.n_bands, self.band_size, self.tile_weight) < 1 or not 0 < self.percent <= 100:
+        if min(self.width, self.n_bands, self.band_size, self.tile_bytes) < 1 or not 0 < self.percent <= 100:
             raise ValueError(f"need positive sizes and a percentage from 1 to 100: {self}")
         if self.n_bands * self.band_size > N_BUCKETS:
             raise ValueError(f"the bands need more than the {N_BUCKETS} registers of a sketch: {self}")
@@ -70,7 +73,7 @@ def sketch_documents(docs: DataFrame, width: int = NEAR_DUPLICATES.width) -> Dat
     def sketch(texts: pa.Array) -> Columns:
         sets = shingle_sets(texts, width)
         digests = list(map(xxhash.xxh3_128_digest, cut_bytes(*sets).to_pylist()))
-        return [sets.sizes(), digests, _stored_registers(sets)]
+        return [sets.sizes(), digests, cut_bytes(registers_of(sets).ravel(), N_BUCKETS * np.arange(len(texts) + 1))]
 
     return map_texts(_texts(docs), "text", sketch, "n_shingles long, digest binary, registers binary")
 
@@ -91,7 +94,7 @@ def mark_near_duplicates(docs: DataFrame, settings: MinHashSettings = NEAR_DUPLI
     copies = lookup(linkable.select("digest", "doc_id"), first_ids, "digest").where("doc_id != first_id").drop("digest")
 
     members = _shared_cells(distinct)
-    sets = _whole_sets(docs, members, settings.width)
+    sets = _texts_of(members, docs)
     groups = connected_components(copies.union(_links(_first_tiles(members, sets, settings), settings)))
     groups = connected_components(groups.union(_links(_settling_tiles(members, sets, groups, settings), settings)))
     rows = lookup(sketches.drop("digest", "registers"), groups.toDF("doc_id", "component"), "doc_id", "left")
@@ -109,10 +112,6 @@ def _texts(docs: DataFrame) -> DataFrame:
     return ids_and_texts(docs).select("*", row_hash())
 
 
-def _stored_registers(sets: ShingleSets) -> pa.Array:
-    return cut_bytes(registers_of(sets).ravel(), N_BUCKETS * np.arange(len(sets.offsets)))
-
-
 def _register_rows(stored: pa.Array) -> np.ndarray:
     return flat_bytes(as_bytes(stored))[0].view("<u2").reshape(-1, N_BUCKETS)
 
@@ -125,29 +124,34 @@ def _with_cells(sketches: DataFrame, settings: MinHashSettings) -> DataFrame:
 
 
 def _shared_cells(distinct: DataFrame) -> DataFrame:
-    """`cell`, `row_hash` and the cell's `n_sets`, for the cells that hold more than one."""
-    banded = distinct.selectExpr("explode(cells) AS cell", "row_hash")
-    shared = materialize(banded.groupBy("cell").agg(F.expr("count(*) AS n_sets")).where("n_sets > 1"))
-    return materialize(lookup(banded, shared, "cell", like=banded.where(f"row_hash % {_SALTING_SAMPLE} = 0")))
-
+    """`cell`, `row_hash` and the cell's `n_sets`, for the cells that hold more than one.
 
-def _whole_sets(docs: DataFrame, members: DataFrame, width: int) -> DataFrame:
-    """`row_hash`, `doc_id`, `weight`, `registers` and `shingles` of the sets that share a cell."""
-    chosen = lookup(_texts(docs), materialize(members.select("row_hash").distinct()), "row_hash", "left_semi")
+    A sample proves that a hot cell is shared and tells its rough size, so its members need not meet to be counted.
+    """
+    banded = distinct.selectExpr("explode(cells) AS cell", "row_hash")
+    sampled = banded.where(f"row_hash % {_SAMPLE_SPACING} = 0").groupBy("cell").count()
+    hottest = sampled.where(f"count >= {_HOT_SAMPLE_SIZE}").orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
+    hot = F.broadcast(materialize(hottest.selectExpr("cell", f"count * {_SAMPLE_SPACING} AS n_sets")))
+    counted = banded.join(hot, "cell", "left_anti").selectExpr("*", "count(*) OVER (PARTITION BY cell) AS n_sets")
+    return materialize(counted.where("n_sets > 1").union(banded.join(hot, "cell")))
 
-    def describe(texts: pa.Array) -> Columns:
-        sets = shingle_sets(texts, width)
-        return [sets.sizes() + _SET_WEIGHT, _stored_registers(sets), to_lists(sets.hashes, sets.sizes())]
 
-    once = top_k(chosen, ["row_hash", "doc_id"], "length(text)", 1).drop("rank")
-    return materialize(map_texts(once, "text", describe, "weight long, registers binary, shingles array<long>"))
+def _texts_of(members: DataFrame, docs: DataFrame) -> DataFrame:
+    """`row_hash`, `doc_id`, `text` and the `weight` in a tile of each of the members."""
+    wanted = materialize(members.select("row_hash").distinct())
+    if wanted.count() <= MAX_BROADCAST_ROWS:
+        chosen = _texts(docs).join(F.broadcast(wanted), "row_hash", "left_semi")
+    else:
+        chosen = lookup(_texts(docs), wanted, "row_hash", "left_semi")
+    once = top_k(chosen, ["row_hash", "doc_id"], "length(text)", 1)
+    return materialize(once.selectExpr("* EXCEPT (rank)", f"octet_length(text) + {_SKETCH_BYTES}L AS weight"))
 
 
 def _first_tiles(members: DataFrame, sets: DataFrame, settings: MinHashSettings) -> DataFrame:
     """Each set in a small tile of its largest cell, and of the next one, whose links tie up the first one's tiles."""
     seats = top_k(members, ["row_hash"], "n_sets DESC, cell", 2).where("rank = 1 OR n_sets > 2")
     seats = materialize(seats.join(sets.select("row_hash", "weight"), "row_hash"))
-    n_tiles = _n_chunks("weight", max(1, settings.tile_weight // _FIRST_TILE_SHARE))
+    n_tiles = _n_chunks("weight", max(1, settings.tile_bytes // _FIRST_TILE_SHARE))
     dealt = lookup(seats, seats.groupBy("cell").agg(F.expr(f"{n_tiles} AS n_tiles")), "cell").selectExpr(
         "row_hash", "xxhash64(cell, pmod(xxhash64(cell, row_hash), n_tiles)) AS tile"
     )
@@ -158,11 +162,12 @@ def _settling_tiles(members: DataFrame, sets: DataFrame, groups: DataFrame, sett
     """A tile for every two chunks of an arena, except for two chunks of its major group, which are numbered last."""
     labels = lookup(sets.select("row_hash", "doc_id", "weight"), groups.toDF("doc_id", "component"), "doc_id", "left")
     labels = labels.selectExpr("row_hash", "weight", "coalesce(component, doc_id) AS component")
-    seats = materialize(_arenas(materialize(members.join(labels, "row_hash")), settings.tile_weight))
-    chunks = seats.groupBy("arena").agg(
-        F.expr(f"{_n_chunks('IF(is_major, NULL, weight)', settings.tile_weight)} AS n_minor"),
-        F.expr(f"{_n_chunks('IF(is_major, weight, NULL)', settings.tile_weight)} AS n_major"),
-    )
+    seats = materialize(_arenas(materialize(members.join(labels, "row_hash")), settings.tile_bytes))
+    crowded = materialize(_chunk_counts(seats, settings.tile_bytes, "arena").where("n_minor > 1").select("arena"))
+    if not crowded.isEmpty():
+        hopeful = _hopeful(materialize(lookup(seats, crowded, "arena")), sets, settings)
+        seats = materialize(lookup(seats, crowded, "arena", "left_anti").unionByName(hopeful))
+    chunks = _chunk_counts(seats, settings.tile_bytes, "arena").where("n_minor > 0")
     dealt = lookup(seats.drop("weight"), chunks, "arena").join(sets, "row_hash").selectExpr(
         "*",
         "IF(is_major, n_minor + pmod(row_hash, n_major), pmod(row_hash, n_minor)) AS chunk",
@@ -172,41 +177,67 @@ def _settling_tiles(members: DataFrame, sets: DataFrame, groups: DataFrame, sett
     return dealt.selectExpr("*", tile, "chunk <= other AS is_left", "chunk >= other AS is_right")
 
 
-def _arenas(members: DataFrame, tile_weight: int) -> DataFrame:
+def _arenas(members: DataFrame, tile_bytes: int) -> DataFrame:
     """The sets of the cells with several groups, by `arena`, and whether each is in the arena's major group.
 
-    Cells with the same major group mostly hold the same sets, which are shipped only once if the cells form one arena.
-    Small cells are packed into as many arenas as keep each to one tile.
+    Cells with the same major group mostly hold the same sets. They form one arena if that ships fewer bytes.
     """
     shares = members.groupBy("cell", "component").agg(F.expr("sum(weight) AS weight"))
-    cells = shares.groupBy("cell").agg(
-        F.expr("max(struct(weight, component)).component AS major"),
-        F.expr(f"IF(sum(weight) <= {tile_weight}, sum(weight), NULL) AS small_weight"),
-        F.expr("count(*) AS n_groups"),
+    major = F.expr("max(struct(weight, component)).component AS major")
+    cells = shares.groupBy("cell").agg(major, F.expr("count(*) AS n"))
+    mixed = lookup(members, materialize(cells.where("n > 1").drop("n")), "cell")
+    mixed = materialize(mixed.selectExpr("* EXCEPT (n_sets)", "component = major AS is_major"))
+    together = _chunk_counts(mixed.drop("cell").distinct(), tile_bytes, "major")
+    apart = _chunk_counts(mixed, tile_bytes, "major", "cell").groupBy("major").agg(F.sum("shipped").alias("if_apart"))
+    choices = together.join(apart, "major").selectExpr("major", "shipped <= if_apart AS is_merged")
+    arena = "xxhash64(major, IF(is_merged, NULL, cell)) AS arena"
+    return lookup(mixed, choices, "major").selectExpr(arena, "row_hash", "weight", "component", "is_major").distinct()
+
+
+def _hopeful(seats: DataFrame, sets: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """The seats that could link at all. A shingle that is unique in its arena adds to unions, but to no overlap."""
+
+    def hashed(texts: pa.Array) -> Columns:
+        found = shingle_sets(texts, settings.width)
+        return [found.sizes(), to_lists(found.hashes, found.sizes())]
+
+    texts = seats.join(sets.select("row_hash", "text"), "row_hash")
+    shingled = materialize(map_texts(texts, "text", hashed, "size long, shingles array<long>"))
+    holders = shingled.selectExpr("arena", "row_hash", "explode(shingles) AS shingle").groupBy("arena", "shingle")
+    unique = holders.agg(F.expr("min(row_hash) AS row_hash"), F.expr("count(*) AS n")).where("n = 1")
+    counted = shingled.drop("shingles").join(unique.groupBy("arena", "row_hash").count(), ["arena", "row_hash"], "left")
+    counted = materialize(counted.selectExpr("*", "coalesce(count, 0) AS n_unique"))
+    least = counted.groupBy("arena").agg(F.expr("min(n_unique) AS least_unique"))
+    could_link = f"100 * (size - n_unique) >= {settings.percent} * (size + least_unique)"
+    return lookup(counted, least, "arena").where(could_link).select(*seats.columns)
+
+
+def _chunk_counts(seats: DataFrame, tile_bytes: int, *keys: str) -> DataFrame:
+    """Per key: the chunks outside and inside its major group, and about how many bytes its tiles would be `shipped`."""
+    return seats.groupBy(*keys).agg(
+        F.expr(f"{_n_chunks('IF(is_major, NULL, weight)', tile_bytes)} AS n_minor"),
+        F.expr(f"{_n_chunks('IF(is_major, weight, NULL)', tile_bytes)} AS n_major"),
+        F.expr("n_minor * double(sum(weight)) AS shipped"),
     )
-    mixed = materialize(cells.where("n_groups > 1"))
-    packs = mixed.groupBy("major").agg(F.expr(f"{_n_chunks('small_weight', tile_weight)} AS n_packs"))
-    arena = "xxhash64(major, IF(small_weight IS NULL, -1, pmod(cell, n_packs))) AS arena"
-    placed = lookup(members, materialize(lookup(mixed, packs, "major").selectExpr("cell", "major", arena)), "cell")
-    return placed.selectExpr("arena", "row_hash", "weight", "component", "component = major AS is_major").distinct()
 
 
-def _n_chunks(weight: str, chunk_weight: int) -> str:
+def _n_chunks(weight: str, chunk_bytes: int) -> str:
     """How many chunks the rows with a `weight` fill. Even the heaviest sets are dealt out in twos."""
-    return f"least(ceil(count({weight}) / 2), ceil(sum({weight}) / {chunk_weight}))"
+    return f"least(ceil(count({weight}) / 2), ceil(sum({weight}) / {chunk_bytes}))"
 
 
 def _links(tiles: DataFrame, settings: MinHashSettings) -> DataFrame:
-    tiles = tiles.select("tile", "doc_id", "component", "is_left", "is_right", "registers", "shingles")
-    return map_groups(tiles, "tile", partial(_joining_links, percent=settings.percent), "left_id long, right_id long")
+    tiles = tiles.select("tile", "doc_id", "component", "is_left", "is_right", "text")
+    return map_groups(tiles, "tile", partial(_joining_links, settings=settings), "left_id long, right_id long")
 
 
-def _joining_links(tile: pa.RecordBatch, percent: int) -> Columns:
+def _joining_links(tile: pa.RecordBatch, settings: MinHashSettings) -> Columns:
     """Confirmed links between the tile's left and right sets: one for every two groups that they join."""
     is_left, is_waiting = (tile[name].to_numpy(zero_copy_only=False) for name in ("is_left", "is_right"))
-    registers, groups = _register_rows(tile["registers"]), tile["component"].to_numpy().copy()
-    sizes, shingles = list_sizes(tile["shingles"]).astype(np.int64), tile["shingles"].flatten().dictionary_encode()
-    codes, offsets, is_own = shingles.indices.to_numpy(), offsets_of(sizes), np.zeros(len(shingles.dictionary), bool)
+    sets, groups = shingle_sets(as_bytes(tile["text"]), settings.width), tile["component"].to_numpy().copy()
+    registers, sizes, offsets, percent = registers_of(sets), sets.sizes(), sets.offsets, settings.percent
+    numbered = pa.array(sets.hashes).dictionary_encode()
+    codes, is_own = numbered.indices.to_numpy(), np.zeros(len(numbered.dictionary), bool)
     links = []
     for row in np.flatnonzero(is_left):
         is_waiting[row] = False

@@ -80,29 +80,43 @@ def test_groups_equal_brute_force_while_shuffle_files_are_lost(spark, rows):
     repeat_until_a_stage_was_lost(spark, lambda: assert_groups_match(spark, rows, MinHashSettings(width=4)))
 
 
-def test_small_tiles_and_salted_joins_lose_no_link(spark, rows, as_on_a_cluster):
-    assert_groups_match(spark, rows, MinHashSettings(tile_weight=2500))
+def test_small_tiles_and_salted_joins_lose_no_link(spark, rows, as_on_a_cluster, monkeypatch):
+    monkeypatch.setattr(minhash_dedup, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(minhash_dedup, "_SAMPLE_SPACING", 3)
+    assert_groups_match(spark, rows, MinHashSettings(tile_bytes=6000))
 
 
 def test_another_threshold_with_bands_to_match(spark, rows):
     assert_groups_match(spark, rows, MinHashSettings(width=2, percent=55, n_bands=85, band_size=3))
 
 
-def test_a_crowd_of_near_copies_takes_linear_work_in_bounded_tiles(spark, monkeypatch):
-    draw, tile_sizes, links = random.Random(1), [], minhash_dedup._links
-    crowd = words(draw, 120)
-    rows = [(key, " ".join([*crowd[: key % 120], f"edit{key}", *crowd[key % 120 :]])) for key in range(3000)]
+@pytest.fixture
+def tile_sizes(monkeypatch) -> list[int]:
+    sizes, links = [], minhash_dedup._links
 
     def counted(tiles, settings):
-        tile_sizes.extend(row["count"] for row in tiles.groupBy("tile").count().collect())
+        sizes.extend(row["count"] for row in tiles.groupBy("tile").count().collect())
         return links(tiles, settings)
 
     monkeypatch.setattr(minhash_dedup, "_links", counted)
+    return sizes
+
+
+def test_a_crowd_of_near_copies_takes_linear_work_in_bounded_tiles(spark, tile_sizes):
+    crowd = words(random.Random(1), 120)
+    rows = [(key, " ".join([*crowd[: key % 120], f"edit{key}", *crowd[key % 120 :]])) for key in range(3000)]
     marked = mark_near_duplicates(documents(spark, rows))
     assert_same_rows(marked.groupBy("component_id", "kept").count(), [(0, True, 1), (0, False, 2999)])
     assert sum(tile_sizes) <= 3 * len(rows) and max(tile_sizes) < len(rows) / 2
 
 
+def test_pages_that_share_a_template_but_stay_below_the_threshold_take_linear_work(spark, tile_sizes):
+    template = words(random.Random(2), 100)
+    rows = [(key, " ".join([*template, *(f"own{key}-{at}" for at in range(18))])) for key in range(3000)]
+    assert mark_near_duplicates(documents(spark, rows)).where("kept").count() == len(rows)
+    assert sum(tile_sizes) <= 4 * len(rows)
+
+
 def test_repeated_rows_shared_ids_and_missing_ids(spark):
     rows = [(5, "a b"), (5, "a b"), (5, "c d"), (7, "C  D"), (2, "A b"), (None, "a b"), (9, None), (10, None)]
     docs = documents(spark, rows)
