@@ -1,64 +1,119 @@
-"""The few offers of a hub that can matter to each user who draws on it.
+"""Exact top-N lists for users who draw on hubs, by a threshold algorithm (Fagin, Lotem and Naor, 2001).
 
-A hub is a neighbour who has rated very many movies, or a rated movie that very many movies list. Handing all its
-offers to all its *followers* would multiply two large numbers. But where the hub is a candidate's only evidence, the
-score depends on nothing but the offer's *level*: the hub's rating, or the sign of the similarity. Within a level the
-smallest ids win the tie. So a follower needs the leading ids of each level, and the hub's word on the movies that the
-follower has rated or has other evidence for. The movies that the hub does not offer are one more level.
+A hub is a neighbour who has rated very many movies, or a rated movie that very many movies list. Handing all its offers
+to all its *followers* would multiply two large numbers. So the offers are sorted once (`offer_trees`), and a follower
+gets *sorted access* to their most promising blocks. A movie that is met there is scored exactly, by *random access* to
+all of the follower's hubs. The last place of the list so far is the threshold that a block must beat to be opened.
+
+A movie's score is a weighted mean over the follower's trees, so in one of them its bound is at least that score.
+Hence no movie that belongs in a list is skipped, whatever the signs of the similarities.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.operators.joins import lookup, many_to_many
-from reelkin.operators.ranking import ranked_within
+from reelkin.operators.joins import lookup, widen
+from reelkin.operators.offer_trees import OfferTrees
+from reelkin.operators.ranking import top_k
+from reelkin.operators.ratings import PAIR
+from reelkin.settings import ITEM_BASED
 from reelkin.sources.scratch import materialize
 
 HUB_SIZE = 10_000
+# For fewer followers than this, sorting a hub's offers costs more than handing them out.
+MIN_FOLLOWERS = 4
 # Asking a hub about a movie costs about as much as receiving this many of its offers unasked.
 OFFERS_PER_QUESTION = 8
+# At each level, the threshold is raised on this many of a tree's most promising blocks.
+BLOCKS_PER_LEVEL = 4
 
-_LEVEL = ["neighbor_id", "level"]
+LINK = ["user_id", "neighbor_id"]
+BEST_FIRST = "score DESC, movie_id"
 
 
-def hub_followers(sources: DataFrame, offer_counts: DataFrame, audience: DataFrame) -> DataFrame:
-    """`user_id`, `neighbor_id` and `n_offers` of the users whose largest source dwarfs all their other ones.
+def source_loads(method: str, current: DataFrame, lists: DataFrame) -> DataFrame:
+    """Per `source_id` of evidence: its offers, its followers, their product `n_terms`, and whether it `is_hub`."""
+    key = "movie_id" if method == ITEM_BASED else "user_id"
+    rated = current.groupBy(F.col(key).alias("source_id")).agg(F.expr("count(*) AS n_rated"))
+    listed = lists.where("similarity != 0").groupBy(F.expr("neighbor_id AS source_id")).count()
+    offers, followers = ("count", "n_rated") if method == ITEM_BASED else ("n_rated", "count")
+    return rated.join(listed, "source_id").selectExpr(
+        "source_id",
+        f"{offers} AS n_offers",
+        f"{followers} AS n_followers",
+        "double(n_rated) * count AS n_terms",
+        f"{offers} > {HUB_SIZE} AND {followers} >= {MIN_FOLLOWERS} AS is_hub",
+    )
 
-    `n_others` is at least the number of movies that such a user has rated or has other evidence for.
+
+def followed_hubs(
+    sources: DataFrame, offer_counts: DataFrame, audience: DataFrame, top_n: int, hub_size: int
+) -> DataFrame:
+    """The `sources` that are hubs, of the users for whom asking them is cheaper than taking all their offers.
+
+    Among the `reach` smallest movie ids, `top_n` are neither rated by such a user nor offered by any of their sources.
     """
-    sized = lookup(sources.select("user_id", "neighbor_id"), offer_counts, "neighbor_id")
-    largest = sized.groupBy("user_id").agg(
-        F.expr("max(struct(n_offers, neighbor_id)) AS hub"), F.expr("sum(n_offers) - max(n_offers) AS n_rest")
+    sized = materialize(lookup(sources, offer_counts, "neighbor_id"))
+    followed = sized.where(f"n_offers > {hub_size}").groupBy("neighbor_id").count()
+    sized = lookup(sized, followed, "neighbor_id", "left").selectExpr("*", f"nvl(count, 0) >= {MIN_FOLLOWERS} is_hub")
+    totals = sized.groupBy("user_id").agg(
+        F.expr("avg(IF(is_hub, n_offers, NULL)) AS mean_hub"),
+        F.expr("sum(IF(is_hub, 0, n_offers)) AS n_other_offers"),
+        F.expr("sum(n_offers) AS n_all_offers"),
+    )
+    followers = (
+        totals.join(audience.selectExpr("user_id", "nvl(n_ratings, 0) AS n_rated"), "user_id")
+        .where(f"mean_hub > {hub_size} + {OFFERS_PER_QUESTION} * (n_other_offers + n_rated)")
+        .selectExpr("user_id", f"n_all_offers + n_rated + {top_n} AS reach")
     )
-    followers = largest.join(audience, "user_id").selectExpr("user_id", "hub.*", "n_rest + nvl(n_ratings, 0) n_others")
-    return followers.where(f"n_offers > {HUB_SIZE} + {OFFERS_PER_QUESTION} * n_others")
+    return sized.where("is_hub").select(*sources.columns).join(followers, "user_id")
 
 
-def decisive_offers(
-    followers: DataFrame, touched: DataFrame, offers: DataFrame, known: DataFrame, top_n: int
+def random_access(method: str, questions: DataFrame, following: DataFrame, offers: DataFrame) -> DataFrame:
+    """The offers that a follower's hubs make for each pair in `questions`.
+
+    A question first fans out along the neighbour list, the movie's or the user's, since that one is short.
+    """
+    if method == ITEM_BASED:
+        return lookup(lookup(questions, offers, "movie_id"), following, LINK)
+    return lookup(lookup(questions, following, "user_id"), offers, ["neighbor_id", "movie_id"])
+
+
+def threshold_lists(
+    trees: OfferTrees, touched: DataFrame, entries: DataFrame, best_of: Callable[[DataFrame], DataFrame], top_n: int
 ) -> DataFrame:
-    """`user_id`, `neighbor_id`, `movie_id` and `amount`, null if not offered, of all that can shape a follower's list.
+    """Complete the list `entries` that come of the `touched` pairs, the rated ones and those with other evidence.
 
-    `touched` has the distinct `user_id` and `movie_id` of the followers' rated movies and other evidence. `offers`
-    has `neighbor_id`, `movie_id`, `amount` and `level`, and `known` all movie ids.
+    `best_of` gives each user's best entries among distinct questions: `user_id`, `movie_id` and `is_offered`. At each
+    level the movies of the best few blocks are scored, and the blocks that cannot beat the new threshold are dropped.
+    The leaves that are left in the end are scored too.
     """
-    stock = materialize(_ranked_stock(followers, offers, known, top_n))
-    followers = followers.select("user_id", "neighbor_id")
-    answers = materialize(lookup(lookup(touched, followers, "user_id"), stock, ["neighbor_id", "movie_id"]))
-    levels = many_to_many(followers, stock.where("rank = 1").select(*_LEVEL, "group_size"), "neighbor_id")
-    # Even if all the touched movies of a level lead it, `top_n` untouched ones follow.
-    wanted = levels.join(answers.groupBy("user_id", "level").count(), ["user_id", "level"], "left").selectExpr(
-        "user_id", *_LEVEL, f"explode(sequence(1, least(group_size, coalesce(count, 0) + {top_n}))) AS rank"
-    )
-    columns = ["user_id", "neighbor_id", "movie_id", "amount"]
-    return answers.select(*columns).union(lookup(wanted, stock, [*_LEVEL, "rank"]).select(*columns)).distinct()
-
-
-def _ranked_stock(followers: DataFrame, offers: DataFrame, known: DataFrame, top_n: int) -> DataFrame:
-    """Each hub's offers, and enough of the smallest ids that it does not offer, with their `rank` in the level."""
-    hubs = followers.groupBy("neighbor_id").agg(F.expr(f"max(n_offers + n_others) + {top_n} AS reach"))
-    pages = hubs.selectExpr("neighbor_id", f"explode(sequence(0, reach DIV {HUB_SIZE})) AS page")
-    paged = ranked_within(known, [], ["movie_id"]).selectExpr(f"rank DIV {HUB_SIZE} AS page", "movie_id")
-    smallest = many_to_many(pages, materialize(paged), "page").drop("page")
-    stock = lookup(offers, hubs, "neighbor_id", "left_semi").join(smallest, ["neighbor_id", "movie_id"], "full")
-    return ranked_within(materialize(stock.fillna({"level": float("inf")})), _LEVEL, ["movie_id"])
+
+    def ask(blocks: DataFrame) -> None:
+        nonlocal entries, touched
+        hopeful = widen(blocks).selectExpr("*", "inline(movies)").where(_beats_threshold("movie_id"))
+        distinct = hopeful.groupBy(*PAIR).agg(F.expr("any(is_offered) AS is_offered"))
+        questions = materialize(distinct.join(touched, PAIR, "left_anti"))
+        candidates = entries.unionByName(best_of(questions)).drop("rank")
+        entries = materialize(top_k(candidates, ["user_id"], BEST_FIRST, top_n))
+        touched = touched.union(questions.select(*PAIR))
+
+    def with_thresholds(blocks: DataFrame) -> DataFrame:
+        last_places = entries.where(f"rank = {top_n}").selectExpr("user_id", "struct(score, movie_id) AS threshold")
+        return lookup(blocks.drop("threshold"), last_places, "user_id", "left")
+
+    entries = materialize(entries)
+    opened = materialize(with_thresholds(trees.roots))
+    for depth in range(trees.height):
+        blocks = materialize(trees.children(widen(opened), depth).where(_beats_threshold("first_id")))
+        ask(top_k(blocks, ["user_id", "tree"], "promise DESC, first_id", BLOCKS_PER_LEVEL))
+        opened = materialize(with_thresholds(blocks).where(_beats_threshold("first_id")))
+    ask(opened)
+    return entries
+
+
+def _beats_threshold(movie_id: str) -> str:
+    wins_the_tie = f"bound = threshold.score AND {movie_id} < threshold.movie_id"
+    return f"threshold IS NULL OR bound > threshold.score OR {wins_the_tie}"

@@ -7,8 +7,8 @@ a list. Those few are added as *fillers* and compete with the scored candidates.
 Evidence is a sparse matrix product with some fifty terms per rating. To keep its one shuffle small, it moves
 as *bundles*: one row with an array of candidates. Movies are spread over *shelves* of bounded size and no
 bundle spans two shelves, so neither an array nor the work for one user and shelf grows with a user's
-activity or a movie's popularity. Users whose evidence is mostly that of one hub get only its few offers that
-can matter to them (`hubs`).
+activity or a movie's popularity. Users whose evidence is mostly that of hubs see only the few offers that can
+matter to them (`hubs`).
 """
 
 import math
@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 from reelkin.functions.stars import nearest_half_star, ranking_score
 from reelkin.operators import hubs
 from reelkin.operators.catalog import known_movie_ids, with_titles
+from reelkin.operators.facts import HEAD_SIZE, TableFacts, offer_counts
 from reelkin.operators.frames import labelled_union, union_all
 from reelkin.operators.joins import lookup, many_to_many, widen
+from reelkin.operators.offer_trees import OfferTrees
 from reelkin.operators.predict import narrowed_to, neighbor_ratings, serving_fallback
 from reelkin.operators.ranking import ranked_within, top_k
 from reelkin.operators.ratings import PAIR, CurrentRatings
@@ -34,8 +36,6 @@ from reelkin.sources.scratch import materialize
 LIST_KEY = ["user_id", "method"]
 
 SHELF_SIZE = 100_000
-# How many of the smallest movie ids are tried as fillers before a user's list is searched in depth.
-HEAD_SIZE = 256
 
 _RATINGS_PER_TASK = 25_000
 
@@ -55,7 +55,9 @@ class _Evidence(NamedTuple):
 class Recommender:
     """Prepares the ratings once and then answers any number of audiences.
 
-    `lists` maps each wanted method (`item`, `user`) to its ranked neighbour lists.
+    `lists` maps each wanted method (`item`, `user`) to its ranked neighbour lists. The three sizes change the plan but
+    never the result. With stored `facts` nothing is prepared: `movies` then has every known movie, only those own item
+    lists, and the ratings and lists may be just the part that bears on the audience.
     """
 
     def __init__(
@@ -66,26 +68,14 @@ class Recommender:
         top_n: int = TOP_N,
         shelf_size: int = SHELF_SIZE,
         head_size: int = HEAD_SIZE,
+        hub_size: int | None = None,
+        facts: TableFacts | None = None,
     ):
-        spark, ratings = movies.sparkSession, ratings.stored()
-        means, self._known, overall = concurrently(
-            spark,
-            lambda: materialize(ratings.user_means),
-            lambda: materialize(known_movie_ids(movies, ratings.rows)),
-            ratings.overall.first,
-        )
-        smallest = self._known.orderBy("movie_id").limit(head_size)
-        self.ratings = replace(ratings, user_means=means)
-        self.movies = movies
-        self.lists = lists
-        self.top_n = top_n
-        largest = labelled_union({method: self._offer_counts(method) for method in lists}, "method")
-        largest = largest.where(f"n_offers > {hubs.HUB_SIZE}").select("method").distinct()
-        self._n_known, head, with_hubs = concurrently(spark, self._known.count, smallest.collect, largest.collect)
-        self._methods_with_hubs = {row.method for row in with_hubs}
-        self._head = [row.movie_id for row in head]
-        self._n_shelves = max(1, math.ceil(self._n_known / shelf_size))
-        self._n_ratings, self._global_mean = overall
+        self.ratings, self.movies, self.lists, self.top_n = ratings, movies, lists, top_n
+        self._known, self._lists_are_of_known = movies.select("movie_id"), facts is not None
+        self._facts = facts or self._prepare(head_size)
+        self._head, self._hub_size = self._facts.head, hub_size or hubs.HUB_SIZE
+        self._n_shelves = max(1, math.ceil(self._facts.n_known / shelf_size))
 
     def top_movies(self, users: DataFrame | Mapping[str, DataFrame] | None = None) -> DataFrame:
         """`user_id`, `method`, `rank`, `movie_id`, `score` and `used_fallback` of each list entry.
@@ -94,21 +84,34 @@ class Recommender:
         with ratings is served.
         """
         audiences, found = self._audiences(users), []
-        for method in sorted(self._methods_with_hubs.intersection(audiences)):
-            audience = audiences[method]
+        for method, audience in audiences.items():
+            if self._facts.most_offers[method] <= self._hub_size:
+                continue
+            counts = offer_counts(method, self.lists[method], self.ratings.user_means)
             sources = self._evidence(method, audience).sources
-            followers = materialize(hubs.hub_followers(sources, self._offer_counts(method), audience))
-            if not followers.isEmpty():
-                audiences[method] = materialize(audience.join(followers, "user_id", "left_anti"))
-                entries = self._hub_lists(method, audience, followers)
-                found.append(materialize(entries.withColumn("method", F.lit(method))))
+            following = materialize(hubs.followed_hubs(sources, counts, audience, self.top_n, self._hub_size))
+            if not following.isEmpty():
+                audiences[method] = materialize(audience.join(following, "user_id", "left_anti"))
+                found.append(self._hub_lists(method, audience, following).withColumn("method", F.lit(method)))
         entries = union_all([self._plain_lists(audiences), *found])
         return entries.select(*LIST_KEY, "rank", "movie_id", "score", "used_fallback")
 
     def titled_top_movies(self, users: DataFrame | Mapping[str, DataFrame] | None = None) -> DataFrame:
-        """`top_movies` as users see them, with the `title` (null if unknown) and a half-star `display_score`."""
-        titled = with_titles(self.top_movies(users), self.movies)
-        return titled.withColumn("display_score", nearest_half_star(F.col("score")))
+        """`top_movies` with what `as_shown` adds."""
+        return as_shown(self.top_movies(users), self.movies)
+
+    def _prepare(self, head_size: int) -> TableFacts:
+        spark = self.movies.sparkSession
+        ratings, self.lists = concurrently(
+            spark, self.ratings.stored, lambda: for_each(spark, self.lists, lambda name: materialize(self.lists[name]))
+        )
+        means, self._known = concurrently(
+            spark,
+            lambda: materialize(ratings.user_means),
+            lambda: materialize(known_movie_ids(self.movies, ratings.rows)),
+        )
+        self.ratings = replace(ratings, user_means=means)
+        return TableFacts.of(self.ratings, self._known, self.lists, head_size)
 
     def _audiences(self, users: DataFrame | Mapping[str, DataFrame] | None) -> dict[str, DataFrame]:
         """Per method, the users to serve with their `n_ratings` and `mean_rating`, both null for newcomers."""
@@ -154,33 +157,41 @@ class Recommender:
         audience = _of_method(unsettled, method)
         bundles = materialize(self._bundles(self._evidence(method, audience)))
         taken = bundles.groupBy("user_id").agg(F.expr("sum(size(movie_ids)) AS n_taken"))
-        depth = f"least(coalesce(n_taken, 0) + {self.top_n}, {self._n_known})"
+        depth = f"least(coalesce(n_taken, 0) + {self.top_n}, {self._facts.n_known})"
         wanted = audience.join(taken, "user_id", "left").selectExpr(
             "user_id", "mean_rating", f"explode(sequence(0, ({depth} - 1) div {len(self._head)})) AS page"
         )
         fillers = lookup(wanted, pages, "page").withColumn("kind", F.lit(_FILLER)).drop("page")
         return self._best(self._score(method, audience, union_all([bundles, fillers])))
 
-    def _hub_lists(self, method: str, audience: DataFrame, followers: DataFrame) -> DataFrame:
-        """Whole lists from all evidence but the hub's, and from the hub's decisive offers, which include fillers."""
-        audience, link = materialize(audience.join(followers, "user_id", "left_semi")), ["user_id", "neighbor_id"]
+    def _hub_lists(self, method: str, audience: DataFrame, following: DataFrame) -> DataFrame:
+        """Whole lists from all evidence but the hubs', and from those of their offers and fillers that can matter."""
+        audience = materialize(audience.join(following, "user_id", "left_semi"))
         evidence = self._evidence(method, audience)
-        sources = materialize(evidence.sources)
-        others = materialize(self._bundles(evidence._replace(sources=sources.join(followers, link, "left_anti"))))
+        small_sources = evidence.sources.join(following, hubs.LINK, "left_anti")
+        hub_ids = following.select("neighbor_id").distinct()
+        offers = materialize(lookup(evidence.offers, hub_ids, "neighbor_id", "left_semi"))
+        with_fallback = following.withColumn("fallback", self._fallback(method))
+        others, trees = concurrently(
+            audience.sparkSession,
+            lambda: materialize(self._bundles(evidence._replace(sources=small_sources))),
+            lambda: OfferTrees(method, with_fallback, offers, self._known, self.top_n),
+        )
+        single = {"shelf": self._shelf(), "movie_ids": F.array("movie_id")}
+
+        def answers(questions: DataFrame) -> DataFrame:
+            offered = hubs.random_access(method, questions.select(*PAIR), following.drop("reach"), offers)
+            return offered.withColumns({**single, "amounts": F.array("amount"), "kind": F.lit(_EVIDENCE)})
+
+        def best(*bundles: DataFrame) -> DataFrame:
+            return self._best(self._score(method, audience, union_all(bundles).drop("movie_id")))
+
+        def best_of(questions: DataFrame) -> DataFrame:
+            fillers = lookup(questions.where("NOT is_offered"), audience.select("user_id", "mean_rating"), "user_id")
+            return best(answers(questions), fillers.withColumns({**single, "kind": F.lit(_FILLER)}))
+
         touched = materialize(others.selectExpr("user_id", "explode(movie_ids) AS movie_id").distinct())
-        offers = evidence.offers.withColumn("level", F.signum("amount") if method == ITEM_BASED else F.col("amount"))
-        decisive = materialize(hubs.decisive_offers(followers, touched, offers, self._known, self.top_n))
-        single = [*link, self._shelf(), F.expr("array(movie_id) AS movie_ids"), F.expr("array(amount) AS amounts")]
-        offered = lookup(decisive.where("amount IS NOT NULL").select(*single), sources, link)
-        fillers = lookup(decisive.where("amount IS NULL").select(*single), sources.select(*link, "mean_rating"), link)
-        bundles = [others, offered.withColumn("kind", F.lit(_EVIDENCE)), fillers.withColumn("kind", F.lit(_FILLER))]
-        return self._best(self._score(method, audience, union_all(bundles)))
-
-    def _offer_counts(self, method: str) -> DataFrame:
-        """For each `neighbor_id`, no less than the number of its offers."""
-        if method == ITEM_BASED:
-            return self.lists[method].groupBy("neighbor_id").agg(F.expr("count(*) AS n_offers"))
-        return self.ratings.user_means.selectExpr("user_id AS neighbor_id", "n_ratings AS n_offers")
+        return hubs.threshold_lists(trees, touched, best(others, answers(touched)), best_of, self.top_n)
 
     def _filler_pages(self) -> DataFrame:
         """All known movies in id order, cut into numbered pages."""
@@ -235,8 +246,11 @@ class Recommender:
 
     def _n_tasks(self, audience: DataFrame) -> int:
         """Tasks for an audience by its share of the ratings. The shuffled bytes would understate the work."""
-        share = min(1, estimated_bytes(audience) / estimated_bytes(self.ratings.user_means))
-        return task_count(audience.sparkSession, share * self._n_ratings / _RATINGS_PER_TASK)
+        share = min(1, estimated_bytes(audience) / max(1, estimated_bytes(self.ratings.user_means)))
+        return task_count(audience.sparkSession, share * self._facts.n_ratings / _RATINGS_PER_TASK)
+
+    def _fallback(self, method: str) -> Column:
+        return serving_fallback(method, F.lit(self._facts.global_mean))
 
     def _score(self, method: str, audience: DataFrame, bundles: DataFrame) -> DataFrame:
         """The `score` and the user's `fallback` score for each unrated movie in the bundles."""
@@ -246,7 +260,7 @@ class Recommender:
         else:
             shift = f"try_divide(sum(similarity * ({amount} - center)), sum(abs(similarity)))"
             estimate = f"coalesce(mean_rating, 0) + {shift}"
-        fallback = serving_fallback(method, F.lit(self._global_mean))
+        fallback = self._fallback(method)
         return (
             bundles.repartition(self._n_tasks(audience), "user_id", "shelf")
             # Adding up one user after the other keeps the active part of the hash table in the CPU cache.
@@ -260,10 +274,14 @@ class Recommender:
         )
 
     def _best(self, scored: DataFrame) -> DataFrame:
-        order = "score DESC, movie_id"
         entries = scored.selectExpr("user_id", "shelf", "movie_id", "score", "estimate IS NULL AS used_fallback")
-        per_shelf = top_k(entries, ["user_id", "shelf"], order, self.top_n).drop("shelf", "rank")
-        return top_k(per_shelf, ["user_id"], order, self.top_n)
+        per_shelf = top_k(entries, ["user_id", "shelf"], hubs.BEST_FIRST, self.top_n).drop("shelf", "rank")
+        return top_k(per_shelf, ["user_id"], hubs.BEST_FIRST, self.top_n)
+
+
+def as_shown(entries: DataFrame, movies: DataFrame) -> DataFrame:
+    """List entries as users see them, with the `title` (null if unknown) and a half-star `display_score`."""
+    return with_titles(entries, movies).withColumn("display_score", nearest_half_star(F.col("score")))
 
 
 def _of_method(rows: DataFrame, method: str) -> DataFrame:

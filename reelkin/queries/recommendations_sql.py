@@ -1,5 +1,6 @@
 """The results of `recommendations`, stated in DuckDB SQL."""
 
+from reelkin.operators.hubs import HUB_SIZE, MIN_FOLLOWERS
 from reelkin.operators.logins import MISSING_ID, NEGATIVE_ID, NOT_AN_INTEGER, NOT_READY
 from reelkin.queries.inputs_sql import (
     CURRENT,
@@ -70,6 +71,23 @@ SELECT method, movie_id, count(*) AS n_users, count(*) FILTER (rank = 1) AS n_fi
 FROM recommended GROUP BY ALL""",
 )
 
+SOURCE_LOADS = statement(
+    CURRENT,
+    LINKS,
+    lists(),
+    """
+terms AS (
+    SELECT 'item' AS method, neighbor_id AS source_id, id AS offered, user_id AS follower
+    FROM lists JOIN latest ON side = 'movie' AND movie_id = neighbor_id WHERE similarity <> 0
+    UNION ALL
+    SELECT 'user', neighbor_id, movie_id, id
+    FROM lists JOIN latest ON side = 'user' AND user_id = neighbor_id WHERE similarity <> 0)""",
+    select=f"""
+SELECT method, source_id, count(DISTINCT offered) AS n_offers, count(DISTINCT follower) AS n_followers,
+       count(*)::DOUBLE AS n_terms, n_offers > {HUB_SIZE} AND n_followers >= {MIN_FOLLOWERS} AS is_hub
+FROM terms GROUP BY method, source_id""",
+)
+
 HIT_RATES = statement(
     _EVERYONE,
     TESTED,
