@@ -1,4 +1,4 @@
-"""Dividing the sphere of directions into cells, each made of the points nearest to one centre.
+"""Dividing the sphere of directions into cells, each made of the points near to one centre.
 
 The centres only steer the work of a search: its exact results are the same for any choice of them.
 """
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.matrices import from_matrix, to_matrix, unit_rows
+from reelkin.operators.center_index import CenterIndex
 from reelkin.operators.frames import with_known_columns
 from reelkin.sources.scratch import materialize
 
@@ -44,22 +45,27 @@ def sample_directions(vectors: DataFrame, n_vectors: int, size: int, seed: int)
     return unit_rows(to_matrix(sample["features"])) if sample.num_rows else np.empty((0, 0))
 
 
-def fit_cells(vectors: DataFrame, n_vectors: int, n_cells: int, least_size: int = 1) -> Cells:
+def fit_cells(vectors: DataFrame, n_vectors: int, n_cells: int, least_size: int = 1, exact: bool = False) -> Cells:
     """Up to `n_cells` cells by spherical k-means over all vectors. Tasks add them up, and only the sums are collected.
 
-    A centre that attracts fewer than `least_size` vectors in some pass is given up.
+    A centre that attracts fewer than `least_size` vectors in some pass is given up. A vector finds its cell through a
+    `CenterIndex`, unless the final cells must be `exact`: each with just the points that are nearest to its centre.
     """
-    centers = sample_directions(vectors, n_vectors, n_cells, seed=0) if n_cells > 1 else np.empty((0, 0))
-    if centers.nbytes > MAX_CENTER_BYTES:
+    if n_cells > 1 and 8 * n_cells * vectors.selectExpr("size(features)").first()[0] > MAX_CENTER_BYTES:
         raise ValueError(f"the centres of {n_cells} cells are too large to broadcast; choose larger cells")
+    centers = sample_directions(vectors, n_vectors, n_cells, seed=0) if n_cells > 1 else np.empty((0, 0))
     for _ in range(_FITTING_PASSES):
         centers = _mean_directions(vectors, centers, least_size) if len(centers) > 1 else centers
     if len(centers) < 2:
         return Cells(np.zeros((1, 0)), vectors.selectExpr("*", "0 AS cell"), np.array([n_vectors]))
+    index = CenterIndex(centers)
 
     @F.arrow_udf("int")
     def nearest(features: pa.Array) -> pa.Array:
-        cells = [closeness.argmax(axis=1) for _, _, closeness in closeness_in_chunks(features, centers)]
+        if exact:
+            cells = [closeness.argmax(axis=1) for _, _, closeness in closeness_in_chunks(features, centers)]
+        else:
+            cells = [index.homes(points).cell for _, points in index.in_chunks(features)]
         return pa.array(np.concatenate(cells), pa.int32())
 
     members = materialize(vectors.withColumn("cell", nearest("features")))
@@ -84,12 +90,13 @@ def with_cell_columns(rows: DataFrame, **values: np.ndarray) -> DataFrame:
 
 def _mean_directions(vectors: DataFrame, centers: np.ndarray, least_size: int) -> np.ndarray:
     """The mean direction of each cell that has one and is large enough."""
+    index = CenterIndex(centers)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums, sizes = np.zeros_like(centers), np.zeros(len(centers), np.int64)
         for batch in batches:
-            for _, points, closeness in closeness_in_chunks(batch["features"], centers):
-                nearest = closeness.argmax(axis=1)
+            for _, points in index.in_chunks(batch["features"]):
+                nearest = index.homes(points).cell
                 sizes += np.bincount(nearest, minlength=len(centers))
                 # Whole numbers add up to the same in any order, so every run gets the same cells.
                 np.add.at(sums, nearest, np.rint(points * 2**20))

@@ -40,7 +40,7 @@ class ExactSearch:
         n_members = members.count()
         cell_size = settings.cell_size or max(MIN_CELL_SIZE, 4 * math.isqrt(n_members))
         # A cell too small to fill its own lists would have to meet all others.
-        self._centers, placed, sizes = fit_cells(members, n_members, n_members // cell_size, least_size=2 * self._k)
+        self._centers, placed, sizes = fit_cells(members, n_members, n_members // cell_size, 2 * self._k, exact=True)
         n_blocks = -(-sizes // BLOCK_SIZE)
         self._cell_of_block = np.repeat(np.arange(len(sizes)), n_blocks)
         self.n_blocks = len(self._cell_of_block)

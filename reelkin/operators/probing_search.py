@@ -3,13 +3,14 @@
 A cell holds about half the root of the number of vectors, so the share that a query has to probe falls as they grow.
 Neighbouring cells are packed into regions that each fill a tile. A query is shipped once to a region with the list of
 cells that it wants there, and is multiplied with those alone. It goes to the region of its nearest cell first, and
-takes the score to beat along to the others.
+takes the score to beat along to the others. Cells are found through a two-level index of their centres.
 """
 
 import math
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import partial
-from typing import NamedTuple
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,8 @@ from pyspark.sql import functions as F
 from reelkin.functions.matrices import flat_values, list_sizes, to_lists, to_matrix, unit_rows
 from reelkin.functions.vectors import COSINE_EPSILON
 from reelkin.operators import tiles
-from reelkin.operators.centers import closeness_in_chunks, fit_cells, sample_directions, with_cell_columns
+from reelkin.operators.center_index import CenterIndex, Routes, is_probed
+from reelkin.operators.centers import fit_cells, sample_directions, with_cell_columns
 from reelkin.operators.ranking import top_k
 from reelkin.settings import SearchSettings
 from reelkin.sources.scratch import materialize
@@ -30,27 +32,6 @@ CALIBRATION_SIZE = 512
 _SCORES_PER_CHUNK = 2**23
 
 
-class Routes(NamedTuple):
-    """For each query: the `cells`, nearest first; the members up to each; and the probes that a full list needs."""
-
-    cells: np.ndarray
-    n_seen: np.ndarray
-    least_probes: np.ndarray
-
-    @classmethod
-    def of(cls, closeness: np.ndarray, sizes: np.ndarray, k: int, n_probes: int | None = None) -> "Routes":
-        """Whole routes, or only as much of them as `n_probes` or a full list can need."""
-        depth = min(max(n_probes or len(sizes), np.count_nonzero(np.cumsum(np.sort(sizes)) <= k) + 1), len(sizes))
-        cells = np.argpartition(-closeness, depth - 1, axis=1)[:, :depth]
-        cells = np.take_along_axis(cells, np.argsort(-np.take_along_axis(closeness, cells, axis=1), axis=1), axis=1)
-        n_seen = np.cumsum(sizes[cells], axis=1)
-        return cls(cells, n_seen, np.minimum((n_seen <= k).sum(axis=1) + 1, len(sizes)))
-
-    def probe_of_cell(self) -> np.ndarray:
-        """At which probe, from 1, each query comes to each cell."""
-        return np.argsort(self.cells, axis=1).astype(np.int32) + 1
-
-
 def default_cell_size(n_vectors: int) -> int:
     return math.isqrt(n_vectors) // 2 + 1
 
@@ -63,6 +44,7 @@ class ProbingSearch:
         self._n_members = members.count()
         self.cell_size = settings.cell_size or default_cell_size(self._n_members)
         self.cells = fit_cells(members, self._n_members, self._n_members // self.cell_size)
+        self.index = CenterIndex(self.cells.centers)
         self._region_of_cell = _regions(self.cells.centers, self.cells.sizes)
 
     def matches(self, owners: DataFrame) -> DataFrame:
@@ -87,28 +69,34 @@ class ProbingSearch:
         queries = sample_directions(members, self._n_members, CALIBRATION_SIZE, seed=1)
 
         def closest_in_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            probe_of_cell = Routes.of(queries @ centers.T, sizes, k).probe_of_cell()
             best = tiles.best_per_row([], k + 1)
             for batch in batches:
                 scores = queries @ unit_rows(to_matrix(batch["features"])).T
                 query, member = np.nonzero(scores >= tiles.at_most_kth_largest(scores, k + 1)[:, None])
-                probes = probe_of_cell[query, batch["cell"].to_numpy()[member]]
-                best = tiles.best_per_row([best, tiles.Found(query, probes, scores[query, member])], k + 1)
-            yield pa.record_batch({"query": best.rows, "probe": best.match_ids, "score": best.scores})
+                found = tiles.Found(query, batch["cell"].to_numpy()[member], scores[query, member])
+                best = tiles.best_per_row([best, found], k + 1)
+            yield pa.record_batch({"query": best.rows, "cell": best.match_ids, "score": best.scores})
 
-        closest = members.mapInArrow(closest_in_partition, "query bigint, probe bigint, score double")
+        closest = members.mapInArrow(closest_in_partition, "query bigint, cell bigint, score double")
         # Rank 1 is the query itself, or a copy of it.
-        neighbors = top_k(closest, ["query"], "score DESC, probe", k + 1).where("rank > 1")
-        return math.ceil(neighbors.selectExpr(f"percentile(probe, {self.settings.recall})").first()[0] or 1)
+        neighbors = top_k(closest, ["query"], "score DESC, cell", k + 1).where("rank > 1").toArrow()
+
+        def is_enough(n_probes: int) -> bool:
+            routes = self.index.routes(queries, n_probes, sizes, k)
+            is_found = is_probed(routes, neighbors["query"].to_numpy(), neighbors["cell"].to_numpy())
+            return is_found.sum() >= self.settings.recall * len(is_found)
+
+        enough = next(2**power for power in count() if is_enough(2**power))
+        return bisect_left(range(enough), True, enough // 2 + 1, key=is_enough) if enough > 1 else 1
 
     def _routed(self, owners: DataFrame, n_probes: int) -> DataFrame:
         """The owners with their `stops`: each `region` to visit, the nearest first, and the `cells` to probe there."""
-        k, centers, sizes, region_of_cell = self.k, self.cells.centers, self.cells.sizes, self._region_of_cell
+        k, index, sizes, region_of_cell = self.k, self.index, self.cells.sizes, self._region_of_cell
 
         @F.arrow_udf("array<struct<region: int, cells: array<int>>>")
         def stops(features: pa.Array) -> pa.Array:
-            routes = (Routes.of(chunk, sizes, k, n_probes) for _, _, chunk in closeness_in_chunks(features, centers))
-            return pa.concat_arrays([_stops(route, n_probes, region_of_cell) for route in routes])
+            routes = (index.routes(points, n_probes, sizes, k) for _, points in index.in_chunks(features, n_probes))
+            return pa.concat_arrays([_stops(route, region_of_cell) for route in routes])
 
         return owners.withColumn("stops", stops("features"))
 
@@ -136,11 +124,9 @@ def _regions(centers: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return region_of_cell
 
 
-def _stops(routes: Routes, n_probes: int, region_of_cell: np.ndarray) -> pa.Array:
-    is_probed = np.arange(routes.cells.shape[1]) < np.maximum(routes.least_probes, n_probes)[:, None]
-    query, cell = is_probed.nonzero()[0], routes.cells[is_probed].astype(np.int32)
-    n_regions = region_of_cell.max() + 1
-    turn = query * n_regions + (region_of_cell[cell] - region_of_cell[routes.cells[query, 0]]) % n_regions
+def _stops(routes: Routes, region_of_cell: np.ndarray) -> pa.Array:
+    query, cell, n_regions = routes.query, routes.cell, region_of_cell.max() + 1
+    turn = query * n_regions + (region_of_cell[cell] - region_of_cell[cell[np.searchsorted(query, query)]]) % n_regions
     order = np.argsort(turn, kind="stable")
     cell, starts = cell[order], np.flatnonzero(np.diff(turn[order], prepend=-1))
     fields = [region_of_cell[cell[starts]], to_lists(cell, np.diff(starts, append=len(cell)))]

@@ -3,9 +3,9 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from reelkin.operators import exact_search, tiles
+from reelkin.operators import centers, exact_search, tiles
 from reelkin.operators.exact_search import ExactSearch
-from reelkin.operators.probing_search import ProbingSearch
+from reelkin.operators.probing_search import ProbingSearch, default_cell_size
 from reelkin.operators.search import listable_vectors, nearest_neighbors
 from reelkin.operators.tuning import compare_search_settings
 from reelkin.plans.model import refresh_neighbors, search_neighbors, write_model
@@ -121,6 +121,27 @@ def test_tuning_foretells_the_recall_of_a_real_search(clustered):
     assert brute_force.checked_recall(found.collect(), vectors_of(clustered), K) == pytest.approx(foretold, abs=1e-3)
 
 
+def test_routing_takes_far_fewer_products_than_there_are_centres_and_keeps_the_recall(spark, tmp_path):
+    draw, products, n_cells = np.random.default_rng(4), [], []
+    for n_vectors in (4000, 64_000):
+        matrix = np.repeat(draw.normal(size=(n_vectors // 100, 8)), 100, axis=0) + draw.normal(0, 0.3, (n_vectors, 8))
+        vectors = as_table(spark, tmp_path / str(n_vectors), matrix)
+        report = compare_search_settings(vectors, SearchSettings(K), [default_cell_size(n_vectors)], sample_size=300)
+        chosen = report.where("is_chosen").first()
+        assert chosen.recall >= 0.98
+        products.append(4 * chosen.placing_per_id + chosen.routing_per_id)
+        n_cells.append(chosen.n_cells)
+    # Sixteen times the vectors have four times the centres, and five flat passes would take four times the products.
+    assert products[1] < 2.4 * products[0] and products[1] < 5 * n_cells[1] / 4
+
+
+def test_too_many_centres_are_refused_before_any_is_collected(clustered, monkeypatch):
+    monkeypatch.setattr(centers, "MAX_CENTER_BYTES", 1000)
+    monkeypatch.setattr(centers, "sample_directions", None)
+    with pytest.raises(ValueError, match="too large"):
+        nearest_neighbors(clustered, SearchSettings(K, cell_size=1))
+
+
 def test_tuning_on_a_sample(clustered):
     report = compare_search_settings(clustered, SearchSettings(K), cell_sizes=[200], sample_size=100).collect()
     assert {row.n_ids for row in report} == {100}
