@@ -42,6 +42,20 @@ def latest_ratings(history: DataFrame) -> DataFrame:
     )
 
 
+def unseen_rows(arrived: DataFrame, history: DataFrame) -> DataFrame:
+    """The distinct `arrived` rows that the history lacks, and whether each one's `row_no` `is_free` for it.
+
+    Of different rows that claim one number, the stored one has it, or else the one that sorts first.
+    """
+    numbered, columns = arrived.where("row_no IS NOT NULL"), arrived.columns
+    rivals = history.join(numbered, "row_no", "left_semi").selectExpr(*columns, "false AS is_new")
+    claims = numbered.selectExpr("*", "true AS is_new").union(rivals)
+    distinct = claims.groupBy(*columns).agg(F.expr("every(is_new) AS is_new"))
+    first_claim = f"row_number() OVER (PARTITION BY row_no ORDER BY is_new, {', '.join(columns)}) = 1 AS is_free"
+    unnumbered = arrived.where("row_no IS NULL").distinct().selectExpr("*", "false AS is_free")
+    return distinct.selectExpr("*", first_claim).where("is_new").drop("is_new").union(unnumbered)
+
+
 def user_means(current: DataFrame) -> DataFrame:
     """`n_ratings` and `mean_rating` of each user."""
     return current.groupBy("user_id").agg(F.expr("count(*) AS n_ratings"), F.expr("avg(rating) AS mean_rating"))

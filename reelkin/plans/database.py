@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reelkin.operators import parsing
 from reelkin.operators.catalog import genre_rows
 from reelkin.operators.frames import combinations, labelled_union, union_all
+from reelkin.plans.prepared import discard_prepared
 from reelkin.session import concurrently, for_each
 from reelkin.sources.deliveries import read_lines, read_unnumbered_lines
 from reelkin.sources.scratch import scratch_scope
@@ -71,10 +72,11 @@ def write_database(changes: Transaction, movie_files: str | None, rating_files:
     def write_catalog() -> None:
         movies = changes.replace("movies", parsing.accepted_movies(checked["movies"]))
         changes.replace("genres", genre_rows(movies))
+        discard_prepared(changes)
 
     def write_ratings() -> None:
         changes.replace("ratings", parsing.accepted_ratings(checked["ratings"]))
-        changes.forget("current_ratings", "user_means")
+        discard_prepared(changes, "current_ratings", "user_means")
         changes.set_mark(STREAM_OFFSET, None)
         changes.set_mark(MERGED_DELIVERIES, {})
 

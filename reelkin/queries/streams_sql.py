@@ -64,3 +64,5 @@ LEFT JOIN (SELECT user_id, list(movie_id ORDER BY rank) FILTER (method = 'item')
                   list(movie_id ORDER BY rank) FILTER (method = 'user') AS user_ids
            FROM recommended GROUP BY user_id) USING (user_id)""",
 )
+
+RATING_HISTORY = statement(CURRENT, select="SELECT *, row_no IN (SELECT row_no FROM latest) AS is_current FROM ratings")

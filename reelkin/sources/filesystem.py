@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from reelkin.session import releasing_shuffle_files
 
 
-def write_parquet(frame: DataFrame, folder: str) -> None:
+def write_parquet(frame: DataFrame, folder: str, partition_by: str | None = None) -> None:
     """Write a new Parquet folder, and free the executors' disks of the shuffles that led to it."""
     # Vector elements never repeat, and finding that out makes Parquet's dictionary encoder extremely slow.
     has_vectors = any(kind in ("array<float>", "array<double>") for _, kind in frame.dtypes)
     with releasing_shuffle_files(frame.sparkSession):
-        frame.write.option("parquet.enable.dictionary", not has_vectors).parquet(folder)
+        frame.write.option("parquet.enable.dictionary", not has_vectors).parquet(folder, partitionBy=partition_by)
 
 
 class StoragePath:
@@ -32,6 +32,10 @@ class StoragePath:
     def exists(self) -> bool:
         return self._store.exists(self._path)
 
+    def matches_anything(self) -> bool:
+        """Whether some file or folder fits this path, taken as a pattern."""
+        return bool(self._store.globStatus(self._path))
+
     def is_file(self) -> bool:
         return self.exists() and self._store.getFileStatus(self._path).isFile()
 

@@ -22,6 +22,21 @@ INPUT_TABLES = {
     "user_vectors": VECTORS,
 }
 
+# The tables that are read by key, and that key. They are always written in buckets by its hash.
+LOOKUP_KEYS = {
+    "movie_neighbors": "id",
+    "user_neighbors": "id",
+    "movie_lists": "id",
+    "user_lists": "id",
+    "movie_offers": "neighbor_id",
+    "known_movies": "movie_id",
+    "current_ratings": "user_id",
+    "user_means": "user_id",
+    "recommendations": "user_id",
+    "user_answers": "user_id",
+    "login_answers": "request_id",
+}
+
 # Header names of the CSV files, by the table column that each one holds.
 RATING_FILE_HEADER = {"user_id": "userId", "movie_id": "movieId", "rating": "rating", "rated_at": "timestamp"}
 MOVIE_FILE_HEADER = {"movie_id": "movieId", "title": "title", "genres": "genres"}

@@ -4,15 +4,18 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from functools import cache
 from pathlib import Path
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelkin.errors import ConfigurationError
 from reelkin.sources.filesystem import StoragePath, write_parquet
 
+T = TypeVar("T")
+
 _scoped_folders: ContextVar[list[StoragePath] | None] = ContextVar("scoped_folders", default=None)
 
 
@@ -58,6 +61,12 @@ def scratch_scope() -> Iterator[None]:
             folder.release_temporary_folder()
 
 
+def when_first_needed(job: Callable[[], T]) -> Callable[[], T]:
+    """A function that runs `job` once. Its scratch tables belong to the present scope, whichever one first calls it."""
+    context = copy_context()
+    return cache(lambda: context.run(job))
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once and return a scan of the result.
 

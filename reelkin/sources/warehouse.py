@@ -4,6 +4,8 @@ Every write goes to a new folder. A numbered manifest names the folders that mak
 transaction becomes visible when its manifest is renamed into place. A stopped job therefore leaves the
 earlier tables readable, and nothing is ever overwritten or deleted. One job writes at a time.
 
+The tables in `LOOKUP_KEYS` are partitioned by a hash of their key (`buckets`), for `read_keys`.
+
 Plain `<name>.parquet` tables in the same folder are readable too, so a folder of exported input tables can be
 opened as a warehouse.
 """
@@ -26,22 +28,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.errors import ConcurrentWriteError, MissingTableError
+from reelkin.sources.buckets import WantedKeys, most_buckets, scan_folder, write_buckets
 from reelkin.sources.filesystem import StoragePath, write_parquet
-from reelkin.sources.schemas import INPUT_TABLES
+from reelkin.sources.schemas import INPUT_TABLES, LOOKUP_KEYS
 from reelkin.sources.scratch import scratch_folder
 
 logger = logging.getLogger(__name__)
 
 # Appends and upserts add a folder each. Beyond this many, the small ones are merged.
 MAX_LAYERS = 8
+# The endings of the marks in which a stream notes its last batch and the id of its checkpoint.
+STREAM_MARKS = (".last_batch", ".stream_id")
 
 _MANIFESTS = "_manifests"
-_WRITTEN_FOLDER = re.compile(r"\w+/[0-9a-f]{32}")
+_WRITTEN_FOLDER = re.compile(r"\w+/[0-9a-f]{32}(\.by-[\w-]+)?")
 
-KeySelection = Callable[[DataFrame], DataFrame]
+Step = Callable[[DataFrame], DataFrame]
 
 
-def _all_keys(rows: DataFrame) -> DataFrame:
+def _unchanged(rows: DataFrame) -> DataFrame:
     return rows
 
 
@@ -91,7 +96,7 @@ class Snapshot:
         table = self._find(name)
         return table is not None and table.is_plain
 
-    def read(self, name: str, select_keys: KeySelection = _all_keys) -> DataFrame:
+    def read(self, name: str, select_keys: Step = _unchanged) -> DataFrame:
         """The rows of a table; raises `MissingTableError` if there is none.
 
         `select_keys` may narrow the rows by their key columns. It runs before upserts are resolved, so that only
@@ -99,21 +104,37 @@ class Snapshot:
         """
         return self._scan(self._require(name), select_keys)
 
+    def read_keys(self, name: str, ids: DataFrame) -> DataFrame:
+        """The rows of a table whose lookup key is in the one column of `ids`, from just the buckets of those."""
+        table = self._require(name)
+        if name not in LOOKUP_KEYS:
+            raise ValueError(f"table {name} is not stored by a key")
+        wanted = WantedKeys(ids, LOOKUP_KEYS[name], table.layers)
+        return self._scan(table, wanted.select, wanted)
+
+    def n_buckets(self, name: str) -> int:
+        return most_buckets(self._require(name).layers)
+
     def read_or_empty(self, name: str) -> DataFrame:
         """An input table, or no rows if it is missing."""
         return self.read(name) if self.has(name) else self._empty(name)
 
-    def read_if_intact(self, name: str) -> DataFrame:
-        """An input table, or no rows if it is missing or any of its files is damaged. Costs one scan."""
+    def read_if_intact(self, name: str, store: Step = _unchanged) -> DataFrame:
+        """What `store` makes of an input table, or of no rows if the table is missing or one of its files is damaged.
+
+        Only the footers are read to find that out. Damage behind a sound footer shows when the rows are read, and
+        counts too if `store` is what reads them.
+        """
         try:
-            table = self.read_or_empty(name)
-            table.write.format("noop").mode("append").save()
+            if self.has(name):
+                # A count asks for no column, so it opens every footer and no page.
+                reduce(DataFrame.union, self._layers(self._require(name))).count()
+            return store(self.read_or_empty(name))
         except (PySparkException, Py4JJavaError) as error:
             if not any(reason in str(error) for reason in ("FAILED_READ_FILE", "PATH_NOT_FOUND")):
                 raise
             logger.warning("table %s in %s is unreadable and counts as empty", name, self.root)
-            return self._empty(name)
-        return table
+            return store(self._empty(name))
 
     def folder(self, name: str) -> str:
         """Where the published files called `name` are."""
@@ -125,6 +146,9 @@ class Snapshot:
         """A progress note that a job published together with its tables."""
         return self._manifest.marks.get(name, default)
 
+    def marks(self) -> dict[str, Any]:
+        return dict(self._manifest.marks)
+
     def _path(self, folder: str) -> StoragePath:
         return StoragePath(self.spark, self.root, folder)
 
@@ -144,12 +168,13 @@ class Snapshot:
     def _empty(self, name: str) -> DataFrame:
         return self.spark.createDataFrame([], INPUT_TABLES[name]).limit(0)
 
-    def _scan(self, table: _Table, select_keys: KeySelection = _all_keys) -> DataFrame:
-        reader = self.spark.read.schema(table.schema)
-        locations = [str(self._path(layer)) for layer in table.layers]
+    def _layers(self, table: _Table, wanted: WantedKeys | None = None) -> list[DataFrame]:
+        return [scan_folder(self.spark, table.schema, str(self._path(layer)), wanted) for layer in table.layers]
+
+    def _scan(self, table: _Table, select_keys: Step = _unchanged, wanted: WantedKeys | None = None) -> DataFrame:
         if table.is_plain:
-            return select_keys(reader.parquet(*locations))
-        layers = (reader.parquet(path).withColumn("_layer", F.lit(age)) for age, path in enumerate(locations))
+            return select_keys(reduce(DataFrame.union, self._layers(table, wanted)))
+        layers = (rows.withColumn("_layer", F.lit(age)) for age, rows in enumerate(self._layers(table, wanted)))
         newest_first = ", ".join(f"{column} DESC" for column in (table.newest_by, "_layer") if column)
         age = f"rank() OVER (PARTITION BY {', '.join(table.keys)} ORDER BY {newest_first}) AS _age"
         versions = select_keys(reduce(DataFrame.union, layers))
@@ -159,9 +184,9 @@ class Snapshot:
 class Transaction(Snapshot):
     """Changes that are written at once but stay unpublished until the block ends. Reads see them."""
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table, and return a scan of what was written."""
-        self._manifest.tables[name] = _Table(_schema_of(rows), [self._write(name, rows)])
+    def replace(self, name: str, rows: DataFrame, n_bytes: float | None = None) -> DataFrame:
+        """Make `rows` the whole table, and return a scan of what was written. See `write_buckets` for `n_bytes`."""
+        self._manifest.tables[name] = _Table(_schema_of(rows), [self._write(name, rows, n_bytes)])
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
@@ -203,8 +228,10 @@ class Transaction(Snapshot):
     def set_mark(self, name: str, value: Any) -> None:
         self._manifest.marks[name] = value
 
-    def _write(self, name: str, rows: DataFrame) -> str:
+    def _write(self, name: str, rows: DataFrame, n_bytes: float | None = None) -> str:
         folder = _fresh_folder(name)
+        if name in LOOKUP_KEYS:
+            return folder + write_buckets(rows, str(self._path(folder)), LOOKUP_KEYS[name], n_bytes)
         write_parquet(rows, str(self._path(folder)))
         return folder
 
@@ -273,6 +300,10 @@ def working_copy(spark: SparkSession, source_path: str) -> str:
     with Warehouse(spark, path).transaction() as changes:
         for name in source.names():
             changes.link(name, source)
+        # A stream's progress belongs to its checkpoint, which stays behind.
+        for name, value in source.marks().items():
+            if not name.endswith(STREAM_MARKS):
+                changes.set_mark(name, value)
     return path
 
 

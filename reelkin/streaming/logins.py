@@ -6,11 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelkin.operators.joins import lookup
 from reelkin.operators.logins import accepted_users, validate_requests
-from reelkin.plans.serving import ServingData
+from reelkin.plans.serving import ServingTables
 from reelkin.settings import METHODS, TOP_N
 from reelkin.sources import schemas
 from reelkin.sources.scratch import materialize
-from reelkin.sources.warehouse import Transaction, Warehouse
+from reelkin.sources.warehouse import Transaction
 from reelkin.streaming.runner import Arrivals, start_stream
 
 
@@ -19,19 +19,21 @@ def start_login_answers(
 ) -> StreamingQuery:
     """Append one row per request to `login_answers`: its error text, or the movie ids of both lists.
 
-    A retry is recognised by its `request_id`, however late it comes. The model is read once, at the start.
+    A retry is recognised by its `request_id`, however late it comes. The model is the one published at the start, of
+    which a small micro-batch reads only the buckets that it needs.
     """
-    data = ServingData.open(Warehouse(spark, warehouse_path), repeated_use=True)
-    ready, recommender = data.is_ready(), data.recommender(top_n)
+    tables = ServingTables.for_stream(spark, warehouse_path, prepare_now=True)
+    ready = tables.is_ready()
 
     def apply_batch(changes: Transaction, batch: DataFrame) -> None:
         requests = validate_requests(batch, ready)
         if changes.has("login_answers"):
-            # Narrowing the answers to the batch's ids first spares them a shuffle.
-            answered = changes.read("login_answers").join(requests, "request_id", "left_semi")
+            answered = changes.read_keys("login_answers", requests.select("request_id"))
             requests = requests.join(answered.select("request_id"), "request_id", "left_anti")
         requests = materialize(requests)
-        changes.append("login_answers", _answers(requests, recommender.top_movies(accepted_users(requests))))
+        users = materialize(accepted_users(requests))
+        entries = tables.for_users(users).recommender(top_n).top_movies(users)
+        changes.append("login_answers", _answers(requests, entries))
 
     stream = arrivals.rows(spark, schemas.LOGIN_REQUESTS).select("request_id", "user_text")
     return start_stream("login_answers", stream, output_path, apply_batch, arrivals)

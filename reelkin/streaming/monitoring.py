@@ -1,4 +1,7 @@
-"""Streams that measure the predictors as test ratings arrive. The model is read once, at the start."""
+"""Streams that measure the predictors as test ratings arrive, against the model that was published at the start.
+
+A small micro-batch reads only the buckets of its users, their neighbours and its movies.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -6,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelkin.operators import evaluate
 from reelkin.operators.frames import add_up
 from reelkin.operators.ratings import evaluator_mean
-from reelkin.plans.serving import ServingData
+from reelkin.plans.serving import ServingTables
 from reelkin.session import concurrently
 from reelkin.sources import schemas
 from reelkin.sources.scratch import materialize
@@ -20,15 +23,14 @@ def start_half_star_errors(
     spark: SparkSession, warehouse_path: str, output_path: str, arrivals: Arrivals
 ) -> StreamingQuery:
     """Keep the one row of `half_star_errors` at the totals and means over all test ratings so far."""
-    tables = Warehouse(spark, warehouse_path)
-    data, overall_mean = concurrently(
+    tables, overall_mean = concurrently(
         spark,
-        lambda: ServingData.open(tables, repeated_use=True),
-        lambda: materialize(evaluator_mean(tables.read_or_empty("ratings"))),
+        lambda: ServingTables.for_stream(spark, warehouse_path),
+        lambda: materialize(evaluator_mean(Warehouse(spark, warehouse_path).read_or_empty("ratings"))),
     )
 
     def apply_batch(changes: Transaction, batch: DataFrame) -> None:
-        sums = evaluate.half_star_error_sums(evaluate.half_star_rows(batch, data.ratings, data.lists, overall_mean))
+        sums = evaluate.half_star_error_sums(evaluate.half_star_rows(batch, *tables.for_pairs(batch), overall_mean))
         totals = _plus_stored(changes, "half_star_errors", sums)
         changes.replace("half_star_errors", evaluate.with_half_star_maes(totals))
 
@@ -43,12 +45,12 @@ def start_daily_errors(
 
     A late rating corrects its own day, however long ago that was published. Ratings without a time are left out.
     """
-    data = ServingData.open(Warehouse(spark, warehouse_path), repeated_use=True)
+    tables = ServingTables.for_stream(spark, warehouse_path)
     keys = ("model", "epoch_day")
 
     def apply_batch(changes: Transaction, batch: DataFrame) -> None:
         dated = batch.where("rated_at > 0").selectExpr("*", f"rated_at div {_SECONDS_PER_DAY} AS epoch_day")
-        sums = evaluate.error_sums(evaluate.scored_rows(dated, data.ratings, data.lists), *keys)
+        sums = evaluate.error_sums(evaluate.scored_rows(dated, *tables.for_pairs(dated)), *keys)
         totals = _plus_stored(changes, "daily_errors", sums, *keys)
         changes.replace("daily_errors", evaluate.with_error_means(totals))
 

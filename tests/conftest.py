@@ -68,6 +68,12 @@ def scratch_root(tmp_path: Path, monkeypatch: pytest.MonkeyPatch) -> Path:
     return tmp_path / "shared"
 
 
+@pytest.fixture
+def many_buckets(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Makes small tables get as many buckets as large ones."""
+    monkeypatch.setattr("reelkin.sources.buckets.BYTES_PER_SQUARED_BUCKET", 2)
+
+
 @pytest.fixture
 def as_on_a_cluster(spark: SparkSession) -> Iterator[None]:
     with large_data_paths(spark):

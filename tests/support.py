@@ -2,6 +2,7 @@
 
 import math
 import threading
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -14,6 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrameWriter
 
 from reelkin.operators import joins
+from reelkin.sources import warehouse
 from reelkin.sources.schemas import INPUT_TABLES
 
 # One unit in the last of the nine decimals that scores are rounded to, plus floating-point noise.
@@ -114,6 +116,24 @@ def inspecting_writes(inspect: Callable[[str], None]) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def recording_opened_files() -> Iterator[dict[str, set[str]]]:
+    """Collects, by table, the files behind every scan of a warehouse, whether or not it is ever run."""
+    opened, scan = defaultdict(set), warehouse.scan_folder
+
+    def recorded(spark, schema, folder, wanted):
+        rows, path = scan(spark, schema, folder, wanted), Path(folder)
+        opened[path.stem if path.suffix == ".parquet" else path.parent.name].update(rows.inputFiles())
+        return rows
+
+    with mock.patch.object(warehouse, "scan_folder", recorded):
+        yield opened
+
+
+def buckets_of(files) -> set[int]:
+    return {int(Path(file).parent.name.partition("=")[2]) for file in files if "/key_bucket=" in file}
+
+
 @contextmanager
 def session_setting(spark, key: str, value: str) -> Iterator[None]:
     before = spark.conf.get(key)
