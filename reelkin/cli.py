@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from reelkin.errors import ReelkinError
+from reelkin.operators.frames import literal_rows
 from reelkin.operators.neighbors import valid_vectors
 from reelkin.operators.tuning import compare_search_settings
-from reelkin.plans import audit, dashboards, database, holdout, merge, model, rebuild, serving
+from reelkin.plans import audit, dashboards, database, erasure, holdout, merge, model, rebuild, serving, user_lookup
 from reelkin.queries import (
     deliveries,
     evaluation,
@@ -25,6 +26,7 @@ from reelkin.queries import (
     ratings,
     recommendations,
     streams,
+    users,
 )
 from reelkin.session import build_session
 from reelkin.settings import (
@@ -46,9 +48,10 @@ from reelkin.streaming.monitoring import start_daily_errors, start_half_star_err
 from reelkin.streaming.ratings import start_current_ratings, start_model_refresh, start_rating_ingest
 from reelkin.streaming.runner import Arrivals
 
+_MODULES = (deliveries, evaluation, factors, neighbors, predictions, quality, ratings, recommendations, streams, users)
 QUERIES = {
     name: function
-    for module in (deliveries, evaluation, factors, neighbors, predictions, quality, ratings, recommendations, streams)
+    for module in _MODULES
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
@@ -69,9 +72,13 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "test": {"help": "test CSV files, if not the experiment's own"},
     "requests": {"type": _id_or_path, "help": "a user id, or a Parquet table of login requests"},
     "users": {"type": _id_or_path, "nargs": "+", "help": "two user ids, or a Parquet table of user_a and user_b"},
+    "erased": {"type": _id_or_path, "nargs": "+", "help": "user ids, or a Parquet table with a column user_id"},
+    "store": {"help": "folder of the precomputed login answers"},
+    "user": {"help": "a user id, as typed"},
     "arrivals": {"help": "folder in which new files arrive"},
     "side": {"choices": SIDES},
     "table": {"help": "name of a table in the warehouse"},
+    "keys": {"type": int, "nargs": "+", "help": "read only the rows of these ids, from their buckets"},
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of the analyses listed below"},
     "strict": {"action": "store_true", "help": "fail if any line is rejected"},
     "means": {"action": "store_true", "help": "maintain the users' means too"},
@@ -129,6 +136,31 @@ def _compare(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return dashboards.compare_users(spark, args.warehouse, pairs, args.min_overlap, args.shared)
 
 
+def _table(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    tables = Warehouse(spark, args.warehouse)
+    if args.keys:
+        return tables.read_keys(args.table, literal_rows(spark, list(zip(args.keys)), "id bigint"))
+    return tables.read(args.table)
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    match args.erased:
+        case [str(path)]:
+            ids = spark.read.parquet(path)
+        case given if all(isinstance(user_id, int) for user_id in given):
+            ids = literal_rows(spark, list(zip(given)), "user_id bigint")
+        case _:
+            raise ValueError("give user ids or one table of them")
+    return erasure.erase_users(spark, args.warehouse, ids, args.output, args.factors)
+
+
+def _look_up(spark: SparkSession, args: argparse.Namespace) -> DataFrame | list[tuple[str, DataFrame]]:
+    answer = user_lookup.look_up_user(spark, args.store, args.user)
+    if answer.error:
+        raise ValueError(answer.error)
+    return answer.rows if args.save else list(answer.panels().items())
+
+
 def build_parser() -> argparse.ArgumentParser:
     """A parser whose result carries the chosen job as `run(spark, args)`."""
     parser = argparse.ArgumentParser(prog="reelkin", description="Neighbourhood movie recommendations on Spark.")
@@ -224,7 +256,7 @@ def build_parser() -> argparse.ArgumentParser:
     )
     add(
         "prepare",
-        "publish current ratings, means and ranked lists for serving",
+        "publish the tables from which requests are answered by key",
         "warehouse",
         lambda spark, a: serving.prepare_serving(spark, a.warehouse),
     )
@@ -242,6 +274,16 @@ def build_parser() -> argparse.ArgumentParser:
             spark, a.warehouse, a.requests, a.output, a.top_n, a.neighbors, a.similar_users, a.min_overlap
         ),
     )
+    add(
+        "publish-lookup",
+        "precompute every user's four panels into a store that is read by user id",
+        "warehouse store --top-n --neighbors --similar-users --min-overlap",
+        lambda spark, a: user_lookup.publish_user_lookup(
+            spark, a.warehouse, a.store, a.top_n, a.neighbors, a.similar_users, a.min_overlap
+        ),
+    )
+    add("lookup", "show one user's panels from the store", "store user --save", _look_up)
+    add("erase", "write the warehouse anew without some users", "warehouse output erased --factors", _erase)
     add(
         "compare",
         "list the shared movies and the correlation of any two users",
@@ -286,7 +328,7 @@ def build_parser() -> argparse.ArgumentParser:
     )
     add(
         "stream-ratings",
-        "upsert arriving Parquet ratings into the current ratings",
+        "add arriving Parquet ratings to the history and the current ratings",
         f"warehouse {_STREAM} --means",
         lambda spark, a: start_current_ratings(spark, a.warehouse, _arrivals(a), a.means),
     )
@@ -308,12 +350,7 @@ def build_parser() -> argparse.ArgumentParser:
         f"warehouse output {_STREAM} --top-n",
         lambda spark, a: start_login_answers(spark, a.warehouse, a.output, _arrivals(a), a.top_n),
     )
-    add(
-        "table",
-        "show or export a published table",
-        "warehouse table --save",
-        lambda spark, a: Warehouse(spark, a.warehouse).read(a.table),
-    )
+    add("table", "show or export a published table, or some of its keys", "warehouse table --keys --save", _table)
     add(
         "unused",
         "list the folders that the newest version no longer needs",
@@ -352,6 +389,10 @@ def _present(result: Any, save_path: str | None) -> None:
         result.write.parquet(save_path)
     elif isinstance(result, DataFrame):
         result.show(truncate=60)
+    elif isinstance(result, list):
+        for title, rows in result:
+            print(title)
+            _present(rows, None)
     elif isinstance(result, dict):
         print(", ".join(f"{vectors.count()} {side} vectors" for side, vectors in result.items()))
     else:

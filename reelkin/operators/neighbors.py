@@ -7,8 +7,9 @@ from reelkin.functions.stars import is_finite
 from reelkin.functions.vectors import cosine, is_valid_vector, norm
 from reelkin.operators.joins import lookup, widen
 from reelkin.operators.ranking import top_k
-from reelkin.operators.search import nearest_neighbors
+from reelkin.operators.search import further_neighbors, nearest_neighbors
 from reelkin.settings import EXACT_SEARCH, N_FACTORS, N_NEIGHBORS, SearchSettings
+from reelkin.sources.scratch import materialize
 
 NEIGHBOR_KEY = ["id", "neighbor_id"]
 NEIGHBOR_COLUMNS = [*NEIGHBOR_KEY, "similarity"]
@@ -62,6 +63,19 @@ def neighbor_changes(stored: DataFrame, vectors: DataFrame, search: SearchSettin
     return updated.unionByName(inserted.selectExpr(*NEIGHBOR_COLUMNS, "'inserted' AS action"))
 
 
+def lists_without(stored: DataFrame, erased: DataFrame, vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A neighbour table that no longer names the `erased` ids, and each remaining `id` with its `n_lost` rows, if any.
+
+    A list is refilled with as many rows as it lost, from the valid `vectors` that are left. Its other rows stay.
+    """
+    own = lookup(stored.select(*NEIGHBOR_COLUMNS), erased.toDF("id"), "id", "left_anti")
+    marked = lookup(own, erased.toDF("neighbor_id").selectExpr("*", "true AS is_lost"), "neighbor_id", "left", stored)
+    marked = materialize(marked)
+    kept = marked.where("is_lost IS NULL").select(*NEIGHBOR_COLUMNS)
+    losses = materialize(marked.where("is_lost").groupBy("id").agg(F.expr("count(*) AS n_lost")))
+    return kept.union(further_neighbors(vectors, kept, losses.toDF("id", "n_wanted"))), losses
+
+
 def list_recall(ids: DataFrame, true_lists: DataFrame, stored_lists: DataFrame) -> DataFrame:
     """For each of the `ids`, the share of its true neighbours that its ranked, stored list holds."""
 

@@ -5,14 +5,18 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.vectors import norm
 from reelkin.operators.exact_search import ExactSearch
+from reelkin.operators.frames import union_all
 from reelkin.operators.joins import lookup
 from reelkin.operators.probing_search import ProbingSearch
 from reelkin.operators.ranking import top_k
-from reelkin.operators.tiles import best_matches, ranked_matches
+from reelkin.operators.tiles import TILE_MEMBERS, best_matches, ranked_matches
 from reelkin.session import concurrently
 from reelkin.settings import APPROXIMATE_SEARCH, SearchSettings
 from reelkin.sources.scratch import materialize
 
+# An owner gets at most this many further neighbours from one search, and the rest from the next ones.
+FURTHER_PER_SEARCH = 1024
+
 _DIGEST = ["high", "low"]
 
 
@@ -35,6 +39,39 @@ def nearest_neighbors(
     return ranked_matches(found, "id", "neighbor_id", "similarity")
 
 
+def further_neighbors(vectors: DataFrame, listed: DataFrame, wanted: DataFrame) -> DataFrame:
+    """`id`, `neighbor_id` and `similarity` of the `n_wanted` most similar ids that each `id` does not have `listed`.
+
+    The search is exact, with ties to the smaller id. An id gets fewer if there are no more, and none without a vector.
+    A list is cut by the regions of the vectors that it names, so it may be of any length.
+    """
+    members = materialize(_id_and_features(vectors))
+    n_members = members.count()
+    n_regions = n_members // TILE_MEMBERS + 1
+    region = f"int(pmod(xxhash64('region', {{}}), {n_regions})) AS region"
+    members = members.selectExpr(region.format("id"), "*")
+    n_in_region = dict.fromkeys(range(n_regions), n_members // n_regions + 1)
+    banned = listed.select("id", "neighbor_id").union(wanted.select("id", "id"))
+    banned = lookup(lookup(banned, wanted, "id", "left_semi"), members.selectExpr("id AS neighbor_id"), "neighbor_id")
+    found = []
+    while True:
+        owners = materialize(wanted.join(members.drop("region"), "id"))
+        n_owners, most_wanted = owners.selectExpr("count(*)", "coalesce(max(n_wanted), 1)").first()
+        k, n_visits = min(most_wanted, FURTHER_PER_SEARCH), dict.fromkeys(range(n_regions), n_owners)
+        bans = union_all([banned, *found]).groupBy("id", F.expr(region.format("neighbor_id")))
+        visits = (
+            owners.selectExpr("*", f"explode(sequence(0, {n_regions - 1})) AS region")
+            .join(bans.agg(F.expr("collect_set(neighbor_id) AS banned")), ["id", "region"], "left")
+            .selectExpr("region", "id", "features", "double('-inf') AS floor", "coalesce(banned, array()) AS banned")
+        )
+        matches = best_matches(visits, n_visits, members, n_in_region, k, cosine=True)
+        ranked = ranked_matches(matches, "id", "neighbor_id", "similarity").join(owners.drop("features"), "id")
+        found.append(materialize(ranked.where("rank <= n_wanted")))
+        if most_wanted == k:
+            return union_all(found).select("id", "neighbor_id", "similarity")
+        wanted = found[-1].where(f"rank = {k} AND n_wanted > {k}").selectExpr("id", f"n_wanted - {k} AS n_wanted")
+
+
 def listable_vectors(vectors: DataFrame, settings: SearchSettings) -> DataFrame:
     """Of equal vectors only the k + 1 smallest ids, with their `rank`, as ties leave the others no chance to be listed.
 

@@ -48,6 +48,8 @@ def test_tune(spark, sample_dir, capsys):
         ("recommend w --top-n 3", "serving.publish_recommendations", {"top_n": 3}),
         ("dashboards w q o", "dashboards.serve_dashboards", {"requests": "q", "output_path": "o"}),
         ("dashboards w 7 o --similar-users 3", "dashboards.serve_dashboards", {"requests": 7, "n_similar_users": 3}),
+        ("publish-lookup w s --top-n 3", "user_lookup.publish_user_lookup", {"store_path": "s", "top_n": 3}),
+        ("erase w o 4 5 --factors 8", "erasure.erase_users", {"output_path": "o", "n_factors": 8}),
         ("compare w 1 2 --min-overlap 5", "dashboards.compare_users", {"pairs": (1, 2), "min_overlap": 5}),
         ("merge-retrain w r --rounds 2", "merge.merge_and_retrain", {"factors": FactorSettings(n_rounds=2)}),
         ("merge-movies w m", "merge.merge_catalog", {"movie_files": "m"}),

@@ -23,6 +23,8 @@ from reelkin.queries import (
     recommendations_sql,
     streams,
     streams_sql,
+    users,
+    users_sql,
 )
 from reelkin.sources.scratch import materialize
 from tests.support import assert_no_cross_join, assert_same_table, inspecting_writes, large_data_paths, plan_of, run_sql
@@ -70,6 +72,7 @@ SQL_OF_QUERY = {
     ratings.movie_universe: ratings_sql.MOVIE_UNIVERSE,
     ratings.rated_movie_lists: ratings_sql.RATED_LISTS,
     ratings.user_mean_ratings: ratings_sql.USER_MEANS,
+    recommendations.evidence_sources: recommendations_sql.SOURCE_LOADS,
     recommendations.explain_item_recommendations: recommendations_sql.ITEM_EXPLANATIONS,
     recommendations.load_serving_data: recommendations_sql.SERVING_REPORT,
     recommendations.recommend_cold_start: recommendations_sql.COLD_START_RECOMMENDATIONS,
@@ -84,9 +87,13 @@ SQL_OF_QUERY = {
     streams.stream_current_ratings: streams_sql.CURRENT_RATINGS,
     streams.stream_daily_error: streams_sql.DAILY_ERRORS,
     streams.stream_login_recommendations: streams_sql.LOGIN_ANSWERS,
+    streams.stream_rating_history: streams_sql.RATING_HISTORY,
     streams.stream_rating_ingest: streams_sql.INGEST_REPORT,
     streams.stream_rounded_mae: streams_sql.HALF_STAR_ERRORS,
     streams.stream_user_means: streams_sql.USER_MEANS,
+    users.erase_users: users_sql.REMAINING_USERS,
+    users.publish_user_lookup: users_sql.USER_ANSWERS,
+    users.serve_prepared_dashboards: recommendations_sql.DASHBOARDS,
 }
 
 
