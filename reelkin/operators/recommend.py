@@ -85,7 +85,7 @@ class Recommender:
         """
         audiences, found = self._audiences(users), []
         for method, audience in audiences.items():
-            if self._facts.most_offers[method] <= self._hub_size:
+            if not self._has_hubs(method):
                 continue
             counts = offer_counts(method, self.lists[method], self.ratings.user_means)
             sources = self._evidence(method, audience).sources
@@ -113,6 +113,9 @@ class Recommender:
         self.ratings = replace(ratings, user_means=means)
         return TableFacts.of(self.ratings, self._known, self.lists, head_size)
 
+    def _has_hubs(self, method: str) -> bool:
+        return self._facts.most_offers[method] > self._hub_size
+
     def _audiences(self, users: DataFrame | Mapping[str, DataFrame] | None) -> dict[str, DataFrame]:
         """Per method, the users to serve with their `n_ratings` and `mean_rating`, both null for newcomers."""
         means = self.ratings.user_means
@@ -148,14 +151,14 @@ class Recommender:
         fillers = audience.selectExpr(
             "user_id", "mean_rating", "0 AS shelf", f"{_FILLER} AS kind", f"slice({head}, 1, {depth}) AS movie_ids"
         )
-        bundles = self._bundles(self._evidence(method, audience))
+        bundles = self._bundles(method, self._evidence(method, audience))
         scored = self._score(method, audience, union_all([bundles, fillers]))
         return self._best(scored.where(f"score > fallback OR (score = fallback AND kind = {_FILLER})"))
 
     def _deep_lists(self, method: str, unsettled: DataFrame, pages: DataFrame) -> DataFrame:
         """Whole lists, trying `top_n` more fillers than the user has rated and scored movies."""
         audience = _of_method(unsettled, method)
-        bundles = materialize(self._bundles(self._evidence(method, audience)))
+        bundles = materialize(self._bundles(method, self._evidence(method, audience)))
         taken = bundles.groupBy("user_id").agg(F.expr("sum(size(movie_ids)) AS n_taken"))
         depth = f"least(coalesce(n_taken, 0) + {self.top_n}, {self._facts.n_known})"
         wanted = audience.join(taken, "user_id", "left").selectExpr(
@@ -174,7 +177,7 @@ class Recommender:
         with_fallback = following.withColumn("fallback", self._fallback(method))
         others, trees = concurrently(
             audience.sparkSession,
-            lambda: materialize(self._bundles(evidence._replace(sources=small_sources))),
+            lambda: materialize(self._bundles(method, evidence._replace(sources=small_sources))),
             lambda: OfferTrees(method, with_fallback, offers, self._known, self.top_n),
         )
         single = {"shelf": self._shelf(), "movie_ids": F.array("movie_id")}
@@ -204,9 +207,13 @@ class Recommender:
         last_of_head = max(self._head, default=0)
         return F.expr(f"IF(movie_id <= {last_of_head}L, 0, int(pmod(xxhash64(movie_id), {self._n_shelves}))) AS shelf")
 
-    def _bundles(self, evidence: _Evidence) -> DataFrame:
+    def _bundles(self, method: str, evidence: _Evidence) -> DataFrame:
         """For each user, the movies that the user has rated and the movies with neighbour evidence."""
         sources, all_sources, offers, rated = evidence
+        if self._has_hubs(method):
+            # Counted among all sources, a hub's offers would be copied for followers who are not in this audience.
+            sources = all_sources = materialize(sources)
+            offers = materialize(lookup(offers, sources.select("neighbor_id").distinct(), "neighbor_id", "left_semi"))
         offered = many_to_many(sources, self._packed(offers), "neighbor_id", all_sources, offers)
         return union_all([offered.withColumn("kind", F.lit(_EVIDENCE)), rated.withColumn("kind", F.lit(_RATED))])
 
