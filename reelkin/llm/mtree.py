@@ -13,6 +13,8 @@ import numpy as np
 PAGE_SIZE = 128
 NO_PAGE = -1
 NO_SCORE = -(2**63) + 1
+# A score that 64 bits cannot hold counts as this, with its sign.
+OVERFLOW = 2**63 - 2
 
 # Distances are floats. The bounds are widened by this share, far beyond any rounding, so that they never cut a tie.
 _SLACK = 1e-6
@@ -47,6 +49,11 @@ def distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return _distances(squared_lengths(left), squared_lengths(right), left.astype(float) @ right.T.astype(float))
 
 
+def gap(far: np.ndarray, near: np.ndarray) -> np.ndarray:
+    """No more than the true difference of two rounded distances, however large they are."""
+    return far * (1 - _SLACK) - near * (1 + _SLACK)
+
+
 def score_bounds(query_squares: np.ndarray, least_distances: np.ndarray, longest: np.ndarray) -> np.ndarray:
     """What a query (row) can score at most below an entry (column), where nothing is nearer than the given distance."""
     return ((query_squares[:, None] + longest) * (1 + _SLACK) - np.maximum(least_distances, 0) ** 2) / 2
@@ -82,9 +89,7 @@ def best_first(tree: MTree, query_ids: np.ndarray, queries: np.ndarray, floors:
     promising first, with those queries and their distances to the page's routing vector.
     """
     query_squares, squares = squared_lengths(queries), squared_lengths(tree.vector)
-    # Doubles multiply much faster than integers, and are exact as long as no sum reaches 2 ** 53.
-    exact = np.float64 if query_squares.max() * squares.max() < 2.0**104 else np.int64
-    queries, vectors = queries.astype(exact), tree.vector.astype(exact)
+    queries, vectors = queries.astype(float), tree.vector.astype(float)
     best = _Best(floors, k)
     everyone = np.arange(len(queries))
     heap, n_products = [(0.0, 0, everyone, np.zeros(len(queries)), np.full(len(queries), np.inf))], 0
@@ -94,7 +99,8 @@ def best_first(tree: MTree, query_ids: np.ndarray, queries: np.ndarray, floors:
         asking, to_parent = asking[hopeful], to_parent[hopeful]
         entries = np.arange(*np.searchsorted(tree.page, [page, page + 1]))
         # The stored parent distances rule out entries by the triangle inequality, before any product is taken.
-        least = np.abs(to_parent[:, None] - tree.parent_distance[entries]) - tree.radius[entries]
+        ends = to_parent[:, None], tree.parent_distance[entries]
+        least = np.maximum(gap(ends[0], ends[1] + tree.radius[entries]), gap(ends[1], ends[0] + tree.radius[entries]))
         needed = score_bounds(query_squares[asking], least, tree.longest[entries]) >= best.floors[asking, None]
         asking, entries = asking[needed.any(axis=1)], entries[needed.any(axis=0)]
         if not len(asking):
@@ -103,10 +109,15 @@ def best_first(tree: MTree, query_ids: np.ndarray, queries: np.ndarray, floors:
         n_products += products.size
         if tree.child[entries[0]] == NO_PAGE:
             is_own = query_ids[asking, None] == tree.vec_id[entries]
-            best.offer(asking, tree.vec_id[entries], np.where(is_own, NO_SCORE, products.astype(np.int64)))
+            # Doubles are exact as long as no sum reaches 2 ** 53. Other pairs are multiplied again as integers.
+            is_exact = np.sqrt(query_squares[asking, None]) * np.sqrt(squares[entries]) < 2.0**52
+            scores = np.where(is_exact, products, 0).astype(np.int64)
+            for row, column in zip(*np.nonzero(~is_exact), strict=True):
+                scores[row, column] = _integer_product(queries[asking[row]], vectors[entries[column]])
+            best.offer(asking, tree.vec_id[entries], np.where(is_own, NO_SCORE, scores))
             continue
         apart = _distances(query_squares[asking], squares[entries], products)
-        bounds = score_bounds(query_squares[asking], apart - tree.radius[entries], tree.longest[entries])
+        bounds = score_bounds(query_squares[asking], gap(apart, tree.radius[entries]), tree.longest[entries])
         for child, to_child, bound in zip(tree.child[entries], apart.T, bounds.T, strict=True):
             hopeful = bound >= best.floors[asking]
             if hopeful.any():
@@ -114,6 +125,10 @@ def best_first(tree: MTree, query_ids: np.ndarray, queries: np.ndarray, floors:
     return Matches(best.vec_ids, best.scores, n_products)
 
 
+def _integer_product(left: np.ndarray, right: np.ndarray) -> int:
+    return max(-OVERFLOW, min(sum(int(a) * int(b) for a, b in zip(left, right, strict=True)), OVERFLOW))
+
+
 def _distances(left_squares: np.ndarray, right_squares: np.ndarray, products: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(left_squares[:, None] + right_squares - 2.0 * products, 0))
 

@@ -19,7 +19,17 @@ from pyspark.sql import functions as F
 from reelkin.functions.matrices import flat_values, from_matrix, list_sizes
 from reelkin.llm.arrays import members_of
 from reelkin.llm.batches import Columns, map_batches, map_groups
-from reelkin.llm.mtree import NO_SCORE, MTree, best_first, bulk_load, distances, score_bounds, squared_lengths
+from reelkin.llm.mtree import (
+    NO_SCORE,
+    OVERFLOW,
+    MTree,
+    best_first,
+    bulk_load,
+    distances,
+    gap,
+    score_bounds,
+    squared_lengths,
+)
 from reelkin.operators.ranking import top_k
 from reelkin.sources.scratch import materialize
 
@@ -32,7 +42,10 @@ QUERIES_PER_BLOCK = 2048
 
 _ROWS_PER_STEP = 256
 _TREES_PER_REGION = 2**32
-_ENTRY = "page long, child long, vec_id long, vector array<int>, parent_distance double, radius double, longest double"
+# Far above all single-precision numbers; beyond it, squared distances would overflow.
+_LARGEST_COMPONENT = 1e140
+_ENTRY = """page long, child long, vec_id long, vector array<double>,
+    parent_distance double, radius double, longest double"""
 
 
 class RootPage(NamedTuple):
@@ -52,14 +65,17 @@ class VectorIndex(NamedTuple):
 
 
 def quantized(embeddings: DataFrame, scale: int = SCALE) -> DataFrame:
-    """`vec_id` and the integer `vector` of floor(scale * x) for each x of `embedding`.
+    """`vec_id` and the `vector` of the whole numbers floor(scale * x) for each x of `embedding`; no other columns.
 
-    A row takes no part if its id or its embedding is null, if a component is null or not finite, or if the vector is
-    too long for its inner products to fit in 64 bits. Of the rows that share an id, the greatest vector counts.
+    A row takes no part if its id or its embedding is null, or if a component is null or not finite. All others do,
+    however long; a double-precision component beyond 1e140 is an error. Of the rows that share an id, the greatest
+    vector counts.
     """
-    scaled = embeddings.selectExpr("bigint(vec_id) AS vec_id", f"transform(embedding, x -> {scale} * double(x)) AS xs")
-    valid = scaled.where(f"vec_id IS NOT NULL AND aggregate(xs, 0D, (total, x) -> total + x * x) < {2**61}")
-    return valid.groupBy("vec_id").agg(F.expr("max(transform(xs, x -> int(floor(x)))) AS vector"))
+    valid = embeddings.where("vec_id IS NOT NULL AND forall(embedding, x -> abs(double(x)) < double('inf'))")
+    floor = f"""CASE WHEN abs(x) < {2**52} THEN double(floor(x)) WHEN abs(x) <= {_LARGEST_COMPONENT} THEN x
+                     ELSE raise_error('an embedding is too long to be measured') END"""
+    vector = f"transform(transform(embedding, x -> {scale} * double(x)), x -> {floor})"
+    return valid.groupBy(F.expr("bigint(vec_id) AS vec_id")).agg(F.expr(f"max({vector}) AS vector"))
 
 
 def build_index(vectors: DataFrame, n_regions: int | None = None, max_tree_size: int = MAX_TREE_SIZE) -> VectorIndex:
@@ -70,14 +86,14 @@ def build_index(vectors: DataFrame, n_regions: int | None = None, max_tree_size:
     n_vectors, width = vectors.agg(F.count("*"), F.expr("greatest(1, max(size(vector)))")).first()
     n_regions = min(n_regions or math.isqrt(n_vectors) // 2 + 1, MAX_REGIONS)
     sample = vectors.orderBy(F.xxhash64("vec_id")).limit(n_regions).toArrow()["vector"]
-    routers = np.unique(_matrix(sample, width), axis=0) if n_vectors else np.zeros((1, width), np.int64)
+    routers = np.unique(_matrix(sample, width), axis=0) if n_vectors else np.zeros((1, width))
 
     def route(batch: pa.RecordBatch) -> Iterator[Columns]:
         for rows, matrix in _steps(batch, width):
             apart = distances(matrix, routers)
             yield [*rows.columns, apart.argmin(axis=1), apart.min(axis=1), squared_lengths(matrix)]
 
-    schema = "vec_id long, vector array<int>, region long, distance double, square double"
+    schema = "vec_id long, vector array<double>, region long, distance double, square double"
     routed = materialize(map_batches(vectors.select("vec_id", "vector"), route, schema))
     sizes, radius, longest = measures = np.zeros((3, len(routers)))
     for region, *row in routed.groupBy("region").agg(F.count("*"), F.max("distance"), F.max("square")).collect():
@@ -99,7 +115,8 @@ def build_index(vectors: DataFrame, n_regions: int | None = None, max_tree_size:
 def search(index: VectorIndex, queries: DataFrame, k: int = TOP_K, block_size: int = QUERIES_PER_BLOCK) -> DataFrame:
     """`query_id`, `rank` from 1, `vec_id` and `score` of the `k` best matches of each of the `quantized` queries.
 
-    A query never matches its own id, ties go to the smaller id, and a query gets fewer rows only if there are no more.
+    A query never matches its own id, ties go to the smaller id, and a query gets fewer rows only if there are no more:
+    none from an empty index. The search fails if one of the scores that it would return overflows 64 bits.
     """
     queries = queries.selectExpr("vec_id AS query_id", "vector")
     first_visits = _visits(index.root, queries.withColumn("floor", F.lit(NO_SCORE)), first=True)
@@ -107,7 +124,8 @@ def search(index: VectorIndex, queries: DataFrame, k: int = TOP_K, block_size: i
     floors = nearby.groupBy("query_id").agg(F.expr(f"IF(count(*) = {k}, min(score), NULL) AS floor"))
     informed = queries.join(floors, "query_id", "left").withColumn("floor", F.coalesce("floor", F.lit(NO_SCORE)))
     found = nearby.union(_searched(index, _visits(index.root, informed, first=False), k, block_size))
-    return top_k(found, ["query_id"], "score DESC, vec_id", k).select("query_id", "rank", "vec_id", "score")
+    score = f"IF(abs(score) < {OVERFLOW}, score, raise_error(concat('a score overflows for id ', query_id))) score"
+    return top_k(found, ["query_id"], "score DESC, vec_id", k).selectExpr("query_id", "rank", "vec_id", score)
 
 
 def _visits(root: RootPage, queries: DataFrame, first: bool) -> DataFrame:
@@ -116,7 +134,7 @@ def _visits(root: RootPage, queries: DataFrame, first: bool) -> DataFrame:
     def plan(batch: pa.RecordBatch) -> Iterator[Columns]:
         for rows, matrix in _steps(batch, root.vector.shape[1]):
             apart = np.where(root.n_trees > 0, distances(matrix, root.vector), np.inf)
-            bounds = score_bounds(squared_lengths(matrix), apart - root.radius, root.longest)
+            bounds = score_bounds(squared_lengths(matrix), gap(apart, root.radius), root.longest)
             is_nearest = apart.argmin(axis=1)[:, None] == np.arange(len(root.vector))
             query, region = np.nonzero(is_nearest if first else bounds >= rows["floor"].to_numpy()[:, None])
             visit, part = members_of(root.n_trees[region])
@@ -127,7 +145,7 @@ def _visits(root: RootPage, queries: DataFrame, first: bool) -> DataFrame:
             yield [rows["query_id"], rows["vector"], rows["floor"], trees]
 
     drawn = queries.withColumn("draw", F.xxhash64("query_id"))
-    return materialize(map_batches(drawn, plan, "query_id long, vector array<int>, floor long, trees array<long>"))
+    return materialize(map_batches(drawn, plan, "query_id long, vector array<double>, floor long, trees array<long>"))
 
 
 def _searched(index: VectorIndex, visits: DataFrame, k: int, block_size: int) -> DataFrame:
@@ -175,6 +193,6 @@ def _steps(batch: pa.RecordBatch, width: int) -> Iterator[tuple[pa.RecordBatch,
 def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """The vectors as rows of `width` components. What a query has beyond that meets only zeros, and is dropped."""
     row, place = members_of(list_sizes(vectors))
-    matrix = np.zeros((len(vectors), width), np.int64)
+    matrix = np.zeros((len(vectors), width))
     matrix[row[place < width], place[place < width]] = flat_values(vectors)[place < width]
     return matrix

@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from reelkin.llm import queries
 from reelkin.llm.mtree import NO_PAGE, NO_SCORE, best_first, bulk_load
@@ -63,13 +64,29 @@ def test_many_regions_subtrees_and_blocks_with_a_crowd_of_equal_vectors(spark, a
 
 
 def test_odd_vectors(spark):
-    unusable = [(1, None), (2, [1.0, None]), (3, [math.nan]), (4, [math.inf, 0.0]), (5, [1e30]), (None, [1.0])]
+    unusable = [(1, None), (2, [1.0, None]), (3, [math.nan]), (4, [math.inf, 0.0]), (None, [1.0])]
     usable = [(0, [1.0, -0.0001]), (0, [1.0, -0.0001]), (6, []), (7, [1.0]), (7, [0.5]), (8, [1.0, 1.0, 9.0])]
     vectors = vectors_of(spark, unusable + usable)
     found = search(build_index(vectors), vectors.where("vec_id < 6"))
     assert_same_rows(found, [(0, 1, 7, 1024 * 1024), (0, 2, 8, 1024 * 1023), (0, 3, 6, 0)])
 
 
+def test_every_finite_vector_takes_part_and_only_a_returned_score_can_overflow(spark):
+    vectors = vectors_of(spark, [(0, [1.0]), (1, [1.5e6]), (2, [2.0, 3e38]), (3, [-1e30]), (4, [1.0, 0.0, 1.0])])
+    index, one = build_index(vectors), vectors.where("vec_id = 0")
+    assert_same_rows(search(index, one, k=3), [(0, 1, 1, 1_500_000 * 2**20), (0, 2, 2, 2**21), (0, 3, 4, 2**20)])
+    with pytest.raises(SparkRuntimeException, match="overflows"):
+        search(index, one, k=4).collect()
+
+
+def test_huge_routing_vectors_hide_no_small_ones():
+    matrix, ids = np.floor(1024 * clustered(400)), np.arange(400)
+    matrix[:, 0] = np.where(ids < 60, 0, np.floor(1e18 * (1 + ids % 7)))
+    found = best_first(bulk_load(ids, matrix, page_size=64), ids[:60], matrix[:60], np.full(60, NO_SCORE), 5)
+    expected = [row[2:] for row in brute_force(ids, matrix[:, 1:].astype(np.int64), range(60), 5)]
+    assert list(zip(found.vec_ids.ravel(), found.scores.ravel())) == expected
+
+
 def test_an_empty_index(spark):
     assert search(build_index(vectors_of(spark, [])), vectors_of(spark, [(0, [1.0])])).collect() == []
 
