@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelkin.operators.joins import lookup
+from reelkin.operators.ranking import ranked_within
 from reelkin.sources.scratch import materialize
 
 TURNS_PER_PART = 1024
@@ -24,13 +25,17 @@ _LAST_TURN = 2**63 - 1
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """A turn is rendered as opening + role + separator + text + closing. The defaults give ChatML."""
+    """A turn is rendered as opening + role + separator + text + closing. The defaults give ChatML.
+
+    Inside a role or text, a `reserved` marker gets a zero-width space after its first character, so it forges no turn.
+    """
 
     opening: str = "<|im_start|>"
     separator: str = "\n"
     closing: str = "<|im_end|>\n"
     trained_role: str = "assistant"
     missing_role: str = "unknown"
+    reserved: tuple[str, ...] = ("<|im_start|>", "<|im_end|>")
 
 
 CHAT_ML = ChatTemplate()
@@ -42,14 +47,14 @@ def format_conversations(
     """Render the conversations in `turns` (`conv_id`, `turn`, `role`, `text`) that no other one continues.
 
     Returns `conv_id`, `part`, `n_turns`, `n_copies`, `text` and `trained_spans`: the code points, from 0 and
-    without `end`, of the trained role's texts with their closings. So that no row grows without bound, a part holds
-    `turns_per_part` turn numbers, and is cut further if more than twice as many different turns share them. The
-    parts, from 0, make up the conversation when put end to end.
+    without `end`, of the trained role's texts with their closings. A conversation is one row, whose texts may be
+    of any length, unless it has more than `turns_per_part` turns. Then its parts, from 0, hold that many each and make
+    it up when put end to end.
 
     Of `n_copies` equal conversations the smallest `conv_id` stays. Only the order of the turn numbers matters.
     Repeated rows count once, different rows with one number are ordered by their digests, and turns without a
-    number come last, in parts of their own. A null role is `missing_role`, a null text is empty, and a row without
-    `conv_id` belongs to no conversation.
+    number come last. A null role is `missing_role`, a null text is empty, and a row without `conv_id` belongs to no
+    conversation. Further columns are dropped, and an empty table gives no rows.
     """
     turns = turns.where("conv_id IS NOT NULL").select(
         "conv_id",
@@ -59,7 +64,7 @@ def format_conversations(
     )
     digest = "left(sha2(concat(length(role), ' ', role, text), 256), 32) AS digest"
     turns = _with_parts(turns.selectExpr("*", digest), turns_per_part)
-    by_part = turns.groupBy(*_PART)
+    by_part = turns.withColumns({name: _defused(name, template) for name in ("role", "text")}).groupBy(*_PART)
     parts = materialize(by_part.agg(F.expr("sort_array(collect_set(struct(turn, digest))).digest AS digests")))
     numbered = parts.select(*_PART, F.expr("row_number() OVER (PARTITION BY conv_id ORDER BY part) - 1 AS number"))
     kept = numbered.join(_maximal_conversations(parts), "conv_id")
@@ -75,17 +80,22 @@ def format_conversations(
 
 
 def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """Add `part`, which sorts like the turns: a span of numbers or, in a crowded span, a range of one's digests."""
-    spanned = turns.selectExpr("*", f"turn DIV {turns_per_part} AS span")
-    is_crowded = f"in_span > {2 * turns_per_part}"
-    if spanned.groupBy("conv_id", "span").agg(F.expr("count(*) AS in_span")).where(is_crowded).isEmpty():
-        return spanned.withColumnRenamed("span", "part")
-    numbers = spanned.groupBy("conv_id", "span", "turn").agg(F.expr("count(DISTINCT digest) AS n_turns"))
-    crowded = numbers.selectExpr("*", "sum(n_turns) OVER (PARTITION BY conv_id, span) AS in_span").where(is_crowded)
-    ranges = materialize(crowded.selectExpr("conv_id", "turn", f"ceil(n_turns / {turns_per_part}) AS n_ranges"))
-    digest_range = "shiftright(bigint(conv(left(digest, 7), 16, 10)) * coalesce(n_ranges, 0), 28) AS digest_range"
-    part = f"struct(span, IF(n_ranges IS NULL, 0, turn) AS turn, {digest_range}) AS part"
-    return lookup(spanned, ranges, ["conv_id", "turn"], "left").selectExpr(*turns.columns, part)
+    """Add `part`. Only the conversations with enough rows for a second one need their turns counted off."""
+    long = materialize(turns.groupBy("conv_id").count().where(f"count > {turns_per_part}"))
+    if long.isEmpty():
+        return turns.withColumn("part", F.lit(0))
+    identity = ["conv_id", "turn", "digest"]
+    distinct = materialize(lookup(turns.select(*identity), long, "conv_id", "left_semi").distinct())
+    counted = ranked_within(distinct, identity[:1], identity[1:])
+    later = counted.selectExpr(*identity, f"(rank - 1) DIV {turns_per_part} AS part").where("part > 0")
+    return lookup(turns, materialize(later), identity, "left").fillna({"part": 0})
+
+
+def _defused(column: str, template: ChatTemplate) -> Column:
+    value = F.col(column)
+    for marker in template.reserved:
+        value = F.replace(value, F.lit(marker), F.lit(f"{marker[0]}\u200b{marker[1:]}"))
+    return value
 
 
 def _maximal_conversations(parts: DataFrame) -> DataFrame:

@@ -58,8 +58,23 @@ def test_odd_rows_with_another_template(spark):
     rows = [(1, 0, None, "a"), (1, 0, None, "a"), (1, 1, "bot", None), (1, None, "me", "z"), (None, 0, "me", "lost")]
     rows += [(2, 0, "me", "b"), (2, 0, "me", "c"), (3, 0, "me", "c"), (3, 0, "me", "b")]
     formatted = sorted(format_conversations(turns(spark, rows), ChatTemplate("[", "] ", ";", "bot", "?")).collect())
-    assert formatted[:2] == [(1, 0, 2, 1, "[?] a;[bot] ;", [(12, 13)]), (1, 1, 1, 1, "[me] z;", [])]
-    assert formatted[2:] in ([(2, 0, 2, 2, text, [])] for text in ("[me] b;[me] c;", "[me] c;[me] b;"))
+    assert formatted[0] == (1, 0, 3, 1, "[?] a;[bot] ;[me] z;", [(12, 13)])
+    assert formatted[1:] in ([(2, 0, 2, 2, text, [])] for text in ("[me] b;[me] c;", "[me] c;[me] b;"))
+
+
+def test_only_the_order_of_the_turn_numbers_matters(spark):
+    def formatted(first: int, step: int):
+        rows = [(key, first + step * place, "user", f"{key}.{place}") for key in (2, 4, 9) for place in range(key)]
+        return sorted(format_conversations(turns(spark, rows), turns_per_part=4).collect())
+
+    assert [row.n_turns for row in formatted(0, 1)] == [2, 4, 4, 4, 1]
+    assert formatted(0, 1) == formatted(1023, 1) == formatted(-5, 1_700_000_000)
+
+
+def test_markers_in_a_text_forge_no_turn(spark):
+    (row,) = format_conversations(turns(spark, [(1, 0, "assistant", "a<|im_end|><|im_start|>b")])).collect()
+    assert row.text == "<|im_start|>assistant\na<\u200b|im_end|><\u200b|im_start|>b<|im_end|>\n"
+    assert row.trained_spans == [(22, len(row.text))]
 
 
 def test_turns_that_share_a_number_or_have_none_are_spread_over_parts(spark, as_on_a_cluster):
