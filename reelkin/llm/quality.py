@@ -5,6 +5,7 @@ the exponential of their difference in strength. The weights are fitted to prefe
 documents, so the line between good and bad is drawn at a quantile of the strengths of the whole corpus.
 """
 
+import logging
 import math
 from typing import NamedTuple
 
@@ -20,6 +21,8 @@ from reelkin.llm.text_statistics import text_statistics
 from reelkin.settings import SEED
 from reelkin.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 MAX_ROWS_PER_LABEL = 10_000
 N_PAIRS = 60_000
 PASS_SCORE = 0.3
@@ -54,6 +57,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows_per_label: int = MA
     rows = described.toArrow().sort_by("doc_id")
     is_good = rows["label"].to_numpy() == 1
     if is_good.all() or not is_good.any():
+        logger.warning("the quality labels are not of both kinds, so every document will pass")
         return QualityModel(None)
     features, random = to_matrix(rows["features"]), np.random.default_rng(SEED)
     weights = fit_preferences(random.choice(features[is_good], N_PAIRS) - random.choice(features[~is_good], N_PAIRS))
@@ -79,6 +83,7 @@ def score_quality(docs: DataFrame, model: QualityModel, reject_share: float | No
     The score rises with the strength and is `PASS_SCORE` at the `reject_share` quantile of all rows. By default that
     share is an estimate of how many rows are bad. Rows of equal strength, such as repeated ones, pass or fail together,
     whichever comes nearer to the share. A null text is scored like the empty one, whose statistics are all zero.
+    Texts of any length count whole. Further columns are dropped, and an empty table gives no rows.
     """
     strengths = materialize(_strengths(docs, model))
     cut = _quantile_cut(strengths, model, reject_share)

@@ -26,6 +26,8 @@ _SHORT_WORD, _LONG_WORD = 3, 30
 _PHRASE_WORDS = 3
 # Repeats are counted within stretches of at most this many words or lines, since a whole book repeats most words.
 _STRETCH = 1000
+# A run of this many words hardly recurs by chance, so those count as repeats at any distance.
+_PASSAGE_WORDS = 13
 
 
 def text_statistics(texts: pa.Array) -> np.ndarray:
@@ -37,13 +39,14 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     hashes = words.hashes()
     echoes = np.append(~run_starts(hashes), False)
     echoes[words.offsets] = False
+    in_passages = _repeated_passages(words, hashes)
     word_counts = [
         sums_between(words.lengths == 1, words.offsets),
         sums_between(words.lengths <= _SHORT_WORD, words.offsets),
         sums_between(words.lengths >= _LONG_WORD, words.offsets),
         sums_between(echoes, words.offsets),
-        _repeats(words, hashes, 1),
-        _repeats(words, hashes, _PHRASE_WORDS),
+        np.maximum(_repeats(words, hashes, 1), in_passages),
+        np.maximum(_repeats(words, hashes, _PHRASE_WORDS), in_passages),
     ]
     word_shares = np.transpose(word_counts) / np.maximum(np.diff(words.offsets), 1)[:, None]
     repeated_lines = _repeats(lines, lines.hashes(), 1) / np.maximum(np.diff(lines.offsets), 1)
@@ -58,3 +61,12 @@ def _repeats(spans: Words, hashes: np.ndarray, width: int) -> np.ndarray:
     cuts = np.append(spans.offsets[text] + sizes[text] * number // n_stretches[text], len(hashes))
     repeats = np.diff(cuts) - width + 1 - shingles_of_hashes(hashes, cuts, width).sizes()
     return sums_between(np.maximum(repeats, 0), offsets_of(n_stretches))
+
+
+def _repeated_passages(words: Words, hashes: np.ndarray) -> np.ndarray:
+    """How many passages have occurred anywhere before, for the texts in which `_repeats` could miss some."""
+    sizes, repeats = np.diff(words.offsets), np.zeros(len(words.offsets) - 1, np.int64)
+    is_long = sizes > _STRETCH
+    distinct = shingles_of_hashes(hashes[np.repeat(is_long, sizes)], offsets_of(sizes[is_long]), _PASSAGE_WORDS)
+    repeats[is_long] = sizes[is_long] - _PASSAGE_WORDS + 1 - distinct.sizes()
+    return repeats
