@@ -4,6 +4,9 @@ The search fills one bin at a time around the largest item left, and branches on
 Best-fit decreasing supplies the incumbents, and a branch ends as soon as its waste rules out a better solution.
 Items of one length are interchangeable, so a filling may be used for many bins at once, and the cost of the search
 depends on the capacity but not on the number of items.
+
+A depth-first search hardly gets back to its first choices. So where it ends well above the lower bound, it is run again
+below the fillings and counts that the cutting-stock relaxation suggests.
 """
 
 from bisect import bisect_left, insort
@@ -12,7 +15,11 @@ from typing import NamedTuple
 
 import numpy as np
 
+from reelkin.llm.cutting_stock import relaxed_packing
+
 MAX_STEPS = 6000
+# A packing within this share of the lower bound is not searched for a second time.
+CLOSE_ENOUGH = 0.004
 
 _LEVELS_PER_INCUMBENT = 16
 
@@ -36,7 +43,16 @@ def pack_lengths(counts: Mapping[int, int], capacity: int, max_steps: int = MAX_
     """
     if any(not 0 < length <= capacity for length in counts):
         raise ValueError(f"every length must be between 1 and {capacity}")
-    return _Search(np.array([counts.get(length, 0) for length in range(capacity + 1)]), max_steps).run()
+    left = np.array([counts.get(length, 0) for length in range(capacity + 1)])
+    found = _Search(left.copy(), max_steps).run()
+    if bins_used(found) <= (1 + CLOSE_ENOUGH) * lower_bound(left):
+        return found
+    suggested = []
+    for filling, amount in relaxed_packing(left, max_steps):
+        if n_bins := min(int(amount), *(int(left[length]) // copies for length, copies in filling.items())):
+            suggested.append(Pattern(tuple(sorted(filling.items(), reverse=True)), n_bins))
+            left[list(filling)] -= n_bins * np.array(list(filling.values()))
+    return min(found, suggested + _Search(left, max_steps).run(), key=bins_used)
 
 
 def best_fit_decreasing(counts: np.ndarray) -> list[Pattern]:

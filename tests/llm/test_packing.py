@@ -62,6 +62,13 @@ def packed_counts(patterns, capacity):
     return sum((Counter({length: copies * n}) for filling, n in patterns for length, copies in filling), Counter())
 
 
+def test_pieces_of_a_quarter_to_a_half_go_in_threes_where_they_can():
+    counts = Counter(np.random.default_rng(0).integers(257, 512, 100_000).tolist())
+    patterns = pack_lengths(counts, 1024)
+    assert packed_counts(patterns, 1024) == counts
+    assert bins_used(patterns) <= 39_000
+
+
 def test_the_search_finds_the_optimum_where_best_fit_does_not():
     draw, n_improved = random.Random(0), 0
     for _ in range(250):
