@@ -7,6 +7,7 @@ places where a match certainly begins. The pattern then sees only the fragments
 import base64
 import os
 import string
+import sys
 from collections.abc import Callable
 from functools import cached_property
 from pathlib import Path
@@ -15,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+from tokenizers import Regex, normalizers
 
 from reelkin.errors import ConfigurationError
 from reelkin.llm.arrays import WHITE_SPACE, byte_set, cut_bytes, flat_bytes, hash_spans
@@ -22,6 +24,21 @@ from reelkin.llm.arrays import WHITE_SPACE, byte_set, cut_bytes, flat_bytes, has
 # The split pattern of the public byte-level BPE vocabularies.
 SPLIT_PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
+
+def _known_class(name: str) -> str:
+    """A Unicode class without the characters that are newer than the tokenizer libraries' own tables."""
+    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    members = "".join(regex.findall(rf"\p{{{name}}}+", everything))
+    newer = set(map(ord, normalizers.Replace(Regex(rf"\p{{{name}}}+"), "").normalize_str(members)))
+    firsts, lasts = (sorted(code for code in newer if code + step not in newer) for step in (-1, 1))
+    ranges = "".join(f"{chr(first)}-{chr(last)}" for first, last in zip(firsts, lasts, strict=True))
+    return rf"[\p{{{name}}}--[{ranges}]]" if newer else rf"\p{{{name}}}"
+
+
+_PINNED_PATTERN = regex.compile(
+    SPLIT_PATTERN.pattern.replace(r"\p{L}", _known_class("L")).replace(r"\p{N}", _known_class("N")), regex.VERSION1
+)
+
 MAX_REMEMBERED = 2**19
 MAX_REMEMBERED_BYTES = 16 * 2**20
 
@@ -61,7 +78,8 @@ def pretokens_of(fragments: pa.Array) -> tuple[list[bytes], np.ndarray]:
     matches: list[str] = []
     offsets = [0]
     for fragment in fragments.to_numpy(zero_copy_only=False):
-        matches += SPLIT_PATTERN.findall(fragment.decode(errors="surrogateescape"))
+        pattern = SPLIT_PATTERN if fragment.isascii() else _PINNED_PATTERN
+        matches += pattern.findall(fragment.decode(errors="surrogateescape"))
         offsets.append(len(matches))
     return [match.encode(errors="surrogateescape") for match in matches], np.array(offsets)
 

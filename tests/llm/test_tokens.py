@@ -3,6 +3,8 @@
 import hashlib
 import math
 import random
+import sys
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from tokenizers.models import Unigram
+from tokenizers.pre_tokenizers import ByteLevel
 
 from reelkin.llm import batches, bpe, pretokens, queries, token_counts
 from reelkin.llm.arrays import as_bytes, joined
@@ -42,6 +45,16 @@ def test_fragments_hold_the_same_pretokens_as_whole_texts(texts):
         assert [pretoken.decode() for pretoken in found[start:end]] == SPLIT_PATTERN.findall(text)
 
 
+def test_every_code_point_is_split_as_both_libraries_split_it(ranks):
+    # Only after a letter, a number or white space does the apostrophe begin a pre-token.
+    probes = [f"1{chr(code)}'s" for code in range(sys.maxunicode + 1) if not 0xD800 <= code < 0xE000]
+    encoder, splitter = library_encoder(ranks), ByteLevel(add_prefix_space=False)
+    for text in map("".join, batched(probes, 4096)):
+        found, _ = pretokens_of(fragments_of(byte_strings([text]))[0])
+        assert list(map(len, found)) == [len(spelled) for spelled, _ in splitter.pre_tokenize_str(text)]
+        assert found.count(b"'s") == encoder.encode_ordinary(text).count(ranks[b"'s"])
+
+
 def test_a_full_memo_forgets_but_stays_right(monkeypatch):
     monkeypatch.setattr(pretokens, "MAX_REMEMBERED", 4)
     computed = []
