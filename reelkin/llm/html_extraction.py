@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reelkin.llm.arrays import as_bytes
 from reelkin.llm.batches import Columns, map_batches, map_texts
-from reelkin.llm.markup import HEADLINE, INLINE, LINK, PLAIN, ZONES, Token, blocks_of, tokens_of
+from reelkin.llm.markup import HEADLINE, INLINE, LINK, PLAIN, WRAPPED, ZONES, Token, blocks_of, tokens_of
 
 MAX_LABELLED_PAGES = 2000
 
@@ -32,6 +32,7 @@ _PRIOR_OF_ELEMENT = {
 }
 _PRIOR_SHARES = {
     PLAIN: 0.9,
+    WRAPPED: 0.8,
     HEADLINE: 0.9,
     LINK: 0.3,
     **dict.fromkeys(ZONES, 0.001),
@@ -91,6 +92,7 @@ def extract_main_text(pages: DataFrame, shares: Mapping[str, float]) -> DataFram
     Character references are decoded and white space is collapsed. An advert or other zone inside the best stretch is
     left out, unless the labelled pages mostly count that zone as main text. Of equally good stretches the first
     wins. A null or empty page, or one without main text, gives the empty text; an earlier `text` is replaced.
+    All other columns and repeated rows are kept, and an empty table gives no rows.
     """
 
     def extract(pages: pa.Array) -> Columns:

@@ -24,16 +24,21 @@ ZONES = {
     "notice": ("dialog", "notice cookie cookies consent newsletter subscribe popup modal dialog alert"),
     "advert": ("", "ad ads advert advertisement adsbygoogle promo sponsor sponsored"),
     "form": ("form button select label", "search login signup"),
-    "comments": ("", "comment comments replies"),
+    "comments": ("", "comment comments commentlist replies"),
 }
-# What text outside these zones is called.
-PLAIN, LINK, HEADLINE = "text", "link", "headline"
+# What text outside these zones is called. Wrapped text lies in what is named like a zone but holds the page's content.
+PLAIN, LINK, HEADLINE, WRAPPED = "text", "link", "headline", "wrapped"
 
 _ZONE_OF_ELEMENT = {name: zone for zone, (names, _) in ZONES.items() for name in names.split()}
 _ZONE_OF_HINT = {hint: zone for zone, (_, hints) in ZONES.items() for hint in hints.split()}
 # Zones that often wrap a whole page, or are left open by mistake. An article inside them starts afresh.
 _WRAPPERS = {"menu", "header", "form"}
 _ARTICLES = {"article", "main"}
+# Zones whose words also name the boxes of a layout, and the elements that such a box may be.
+_LAYOUT_ZONES, _BOXES = {*_WRAPPERS, "sidebar"}, {"div", "section", "form", "table", "td"}
+_LEAST_WRAPPED_CHARS = 80
+# The id of these elements is usually made of the words of a heading, to link to it.
+_ANCHORED = set("section h1 h2 h3 h4 h5 h6 a span".split())
 
 # No part of this pattern backtracks, and whatever is left open runs to the end of the page.
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
@@ -47,6 +52,7 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S++)))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_WORD_BREAK = re.compile("[-_]|(?<=[a-z])(?=[A-Z])")
 _DESCRIBES_LAYOUT = ("has-", "no-", "with-", "tag-", "category-")
 
 
@@ -64,19 +70,29 @@ class _Element(NamedTuple):
     zone: str | None = None
     hidden: bool = False
     block_name: str = ""
+    is_wrapped: bool = False
+    is_aside: bool = False
+
+
+class _Start(NamedTuple):
+    """How much had been read when an element began. `box` numbers those that are named like a zone of the layout."""
+
+    box: int | None = None
+    n_tokens: int = 0
+    n_texts: int = 0
+    prose: int = 0
+    article_prose: int = 0
 
 
 def tokens_of(page: str) -> list[Token]:
-    """The visible tokens in page order. Of a zone's tags only the outermost are listed, under the zone's name."""
-    reader = _Reader()
-    for text, _, slash, name, attributes in _TOKEN.findall(page):
-        if text:
-            reader.text(html.unescape(text))
-        elif slash:
-            reader.end_tag(name.lower())
-        elif name:
-            reader.start_tag(name.lower(), attributes.lower())
-    return reader.tokens
+    """The visible tokens in page order. Of a zone's tags only the outermost are listed, under the zone's name.
+
+    Elements without any text leave no tags. A box that is named like a zone but holds most of the article, or nearly
+    all the prose of a page that marks none, is no zone.
+    """
+    reader = _Reader(page, wrappers=set())
+    wrappers = reader.wrapping_boxes()
+    return (_Reader(page, wrappers) if wrappers else reader).tokens
 
 
 def blocks_of(tokens: list[Token]) -> dict[int, str]:
@@ -89,15 +105,37 @@ def blocks_of(tokens: list[Token]) -> dict[int, str]:
 
 
 class _Reader:
-    def __init__(self) -> None:
+    def __init__(self, page: str, wrappers: set[int]):
         self.tokens: list[Token] = []
-        self._open = [_Element()]
+        self._open, self._starts = [_Element()], [_Start()]
         self._n_open: Counter[str] = Counter()
-        self._block = 0
+        self._wrappers, self._boxes = wrappers, []
+        self._block = self._n_texts = self._prose = self._article_prose = 0
+        for text, _, slash, name, attributes in _TOKEN.findall(page):
+            if text:
+                self.text(html.unescape(text))
+            elif slash:
+                self.end_tag(name.lower())
+            elif name:
+                self.start_tag(name.lower(), attributes)
+        for start in self._starts:
+            self._measure(start)
+
+    def wrapping_boxes(self) -> set[int]:
+        if self._article_prose:
+            return {box for box, (_, of_article) in enumerate(self._boxes) if 2 * of_article > self._article_prose}
+        least = max(_LEAST_WRAPPED_CHARS, 0.9 * self._prose)
+        return {box for box, (prose, _) in enumerate(self._boxes) if prose >= least}
 
     def text(self, text: str) -> None:
-        is_headline = self._n_open["h1"] and self._n_open["article"]
-        self._add(self._open[-1].zone or (HEADLINE if is_headline else LINK if self._n_open["a"] else PLAIN), text)
+        element, n_open, n_chars = self._open[-1], self._n_open, len(text.strip())
+        plain = WRAPPED if element.is_wrapped else PLAIN
+        kind = HEADLINE if n_open["h1"] and n_open["article"] else LINK if n_open["a"] else plain
+        self._add(element.zone or kind, text)
+        self._n_texts += n_chars > 0
+        if not (element.is_aside or element.hidden or kind == LINK):
+            self._prose += n_chars
+            self._article_prose += n_chars * self.tokens[-1].in_article
 
     def start_tag(self, name: str, attributes: str) -> None:
         if name not in INLINE:
@@ -105,33 +143,47 @@ class _Reader:
             if (enclosing == "p" and name != "br") or (enclosing == name and name in _SELF_ENDING):
                 self.end_tag(enclosing)
             self._block += 1
-        element = self._element(name, attributes)
+        element, box = self._element(name, attributes)
+        start = _Start(box, len(self.tokens), self._n_texts, self._prose, self._article_prose)
         self._add_tag("", element)
         if name not in _VOID and not attributes.endswith(("\"/", "'/", " /")) and attributes != "/":
             self._open.append(element)
+            self._starts.append(start)
             self._n_open[name] += 1
 
     def end_tag(self, name: str) -> None:
         self._block += name not in INLINE
         while self._n_open[name]:
-            element = self._open.pop()
+            element, start = self._open.pop(), self._starts.pop()
             self._n_open[element.name] -= 1
-            self._add_tag("/", element)
+            self._measure(start)
+            if self._n_texts > start.n_texts:
+                self._add_tag("/", element)
+            else:
+                self.tokens[start.n_tokens :] = [token for token in self.tokens[start.n_tokens :] if token.text][:1]
             if element.name == name:
                 break
 
-    def _element(self, name: str, attributes: str) -> _Element:
-        parent = self._open[-1]
-        values = {key: "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
-        hidden = parent.hidden or "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
-        is_headline = name == "h1" and self._n_open["article"]
-        if name in _ARTICLES or is_headline:
-            zone = None if parent.zone in _WRAPPERS else parent.zone
-            if name == "article" and "comment" in values.get("class", "").split():
-                zone = "comments"
-        else:
-            zone = parent.zone or _ZONE_OF_ELEMENT.get(name) or (None if name in ("html", "body") else _hinted(values))
-        return _Element(name, zone, hidden, parent.block_name if name in INLINE else name)
+    def _measure(self, start: _Start) -> None:
+        if start.box is not None:
+            self._boxes[start.box] = (self._prose - start.prose, self._article_prose - start.article_prose)
+
+    def _element(self, name: str, attributes: str) -> tuple[_Element, int | None]:
+        parent, box = self._open[-1], None
+        values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
+        hidden = parent.hidden or "hidden" in values or bool(_INVISIBLE.search(values.get("style", "").lower()))
+        inherited, own = parent.zone, _ZONE_OF_ELEMENT.get(name)
+        if name in _ARTICLES or (name == "h1" and self._n_open["article"]):
+            inherited = None if inherited in _WRAPPERS else inherited
+            own = "comments" if name == "article" and "comment" in values.get("class", "").lower().split() else None
+        elif values and not own and name not in ("html", "body"):
+            own = _hinted(values, is_anchor=name in _ANCHORED and any(map(self._n_open.get, _ARTICLES)))
+        if own in _LAYOUT_ZONES and name in _BOXES:
+            box = len(self._boxes)
+            self._boxes.append((0, 0))
+        wraps, is_aside = box in self._wrappers, parent.is_aside or bool(own and box is None)
+        zone, block_name = inherited or (None if wraps else own), parent.block_name if name in INLINE else name
+        return _Element(name, zone, hidden, block_name, parent.is_wrapped or wraps, is_aside), box
 
     def _add_tag(self, slash: str, element: _Element) -> None:
         if not (self._open[-1].zone or element.hidden):
@@ -142,8 +194,12 @@ class _Reader:
             self.tokens.append(Token(kind, text, self._block, self._n_open["article"] + self._n_open["main"] > 0))
 
 
-def _hinted(attributes: dict[str, str]) -> str | None:
-    """The zone that the element's class, id or role names, if any."""
-    labels = " ".join(attributes.get(key, "") for key in ("role", "id", "class")).split()
-    words = (word for label in labels if not label.startswith(_DESCRIBES_LAYOUT) for word in re.split("[-_]", label))
-    return next((_ZONE_OF_HINT[word] for word in words if word in _ZONE_OF_HINT), None)
+def _hinted(attributes: dict[str, str], is_anchor: bool) -> str | None:
+    """The zone that the element's class, id or role names, if any. One word of an anchor's id names only comments."""
+    for key in ("role", "id", "class"):
+        for label in attributes.get(key, "").split():
+            words = [] if label.lower().startswith(_DESCRIBES_LAYOUT) else _WORD_BREAK.split(label)
+            for zone in filter(None, (_ZONE_OF_HINT.get(word.lower()) for word in words)):
+                if zone == "comments" or not (is_anchor and key == "id" and len(words) > 1):
+                    return zone
+    return None

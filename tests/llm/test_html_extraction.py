@@ -33,6 +33,18 @@ PAGES = {
         STORY,
     ),
     "wrapped in a form": (f"<body class=sidebar><form><nav>{LINKS}<main><p>{FIRST}</p></main></form>", FIRST),
+    "wrapped like a sidebar": (
+        f"""<div class="content-sidebar-wrap"><div class="widget Blog"><article><p>{FIRST}<p>{SECOND}</article></div>
+        <div class=sidebar><p>{FIRST * 5}</p><article>A teaser</article></div></div>""",
+        STORY,
+    ),
+    "plain boxes in a form": (f"<form><div>{LINKS}</div><div>{FIRST}</div><div>{SECOND}</div><label>Find", STORY),
+    "anchors named like zones": (
+        f"<article><section id=social-impact><p>{FIRST}</section><h2 id=related-work>Related</h2><p>{SECOND}</article>",
+        f"{FIRST}\nRelated\n{SECOND}",
+    ),
+    "a gallery": (f"<p>{FIRST}</p>{'<div> <div><a href=x><img src=x></a></div> </div>' * 60}<p>{SECOND}</p>", STORY),
+    "comments in camel case": (f"<div><p>{FIRST}</p><ol class=commentList><li>{SECOND * 3}</ol></div>", FIRST),
     "references and spaces": (
         "<p> Fish&nbsp;&amp;\n\t chips &lt;b&gt; un<B>eat</B>able &#233;&#x1F642; <a href='a>b'>here</a>, 1 < 2 </p>",
         "Fish & chips <b> uneatable é🙂 here, 1 < 2",
@@ -80,6 +92,28 @@ def test_labelled_pages_teach_what_the_priors_get_wrong(spark):
         assert main_text_of(page, learnt) == main_text != main_text_of(page, priors)
 
 
+def test_pages_of_several_layouts_need_both_the_scan_and_the_learnt_weights(spark, monkeypatch):
+    layouts = [
+        "<div><div>{0}</div></div><div><div>{1}</div></div><div><div>{0}</div></div>",
+        "<table><tr><td>{0}</td></tr></table>{1}",
+        "<div class=promo>{1}</div><div><div><div>{0}</div></div></div>",
+        "{1}<dl><dt>{0}</dt></dl>",
+    ]
+    draw, rows = random.Random(1), []
+    for layout in layouts * 60:
+        stray, *blocks = (" ".join(words(draw, n_words)) for n_words in (2, 30, 20))
+        rows.append((layout.format(stray, "".join(f"<p>{block}</p>" for block in blocks)), "\n".join(blocks)))
+    labelled = literal_rows(spark, rows[:200], "html string, main_text string")
+    priors, learnt = fit_shares(labelled.limit(0)), fit_shares(labelled)
+
+    def n_right(shares) -> int:
+        return sum(main_text_of(page, shares) == main_text for page, main_text in rows[200:])
+
+    assert n_right(learnt) == 40 and n_right(priors) <= 10
+    monkeypatch.setattr("reelkin.llm.html_extraction.best_stretch", lambda scores: slice(None))
+    assert n_right(learnt) == 0
+
+
 def test_odd_rows(spark, shares):
     rows = [(1, "old", None), (2, None, ""), (None, "old", "<p>Text"), (None, "old", "<p>Text")]
     pages = literal_rows(spark, rows, "page_id long, text string, html string")
