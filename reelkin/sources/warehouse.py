@@ -296,17 +296,28 @@ class Warehouse(Snapshot):
 
 def working_copy(spark: SparkSession, source_path: str) -> str:
     """The path of a scratch warehouse that starts with all tables of another one, without copying them."""
-    source, path = Warehouse(spark, source_path), scratch_folder(spark)
+    path = scratch_folder(spark)
     with Warehouse(spark, path).transaction() as changes:
-        for name in source.names():
-            changes.link(name, source)
-        # A stream's progress belongs to its checkpoint, which stays behind.
-        for name, value in source.marks().items():
-            if not name.endswith(STREAM_MARKS):
-                changes.set_mark(name, value)
+        _take_over(changes, Warehouse(spark, source_path))
     return path
 
 
+def private_copy(spark: SparkSession, source_path: str) -> Transaction:
+    """A `working_copy` that is never published, so that only its holder sees what is written to it."""
+    changes = Transaction(spark, scratch_folder(spark), _Manifest())
+    _take_over(changes, Warehouse(spark, source_path))
+    return changes
+
+
+def _take_over(changes: Transaction, source: Snapshot) -> None:
+    for name in source.names():
+        changes.link(name, source)
+    # A stream's progress belongs to its checkpoint, which stays behind.
+    for name, value in source.marks().items():
+        if not name.endswith(STREAM_MARKS):
+            changes.set_mark(name, value)
+
+
 def _schema_of(rows: DataFrame) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
 
