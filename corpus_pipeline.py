@@ -3,7 +3,10 @@
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <folder of tables> <new output folder>
 
 A stage takes (spark, docs, sf_dir), where `sf_dir` is the folder with the tables `documents` and `labels`. Every stage
-but the last returns the rows that it keeps, unchanged.
+but the last returns the rows that it keeps, unchanged and with all their columns, whatever those are called.
+
+In every stage a null text counts as the empty one, a text of any length counts whole, and an empty table gives no rows.
+The classifiers keep or drop repeated rows together, and the dedup stages keep one of them, ties going to the least id.
 """
 
 import argparse
