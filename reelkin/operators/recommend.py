@@ -101,10 +101,12 @@ class Recommender:
         return as_shown(self.top_movies(users), self.movies)
 
     def _prepare(self, head_size: int) -> TableFacts:
-        spark = self.movies.sparkSession
-        ratings, self.lists = concurrently(
-            spark, self.ratings.stored, lambda: for_each(spark, self.lists, lambda name: materialize(self.lists[name]))
-        )
+        spark, ratings, lists = self.movies.sparkSession, self.ratings, self.lists
+        if not ratings.is_stored:
+            # The lists are read several times, and can be ranked once while the ratings are being stored.
+            ratings, self.lists = concurrently(
+                spark, ratings.stored, lambda: for_each(spark, lists, lambda method: materialize(lists[method]))
+            )
         means, self._known = concurrently(
             spark,
             lambda: materialize(ratings.user_means),
