@@ -83,7 +83,8 @@ def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
     """Add `part`. Only the conversations with enough rows for a second one need their turns counted off."""
     long = materialize(turns.groupBy("conv_id").count().where(f"count > {turns_per_part}"))
     if long.isEmpty():
-        return turns.withColumn("part", F.lit(0))
+        # A literal would be folded out of the join keys, and the grouped texts would then be shuffled again.
+        return turns.withColumn("part", F.expr("turn % 1"))
     identity = ["conv_id", "turn", "digest"]
     distinct = materialize(lookup(turns.select(*identity), long, "conv_id", "left_semi").distinct())
     counted = ranked_within(distinct, identity[:1], identity[1:])
