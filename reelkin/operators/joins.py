@@ -46,21 +46,28 @@ def widen(frame: DataFrame) -> DataFrame:
 
 
 def lookup(
-    facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", like: DataFrame | None = None
+    facts: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    like: DataFrame | None = None,
+    counted_in: str | None = None,
 ) -> DataFrame:
     """Join `facts`, in which a key may be hot, to a `table` with few rows per key.
 
     A table of checked, small size is broadcast. Otherwise the hot keys are salted in proportion to their
     frequency, which is counted in a pass over `facts`, or over `like` if that has the same keys more cheaply.
+    That pass is spared if `like` has one row per key, with the frequency in its column `counted_in`.
     `how` is inner, left, left_semi or left_anti.
     """
     keys = [on] if isinstance(on, str) else list(on)
     like = facts if like is None else like
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), keys, how)
-    if estimated_bytes(like) < MIN_BYTES_TO_SALT:
+    if estimated_bytes(facts if counted_in else like) < MIN_BYTES_TO_SALT:
         return facts.join(table, keys, how)
-    hot = _hottest(like.groupBy(*keys).agg(_parts("count(*)", "_salts")), keys, "_salts")
+    salts = _parts(counted_in or "count(*)", "_salts")
+    hot = _hottest(like.select(*keys, salts) if counted_in else like.groupBy(*keys).agg(salts), keys, "_salts")
     facts = _dealt(_with_parts(facts, hot, keys), "_salts", keys)
     table = _copied(table.join(hot, keys, "left"), "_salts")
     return facts.join(table, [*keys, "_salts"], how).drop("_salts")

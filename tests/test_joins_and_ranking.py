@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from reelkin.operators.joins import common_elements, lookup, many_to_many
 from reelkin.operators.ranking import ranked_within, top_k
+from reelkin.sources.scratch import materialize
 from tests.support import assert_same_rows, plan_of
 
 
@@ -31,6 +32,14 @@ def test_salted_lookup_spreads_a_hot_key_of_identical_rows(spark, facts, as_on_a
     assert largest_share(lookup(facts, table, "key")) < 1 / 6
 
 
+def test_lookup_salts_by_counts_that_are_known(spark, facts, as_on_a_cluster, configure):
+    configure("spark.sql.shuffle.partitions", "24")
+    counts = materialize(facts.groupBy("key").count())
+    counted = lookup(facts, counts, "key", like=counts, counted_in="count")
+    assert_same_rows(counted, facts.join(counts, "key").collect())
+    assert largest_share(counted) < 1 / 6 and "Aggregate" not in plan_of(counted)
+
+
 def test_lookup_broadcasts_only_a_table_of_checked_size(spark, facts):
     assert "BroadcastHashJoin" in plan_of(lookup(facts, spark.range(10).toDF("key"), "key", "left"))
     assert "BroadcastHashJoin" not in plan_of(lookup(facts, spark.range(10**9).toDF("key"), "key", "left"))
