@@ -50,12 +50,15 @@ def fit_cells(vectors: DataFrame, n_vectors: int, n_cells: int, least_size: int
 
     A centre that attracts fewer than `least_size` vectors in some pass is given up. A vector finds its cell through a
     `CenterIndex`, unless the final cells must be `exact`: each with just the points that are nearest to its centre.
+    Such cells are few, and every pass sees all vectors. Otherwise the vectors are dealt into one batch per pass
+    (Sculley, 2010), so that each is routed once in the whole fit.
     """
     if n_cells > 1 and 8 * n_cells * vectors.selectExpr("size(features)").first()[0] > MAX_CENTER_BYTES:
         raise ValueError(f"the centres of {n_cells} cells are too large to broadcast; choose larger cells")
     centers = sample_directions(vectors, n_vectors, n_cells, seed=0) if n_cells > 1 else np.empty((0, 0))
-    for _ in range(_FITTING_PASSES):
-        centers = _mean_directions(vectors, centers, least_size) if len(centers) > 1 else centers
+    for turn in range(_FITTING_PASSES):
+        batch = vectors if exact else vectors.where(f"pmod(hash(id), {_FITTING_PASSES}) = {turn}")
+        centers = _mean_directions(batch, centers, least_size) if len(centers) > 1 else centers
     if len(centers) < 2:
         return Cells(np.zeros((1, 0)), vectors.selectExpr("*", "0 AS cell"), np.array([n_vectors]))
     index = CenterIndex(centers)

@@ -129,10 +129,22 @@ def test_routing_takes_far_fewer_products_than_there_are_centres_and_keeps_the_r
         report = compare_search_settings(vectors, SearchSettings(K), [default_cell_size(n_vectors)], sample_size=300)
         chosen = report.where("is_chosen").first()
         assert chosen.recall >= 0.98
-        products.append(4 * chosen.placing_per_id + chosen.routing_per_id)
+        products.append(2 * chosen.placing_per_id + chosen.routing_per_id)
         n_cells.append(chosen.n_cells)
     # Sixteen times the vectors have four times the centres, and five flat passes would take four times the products.
-    assert products[1] < 2.4 * products[0] and products[1] < 5 * n_cells[1] / 4
+    assert products[1] < 2.4 * products[0] and products[1] < 5 * n_cells[1] / 7
+
+
+def test_the_fit_routes_every_vector_exactly_once(clustered, monkeypatch):
+    routed, mean_directions = [], centers._mean_directions
+
+    def recorded(batch, *arguments):
+        routed.extend(row.id for row in batch.collect())
+        return mean_directions(batch, *arguments)
+
+    monkeypatch.setattr(centers, "_mean_directions", recorded)
+    assert centers.fit_cells(clustered, 2000, 80).sizes.sum() == 2000
+    assert sorted(routed) == sorted(vectors_of(clustered))
 
 
 def test_too_many_centres_are_refused_before_any_is_collected(clustered, monkeypatch):
