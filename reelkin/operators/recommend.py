@@ -12,7 +12,7 @@ matter to them (`hubs`).
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import replace
 from typing import NamedTuple
 
@@ -57,7 +57,8 @@ class Recommender:
 
     `lists` maps each wanted method (`item`, `user`) to its ranked neighbour lists. The three sizes change the plan but
     never the result. With stored `facts` nothing is prepared: `movies` then has every known movie, only those own item
-    lists, and the ratings and lists may be just the part that bears on the audience.
+    lists, and the ratings and lists may be just the part that bears on the audience. `read_smallest` then spares any
+    scan of the movies: given n, it returns all known ids up to one that is no less than the n-th.
     """
 
     def __init__(
@@ -70,10 +71,11 @@ class Recommender:
         head_size: int = HEAD_SIZE,
         hub_size: int | None = None,
         facts: TableFacts | None = None,
+        read_smallest: Callable[[int], DataFrame] | None = None,
     ):
         self.ratings, self.movies, self.lists, self.top_n = ratings, movies, lists, top_n
         self._known, self._lists_are_of_known = movies.select("movie_id"), facts is not None
-        self._facts = facts or self._prepare(head_size)
+        self._facts, self._read_smallest = facts or self._prepare(head_size), read_smallest
         self._head, self._hub_size = self._facts.head, hub_size or hubs.HUB_SIZE
         self._n_shelves = max(1, math.ceil(self._facts.n_known / shelf_size))
 
@@ -135,10 +137,8 @@ class Recommender:
         complete = found.where(f"rank = {self.top_n}").select(*LIST_KEY)
         unsettled = labelled_union(audiences, "method").join(complete, LIST_KEY, "left_anti")
         if self._head and not unsettled.isEmpty():
-            spark = found.sparkSession
-            unsettled, pages = concurrently(spark, lambda: materialize(unsettled), self._filler_pages)
-            deep = for_each(spark, audiences, lambda method: self._deep_lists(method, unsettled, pages))
-            found = materialize(found.join(complete, LIST_KEY, "left_semi").unionByName(labelled_union(deep, "method")))
+            deep = self._deep_lists(audiences, materialize(unsettled))
+            found = materialize(found.join(complete, LIST_KEY, "left_semi").unionByName(deep))
         return found
 
     def _quick_lists(self, method: str, audience: DataFrame) -> DataFrame:
@@ -157,17 +157,25 @@ class Recommender:
         scored = self._score(method, audience, union_all([bundles, fillers]))
         return self._best(scored.where(f"score > fallback OR (score = fallback AND kind = {_FILLER})"))
 
-    def _deep_lists(self, method: str, unsettled: DataFrame, pages: DataFrame) -> DataFrame:
-        """Whole lists, trying `top_n` more fillers than the user has rated and scored movies."""
-        audience = _of_method(unsettled, method)
-        bundles = materialize(self._bundles(method, self._evidence(method, audience)))
-        taken = bundles.groupBy("user_id").agg(F.expr("sum(size(movie_ids)) AS n_taken"))
-        depth = f"least(coalesce(n_taken, 0) + {self.top_n}, {self._facts.n_known})"
-        wanted = audience.join(taken, "user_id", "left").selectExpr(
-            "user_id", "mean_rating", f"explode(sequence(0, ({depth} - 1) div {len(self._head)})) AS page"
-        )
-        fillers = lookup(wanted, pages, "page").withColumn("kind", F.lit(_FILLER)).drop("page")
-        return self._best(self._score(method, audience, union_all([bundles, fillers])))
+    def _deep_lists(self, methods: Iterable[str], unsettled: DataFrame) -> DataFrame:
+        """Whole lists by `method`, trying `top_n` more fillers than the user has rated and scored movies."""
+        audiences = {method: _of_method(unsettled, method) for method in methods}
+
+        def stored_bundles(method: str) -> DataFrame:
+            return materialize(self._bundles(method, self._evidence(method, audiences[method])))
+
+        bundles = for_each(unsettled.sparkSession, audiences, stored_bundles)
+        taken = labelled_union(bundles, "method").groupBy(*LIST_KEY).agg(F.expr("sum(size(movie_ids)) AS n_taken"))
+        reach = f"least(coalesce(n_taken, 0) + {self.top_n}, {self._facts.n_known}) AS reach"
+        needs = materialize(unsettled.join(taken, LIST_KEY, "left").selectExpr(*LIST_KEY, "mean_rating", reach))
+        pages = self._filler_pages(self._smallest_known(needs))
+        wanted = needs.selectExpr("* EXCEPT (reach)", f"explode(sequence(0, (reach - 1) div {len(self._head)})) page")
+
+        def whole_lists(method: str) -> DataFrame:
+            fillers = lookup(_of_method(wanted, method), pages, "page").withColumn("kind", F.lit(_FILLER)).drop("page")
+            return self._best(self._score(method, audiences[method], union_all([bundles[method], fillers])))
+
+        return labelled_union({method: whole_lists(method) for method in audiences}, "method")
 
     def _hub_lists(self, method: str, audience: DataFrame, following: DataFrame) -> DataFrame:
         """Whole lists from all evidence but the hubs', and from those of their offers and fillers that can matter."""
@@ -180,7 +188,7 @@ class Recommender:
         others, trees = concurrently(
             audience.sparkSession,
             lambda: materialize(self._bundles(method, evidence._replace(sources=small_sources))),
-            lambda: OfferTrees(method, with_fallback, offers, self._known, self.top_n),
+            lambda: OfferTrees(method, with_fallback, offers, self._smallest_known(following), self.top_n),
         )
         single = {"shelf": self._shelf(), "movie_ids": F.array("movie_id")}
 
@@ -198,9 +206,15 @@ class Recommender:
         touched = materialize(others.selectExpr("user_id", "explode(movie_ids) AS movie_id").distinct())
         return hubs.threshold_lists(trees, touched, best(others, answers(touched)), best_of, self.top_n)
 
-    def _filler_pages(self) -> DataFrame:
-        """All known movies in id order, cut into numbered pages."""
-        placed = ranked_within(self._known, [], ["movie_id"])
+    def _smallest_known(self, users: DataFrame) -> DataFrame:
+        """At least as many of the smallest known ids as the greatest `reach` of the users."""
+        if self._read_smallest is None:
+            return self._known
+        return self._read_smallest(users.selectExpr("max(reach)").first()[0])
+
+    def _filler_pages(self, known: DataFrame) -> DataFrame:
+        """The movies in id order, cut into numbered pages."""
+        placed = ranked_within(known, [], ["movie_id"])
         paged = placed.groupBy(F.expr(f"(rank - 1) div {len(self._head)} AS page"), self._shelf())
         return materialize(paged.agg(F.expr("collect_list(movie_id) AS movie_ids")))
 
@@ -232,7 +246,8 @@ class Recommender:
             if is_narrowed:
                 links = materialize(lookup(links, all_sources.distinct(), "neighbor_id", "left_semi"))
             offers = links.selectExpr("id AS movie_id", "neighbor_id", "similarity AS amount")
-            offers = offers.join(self._known, "movie_id", "left_semi")
+            if not self._lists_are_of_known:
+                offers = offers.join(self._known, "movie_id", "left_semi")
         else:
             # Each of the user's neighbours speaks for the movies that they have rated.
             all_sources = links.withColumnRenamed("id", "user_id")

@@ -1,8 +1,9 @@
 """The tables from which a request is answered by key, and keeping them in step with new ratings and movies.
 
 Besides `current_ratings`, `user_means` and the ranked `<side>_lists` these are `known_movies`, every movie that can be
-recommended with its title, and `movie_offers`, the known movies' lists by the neighbour that they name. A mark holds
-the `TableFacts`. A change of ratings or catalogue updates all of it by key; new neighbours or a new load discard it.
+recommended with its title; `movie_tiers`, the same ids by how small they are; and `movie_offers`, the known movies'
+lists by the neighbour that they name. Marks hold the `TableFacts` and the `Tiers`. A change of ratings or catalogue
+updates all of it by key; new neighbours or a new load discard it.
 """
 
 from dataclasses import asdict, replace
@@ -11,14 +12,16 @@ from pyspark.sql import DataFrame
 
 from reelkin.operators.catalog import known_movie_ids
 from reelkin.operators.facts import HEAD_SIZE, TableFacts, smallest_ids
+from reelkin.operators.frames import literal_rows
 from reelkin.operators.neighbors import ranked_lists
 from reelkin.operators.ratings import PAIR, CurrentRatings, latest_ratings, user_means
+from reelkin.operators.tiers import Tiers
 from reelkin.session import concurrently, estimated_bytes, for_each
 from reelkin.settings import ITEM_BASED, METHODS, SIDE_OF_METHOD, USER_BASED
 from reelkin.sources.scratch import materialize
 from reelkin.sources.warehouse import Snapshot, Transaction
 
-_FACTS = "serving.facts"
+_FACTS, _TIERS = "serving.facts", "serving.tiers"
 
 
 def current_rating_rows(tables: Snapshot) -> DataFrame:
@@ -34,6 +37,12 @@ def stored_facts(tables: Snapshot) -> TableFacts | None:
     return stored and TableFacts(**stored)
 
 
+def smallest_known_ids(tables: Snapshot, n_ids: int) -> DataFrame:
+    """The `movie_id` values of a prepared warehouse's lowest tiers, as many of them as hold the `n_ids` smallest."""
+    wanted = literal_rows(tables.spark, list(zip(Tiers(*tables.mark(_TIERS)).holding(n_ids))), "tier bigint")
+    return tables.read_keys("movie_tiers", wanted).select("movie_id")
+
+
 def write_current_ratings(changes: Transaction) -> DataFrame:
     """Make `current_ratings` a single layer, from the history if it is missing, and return it."""
     if changes.is_plain("current_ratings"):
@@ -57,9 +66,18 @@ def write_prepared(changes: Transaction) -> None:
         titled = known_movie_ids(movies, current).join(movies.select("movie_id", "title"), "movie_id", "left")
         known = changes.replace("known_movies", titled)
         offers = lists[ITEM_BASED].join(known.selectExpr("movie_id AS id"), "id", "left_semi")
-        changes.replace("movie_offers", offers, estimated_bytes(lists[ITEM_BASED]))
+        concurrently(
+            spark,
+            lambda: changes.replace("movie_offers", offers, estimated_bytes(lists[ITEM_BASED])),
+            lambda: write_tiers(known.select("movie_id")),
+        )
         return known
 
+    def write_tiers(ids: DataFrame) -> None:
+        tiers = Tiers.of(ids)
+        changes.replace("movie_tiers", tiers.placed(ids), estimated_bytes(ids))
+        changes.set_mark(_TIERS, list(tiers))
+
     spark, movies = changes.spark, changes.read_or_empty("movies")
     current, lists = concurrently(
         spark, lambda: write_current_ratings(changes), lambda: for_each(spark, METHODS, write_lists)
@@ -71,7 +89,7 @@ def write_prepared(changes: Transaction) -> None:
 
 def discard_prepared(changes: Transaction, *outdated: str) -> None:
     """Forget the `outdated` tables and all that is prepared from them."""
-    changes.forget(*outdated, "known_movies", "movie_offers")
+    changes.forget(*outdated, "known_movies", "movie_tiers", "movie_offers")
     changes.set_mark(_FACTS, None)
 
 
@@ -113,12 +131,16 @@ def _totals(means: DataFrame) -> tuple[int, float, int]:
 
 
 def _introduce(changes: Transaction, rows: DataFrame) -> DataFrame:
-    """The `movie_id` values that are not known yet. They are counted, and their lists become offers."""
+    """The `movie_id` values that are new. They are counted and put in tiers, and their lists become offers."""
     named = rows.select("movie_id").distinct()
     new_ids = materialize(named.join(changes.read_keys("known_movies", named), "movie_id", "left_anti"))
     if n_new := new_ids.count():
         facts = stored_facts(changes)
         head = sorted([*facts.head, *smallest_ids(new_ids)])[:HEAD_SIZE]
         changes.set_mark(_FACTS, asdict(replace(facts, n_known=facts.n_known + n_new, head=head)))
-        changes.append("movie_offers", changes.read_keys("movie_lists", new_ids))
+        concurrently(
+            changes.spark,
+            lambda: changes.append("movie_offers", changes.read_keys("movie_lists", new_ids)),
+            lambda: changes.append("movie_tiers", Tiers(*changes.mark(_TIERS)).placed(new_ids)),
+        )
     return new_ids

@@ -30,6 +30,7 @@ LOOKUP_KEYS = {
     "user_lists": "id",
     "movie_offers": "neighbor_id",
     "known_movies": "movie_id",
+    "movie_tiers": "tier",
     "current_ratings": "user_id",
     "user_means": "user_id",
     "recommendations": "user_id",
