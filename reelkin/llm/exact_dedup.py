@@ -57,7 +57,7 @@ def mark_exact_copies(docs: DataFrame, page_bytes: int | None = None, key_bits:
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """The rows that `mark_exact_copies` keeps, with all their columns."""
-    return surviving_rows(docs, mark_exact_copies(docs).where("kept"))
+    return surviving_rows(docs, mark_exact_copies(docs))
 
 
 def build_directory(entries: DataFrame, page_bytes: int | None = None) -> Directory:

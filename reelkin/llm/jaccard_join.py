@@ -74,7 +74,7 @@ def jaccard_components(docs: DataFrame, settings: JoinSettings = NEAR_COPIES) ->
 
 def drop_near_copies(docs: DataFrame, settings: JoinSettings = NEAR_COPIES) -> DataFrame:
     """Of each component the row with the smallest `doc_id`, with all its columns. Of repeated rows one stays."""
-    return surviving_rows(docs, jaccard_components(docs, settings).where("doc_id <=> component_id"))
+    return surviving_rows(docs, jaccard_components(docs, settings).selectExpr("*", "doc_id <=> component_id AS kept"))
 
 
 def similar_pairs(docs: DataFrame, settings: JoinSettings = NEAR_COPIES) -> tuple[DataFrame, DataFrame]:

@@ -105,7 +105,7 @@ def mark_near_duplicates(docs: DataFrame, settings: MinHashSettings = NEAR_DUPLI
 
 def drop_near_duplicates(docs: DataFrame, settings: MinHashSettings = NEAR_DUPLICATES) -> DataFrame:
     """The rows that `mark_near_duplicates` keeps, with all their columns. Of repeated rows one stays."""
-    return surviving_rows(docs, mark_near_duplicates(docs, settings).where("kept"))
+    return surviving_rows(docs, mark_near_duplicates(docs, settings))
 
 
 def _texts(docs: DataFrame) -> DataFrame:

@@ -3,20 +3,40 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelkin.sources.scratch import materialize
+
+# Up to this many 16-byte identities of dropped or repeated rows are broadcast. With more, the rows are shuffled once.
+MAX_BROADCAST_ROWS = 2**21
+
+_IDENTITY = ["known_id", "row_hash"]
+
 
 def row_hash() -> Column:
     """Tells apart rows that share a `doc_id`, or have none, by their `text`."""
     return F.expr("xxhash64(bigint(doc_id), coalesce(string(text), '')) AS row_hash")
 
 
-def surviving_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """One row of `docs`, with all its columns, for each `doc_id` and `row_hash` in `kept`.
+def surviving_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """One row of `docs`, with all its columns, for each `doc_id` and `row_hash` that is `kept` in `decisions`.
 
-    Repeated rows are cut down to one in every input partition, before the single shuffle.
+    `decisions` has a row for every row of `docs`. Most rows are kept and occur once, so only the exceptions are named,
+    and the other rows stay in their partitions.
     """
     known_id = F.expr("coalesce(bigint(doc_id), 0) AS known_id")
-    identity = ["known_id", "row_hash"]
+    fates = decisions.groupBy(known_id, "row_hash").agg(F.expr("any(kept) AS kept"), F.expr("count(*) AS n_rows"))
+    exceptions = materialize(fates.where("NOT kept OR n_rows > 1"))
+    n_exceptions, n_repeated = exceptions.selectExpr("count(*)", "count_if(kept)").first()
     rows = docs.select(known_id, row_hash(), F.struct("*").alias("whole"))
-    repeat = F.row_number().over(Window.partitionBy(*identity).orderBy(F.col("whole.text").isNull()))
-    distinct = rows.withColumn("repeat", repeat).where("repeat = 1")
-    return distinct.join(kept.select(known_id, "row_hash"), identity, "left_semi").select("whole.*")
+    if n_exceptions > MAX_BROADCAST_ROWS:
+        return _once_each(rows).join(exceptions.where("NOT kept"), _IDENTITY, "left_anti").select("whole.*")
+    survivors = rows.join(F.broadcast(exceptions), _IDENTITY, "left_anti")
+    if n_repeated:
+        repeated = rows.join(F.broadcast(exceptions.where("kept")), _IDENTITY, "left_semi")
+        survivors = survivors.union(_once_each(repeated))
+    return survivors.select("whole.*")
+
+
+def _once_each(rows: DataFrame) -> DataFrame:
+    """Repeated rows are cut down to one in every input partition, before the shuffle."""
+    repeat = F.row_number().over(Window.partitionBy(*_IDENTITY).orderBy(F.col("whole.text").isNull()))
+    return rows.withColumn("repeat", repeat).where("repeat = 1").drop("repeat")
