@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -77,12 +77,17 @@ def map_texts(rows: DataFrame, column: str, kernel: Callable[[pa.Array], Columns
 
 def filter_texts(docs: DataFrame, accepts: Callable[[pa.Array], np.ndarray]) -> DataFrame:
     """The rows, with all their columns, whose `text` the kernel accepts."""
+    return docs.where(of_text(accepts, "boolean"))
 
-    @F.arrow_udf("boolean")
-    def accepted(column: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([np.zeros(0, bool), *(accepts(texts) for _, texts in slices(column))]))
 
-    return docs.where(accepted(F.col("text").cast("string")))
+def of_text(kernel: Callable[[pa.Array], np.ndarray], kind: str) -> Column:
+    """The `boolean` or `double` that the kernel makes of each row's `text`."""
+
+    @F.arrow_udf(kind)
+    def computed(column: pa.Array) -> pa.Array:
+        return pa.chunked_array([kernel(texts) for _, texts in slices(column)], kind).combine_chunks()
+
+    return computed(F.col("text").cast("string"))
 
 
 def slices(column: pa.Array, row_bytes: int = 64) -> Iterator[tuple[slice, pa.Array]]:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.matrices import from_matrix, to_matrix
-from reelkin.llm.batches import filter_texts, ids_and_texts, map_texts
+from reelkin.llm.batches import ids_and_texts, map_texts, of_text
 from reelkin.llm.labels import labelled_sample
 from reelkin.llm.text_statistics import text_statistics
 from reelkin.settings import SEED
@@ -92,9 +92,14 @@ def score_quality(docs: DataFrame, model: QualityModel, reject_share: float | No
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel, reject_share: float | None = None) -> DataFrame:
-    """The rows that `score_quality` passes, with all their columns. The texts are read twice but never shuffled."""
-    cut = _quantile_cut(_strengths(docs, model), model, reject_share)
-    return filter_texts(docs, lambda texts: model.strengths(texts) >= cut)
+    """The rows that `score_quality` passes, with all their columns, whatever those are called.
+
+    The rows are stored with their strengths until the cut is known, so no text is scored twice or shuffled.
+    """
+    places = [f"column_{place}" for place in range(len(docs.columns))]
+    rated = materialize(docs.select("*", of_text(model.strengths, "double")).toDF(*places, "strength"))
+    cut = _quantile_cut(rated, model, reject_share)
+    return rated.where(F.col("strength") >= cut).drop("strength").toDF(*docs.columns)
 
 
 def _features(texts: pa.Array) -> np.ndarray:
