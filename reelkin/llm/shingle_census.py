@@ -1,11 +1,17 @@
 """For every document, how many of its shingles occur in no other row of the corpus.
 
 A row per shingle would make this the dearest shuffle of the pipeline. So each block of texts sends its distinct
-shingles in one parcel per shard, at six bytes each, and gets a parcel of counts back. A shingle that is in a third of
-all documents is still sent only once per block.
+shingles in one parcel per shard, at six bytes each, and is told which of them other blocks have too. A shingle that is
+in a third of all documents is still sent only once per block.
+
+Blocks and shards both grow in number with the corpus. Beyond `MAX_PARCELS` shards, a block therefore sends one parcel
+per *district* of adjacent shards, to one of that district's *relays*. A relay gets as much as a shard does, repacks it
+by shard and hands the answers back, so the number of rows stays linear in the corpus.
 """
 
+import math
 from collections.abc import Iterator
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -21,15 +27,19 @@ from reelkin.llm.shingles import ShingleSets, shingle_sets
 from reelkin.session import shuffle_partitions
 
 TEXT_BYTES_PER_SHARD = 16 * 2**20
+# No block sends more parcels of shingles than this. Nor does a relay, as the shards are at most the square of it.
+MAX_PARCELS = 1024
 
 _LEAST_BYTES_PER_TASK = 2**18
 
 # A shingle's hash is read as 20 bits that choose its shard and a fingerprint of 32 bits. The last 12 bits make way
-# for its owner, the place in the block of the only text that has it.
+# for its owner, the place in the block of the only text that has it. A relay puts the parcel's place before those.
 _SHARD_BITS, _OWNER_BITS = 20, 12
 _SEVERAL_OWNERS = 2**_OWNER_BITS - 1
 _MEMBER = "doc_id long, row_hash long, n_shingles long, digest binary, n_private long"
 _ROSTER = f"roster array<struct<{_MEMBER}>>"
+_ANSWER = f"sender long, owners binary, {_ROSTER}"
+_RELAYED_ANSWER = f"sender long, owners binary, roster array<struct<sender long, {_ROSTER}>>"
 
 
 def shingle_census(texts: DataFrame, width: int) -> DataFrame:
@@ -40,27 +50,42 @@ def shingle_census(texts: DataFrame, width: int) -> DataFrame:
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_tasks = min(shuffle_partitions(texts.sparkSession), total // _LEAST_BYTES_PER_TASK + 1)
     n_shards = min(n_tasks * (total // (n_tasks * TEXT_BYTES_PER_SHARD) + 1), 2**_SHARD_BITS)
+    district_size = math.ceil(n_shards / MAX_PARCELS)
 
     def send(batch: pa.RecordBatch) -> Iterator[Columns]:
         for span, block in slices(batch["text"], row_bytes=SLICE_BYTES // (_SEVERAL_OWNERS - 8)):
-            yield _parcels(batch[span], shingle_sets(block, width), n_shards)
+            yield _parcels(batch[span], shingle_sets(block, width), n_shards, district_size)
 
     # A task that is run again must form the same blocks, even if its rows arrive in another order.
     ordered = texts.sortWithinPartitions("row_hash")
-    parcels = map_batches(ordered, send, f"shard long, block long, fingerprints binary, owners binary, {_ROSTER}")
-    answers = map_groups(parcels, "shard", _owners_of_shared, f"block long, owners binary, {_ROSTER}", n_tasks)
-    return map_groups(answers, "block", _counted, _MEMBER)
+    parcels = map_batches(ordered, send, f"address long, lanes binary, fingerprints binary, {_ANSWER}")
+    if district_size == 1:
+        answers = map_groups(parcels, "address", partial(_owners_of_shared, kind=np.uint16), _ANSWER, n_tasks)
+    else:
+        answers = _answers_through_relays(parcels, district_size, n_tasks)
+    return map_groups(answers, "sender", _counted, _MEMBER)
+
+
+def _answers_through_relays(parcels: DataFrame, district_size: int, n_tasks: int) -> DataFrame:
+    repack, schema = partial(_repacked, district_size=district_size), "address long, fingerprints binary"
+    relayed = map_groups(parcels, "address", repack, f"{schema}, {_RELAYED_ANSWER}", n_tasks)
+    answers = map_groups(relayed, "address", partial(_owners_of_shared, kind=np.uint32), _RELAYED_ANSWER, n_tasks)
+    return map_groups(answers, "sender", _handed_back, _ANSWER, n_tasks)
 
 
-def _parcels(rows: pa.RecordBatch, sets: ShingleSets, n_shards: int) -> Columns:
-    """A block's distinct shingles by shard. The roster of its texts travels in one more parcel, an empty one."""
+def _parcels(rows: pa.RecordBatch, sets: ShingleSets, n_shards: int, district_size: int) -> Columns:
+    """A block's distinct shingles by district, with the `lanes` that lead to their shards if there is a choice.
+
+    The roster of its texts travels in one more parcel, an empty one.
+    """
     postings = np.sort(sets.hashes.view(np.uint64) >> _OWNER_BITS << _OWNER_BITS | sets.owners().view(np.uint64))
     first = np.flatnonzero(run_starts(postings >> _OWNER_BITS))
     is_single = np.diff(first, append=len(postings)) == 1
     postings = postings[first]
     owners = np.where(is_single, postings & _SEVERAL_OWNERS, _SEVERAL_OWNERS).astype(np.uint16)
     shards = ((postings >> (64 - _SHARD_BITS)) * n_shards >> _SHARD_BITS).view(np.int64)
-    starts = np.flatnonzero(run_starts(shards))
+    districts = shards // district_size
+    starts = np.flatnonzero(run_starts(districts))
     offsets = np.append(starts, [len(postings)] * 2)
 
     digests = [xxhash.xxh3_128_digest(sets.hashes[start:end]) for start, end in pairwise(sets.offsets.tolist())]
@@ -68,33 +93,78 @@ def _parcels(rows: pa.RecordBatch, sets: ShingleSets, n_shards: int) -> Columns:
     members = [rows["doc_id"], rows["row_hash"], sets.sizes(), digests, n_unshared]
     members = pa.StructArray.from_arrays(members, [field.split()[0] for field in _MEMBER.split(", ")])
     block = xxhash.xxh3_64_intdigest(rows["row_hash"].to_numpy(), seed=TaskContext.get().partitionId()) - 2**63
+    n_parcels = len(starts) + 1
     return [
-        np.append(shards[starts], block % n_shards),
-        np.full(len(starts) + 1, block),
+        np.append(districts[starts] * district_size + block % district_size, block % n_shards),
+        cut_bytes((shards % district_size).astype(np.uint16), offsets) if district_size > 1 else pa.nulls(n_parcels),
         cut_bytes((postings >> _OWNER_BITS).astype(np.uint32), offsets),
+        np.full(n_parcels, block),
         cut_bytes(owners, offsets),
-        pa.ListArray.from_arrays([0] * (len(starts) + 1) + [len(rows)], members),
+        _in_last_parcel(members, n_parcels),
+    ]
+
+
+def _repacked(parcels: pa.RecordBatch, district_size: int) -> Columns:
+    """A relay's shingles by shard. The senders and rosters of what it got travel in one more parcel, an empty one."""
+    if len(parcels) > 2 ** (32 - _OWNER_BITS):
+        raise ValueError("the texts come in too many tiny batches; write them to fewer, larger files")
+    # A relay that is run again must give each sender the same places.
+    parcels = parcels.sort_by("sender")
+    relay, (owners, ends) = parcels["address"][0].as_py(), _unpacked(parcels["owners"], np.uint16)
+    owners = (members_of(np.diff(ends))[0] << _OWNER_BITS | owners).astype(np.uint32)
+    lanes = _unpacked(parcels["lanes"], np.uint16)[0]
+    order = np.argsort(lanes, kind="stable")
+    starts = np.flatnonzero(run_starts(lanes[order]))
+    offsets = np.append(starts, [len(order)] * 2)
+    return [
+        np.append(relay - relay % district_size + lanes[order[starts]].astype(np.int64), relay),
+        cut_bytes(_unpacked(parcels["fingerprints"], np.uint32)[0][order], offsets),
+        np.full(len(starts) + 1, relay),
+        cut_bytes(owners[order], offsets),
+        _in_last_parcel(parcels.select(["sender", "roster"]).to_struct_array(), len(starts) + 1),
     ]
 
 
-def _owners_of_shared(parcels: pa.RecordBatch) -> Columns:
-    """Of each parcel of a shard, the owners whose fingerprint is in some other parcel too."""
-    fingerprints = flat_bytes(as_bytes(parcels["fingerprints"]))[0].view(np.uint32)
-    data, offsets = flat_bytes(as_bytes(parcels["owners"]))
-    owners = data.view(np.uint16)
+def _owners_of_shared(parcels: pa.RecordBatch, kind: type) -> Columns:
+    """Of each parcel of a shard, the owners whose fingerprint has come more than once."""
+    fingerprints = _unpacked(parcels["fingerprints"], np.uint32)[0]
+    owners, offsets = _unpacked(parcels["owners"], kind)
     placed = np.sort(fingerprints.astype(np.uint64) << 32 | np.arange(len(owners), dtype=np.uint64))
     repeats = ~run_starts(placed >> 32)
     is_shared = np.zeros(len(owners), bool)
     is_shared[placed[repeats | np.roll(repeats, -1)].astype(np.uint32)] = True
-    is_shared &= owners != _SEVERAL_OWNERS
-    shared = cut_bytes(owners[is_shared], offsets_of(is_shared)[offsets // owners.itemsize])
-    return [parcels["block"], shared, parcels["roster"]]
+    is_shared &= (owners & _SEVERAL_OWNERS) != _SEVERAL_OWNERS
+    return _answers(parcels["sender"], owners[is_shared], offsets_of(is_shared)[offsets], parcels["roster"])
+
+
+def _handed_back(answers: pa.RecordBatch) -> Columns:
+    """The answers to a relay, cut up for the blocks that it spoke for."""
+    senders, rosters = answers["roster"].flatten().flatten()
+    owners = np.sort(_unpacked(answers["owners"], np.uint32)[0])
+    offsets = np.searchsorted(owners >> _OWNER_BITS, np.arange(len(senders) + 1))
+    return _answers(senders, (owners & _SEVERAL_OWNERS).astype(np.uint16), offsets, rosters)
+
+
+def _answers(senders: pa.Array, owners: np.ndarray, offsets: np.ndarray, rosters: pa.Array) -> Columns:
+    """A row for each sender that gets any owners or its roster back."""
+    has_news = pa.array((np.diff(offsets) > 0) | (rosters.value_lengths().to_numpy() > 0))
+    return [column.filter(has_news) for column in (senders, cut_bytes(owners, offsets), rosters)]
 
 
 def _counted(answers: pa.RecordBatch) -> Columns:
     """The roster of a block, less the shingles that turned out to be shared."""
     *members, n_unshared = answers["roster"].flatten().flatten()
-    owners = flat_bytes(as_bytes(answers["owners"]))[0].view(np.uint16)
+    owners = _unpacked(answers["owners"], np.uint16)[0]
     _, place = members_of(answers["roster"].value_lengths().to_numpy())
     n_shared = np.bincount(owners, minlength=_SEVERAL_OWNERS)[place]
     return [*members, np.maximum(n_unshared.to_numpy() - n_shared, 0)]
+
+
+def _in_last_parcel(roster: pa.StructArray, n_parcels: int) -> pa.Array:
+    return pa.ListArray.from_arrays([0] * n_parcels + [len(roster)], roster)
+
+
+def _unpacked(column: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers in a binary column, and the offsets among them of its rows."""
+    data, offsets = flat_bytes(as_bytes(column))
+    return data.view(kind), offsets // np.dtype(kind).itemsize

@@ -8,7 +8,7 @@ import pytest
 
 from reelkin.llm import jaccard_join, queries
 from reelkin.llm.arrays import as_bytes
-from reelkin.llm.batches import ids_and_texts
+from reelkin.llm.batches import ids_and_texts, map_groups
 from reelkin.llm.bitmap_tiles import propose_pairs, signatures
 from reelkin.llm.components import connected_components
 from reelkin.llm.jaccard_join import JoinSettings, drop_near_copies, jaccard_components, similar_pairs
@@ -18,6 +18,7 @@ from reelkin.llm.shingles import shingle_sets
 from reelkin.llm.survivors import row_hash
 from reelkin.llm.tables import read_table
 from reelkin.operators.frames import literal_rows
+from reelkin.sources.scratch import materialize
 from tests.llm.corpus import documents, run_sql, words
 from tests.support import assert_same_rows, assert_same_table, repeat_until_a_stage_was_lost
 
@@ -113,15 +114,47 @@ def test_no_documents(spark):
     assert jaccard_components(documents(spark, [])).collect() == []
 
 
-def test_the_census_counts_shingles_that_no_other_row_has(spark, rows, configure):
-    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
-    sets = {key: shingles(text, 3) for key, text in rows}
-    holders = Counter(shingle for members in sets.values() for shingle in members)
+def assert_census_is_exact(spark, rows):
+    sets = [(key, shingles(text, 3)) for key, text in rows]
+    holders = Counter(shingle for _, members in sets for shingle in members)
     census = shingle_census(ids_and_texts(documents(spark, rows)).select("*", row_hash()), 3)
-    expected = [(key, len(members), sum(holders[s] == 1 for s in members)) for key, members in sets.items()]
+    expected = [(key, len(members), sum(holders[s] == 1 for s in members)) for key, members in sets]
     assert_same_rows(census.select("doc_id", "n_shingles", "n_private"), expected)
 
 
+@pytest.fixture
+def relays(monkeypatch, configure):
+    """Makes a small corpus have many blocks, and more shards than a block may send parcels."""
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
+    monkeypatch.setattr("reelkin.llm.shingle_census.TEXT_BYTES_PER_SHARD", 20_000)
+    monkeypatch.setattr("reelkin.llm.shingle_census.MAX_PARCELS", 8)
+
+
+def test_the_census_counts_shingles_that_no_other_row_has(spark, rows, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    assert_census_is_exact(spark, rows)
+
+
+def test_the_census_is_the_same_through_relays(spark, rows, relays):
+    assert_census_is_exact(spark, [*rows, *[(1, "one row many times over")] * 90, *[(2, None)] * 90])
+
+
+def test_the_rows_of_a_block_or_relay_do_not_grow_with_the_shards(spark, relays, monkeypatch):
+    draw, shuffles = random.Random(3), []
+
+    def recorded(sent, *arguments):
+        stored = materialize(sent)
+        shuffles.append(stored.toArrow())
+        return map_groups(stored, *arguments)
+
+    monkeypatch.setattr("reelkin.llm.shingle_census.map_groups", recorded)
+    assert_census_is_exact(spark, [(key, " ".join(words(draw, 400))[:1000]) for key in range(1100)])
+    to_relays, to_shards, _, to_blocks = shuffles
+    assert len(to_relays["address"].unique()) == len(to_shards["address"].unique()) == 64
+    assert max(max(Counter(sent["sender"].to_pylist()).values()) for sent in shuffles) == 8 + 1
+    assert all(answer["owners"] or answer["roster"] for answer in to_blocks.to_pylist())
+
+
 def test_bitmaps_pass_every_similar_pair_and_few_others(rows):
     texts = [text for _, text in rows if 50 < len(shingles(text, 4)) < 110]
     sets, ids, everyone = shingle_sets(as_bytes(pa.array(texts)), 4), np.arange(len(texts)), [True] * len(texts)
