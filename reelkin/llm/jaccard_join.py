@@ -9,7 +9,7 @@
    link per set, which joins up a crowd of near copies in linear time. Later rounds go through all that is left
    between different components, with a growing quota, until no pair is held back.
 
-Shingles are compared by their 64-bit hashes.
+Shingles are compared by their 64-bit hashes. Every join on a shingle, a cell or a proposed set salts its hot keys.
 """
 
 from dataclasses import dataclass
@@ -63,11 +63,12 @@ def jaccard_components(docs: DataFrame, settings: JoinSettings = NEAR_COPIES) ->
 
     Words are separated by ASCII white space and A-Z counts as lower case. A text with fewer words than a shingle is
     one shingle. A null, empty or blank text has none and links with nothing. Rows that share a `doc_id` are one node,
-    which has the links of all their texts. A row without an id takes no part and has a null component.
+    which has the links of all their texts. A row without an id takes no part and has a null component. A text of any
+    length counts whole, further columns are dropped, and an empty table gives no rows.
     """
     census, members, sets = _distinct_sets(docs, settings)
     components = _linked(sets, members.where("doc_id != first_id"), settings)
-    return census.join(components, census.doc_id == components.node, "left").selectExpr(
+    return lookup(census, components.toDF("doc_id", "component"), "doc_id", "left").selectExpr(
         "doc_id", "n_shingles", "coalesce(component, doc_id) AS component_id", "row_hash"
     )
 
@@ -89,7 +90,7 @@ def similar_pairs(docs: DataFrame, settings: JoinSettings = NEAR_COPIES) -> tupl
         "cell", "set_id", "set_id AS component", "NULL AS major", "0 AS n_major", "n_sets AS n_minor"
     )
     proposals = _proposals(_remaining_tiles(unconnected, sets, settings.tile_size), settings.percent, _NO_QUOTA)
-    links = _confirmed(proposals, sets, settings.percent).where("left_doc != right_doc")
+    links = _confirmed(materialize(proposals), sets, settings.percent).where("left_doc != right_doc")
     ends = ["least(left_doc, right_doc) AS left_id", "greatest(left_doc, right_doc) AS right_id"]
     return links.selectExpr(*ends, "similarity"), members.where("doc_id != first_id")
 
@@ -128,7 +129,7 @@ def _cells(sets: DataFrame, percent: int) -> DataFrame:
     postings = sets.selectExpr("set_id", "size", "explode(shingles) AS shingle")
     shared = materialize(postings.groupBy("shingle").count().where("count > 1"))
     # If a shingle is the rarest that two sets share, they share at most `reach`: that one and the commoner ones.
-    ranked = postings.join(shared, "shingle").selectExpr(
+    ranked = lookup(postings, shared, "shingle", like=shared, counted_in="count").selectExpr(
         "*", "bigint(row_number() OVER (PARTITION BY set_id ORDER BY count DESC, shingle)) AS reach"
     )
     prefixes = ranked.where(f"100 * reach >= {percent} * size").selectExpr(
@@ -148,9 +149,11 @@ def _cells(sets: DataFrame, percent: int) -> DataFrame:
         F.expr("any(hosts) AS has_host"),
         F.expr("struct(min(set_id), bit_xor(xxhash64(set_id))) AS membership"),
     )
+    cells = materialize(cells.where("n_sets > 1"))
     # Near copies share most of their rare shingles, and one of the cells with the same members is enough.
-    distinct = cells.where("n_sets > 1 AND has_host").groupBy("membership", "n_sets").agg(F.min("cell").alias("cell"))
-    return materialize(members.join(materialize(distinct.drop("membership")), "cell").drop("hosts"))
+    distinct = cells.where("has_host").groupBy("membership", "n_sets").agg(F.min("cell").alias("cell"))
+    chosen = lookup(members, materialize(distinct.drop("membership")), "cell", like=cells, counted_in="n_sets")
+    return materialize(chosen.drop("hosts"))
 
 
 def _band(size: str) -> str:
@@ -169,11 +172,11 @@ def _linked(sets: DataFrame, copies: DataFrame, settings: JoinSettings) -> DataF
         unfinished = unfinished.union(proposals.where("has_more").select("cell"))
         if unfinished.isEmpty():
             return components
-        open_cells = cells.join(materialize(unfinished.distinct()), "cell", "left_semi")
+        open_cells = lookup(cells, materialize(unfinished.distinct()), "cell", "left_semi")
         members, shares = _mixed_cells(open_cells, sets, components)
         if shares.isEmpty():
             return components
-        tiles = _remaining_tiles(members.join(shares, "cell"), sets, settings.tile_size)
+        tiles = _remaining_tiles(lookup(members, shares, "cell"), sets, settings.tile_size)
         quota, unfinished = quota * _QUOTA_GROWTH, unfinished.limit(0)
 
 
@@ -228,8 +231,9 @@ def _proposals(tiles: DataFrame, percent: int, quota: int) -> DataFrame:
 
 
 def _confirmed(proposals: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    pairs = proposals.selectExpr("greatest(left_id, right_id) left_id", "least(left_id, right_id) right_id").distinct()
+    ordered = proposals.selectExpr("greatest(left_id, right_id) left_id", "least(left_id, right_id) right_id")
+    pairs = ordered.distinct()
     for side in ("right", "left"):
         named = sets.selectExpr(f"set_id AS {side}_id", f"doc_id AS {side}_doc", f"shingles AS {side}_shingles")
-        pairs = pairs.join(named, f"{side}_id")
+        pairs = lookup(pairs, named, f"{side}_id", like=ordered)
     return map_batches(pairs, partial(confirmed_pairs, percent=percent), LINK)
