@@ -14,6 +14,7 @@ matter to them (`hubs`).
 import math
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import replace
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -85,17 +86,9 @@ class Recommender:
         `users` holds distinct ids, with or without ratings, and may differ by method. By default every user
         with ratings is served.
         """
-        audiences, found = self._audiences(users), []
-        for method, audience in audiences.items():
-            if not self._has_hubs(method):
-                continue
-            counts = offer_counts(method, self.lists[method], self.ratings.user_means)
-            sources = self._evidence(method, audience).sources
-            following = materialize(hubs.followed_hubs(sources, counts, audience, self.top_n, self._hub_size))
-            if not following.isEmpty():
-                audiences[method] = materialize(audience.join(following, "user_id", "left_anti"))
-                found.append(self._hub_lists(method, audience, following).withColumn("method", F.lit(method)))
-        entries = union_all([self._plain_lists(audiences), *found])
+        audiences = self._audiences(users)
+        following = self._followed_hubs(audiences)
+        entries = self._lists_around_hubs(audiences, following) if following else self._plain_lists(audiences)
         return entries.select(*LIST_KEY, "rank", "movie_id", "score", "used_fallback")
 
     def titled_top_movies(self, users: DataFrame | Mapping[str, DataFrame] | None = None) -> DataFrame:
@@ -130,6 +123,35 @@ class Recommender:
         everyone = materialize(labelled_union(users, "method").join(means, "user_id", "left"))
         return {method: _of_method(everyone, method) for method in users}
 
+    def _followed_hubs(self, audiences: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """The stored `hubs.followed_hubs` of each method whose audience has any."""
+
+        def followed(method: str) -> DataFrame:
+            counts = offer_counts(method, self.lists[method], self.ratings.user_means)
+            sources = self._evidence(method, audiences[method]).sources
+            return materialize(hubs.followed_hubs(sources, counts, audiences[method], self.top_n, self._hub_size))
+
+        following = for_each(self.movies.sparkSession, filter(self._has_hubs, audiences), followed)
+        return {method: rows for method, rows in following.items() if not rows.isEmpty()}
+
+    def _lists_around_hubs(self, audiences: dict[str, DataFrame], following: Mapping[str, DataFrame]) -> DataFrame:
+        """The lists of each method's followers and those of all other users.
+
+        Each search is a chain of jobs that wait for one another and would leave cores idle, so they run side by side.
+        """
+        spark = self.movies.sparkSession
+
+        def others(method: str) -> DataFrame:
+            return materialize(audiences[method].join(following[method], "user_id", "left_anti"))
+
+        def of_others() -> DataFrame:
+            return self._plain_lists(audiences | for_each(spark, following, others))
+
+        def of_followers(method: str) -> DataFrame:
+            return self._hub_lists(method, audiences[method], following[method]).withColumn("method", F.lit(method))
+
+        return union_all(concurrently(spark, of_others, *(partial(of_followers, method) for method in following)))
+
     def _plain_lists(self, audiences: Mapping[str, DataFrame]) -> DataFrame:
         quick = {method: self._quick_lists(method, audience) for method, audience in audiences.items()}
         found = materialize(labelled_union(quick, "method"))
