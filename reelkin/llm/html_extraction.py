@@ -2,11 +2,16 @@
 
 Labelled pages show how often each kind of token lies in the main text. A word scores that share, which is positive,
 and a tag its logarithm, which is negative. One linear scan then finds the stretch of the page with the highest sum.
+
+A token's kind depends on the box around it, so the same pages first show which names of boxes mean boilerplate.
 """
 
 import math
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import accumulate
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,9 +19,29 @@ from pyspark.sql import functions as F
 
 from reelkin.llm.arrays import as_bytes
 from reelkin.llm.batches import Columns, map_batches, map_texts
-from reelkin.llm.markup import HEADLINE, INLINE, LINK, PLAIN, WRAPPED, ZONES, Token, blocks_of, tokens_of
+from reelkin.llm.markup import (
+    HEADLINE,
+    INLINE,
+    LINK,
+    PLAIN,
+    WRAPPED,
+    ZONES,
+    Names,
+    Token,
+    blocks_of,
+    outline_of,
+    tokens_of,
+)
+from reelkin.sources.scratch import materialize
 
 MAX_LABELLED_PAGES = 2000
+MAX_NAMES = 4096
+
+# A name is judged once it is on this many pages. It means boilerplate if it may hold main text on hardly any of them.
+_LEAST_PAGES_OF_NAME = 10
+_MOST_MAIN_SHARE_OF_BOILERPLATE = 0.02
+_LONGEST_NAME = 100
+_LEAST_PARAGRAPH_CHARS = 80
 
 # The share of each kind of token that is assumed to be main text before any page is seen. It counts as this many
 # tokens, and so decides only for kinds that the labelled pages hardly show.
@@ -45,40 +70,79 @@ _LEAST_TAG_SHARE = 0.2
 _HEADLINE_BONUS = 10
 
 
+class PageModel(NamedTuple):
+    """Which names of boxes mean boilerplate, and each kind of token's share in the main text."""
+
+    names: Names
+    shares: Mapping[str, float]
+
+
 def label_by_markup(pages: DataFrame, max_pages: int = MAX_LABELLED_PAGES) -> DataFrame:
-    """`html` and `main_text` of pages that mark their own article, for when nobody has labelled pages by hand.
+    """`html`, `main_text` and `unsure_text` of pages that mark their own article, for when nobody has labelled any.
 
     They are taken from a sample of `max_pages` page ids. The label is the text in <article> or <main>, without the
-    menus, adverts and other zones there.
+    <nav>, <aside> and like elements there. It never depends on what a box is called: a named box inside the article
+    may be an advert as well as a quotation, so its text is unsure, unless the box is the body of the article.
     """
     sample = pages.select("page_id").orderBy(F.xxhash64("page_id")).limit(max_pages)
     sampled = pages.join(F.broadcast(sample), "page_id", "left_semi").selectExpr("string(html) AS html")
 
     def label(batch: pa.RecordBatch) -> Iterator[Columns]:
-        marked = [
-            _text_of([token for token in tokens_of(page) if token.in_article and token.kind not in ZONES])
-            for page in _strings(batch["html"])
-        ]
-        yield [batch["html"], marked]
+        labels = [_marked_texts(page) for page in _strings(batch["html"])]
+        yield [batch["html"], [main for main, _ in labels], [unsure for _, unsure in labels]]
 
-    return map_batches(sampled, label, "html string, main_text string").where("main_text != ''")
+    labelled = map_batches(sampled, label, "html string, main_text string, unsure_text string")
+    return materialize(labelled.where("main_text != '' OR unsure_text != ''"))
 
 
-def fit_shares(labelled: DataFrame) -> dict[str, float]:
-    """For each kind of token, its share in the main text of pages with `html` and `main_text`, one line per block.
+def fit_page_model(labelled: DataFrame, max_names: int = MAX_NAMES) -> PageModel:
+    """Learn from pages with `html` and `main_text`, one line per block. The table is read twice.
 
-    A tag counts as main text if the words on both sides of it do. Without any page the built-in priors are returned.
+    The lines of an optional `unsure_text` count neither as main text nor against it. Rows with a null `main_text` are
+    ignored, and without any page the built-in priors are returned. The model keeps the `max_names` commonest names.
     """
+    unsure = "coalesce(unsure_text, '')" if "unsure_text" in labelled.columns else "''"
+    known = labelled.where("main_text IS NOT NULL").selectExpr("html", "main_text", f"{unsure} AS unsure_text")
+    names = _fit_names(known, max_names)
+    # A page whose article is mostly unsure would show its boilerplate only, and so pull all shares down.
+    return PageModel(names, _fit_shares(known.where("length(main_text) >= length(unsure_text)"), names))
+
+
+def _fit_names(known: DataFrame, max_names: int) -> dict[str, bool]:
+    """Pages are counted, not boxes, so a name that a layout gives to all its boxes is seen to hold main text."""
+
+    def count(batch: pa.RecordBatch) -> Iterator[Columns]:
+        seen, with_main, with_any = Counter(), Counter(), Counter()
+        for page, *labels in zip(*map(_strings, batch.columns), strict=True):
+            tokens, boxes = outline_of(page)
+            main, unsure = _blocks_among(tokens, labels)
+            seen.update({name for box in boxes for name in box.names if 0 < len(name) <= _LONGEST_NAME})
+            for pages, blocks in ((with_main, sorted(main)), (with_any, sorted(main | unsure))):
+                pages.update({name for box in boxes if _places(blocks, box.blocks) for name in box.names})
+        yield [list(seen), *([pages[name] for name in seen] for pages in (seen, with_main, with_any))]
+
+    counts = map_batches(known, count, "name string, seen long, with_main long, with_any long")
+    judged = counts.groupBy("name").agg(
+        F.expr("sum(seen) AS n_pages"),
+        F.expr(f"sum(with_any) <= {_MOST_MAIN_SHARE_OF_BOILERPLATE} * sum(seen) AS is_outside"),
+        F.expr("2 * sum(with_main) > sum(seen) AS is_inside"),
+    )
+    clear = judged.where(f"n_pages >= {_LEAST_PAGES_OF_NAME} AND (is_outside OR is_inside)")
+    return dict(clear.orderBy(F.desc("n_pages"), "name").limit(max_names).select("name", "is_outside").collect())
+
+
+def _fit_shares(known: DataFrame, names: Names) -> dict[str, float]:
+    """A tag counts as main text if the words on both sides of it do."""
 
     def count(batch: pa.RecordBatch) -> Iterator[Columns]:
         seen, inside = Counter(), Counter()
-        for page, main_text in zip(_strings(batch["html"]), _strings(batch["main_text"]), strict=True):
-            for kind, n_tokens, is_main in _labelled_tokens(tokens_of(page), main_text):
+        for page, *labels in zip(*map(_strings, batch.columns), strict=True):
+            tokens = tokens_of(page, names)
+            for kind, n_tokens, is_main in _labelled_tokens(tokens, *_blocks_among(tokens, labels)):
                 seen[kind] += n_tokens
                 inside[kind] += n_tokens * is_main
         yield [list(seen), list(seen.values()), [inside[kind] for kind in seen]]
 
-    known = labelled.where("main_text IS NOT NULL").select("html", "main_text")
     totals = map_batches(known, count, "kind string, seen long, inside long").groupBy("kind").sum("seen", "inside")
     return _PRIOR_SHARES | {
         kind: (inside + _PRIOR_TOKENS * _PRIOR_SHARES[kind]) / (seen + _PRIOR_TOKENS)
@@ -86,7 +150,7 @@ def fit_shares(labelled: DataFrame) -> dict[str, float]:
     }
 
 
-def extract_main_text(pages: DataFrame, shares: Mapping[str, float]) -> DataFrame:
+def extract_main_text(pages: DataFrame, model: PageModel) -> DataFrame:
     """The rows with `html` replaced by its main `text`, one line per block, without any shuffle.
 
     Character references are decoded and white space is collapsed. An advert or other zone inside the best stretch is
@@ -96,14 +160,14 @@ def extract_main_text(pages: DataFrame, shares: Mapping[str, float]) -> DataFram
     """
 
     def extract(pages: pa.Array) -> Columns:
-        return [[main_text_of(page, shares) for page in _strings(pages)]]
+        return [[main_text_of(page, model) for page in _strings(pages)]]
 
     return map_texts(pages.drop("text"), "html", extract, "text string")
 
 
-def main_text_of(page: str, shares: Mapping[str, float]) -> str:
+def main_text_of(page: str, model: PageModel) -> str:
     """The whole blocks that the best stretch of one page touches."""
-    tokens = tokens_of(page)
+    tokens, shares = tokens_of(page, model.names), model.shares
     best = tokens[best_stretch([_score(token, shares) for token in tokens])]
     blocks = range(best[0].block, best[-1].block + 1) if best else ()
     left_out = {zone for zone in ZONES if shares[zone] < 0.5}
@@ -134,15 +198,42 @@ def _n_words(text: str) -> int:
     return max(len(words), sum(map(len, words)) // 10)
 
 
-def _labelled_tokens(tokens: list[Token], main_text: str) -> Iterator[tuple[str, int, bool]]:
-    lines = set(main_text.split("\n"))
-    main_blocks = {block for block, text in blocks_of(tokens).items() if text in lines}
+def _marked_texts(page: str) -> tuple[str, str]:
+    """The sure and the unsure text of the article. Its body is a box with its first paragraph and most of its text."""
+    tokens, boxes = outline_of(page)
+    marked = blocks_of([token for token in tokens if token.in_article and token.kind not in ZONES])
+    blocks, texts = list(marked), list(marked.values())
+    chars_before = [0, *accumulate(map(len, texts))]
+    opening = next((at for at, text in enumerate(texts) if len(text) >= _LEAST_PARAGRAPH_CHARS), 0)
+    depth_changes = [0] * len(chars_before)
+    for box in boxes:
+        held = _places(blocks, box.blocks)
+        if opening not in held or 2 * (chars_before[held.stop] - chars_before[held.start]) <= chars_before[-1]:
+            depth_changes[held.start] += 1
+            depth_changes[held.stop] -= 1
+    sure, unsure = [], []
+    for text, depth in zip(texts, accumulate(depth_changes[:-1]), strict=True):
+        (unsure if depth else sure).append(text)
+    return "\n".join(sure), "\n".join(unsure)
+
+
+def _places(ordered: Sequence[int], wanted: range) -> range:
+    return range(bisect_left(ordered, wanted.start), bisect_left(ordered, wanted.stop))
+
+
+def _blocks_among(tokens: list[Token], labels: Sequence[str]) -> list[set[int]]:
+    """For each label, the blocks whose text is one of its lines."""
+    blocks, lines_of = blocks_of(tokens), [set(label.split("\n")) for label in labels]
+    return [{block for block, text in blocks.items() if text in lines} for lines in lines_of]
+
+
+def _labelled_tokens(tokens: list[Token], main: set[int], unsure: set[int]) -> Iterator[tuple[str, int, bool]]:
     tags, follows_main = [], False
     for token in tokens:
         if token.text is None:
             tags.append(token.kind if token.kind in _PRIOR_SHARES else _OTHER_TAG)
-        elif n_words := _n_words(token.text):
-            is_main = token.block in main_blocks
+        elif token.block not in unsure and (n_words := _n_words(token.text)):
+            is_main = token.block in main
             yield from ((tag, 1, follows_main and is_main) for tag in tags)
             yield token.kind, n_words, is_main
             tags, follows_main = [], is_main

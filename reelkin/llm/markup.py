@@ -3,6 +3,7 @@
 import html
 import re
 from collections import Counter
+from collections.abc import Mapping
 from typing import NamedTuple
 
 # Elements whose content is never shown as text, elements without content, and those that do not end a block.
@@ -15,7 +16,9 @@ INLINE = set(
 # Elements whose end tag may be left out before the next of their kind.
 _SELF_ENDING = set("li dt dd tr td th option".split())
 
-# The zones around an article, each with the elements and the words in class, id or role that announce it.
+# The zones around an article, each with the elements and the words in class, id or role that announce it. The words
+# count only in names about which labelled pages say nothing. The last zone is for the names that they add.
+LEARNT = "boilerplate"
 ZONES = {
     "menu": ("nav menu", "nav navbar navigation menu breadcrumb breadcrumbs pagination"),
     "header": ("header", "header masthead topbar banner"),
@@ -25,6 +28,7 @@ ZONES = {
     "advert": ("", "ad ads advert advertisement adsbygoogle promo sponsor sponsored"),
     "form": ("form button select label", "search login signup"),
     "comments": ("", "comment comments commentlist replies"),
+    LEARNT: ("", ""),
 }
 # What text outside these zones is called. Wrapped text lies in what is named like a zone but holds the page's content.
 PLAIN, LINK, HEADLINE, WRAPPED = "text", "link", "headline", "wrapped"
@@ -35,7 +39,7 @@ _ZONE_OF_HINT = {hint: zone for zone, (_, hints) in ZONES.items() for hint in hi
 _WRAPPERS = {"menu", "header", "form"}
 _ARTICLES = {"article", "main"}
 # Zones whose words also name the boxes of a layout, and the elements that such a box may be.
-_LAYOUT_ZONES, _BOXES = {*_WRAPPERS, "sidebar"}, {"div", "section", "form", "table", "td"}
+_LAYOUT_ZONES, _BOXES = {*_WRAPPERS, "sidebar", LEARNT}, {"div", "section", "form", "table", "td"}
 _LEAST_WRAPPED_CHARS = 80
 # The id of these elements is usually made of the words of a heading, to link to it.
 _ANCHORED = set("section h1 h2 h3 h4 h5 h6 a span".split())
@@ -54,6 +58,11 @@ _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S++
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _WORD_BREAK = re.compile("[-_]|(?<=[a-z])(?=[A-Z])")
 _DESCRIBES_LAYOUT = ("has-", "no-", "with-", "tag-", "category-")
+_NAMING_ATTRIBUTES = ("role", "id", "class")
+_DIGITS = re.compile("[0-9]+")
+
+# For a role, id or class, in lower case and without digits, whether the boxes that it names lie outside the main text.
+Names = Mapping[str, bool]
 
 
 class Token(NamedTuple):
@@ -65,6 +74,13 @@ class Token(NamedTuple):
     in_article: bool
 
 
+class NamedBox(NamedTuple):
+    """A block element that has text and a role, id or class, with the numbers of the blocks in it."""
+
+    names: frozenset[str]
+    blocks: range
+
+
 class _Element(NamedTuple):
     name: str = ""
     zone: str | None = None
@@ -82,17 +98,25 @@ class _Start(NamedTuple):
     n_texts: int = 0
     prose: int = 0
     article_prose: int = 0
+    block: int = 0
+    names: frozenset[str] = frozenset()
 
 
-def tokens_of(page: str) -> list[Token]:
+def tokens_of(page: str, names: Names) -> list[Token]:
     """The visible tokens in page order. Of a zone's tags only the outermost are listed, under the zone's name.
 
     Elements without any text leave no tags. A box that is named like a zone but holds most of the article, or nearly
     all the prose of a page that marks none, is no zone.
     """
-    reader = _Reader(page, wrappers=set())
+    reader = _Reader(page, names, wrappers=set())
     wrappers = reader.wrapping_boxes()
-    return (_Reader(page, wrappers) if wrappers else reader).tokens
+    return (_Reader(page, names, wrappers) if wrappers else reader).tokens
+
+
+def outline_of(page: str) -> tuple[list[Token], list[NamedBox]]:
+    """The tokens as they are if only elements make zones and no name means anything, and the boxes that have names."""
+    reader = _Reader(page, names=None, wrappers=set())
+    return reader.tokens, reader.named_boxes
 
 
 def blocks_of(tokens: list[Token]) -> dict[int, str]:
@@ -105,12 +129,13 @@ def blocks_of(tokens: list[Token]) -> dict[int, str]:
 
 
 class _Reader:
-    def __init__(self, page: str, wrappers: set[int]):
+    def __init__(self, page: str, names: Names | None, wrappers: set[int]):
         self.tokens: list[Token] = []
+        self.named_boxes: list[NamedBox] = []
         self._open, self._starts = [_Element()], [_Start()]
         self._n_open: Counter[str] = Counter()
-        self._wrappers, self._boxes = wrappers, []
-        self._block = self._n_texts = self._prose = self._article_prose = 0
+        self._names, self._wrappers, self._boxes = names, wrappers, []
+        self._block = self._last_text_block = self._n_texts = self._prose = self._article_prose = 0
         for text, _, slash, name, attributes in _TOKEN.findall(page):
             if text:
                 self.text(html.unescape(text))
@@ -132,7 +157,8 @@ class _Reader:
         plain = WRAPPED if element.is_wrapped else PLAIN
         kind = HEADLINE if n_open["h1"] and n_open["article"] else LINK if n_open["a"] else plain
         self._add(element.zone or kind, text)
-        self._n_texts += n_chars > 0
+        if n_chars:
+            self._n_texts, self._last_text_block = self._n_texts + 1, self._block
         if not (element.is_aside or element.hidden or kind == LINK):
             self._prose += n_chars
             self._article_prose += n_chars * self.tokens[-1].in_article
@@ -143,8 +169,10 @@ class _Reader:
             if (enclosing == "p" and name != "br") or (enclosing == name and name in _SELF_ENDING):
                 self.end_tag(enclosing)
             self._block += 1
-        element, box = self._element(name, attributes)
-        start = _Start(box, len(self.tokens), self._n_texts, self._prose, self._article_prose)
+        values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
+        element, box = self._element(name, values)
+        names = _names_in(values) if values and name not in INLINE else frozenset()
+        start = _Start(box, len(self.tokens), self._n_texts, self._prose, self._article_prose, self._block, names)
         self._add_tag("", element)
         if name not in _VOID and not attributes.endswith(("\"/", "'/", " /")) and attributes != "/":
             self._open.append(element)
@@ -167,17 +195,20 @@ class _Reader:
     def _measure(self, start: _Start) -> None:
         if start.box is not None:
             self._boxes[start.box] = (self._prose - start.prose, self._article_prose - start.article_prose)
+        if start.names and self._n_texts > start.n_texts:
+            self.named_boxes.append(NamedBox(start.names, range(start.block, self._last_text_block + 1)))
 
-    def _element(self, name: str, attributes: str) -> tuple[_Element, int | None]:
+    def _element(self, name: str, values: dict[str, str]) -> tuple[_Element, int | None]:
         parent, box = self._open[-1], None
-        values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
         hidden = parent.hidden or "hidden" in values or bool(_INVISIBLE.search(values.get("style", "").lower()))
         inherited, own = parent.zone, _ZONE_OF_ELEMENT.get(name)
+        values = {} if self._names is None else values
         if name in _ARTICLES or (name == "h1" and self._n_open["article"]):
             inherited = None if inherited in _WRAPPERS else inherited
             own = "comments" if name == "article" and "comment" in values.get("class", "").lower().split() else None
         elif values and not own and name not in ("html", "body"):
-            own = _hinted(values, is_anchor=name in _ANCHORED and any(map(self._n_open.get, _ARTICLES)))
+            is_anchor = name in _ANCHORED and any(map(self._n_open.get, _ARTICLES))
+            own = _hinted(values, {} if name in INLINE else self._names, is_anchor)
         if own in _LAYOUT_ZONES and name in _BOXES:
             box = len(self._boxes)
             self._boxes.append((0, 0))
@@ -194,12 +225,25 @@ class _Reader:
             self.tokens.append(Token(kind, text, self._block, self._n_open["article"] + self._n_open["main"] > 0))
 
 
-def _hinted(attributes: dict[str, str], is_anchor: bool) -> str | None:
+def _hinted(attributes: dict[str, str], names: Names, is_anchor: bool) -> str | None:
     """The zone that the element's class, id or role names, if any. One word of an anchor's id names only comments."""
-    for key in ("role", "id", "class"):
+    learnt = None
+    for key in _NAMING_ATTRIBUTES:
         for label in attributes.get(key, "").split():
-            words = [] if label.lower().startswith(_DESCRIBES_LAYOUT) else _WORD_BREAK.split(label)
+            is_outside = names.get(_as_name(label))
+            learnt = LEARNT if is_outside else learnt
+            if is_outside is False or label.lower().startswith(_DESCRIBES_LAYOUT):
+                continue
+            words = _WORD_BREAK.split(label)
             for zone in filter(None, (_ZONE_OF_HINT.get(word.lower()) for word in words)):
                 if zone == "comments" or not (is_anchor and key == "id" and len(words) > 1):
                     return zone
-    return None
+    return learnt
+
+
+def _names_in(attributes: dict[str, str]) -> frozenset[str]:
+    return frozenset(_as_name(label) for key in _NAMING_ATTRIBUTES for label in attributes.get(key, "").split())
+
+
+def _as_name(label: str) -> str:
+    return _DIGITS.sub("", label.lower())

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelkin.llm import bpe
 from reelkin.llm.chat import format_conversations
 from reelkin.llm.exact_dedup import mark_exact_copies
-from reelkin.llm.html_extraction import extract_main_text, fit_shares, label_by_markup
+from reelkin.llm.html_extraction import extract_main_text, fit_page_model, label_by_markup
 from reelkin.llm.jaccard_join import JoinSettings, jaccard_components
 from reelkin.llm.labels import held_out
 from reelkin.llm.minhash_dedup import MinHashSettings, mark_near_duplicates
@@ -60,7 +60,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, with weights learnt from pages that mark their own article."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
-    extracted = extract_main_text(pages, fit_shares(label_by_markup(pages)))
+    extracted = extract_main_text(pages, fit_page_model(label_by_markup(pages)))
     return extracted.selectExpr("*", "bigint(length(text)) AS n_chars")
 
 

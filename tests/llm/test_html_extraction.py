@@ -7,9 +7,10 @@ import re
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from reelkin.llm import queries
-from reelkin.llm.html_extraction import best_stretch, extract_main_text, fit_shares, label_by_markup, main_text_of
+from reelkin.llm.html_extraction import best_stretch, extract_main_text, fit_page_model, label_by_markup, main_text_of
 from reelkin.llm.tables import read_table
 from reelkin.operators.frames import literal_rows
 from tests.llm.corpus import words
@@ -63,15 +64,15 @@ PAGES = {
 
 
 @pytest.fixture(scope="module", params=["priors", "learnt"])
-def shares(request, spark, sample_dir):
+def model(request, spark, sample_dir):
     pages = read_table(spark, sample_dir, "pages")
-    return fit_shares(label_by_markup(pages if request.param == "learnt" else pages.limit(0)))
+    return fit_page_model(label_by_markup(pages if request.param == "learnt" else pages.limit(0)))
 
 
 @pytest.mark.parametrize("name", PAGES)
-def test_main_text(shares, name):
+def test_main_text(model, name):
     page, expected = PAGES[name]
-    assert main_text_of(page, shares) == expected
+    assert main_text_of(page, model) == expected
 
 
 @settings(deadline=None, database=None)
@@ -87,7 +88,7 @@ def test_labelled_pages_teach_what_the_priors_get_wrong(spark):
         teaser, *blocks = (" ".join(words(draw, n_words)) for n_words in (2, 30, 20))
         rows.append((f"<table><tr><td>{teaser}</td></tr></table><p>{'<p>'.join(blocks)}", "\n".join(blocks)))
     labelled = literal_rows(spark, [*rows[:200], (None, "a"), ("<p>a", None)], "html string, main_text string")
-    priors, learnt = fit_shares(labelled.limit(0)), fit_shares(labelled)
+    priors, learnt = fit_page_model(labelled.limit(0)), fit_page_model(labelled)
     for page, main_text in rows[200:]:
         assert main_text_of(page, learnt) == main_text != main_text_of(page, priors)
 
@@ -104,21 +105,73 @@ def test_pages_of_several_layouts_need_both_the_scan_and_the_learnt_weights(spar
         stray, *blocks = (" ".join(words(draw, n_words)) for n_words in (2, 30, 20))
         rows.append((layout.format(stray, "".join(f"<p>{block}</p>" for block in blocks)), "\n".join(blocks)))
     labelled = literal_rows(spark, rows[:200], "html string, main_text string")
-    priors, learnt = fit_shares(labelled.limit(0)), fit_shares(labelled)
+    priors, learnt = fit_page_model(labelled.limit(0)), fit_page_model(labelled)
 
-    def n_right(shares) -> int:
-        return sum(main_text_of(page, shares) == main_text for page, main_text in rows[200:])
+    def n_right(model) -> int:
+        return sum(main_text_of(page, model) == main_text for page, main_text in rows[200:])
 
     assert n_right(learnt) == 40 and n_right(priors) <= 10
     monkeypatch.setattr("reelkin.llm.html_extraction.best_stretch", lambda scores: slice(None))
     assert n_right(learnt) == 0
 
 
-def test_odd_rows(spark, shares):
+def foreign_pages(spark, n_pages: int, element: str):
+    """Pages whose boxes have German names, or a misleading one, with the story in `element`, and their main texts."""
+    draw, rows = random.Random(element), []
+    for key in range(n_pages):
+        advert, remark, *blocks = (" ".join(words(draw, n_words)) for n_words in (25, 90, 30, 20))
+        page = (
+            f"<div class='kasten werbung'>{advert}</div><div class='kasten social-story'><{element}><p>{blocks[0]}"
+            f"<p>{blocks[1]}</{element}></div><div class=kasten id=leserbrief-{key}><p>{remark}</div>"
+        )
+        rows.append((key, page, "\n".join(blocks)))
+    return literal_rows(spark, rows, "page_id long, html string, main_text string")
+
+
+def test_names_learnt_where_articles_are_marked_serve_pages_that_mark_none(spark):
+    model = fit_page_model(label_by_markup(foreign_pages(spark, 40, "article")))
+    assert model.names == {"werbung": True, "leserbrief-": True, "kasten": False, "social-story": False}
+    for _, page, main_text in foreign_pages(spark, 20, "div").collect():
+        assert main_text_of(page, model) == main_text != main_text_of(page, model._replace(names={}))
+    assert main_text_of(f"<p>{FIRST}<div class=Werbung>Jetzt kaufen</div><p>{SECOND}", model) == STORY
+    assert main_text_of(f"<div class=werbung><article><p>{FIRST}<p>{SECOND}</article></div>", model) == STORY
+
+
+def test_rare_names_are_not_judged_and_the_model_is_bounded(spark):
+    assert fit_page_model(foreign_pages(spark, 9, "div")).names == {}
+    assert len(fit_page_model(foreign_pages(spark, 10, "div"), max_names=3).names) == 3
+
+
+def test_labels_do_not_depend_on_what_a_box_is_called(spark):
+    layout = f"<article><h1>Title</h1><div class={{0}}><p>{FIRST}<div class={{1}}>Inset</div><p>{SECOND}</div><nav>Next"
+    rows = [(key, layout.format(*names)) for key, names in enumerate([("body", "ad"), ("ad", "body"), ("x", "y")])]
+    labelled = label_by_markup(literal_rows(spark, [*rows, (3, None), (4, "<p>Unmarked")], "page_id long, html string"))
+    assert_same_rows(labelled.drop("html"), [(f"Title\n{STORY}", "Inset")] * 3)
+
+
+@pytest.mark.parametrize("n_comments", [1, 9])
+def test_boxes_inside_marked_articles_keep_their_priors(spark, n_comments):
+    page = (
+        f"<article><p>{FIRST}<div class=ad>Buy this now</div><p class=quote>So it goes.<p>{SECOND}"
+        f"<div class=comments>{'<p>A reader has this to say about the story.' * n_comments}</div></article>"
+    )
+    pages = literal_rows(spark, [(key, page) for key in range(30)], "page_id long, html string")
+    model = fit_page_model(label_by_markup(pages))
+    assert model.names == {} and main_text_of(page, model) == f"{FIRST}\nSo it goes.\n{SECOND}"
+
+
+def test_extra_columns_with_the_names_of_working_ones(spark):
+    extra = dict.fromkeys(["name", "seen", "kind", "unsure_text", "n_chars"], F.lit(7))
+    pages = foreign_pages(spark, 12, "article").withColumns(extra)
+    extracted = extract_main_text(pages, fit_page_model(label_by_markup(pages)))
+    assert_same_rows(extracted, [tuple(row) for row in pages.drop("html").selectExpr("*", "main_text").collect()])
+
+
+def test_odd_rows(spark, model):
     rows = [(1, "old", None), (2, None, ""), (None, "old", "<p>Text"), (None, "old", "<p>Text")]
     pages = literal_rows(spark, rows, "page_id long, text string, html string")
-    assert_same_rows(extract_main_text(pages, shares), [(1, ""), (2, ""), (None, "Text"), (None, "Text")])
-    assert extract_main_text(pages.limit(0), shares).collect() == []
+    assert_same_rows(extract_main_text(pages, model), [(1, ""), (2, ""), (None, "Text"), (None, "Text")])
+    assert extract_main_text(pages.limit(0), model).collect() == []
 
 
 def test_the_query_returns_the_blocks_of_each_article(spark, sample_dir):
