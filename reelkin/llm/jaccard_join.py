@@ -8,6 +8,8 @@
 4. For groups, links between documents that are connected already change nothing. So the first round looks for one
    link per set, which joins up a crowd of near copies in linear time. Later rounds go through all that is left
    between different components, with a growing quota, until no pair is held back.
+5. Pages made from one template share many cells without being similar. Where it is cheaper, the cells that are left
+   of a size band are pooled into one, so that such pairs meet once and not once per shared shingle.
 
 Shingles are compared by their 64-bit hashes. Every join on a shingle, a cell or a proposed set salts its hot keys.
 """
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.matrices import to_lists
 from reelkin.llm.batches import Columns, ids_and_texts, map_batches, map_groups, map_texts
-from reelkin.llm.bitmap_tiles import LINK, PROPOSAL, confirmed_pairs, propose_pairs, signatures
+from reelkin.llm.bitmap_tiles import LINK, MAX_BITS, PROPOSAL, confirmed_pairs, propose_pairs, signatures
 from reelkin.llm.components import connected_components
 from reelkin.llm.shingle_census import shingle_census
 from reelkin.llm.shingles import shingle_sets
@@ -36,6 +38,8 @@ MAX_BROADCAST_ROWS = 2**21
 _BAND_RATIO = 1.25
 _QUOTA_GROWTH = 16
 _NO_QUOTA = 2**31
+# Sending a set to one more tile is taken to cost as much as this many comparisons of bitmaps.
+_PAIRS_PER_TILE_ROW = 128
 
 
 @dataclass(frozen=True)
@@ -87,7 +91,7 @@ def similar_pairs(docs: DataFrame, settings: JoinSettings = NEAR_COPIES) -> tupl
     """
     _, members, sets = _distinct_sets(docs, settings)
     unconnected = _cells(sets, settings.percent).selectExpr(
-        "cell", "set_id", "set_id AS component", "NULL AS major", "0 AS n_major", "n_sets AS n_minor"
+        "cell", "set_id", "set_id AS component", "set_id AS party", "NULL AS major", "0 AS n_major", "n_sets AS n_minor"
     )
     proposals = _proposals(_remaining_tiles(unconnected, sets, settings.tile_size), settings.percent, _NO_QUOTA)
     links = _confirmed(materialize(proposals), sets, settings.percent).where("left_doc != right_doc")
@@ -125,7 +129,7 @@ def _stored_sets(texts: DataFrame, firsts: DataFrame, width: int) -> DataFrame:
 
 
 def _cells(sets: DataFrame, percent: int) -> DataFrame:
-    """`cell`, `set_id` and the cell's `n_sets`, such that every two similar sets share a cell."""
+    """`cell`, `set_id` and the cell's `band` and `n_sets`, such that every two similar sets share a cell."""
     postings = sets.selectExpr("set_id", "size", "explode(shingles) AS shingle")
     shared = materialize(postings.groupBy("shingle").count().where("count > 1"))
     # If a shingle is the rarest that two sets share, they share at most `reach`: that one and the commoner ones.
@@ -141,18 +145,19 @@ def _cells(sets: DataFrame, percent: int) -> DataFrame:
     bands = f"sequence({_band('smallest_partner')}, {_band('least(size, largest_partner)')})"
     members = materialize(
         prefixes.selectExpr("*", f"explode({bands}) AS band").selectExpr(
-            "xxhash64(shingle, band) AS cell", "set_id", f"largest_partner >= size AND band = {_band('size')} AS hosts"
+            *("xxhash64(shingle, band) AS cell", "set_id", "tinyint(band) AS band"),
+            f"largest_partner >= size AND band = {_band('size')} AS hosts",
         )
     )
-    cells = members.groupBy("cell").agg(
+    cells = members.groupBy("cell", "band").agg(
         F.expr("count(*) AS n_sets"),
         F.expr("any(hosts) AS has_host"),
         F.expr("struct(min(set_id), bit_xor(xxhash64(set_id))) AS membership"),
     )
     cells = materialize(cells.where("n_sets > 1"))
-    # Near copies share most of their rare shingles, and one of the cells with the same members is enough.
-    distinct = cells.where("has_host").groupBy("membership", "n_sets").agg(F.min("cell").alias("cell"))
-    chosen = lookup(members, materialize(distinct.drop("membership")), "cell", like=cells, counted_in="n_sets")
+    # Near copies share most of their rare shingles, and one of a band's cells with the same members is enough.
+    distinct = cells.where("has_host").groupBy("band", "membership", "n_sets").agg(F.min("cell").alias("cell"))
+    chosen = lookup(members, materialize(distinct.select("cell", "n_sets")), "cell", like=cells, counted_in="n_sets")
     return materialize(chosen.drop("hosts"))
 
 
@@ -176,7 +181,8 @@ def _linked(sets: DataFrame, copies: DataFrame, settings: JoinSettings) -> DataF
         members, shares = _mixed_cells(open_cells, sets, components)
         if shares.isEmpty():
             return components
-        tiles = _remaining_tiles(lookup(members, shares, "cell"), sets, settings.tile_size)
+        cells = _pooled(members, shares, settings.tile_size)
+        tiles = _remaining_tiles(cells, sets, settings.tile_size)
         quota, unfinished = quota * _QUOTA_GROWTH, unfinished.limit(0)
 
 
@@ -184,7 +190,7 @@ def _first_tiles(cells: DataFrame, sets: DataFrame, tile_size: int) -> DataFrame
     """A small cell is one tile. A large one is dealt out twice, so that the links of one deal tie up the other's."""
     signed = cells.join(sets.selectExpr("set_id", "doc_id AS component", "size", "bitmap"), "set_id")
     return signed.selectExpr("*", f"explode(sequence(0, int(n_sets > {tile_size}))) AS deal").selectExpr(
-        "* EXCEPT (n_sets, deal)",
+        "* EXCEPT (band, n_sets, deal)",
         f"xxhash64(cell, deal, pmod(xxhash64(cell, deal, set_id), ceil(n_sets / {tile_size}))) AS tile",
         "true AS is_left",
         "true AS is_right",
@@ -192,31 +198,66 @@ def _first_tiles(cells: DataFrame, sets: DataFrame, tile_size: int) -> DataFrame
 
 
 def _mixed_cells(cells: DataFrame, sets: DataFrame, components: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The members with their `component`; and for cells with several, the `major` one and the sets in and out of it."""
-    labels = sets.join(components, sets.doc_id == components.node, "left")
-    labels = labels.selectExpr("set_id", "coalesce(component, doc_id) AS component")
-    members = materialize(cells.select("cell", "set_id").join(labels, "set_id"))
-    shares = members.groupBy("cell", "component").count().groupBy("cell").agg(
-        F.expr("max_by(component, count) AS major"),
+    """The members with their `component`, which is also their `party`, and the `_shares` of the cells."""
+    labels = sets.join(components, sets.doc_id == components.node, "left").selectExpr(
+        "set_id", "coalesce(component, doc_id) AS component", f"tinyint({_band('size')}) AS own_band"
+    )
+    members = cells.select("cell", "band", "set_id").join(labels, "set_id")
+    members = materialize(members).withColumn("party", F.col("component"))
+    return members, materialize(_shares(members))
+
+
+def _shares(members: DataFrame) -> DataFrame:
+    """For cells with several parties, the `major` one and the sets in and out of it. A party need not meet itself."""
+    shares = members.groupBy("cell", "band", "party").count().groupBy("cell", "band").agg(
+        F.expr("max_by(party, struct(count, party)) AS major"),
         F.expr("max(count) AS n_major"),
         F.expr("sum(count) - max(count) AS n_minor"),
     )
-    return members, materialize(shares.where("n_minor > 0"))
+    return shares.where("n_minor > 0")
 
 
-def _remaining_tiles(members: DataFrame, sets: DataFrame, tile_size: int) -> DataFrame:
-    """A tile for every two chunks of a cell, except for two chunks of its major component, which are numbered last.
+def _pooled(members: DataFrame, shares: DataFrame, tile_size: int) -> DataFrame:
+    """The members of mixed cells with their cell's shares, where a band has become one cell if that costs less.
 
-    Chunks grow with the root of the cell's size, so that a cell of middling size is spread over tasks too.
+    A pool's guests from higher bands are one party, as they meet there. Sets that overfill their bitmaps are never
+    pooled, since the bound would let their new pairs through. What is broadcast has one row per band, and there are
+    fewer than a hundred bands below 2**31 shingles.
     """
-    chunk_size = f"least({tile_size}, 4 * sqrt(n_minor + n_major))"
+    mixed = materialize(lookup(members, shares.drop("band"), "cell"))
+    poolable = mixed.where(f"band < {_band(str(MAX_BITS))}").select("band", "set_id", "component", "own_band")
+    pools = poolable.distinct().selectExpr("*", "xxhash64(band) AS cell", "IF(band = own_band, component, NULL) party")
+    cost = _tiling_cost(tile_size)
+    apart = shares.groupBy("band").agg(F.expr(f"sum({cost}) AS cost_apart"))
+    cheaper = materialize(_shares(pools).join(F.broadcast(apart), "band").where(f"{cost} < cost_apart"))
+    if cheaper.isEmpty():
+        return mixed
+    pooled = pools.join(F.broadcast(cheaper.drop("band", "cost_apart")), "cell")
+    return materialize(mixed.join(F.broadcast(cheaper.select("band")), "band", "left_anti").unionByName(pooled))
+
+
+def _chunk_size(tile_size: int) -> str:
+    """Chunks grow with the root of the cell's size, so that a cell of middling size is spread over tasks too."""
+    return f"least({tile_size}, 4 * sqrt(n_minor + n_major))"
+
+
+def _tiling_cost(tile_size: int) -> str:
+    """The work of a cell's `_remaining_tiles`, in comparisons of bitmaps."""
+    minors, majors = (f"ceil({n_sets} / {_chunk_size(tile_size)})" for n_sets in ("n_minor", "n_major"))
+    n_rows = f"double(n_minor) * ({minors} + {majors}) + double(n_major) * {minors}"
+    return f"{_PAIRS_PER_TILE_ROW} * ({n_rows}) + n_minor * (n_minor / 2 + n_major)"
+
+
+def _remaining_tiles(members: DataFrame, sets: DataFrame, tile_size: int) -> DataFrame:
+    """A tile for every two chunks of a cell, except for two chunks of its major party, which are numbered last."""
+    chunk_size = _chunk_size(tile_size)
     sized = members.join(sets.select("set_id", "size", "bitmap"), "set_id").selectExpr(
         "*", f"ceil(n_minor / {chunk_size}) minors", f"ceil(n_major / {chunk_size}) majors", "xxhash64(set_id) draw"
     )
     dealt = sized.selectExpr(
         "*",
-        "IF(component = major, minors + pmod(draw, majors), pmod(draw, minors)) AS chunk",
-        "explode(sequence(0, minors + IF(component = major, 0, majors) - 1)) AS other",
+        "IF(party <=> major, minors + pmod(draw, majors), pmod(draw, minors)) AS chunk",
+        "explode(sequence(0, minors + IF(party <=> major, 0, majors) - 1)) AS other",
     )
     return dealt.selectExpr(
         *("cell", "set_id", "component", "size", "bitmap"),

@@ -84,6 +84,58 @@ def test_components_equal_those_of_all_pairs(spark, rows, settings, as_on_a_clus
     assert_same_rows(jaccard_components(documents(spark, rows), settings).drop("row_hash"), brute_force(rows, settings))
 
 
+def templated_pages(n_pages):
+    """Pages that fill ten slots from six stock passages each: many shingles are shared, yet few pages are similar."""
+    draw = random.Random(4)
+    slots = [[" ".join(words(draw, 15)) for _ in range(6)] for _ in range(10)]
+    return [(key, " ".join(map(draw.choice, slots))) for key in range(n_pages)]
+
+
+@pytest.fixture
+def tile_rows(monkeypatch):
+    """The rows that each round sends to its tiles."""
+    rounds = []
+
+    def recorded(tiles, *arguments):
+        stored = materialize(tiles)
+        rounds.append(stored.drop("bitmap").toArrow().to_pandas())
+        return map_groups(stored, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "map_groups", recorded)
+    return rounds
+
+
+def most_meetings_of_a_pair(rows):
+    pairs = rows[rows.is_left].merge(rows[rows.is_right], on="tile").query("set_id_x != set_id_y")
+    ends = pairs[["set_id_x", "set_id_y"]]
+    return pairs.groupby([ends.min(axis=1), ends.max(axis=1)]).tile.nunique().max()
+
+
+def test_pages_of_one_template_meet_once_and_lose_no_link(spark, tile_rows, monkeypatch):
+    pages, settings = templated_pages(600), JoinSettings(4, 70, first_tile_size=4)
+    pages += [(-1 - key, text[: len(text) * (60 + key) // 100]) for key, text in pages[:30]]
+    expected = brute_force(pages, settings)
+    assert any(key != component for key, _, component in expected)
+    assert_same_rows(jaccard_components(documents(spark, pages), settings).drop("row_hash"), expected)
+    pooled = tile_rows[1]
+    tile_rows.clear()
+    monkeypatch.setattr(jaccard_join, "MAX_BITS", 1)
+    assert_same_rows(jaccard_components(documents(spark, pages), settings).drop("row_hash"), expected)
+    assert most_meetings_of_a_pair(pooled) == 1 < most_meetings_of_a_pair(tile_rows[1])
+    assert 3 * len(pooled) < len(tile_rows[1])
+
+
+def test_only_bands_whose_cells_overlap_are_pooled(spark):
+    separate = [(cell, 1, 50 * cell + at) for cell in range(40) for at in range(50)]
+    overlapping = [(cell, 2, 5000 + cell + at) for cell in range(100, 140) for at in range(50)]
+    overfilled = [(cell + 100, 50, set_id + 1000) for cell, _, set_id in overlapping]
+    members = literal_rows(spark, separate + overlapping + overfilled, "cell long, band tinyint, set_id long")
+    members = materialize(members.selectExpr("*", "set_id AS component", "set_id AS party", "band AS own_band"))
+    cells = jaccard_join._pooled(members, materialize(jaccard_join._shares(members)), 1024)
+    sizes = cells.groupBy("band", "cell").count().toDF("band", "cell", "n_sets")
+    assert_same_rows(sizes.groupBy("band", "n_sets").count(), [(1, 50, 40), (2, 89, 1), (50, 50, 40)])
+
+
 def test_pairs_and_members_hold_every_link(spark, rows):
     sets, first_of = {key: frozenset(shingles(text, 5)) for key, text in sorted(rows)}, {}
     copies = [(key, first) for key in sets if sets[key] and (first := first_of.setdefault(sets[key], key)) != key]
