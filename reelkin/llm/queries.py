@@ -12,7 +12,7 @@ from reelkin.llm.minhash_dedup import MinHashSettings, mark_near_duplicates
 from reelkin.llm.packing import cut_pieces, pack_pieces
 from reelkin.llm.pretokens import read_ranks, tokenizer_file
 from reelkin.llm.quality import score_quality
-from reelkin.llm.tables import quality_model, read_table, toxicity_model
+from reelkin.llm.tables import entry_point, quality_model, read_table, toxicity_model
 from reelkin.llm.token_counts import count_tokens, zipf_log_probabilities
 from reelkin.llm.top_k_search import build_index, quantized, search
 from reelkin.llm.toxicity import score_toxicity
@@ -25,23 +25,27 @@ FOUR_WORD_DUPLICATES = MinHashSettings(width=4, percent=80)
 QUERY_SPACING = 100
 
 
+@entry_point
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the one that stays among those with the same text but for white space."""
     return mark_exact_copies(read_table(spark, data_dir, "documents")).drop("row_hash")
 
 
+@entry_point
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of every document, learnt without the labels of the held-out ones."""
     scored = score_quality(read_table(spark, data_dir, "documents"), quality_model(spark, data_dir))
     return scored.select("doc_id", held_out(), "score", "predicted", "strength")
 
 
+@entry_point
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens of every document under a unigram model over the byte-level vocabulary."""
     model = zipf_log_probabilities(read_ranks(tokenizer_file(RANKS_FILE)))
     return count_tokens(read_table(spark, data_dir, "documents"), model)
 
 
+@entry_point
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded and decoded again, with digests of the ids and of the bytes that came back."""
     ranks = read_ranks(tokenizer_file(RANKS_FILE))
@@ -51,12 +55,14 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return bpe.decode(encoded, ranks).selectExpr("* EXCEPT (decoded)", "sha2(decoded, 256) AS decoded_sha256")
 
 
+@entry_point
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of every document, learnt without the labels of the held-out ones."""
     scored = score_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
     return scored.select("doc_id", held_out(), "score", "predicted")
 
 
+@entry_point
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, with weights learnt from pages that mark their own article."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
@@ -64,27 +70,32 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracted.selectExpr("*", "bigint(length(text)) AS n_chars")
 
 
+@entry_point
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, its group of those that share 85% of their four-word shingles."""
     return jaccard_components(read_table(spark, data_dir, "documents"), CLOSE_COPIES).drop("row_hash")
 
 
+@entry_point
 def minhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, its group of those that share 80% of their four-word shingles, and whether it stays."""
     return mark_near_duplicates(read_table(spark, data_dir, "documents"), FOUR_WORD_DUPLICATES).drop("row_hash")
 
 
+@entry_point
 def top_k_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hundredth id, the ten other embeddings with the highest inner product."""
     vectors = materialize(quantized(read_table(spark, data_dir, "embeddings")))
     return search(build_index(vectors), vectors.where(f"vec_id % {QUERY_SPACING} = 0"))
 
 
+@entry_point
 def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation that no other one continues, as ChatML with the spans to train on."""
     return format_conversations(read_table(spark, data_dir, "conversations"))
 
 
+@entry_point
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 1,024 tokens, with a checksum of its ids."""
     return packing_layout(read_table(spark, data_dir, "documents"))

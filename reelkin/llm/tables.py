@@ -1,4 +1,7 @@
-"""The tables of a corpus folder, and the classifiers that its labels give."""
+"""The tables of a corpus folder, the classifiers that its labels give, and the settings of jobs over it."""
+
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,9 +15,22 @@ from reelkin.session import set_defaults
 RECOMMENDED_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES * 7 // 8)}
 
 
+def entry_point(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Have a whole job apply the recommended settings first, unless the session has its own.
+
+    They stay in force, as the result is computed after the job returns. Readers and operators leave them alone.
+    """
+
+    @wraps(job)
+    def with_settings(spark: SparkSession, *arguments: object, **named: object) -> DataFrame:
+        set_defaults(spark, RECOMMENDED_SETTINGS)
+        return job(spark, *arguments, **named)
+
+    return with_settings
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of the folder. The recommended settings apply from then on, unless the session has its own."""
-    set_defaults(spark, RECOMMENDED_SETTINGS)
+    """A table of the folder."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
