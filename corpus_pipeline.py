@@ -17,32 +17,37 @@ from reelkin.llm.exact_dedup import drop_exact_copies
 from reelkin.llm.jaccard_join import drop_near_copies
 from reelkin.llm.quality import drop_low_quality
 from reelkin.llm.queries import packing_layout
-from reelkin.llm.tables import quality_model, read_table, toxicity_model
+from reelkin.llm.tables import entry_point, quality_model, read_table, toxicity_model
 from reelkin.llm.toxicity import drop_toxic
 from reelkin.session import build_session
 from reelkin.sources.scratch import materialize_steps
 
 
+@entry_point
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the toxicity classifier rejects."""
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
+@entry_point
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     return drop_low_quality(docs, quality_model(spark, sf_dir))
 
 
+@entry_point
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of the documents that differ in white space at most."""
     return drop_exact_copies(docs)
 
 
+@entry_point
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of each group of documents that share 80% of their five-word shingles."""
     return drop_near_copies(docs)
 
 
+@entry_point
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every piece of every document in a sequence of 1,024 tokens."""
     return packing_layout(docs)
