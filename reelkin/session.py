@@ -17,6 +17,7 @@ K = TypeVar("K")
 V = TypeVar("V")
 
 _MAX_WAVES = 64
+_SIZE_UNITS = "kmgtp"
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _cleanup_lock = threading.Lock()
@@ -89,7 +90,8 @@ def task_count(spark: SparkSession, wanted: float) -> int:
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's `spark.sql.autoBroadcastJoinThreshold` in bytes."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower().removesuffix("b")
+    return int(size.rstrip(_SIZE_UNITS)) * 1024 ** (_SIZE_UNITS.find(size[-1]) + 1)
 
 
 def estimated_bytes(frame: DataFrame) -> int:

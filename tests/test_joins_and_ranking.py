@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from reelkin.operators.joins import common_elements, lookup, many_to_many
 from reelkin.operators.ranking import ranked_within, top_k
+from reelkin.session import broadcast_limit
 from reelkin.sources.scratch import materialize
 from tests.support import assert_same_rows, plan_of
 
@@ -73,3 +74,11 @@ def test_ranked_within_equals_a_window_when_groups_span_partitions(spark, as_on_
     group = "PARTITION BY key" if keys else ""
     expected = rows.selectExpr("*", f"row_number() OVER ({group} ORDER BY value DESC, id)", f"count(*) OVER ({group})")
     assert_same_rows(ranked_within(rows, keys, ["-value", "id"]), expected.collect())
+
+
+@pytest.mark.parametrize(
+    ("setting", "n_bytes"), [("-1", -1), ("0", 0), ("4096b", 4096), ("2k", 2048), (" 10MB", 10 * 2**20), ("1g", 2**30)]
+)
+def test_the_broadcast_limit_is_read_in_any_unit(spark, configure, setting, n_bytes):
+    configure("spark.sql.autoBroadcastJoinThreshold", setting)
+    assert broadcast_limit(spark) == n_bytes
