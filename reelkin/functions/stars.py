@@ -1,5 +1,6 @@
 """Arithmetic on the half-star rating scale."""
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,6 +39,11 @@ def ranking_score(value: Column) -> Column:
     return F.floor(clamp_stars(value) * scale + 0.5) / scale
 
 
+def ranking_points(values: np.ndarray) -> np.ndarray:
+    """`ranking_score` in units of its last decimal, for use inside tasks. As in Spark, NaN is the greatest value."""
+    return np.floor(np.fmin(np.maximum(values, MIN_STARS), MAX_STARS) * 10.0**DECIMALS + 0.5).astype(np.int64)
+
+
 def stars_text(value: Column) -> Column:
     """A rating with one decimal, like `4.0`."""
     return F.format_string("%.1f", value)

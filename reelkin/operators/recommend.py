@@ -5,14 +5,15 @@ fallback candidates of a user tie, and ties go to the smaller id, so only the sm
 a list. Those few are added as *fillers* and compete with the scored candidates.
 
 Evidence is a sparse matrix product with some fifty terms per rating. To keep its one shuffle small, it moves
-as *bundles*: one row with an array of candidates. Movies are spread over *shelves* of bounded size and no
-bundle spans two shelves, so neither an array nor the work for one user and shelf grows with a user's
-activity or a movie's popularity. Users whose evidence is mostly that of hubs see only the few offers that can
-matter to them (`hubs`).
+as *bundles*: one row with an array of candidates. Most users get all that a source offers in one bundle. For those
+with very many terms, movies are spread over *shelves* of bounded size and no bundle spans two shelves, so neither an
+array nor the work for one user and shelf grows with a user's activity or a movie's popularity. A large audience is
+served in passes. Users whose evidence is mostly that of hubs see only the few offers that can matter to them (`hubs`).
 """
 
 import math
 from collections.abc import Callable, Iterable, Mapping
+from copy import copy
 from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
@@ -23,25 +24,27 @@ from pyspark.sql import functions as F
 from reelkin.functions.stars import nearest_half_star, ranking_score
 from reelkin.operators import hubs
 from reelkin.operators.catalog import known_movie_ids, with_titles
+from reelkin.operators.contenders import EVIDENCE, FILLER, GROUP, RATED, contenders
 from reelkin.operators.facts import HEAD_SIZE, TableFacts, offer_counts
 from reelkin.operators.frames import labelled_union, union_all
 from reelkin.operators.joins import lookup, many_to_many, widen
 from reelkin.operators.offer_trees import OfferTrees
+from reelkin.operators.passes import in_passes
 from reelkin.operators.predict import narrowed_to, neighbor_ratings, serving_fallback
 from reelkin.operators.ranking import ranked_within, top_k
 from reelkin.operators.ratings import PAIR, CurrentRatings
 from reelkin.session import concurrently, estimated_bytes, for_each, task_count
 from reelkin.settings import ITEM_BASED, TOP_N
-from reelkin.sources.scratch import materialize
+from reelkin.sources.scratch import materialize, materialize_job
 
 LIST_KEY = ["user_id", "method"]
 
 SHELF_SIZE = 100_000
+# Up to this many ratings times shelves, an audience's bundles are too few to be worth counting first.
+SMALL_AUDIENCE = 1_000_000
 
 _RATINGS_PER_TASK = 25_000
-
-# What a bundle says about its movies. Where bundles meet on a movie, the highest kind counts.
-_EVIDENCE, _FILLER, _RATED = range(3)
+_BYTES_PER_TERM = 16
 
 
 class _Evidence(NamedTuple):
@@ -78,7 +81,7 @@ class Recommender:
         self._known, self._lists_are_of_known = movies.select("movie_id"), facts is not None
         self._facts, self._read_smallest = facts or self._prepare(head_size), read_smallest
         self._head, self._hub_size = self._facts.head, hub_size or hubs.HUB_SIZE
-        self._n_shelves = max(1, math.ceil(self._facts.n_known / shelf_size))
+        self._shelf_size, self._n_shelves = shelf_size, max(1, math.ceil(self._facts.n_known / shelf_size))
 
     def top_movies(self, users: DataFrame | Mapping[str, DataFrame] | None = None) -> DataFrame:
         """`user_id`, `method`, `rank`, `movie_id`, `score` and `used_fallback` of each list entry.
@@ -164,20 +167,65 @@ class Recommender:
         return found
 
     def _quick_lists(self, method: str, audience: DataFrame) -> DataFrame:
+        """The `_certain_entries` of an audience of any size."""
+        if self._n_ratings(audience) * self._n_shelves <= SMALL_AUDIENCE:
+            return self._certain_entries(method, audience, self._bundles(method, self._evidence(method, audience)))
+        return materialize_job(audience.sparkSession, partial(self._entries_by_load, method, audience))
+
+    def _entries_by_load(self, method: str, audience: DataFrame) -> DataFrame:
+        """Shelves cut every bundle into many small rows, so only users whose terms would overfill one get several."""
+        n_terms = f"coalesce(n_offers, 0) + coalesce(n_ratings, 0) + {self._n_fillers()} AS n_terms"
+        loads = audience.join(self._offers_per_user(method), "user_id", "left").selectExpr(*audience.columns, n_terms)
+        loads = materialize(loads.selectExpr("*", f"IF(n_terms > {self._shelf_size}, {self._n_shelves}, 1) n_shelves"))
+        totals = dict(loads.groupBy("n_shelves").sum("n_terms").collect()) or {1: 0}
+
+        def entries(n_shelves: int) -> DataFrame:
+            users = materialize(loads.where(f"n_shelves = {n_shelves}").select(*audience.columns))
+            return self._with_shelves(n_shelves)._entries_in_passes(method, users, totals[n_shelves])
+
+        return union_all(for_each(audience.sparkSession, totals, entries).values())
+
+    def _offers_per_user(self, method: str) -> DataFrame:
+        """For each user with sources, no less than the number of their offers."""
+        lists = self.lists[method]
+        links = self.ratings.rows.select(*PAIR) if method == ITEM_BASED else lists.select("id", "neighbor_id")
+        counts = materialize(offer_counts(method, lists, self.ratings.user_means))
+        sized = lookup(links.toDF(*hubs.LINK), counts, "neighbor_id")
+        return sized.groupBy("user_id").agg(F.expr("sum(n_offers) AS n_offers"))
+
+    def _with_shelves(self, n_shelves: int) -> "Recommender":
+        shelved = copy(self)
+        shelved._n_shelves = n_shelves
+        return shelved
+
+    def _entries_in_passes(self, method: str, audience: DataFrame, n_terms: int) -> DataFrame:
+        """The offers are packed once, and handed to one part of the audience after the other."""
+        evidence = self._evidence(method, audience, store=materialize)
+        followed = materialize(evidence.sources.select("neighbor_id").distinct())
+        packed = materialize(self._packed(lookup(evidence.offers, followed, "neighbor_id", "left_semi")))
+        offers = packed.selectExpr("neighbor_id", "explode(movie_ids)")
+
+        def serve(users: DataFrame, sources: DataFrame, rated: DataFrame) -> DataFrame:
+            offered = many_to_many(sources, packed, "neighbor_id", right_like=offers)
+            return self._certain_entries(method, materialize(users), _as_bundles(offered, rated))
+
+        return in_passes(serve, [audience, evidence.sources, evidence.rated], "user_id", n_terms * _BYTES_PER_TERM)
+
+    def _n_fillers(self) -> str:
+        # Newcomers, whose count is null, get the whole head: evidence around a mean of 0 seldom beats a fallback.
+        return f"int(least(n_ratings + {3 * self.top_n}, {len(self._head)}))"
+
+    def _certain_entries(self, method: str, audience: DataFrame, bundles: DataFrame) -> DataFrame:
         """The entries that are certain after trying only the smallest ids as fillers.
 
         Any untried filler has the fallback score and a larger id than the tried ones, so it cannot displace
         a higher score or a tried movie with that same score. A list that comes out full is final.
         """
         head = f"CAST(array({', '.join(f'{movie_id}L' for movie_id in self._head)}) AS array<bigint>)"
-        # Newcomers, whose count is null, get the whole head: evidence around a mean of 0 seldom beats a fallback.
-        depth = f"int(least(n_ratings + {3 * self.top_n}, {len(self._head)}))"
-        fillers = audience.selectExpr(
-            "user_id", "mean_rating", "0 AS shelf", f"{_FILLER} AS kind", f"slice({head}, 1, {depth}) AS movie_ids"
-        )
-        bundles = self._bundles(method, self._evidence(method, audience))
+        tried = f"slice({head}, 1, {self._n_fillers()}) AS movie_ids"
+        fillers = audience.selectExpr("user_id", "mean_rating", "0 AS shelf", f"{FILLER} AS kind", tried)
         scored = self._score(method, audience, union_all([bundles, fillers]))
-        return self._best(scored.where(f"score > fallback OR (score = fallback AND kind = {_FILLER})"))
+        return self._best(scored.where(f"score > fallback OR (score = fallback AND kind = {FILLER})"))
 
     def _deep_lists(self, methods: Iterable[str], unsettled: DataFrame) -> DataFrame:
         """Whole lists by `method`, trying `top_n` more fillers than the user has rated and scored movies."""
@@ -194,7 +242,7 @@ class Recommender:
         wanted = needs.selectExpr("* EXCEPT (reach)", f"explode(sequence(0, (reach - 1) div {len(self._head)})) page")
 
         def whole_lists(method: str) -> DataFrame:
-            fillers = lookup(_of_method(wanted, method), pages, "page").withColumn("kind", F.lit(_FILLER)).drop("page")
+            fillers = lookup(_of_method(wanted, method), pages, "page").withColumn("kind", F.lit(FILLER)).drop("page")
             return self._best(self._score(method, audiences[method], union_all([bundles[method], fillers])))
 
         return labelled_union({method: whole_lists(method) for method in audiences}, "method")
@@ -216,14 +264,14 @@ class Recommender:
 
         def answers(questions: DataFrame) -> DataFrame:
             offered = hubs.random_access(method, questions.select(*PAIR), following.drop("reach"), offers)
-            return offered.withColumns({**single, "amounts": F.array("amount"), "kind": F.lit(_EVIDENCE)})
+            return offered.withColumns({**single, "amounts": F.array("amount"), "kind": F.lit(EVIDENCE)})
 
         def best(*bundles: DataFrame) -> DataFrame:
             return self._best(self._score(method, audience, union_all(bundles).drop("movie_id")))
 
         def best_of(questions: DataFrame) -> DataFrame:
             fillers = lookup(questions.where("NOT is_offered"), audience.select("user_id", "mean_rating"), "user_id")
-            return best(answers(questions), fillers.withColumns({**single, "kind": F.lit(_FILLER)}))
+            return best(answers(questions), fillers.withColumns({**single, "kind": F.lit(FILLER)}))
 
         touched = materialize(others.selectExpr("user_id", "explode(movie_ids) AS movie_id").distinct())
         return hubs.threshold_lists(trees, touched, best(others, answers(touched)), best_of, self.top_n)
@@ -252,15 +300,16 @@ class Recommender:
             # Counted among all sources, a hub's offers would be copied for followers who are not in this audience.
             sources = all_sources = materialize(sources)
             offers = materialize(lookup(offers, sources.select("neighbor_id").distinct(), "neighbor_id", "left_semi"))
-        offered = many_to_many(sources, self._packed(offers), "neighbor_id", all_sources, offers)
-        return union_all([offered.withColumn("kind", F.lit(_EVIDENCE)), rated.withColumn("kind", F.lit(_RATED))])
+        return _as_bundles(many_to_many(sources, self._packed(offers), "neighbor_id", all_sources, offers), rated)
 
-    def _evidence(self, method: str, audience: DataFrame) -> _Evidence:
+    def _evidence(
+        self, method: str, audience: DataFrame, store: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> _Evidence:
         ratings, lists = narrowed_to(audience, self.ratings, {method: self.lists[method]})
         is_narrowed = ratings is not self.ratings
         links = lists[method].where("similarity != 0").select("id", "neighbor_id", "similarity")
         audience = audience.select("user_id", "mean_rating")
-        own = lookup(ratings.rows, audience, "user_id")
+        own = store(lookup(ratings.rows, audience, "user_id"))
         if method == ITEM_BASED:
             # Each rated movie speaks for the known movies that list it.
             all_sources = ratings.rows.selectExpr("movie_id AS neighbor_id")
@@ -274,7 +323,7 @@ class Recommender:
             # Each of the user's neighbours speaks for the movies that they have rated.
             all_sources = links.withColumnRenamed("id", "user_id")
             centers = ratings.user_means.selectExpr("user_id AS neighbor_id", "mean_rating AS center")
-            sources = lookup(all_sources.join(audience, "user_id"), centers, "neighbor_id", like=all_sources)
+            sources = store(lookup(all_sources.join(audience, "user_id"), centers, "neighbor_id", like=all_sources))
             offers = ratings.rows.selectExpr("movie_id", "user_id AS neighbor_id", "rating AS amount")
         rated = own.select("user_id", "mean_rating", self._shelf(), F.expr("array(movie_id) AS movie_ids"))
         return _Evidence(sources, all_sources, offers, rated)
@@ -290,39 +339,32 @@ class Recommender:
             .selectExpr("neighbor_id", "shelf", "entries.movie_id AS movie_ids", "entries.amount AS amounts")
         )
 
-    def _n_tasks(self, audience: DataFrame) -> int:
-        """Tasks for an audience by its share of the ratings. The shuffled bytes would understate the work."""
+    def _n_ratings(self, audience: DataFrame) -> float:
+        """An audience's share of the ratings, judged by its size."""
         share = min(1, estimated_bytes(audience) / max(1, estimated_bytes(self.ratings.user_means)))
-        return task_count(audience.sparkSession, share * self._facts.n_ratings / _RATINGS_PER_TASK)
+        return share * self._facts.n_ratings
 
     def _fallback(self, method: str) -> Column:
         return serving_fallback(method, F.lit(self._facts.global_mean))
 
     def _score(self, method: str, audience: DataFrame, bundles: DataFrame) -> DataFrame:
-        """The `score` and the user's `fallback` score for each unrated movie in the bundles."""
-        amount = "amounts[slot]"
-        if method == ITEM_BASED:
-            estimate = f"try_divide(sum({amount} * rating), sum(abs({amount})))"
-        else:
-            shift = f"try_divide(sum(similarity * ({amount} - center)), sum(abs(similarity)))"
-            estimate = f"coalesce(mean_rating, 0) + {shift}"
-        fallback = self._fallback(method)
+        """The `score` and the user's `fallback` score for the best unrated movies in each user's bundles, by shelf."""
+        # The shuffled bytes would understate the work.
+        n_tasks = task_count(audience.sparkSession, self._n_ratings(audience) / _RATINGS_PER_TASK)
+        grouped = bundles.repartition(n_tasks, *GROUP).withColumn("fallback", self._fallback(method))
         return (
-            bundles.repartition(self._n_tasks(audience), "user_id", "shelf")
-            # Adding up one user after the other keeps the active part of the hash table in the CPU cache.
-            .sortWithinPartitions("user_id")
-            .selectExpr("*", "posexplode(movie_ids) AS (slot, movie_id)")
-            .groupBy("user_id", "shelf", "mean_rating", "movie_id")
-            .agg(F.expr(f"{estimate} AS estimate"), F.expr("max(kind) AS kind"))
-            .where(f"kind != {_RATED}")
-            .withColumn("score", ranking_score(F.coalesce("estimate", fallback)))
-            .withColumn("fallback", ranking_score(fallback))
+            contenders(method, grouped, self.top_n)
+            .withColumn("score", ranking_score(F.coalesce("estimate", "fallback")))
+            .withColumn("fallback", ranking_score(F.col("fallback")))
         )
 
     def _best(self, scored: DataFrame) -> DataFrame:
-        entries = scored.selectExpr("user_id", "shelf", "movie_id", "score", "estimate IS NULL AS used_fallback")
-        per_shelf = top_k(entries, ["user_id", "shelf"], hubs.BEST_FIRST, self.top_n).drop("shelf", "rank")
-        return top_k(per_shelf, ["user_id"], hubs.BEST_FIRST, self.top_n)
+        entries = scored.selectExpr("user_id", "movie_id", "score", "estimate IS NULL AS used_fallback")
+        return top_k(entries, ["user_id"], hubs.BEST_FIRST, self.top_n)
+
+
+def _as_bundles(offered: DataFrame, rated: DataFrame) -> DataFrame:
+    return union_all([offered.withColumn("kind", F.lit(EVIDENCE)), rated.withColumn("kind", F.lit(RATED))])
 
 
 def as_shown(entries: DataFrame, movies: DataFrame) -> DataFrame:

@@ -75,6 +75,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return _stored(frame, scratch_folder(frame.sparkSession))
 
 
+def materialize_job(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what the job returns, and release the scratch tables that it made on the way."""
+    folder = scratch_folder(spark)
+    with scratch_scope():
+        return _stored(job(), folder)
+
+
 def materialize_steps(frame: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
     """Apply the steps in turn, each to the stored result of the one before.
 
