@@ -3,7 +3,9 @@
 import numpy as np
 import pytest
 
+from reelkin.functions.matrices import unit_rows
 from reelkin.operators import factors, least_squares, passes, tiles
+from reelkin.operators.center_index import CenterIndex, is_probed
 from reelkin.operators.probing_search import ProbingSearch
 from reelkin.settings import MOVIE, USER, FactorSettings, SearchSettings
 from reelkin.sources.warehouse import Warehouse
@@ -52,3 +54,18 @@ def test_an_approximate_search_in_passes_finds_the_same_neighbours(spark, tmp_pa
     monkeypatch.setattr(ProbingSearch, "_routed", counted)
     assert_same_rows(search.matches(vectors), at_once)
     assert sum(n_owners) == len(at_once) == 300 and max(n_owners) < 200
+
+
+@pytest.mark.parametrize("k", [5, 200, 10_000])
+def test_one_routing_gives_the_totals_of_every_number_of_probes(monkeypatch, k):
+    draw, ladder = np.random.default_rng(3), [1, 2, 3, 8, 26, 130, 400]
+    index, sizes = CenterIndex(unit_rows(draw.normal(size=(400, 30)))), draw.integers(0, 9, 400)
+    points = unit_rows(np.vstack([np.zeros(30), draw.normal(size=(99, 30))]))
+    pairs, expected = (draw.integers(0, 100, 5000), draw.integers(0, 400, 5000)), []
+    for n_probes in ladder:
+        routes = index.routes(points, n_probes, sizes, k)
+        expected.append((is_probed(routes, *pairs).sum(), sizes[routes.cell].sum(), routes.n_products.sum()))
+    routings, route = [], index.routes
+    monkeypatch.setattr(index, "routes", lambda *arguments: routings.append(1) or route(*arguments))
+    assert list(index.trace(points, ladder, sizes, k, *pairs)) == expected
+    assert len(routings) == 1
