@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.session import broadcast_limit, core_count, estimated_bytes, shuffle_partitions
+from reelkin.session import broadcast_limit, core_count, estimated_bytes, shuffle_partitions, task_count
 from reelkin.settings import N_NEIGHBORS
 from reelkin.sources.scratch import materialize
 
@@ -45,6 +45,14 @@ def widen(frame: DataFrame) -> DataFrame:
     return frame.repartition(cores) if estimated_bytes(frame) < cores * _BYTES_PER_BUSY_CORE else frame
 
 
+def spread(frame: DataFrame, keys: Sequence[str], n_bytes: float) -> DataFrame:
+    """Shuffle rows ahead of an aggregate that hardly shrinks them, to as many tasks as `n_bytes` of input call for.
+
+    A task's hash table then keeps its size as the input grows, whatever the session's number of shuffle partitions.
+    """
+    return frame.repartition(task_count(frame.sparkSession, n_bytes / _BYTES_PER_BUSY_CORE), *keys)
+
+
 def lookup(
     facts: DataFrame,
     table: DataFrame,

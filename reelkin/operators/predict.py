@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.stars import DECIMALS, clamp_stars, half_stars
 from reelkin.operators.frames import labelled_union, union_all
-from reelkin.operators.joins import build_side, fits_broadcast, lookup, screened, widen, with_sketch
+from reelkin.operators.joins import build_side, fits_broadcast, lookup, screened, spread, widen, with_sketch
 from reelkin.operators.ratings import PAIR, CurrentRatings
 from reelkin.session import estimated_bytes
 from reelkin.settings import BASELINE, ITEM_BASED, SERVING_DEFAULT_STARS, USER_BASED
@@ -90,6 +90,7 @@ def estimate_ratings(
     terms = union_all([neighbor_ratings(pairs, ratings, lists), blanks])
     keys = [*PAIR, "model"]
     if cuts:
+        terms = spread(terms, PAIR, estimated_bytes(pairs) * len(models) * len(cuts))
         terms = terms.withColumn("k", F.explode(F.lit(list(cuts)))).where("neighbor_rank <= k")
         keys.append("k")
     base = f"IF(model = '{USER_BASED}', coalesce(max(mean_rating), 0), 0)"
