@@ -5,8 +5,8 @@ import re
 import pytest
 
 from reelkin.operators import joins
-from reelkin.queries import evaluation, evaluation_sql
-from tests.support import assert_same_table, plan_of, run_sql
+from reelkin.queries import evaluation, evaluation_sql, factors
+from tests.support import assert_same_table, inspecting_writes, plan_of, run_sql
 
 
 @pytest.fixture(autouse=True)
@@ -24,3 +24,10 @@ def test_a_sweep_spreads_its_terms_before_copying_them_for_each_count(spark, odd
     found = evaluation.neighbor_count_sweep(spark, odd_dir)
     assert n_tasks_by("movie_id", plan_of(found)) > spark.sparkContext.defaultParallelism
     assert_same_table(found.toArrow(), run_sql(evaluation_sql.ERRORS_BY_NEIGHBOR_COUNT, odd_dir))
+
+
+def test_folding_in_spreads_the_ratings_before_merging_repeats(spark, odd_dir):
+    plans = []
+    with inspecting_writes(plans.append):
+        factors.fold_in_user_vectors(spark, odd_dir)
+    assert n_tasks_by("movie_id", plans[0]) > spark.sparkContext.defaultParallelism
