@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.cells import genre_pieces
-from reelkin.operators.joins import lookup
+from reelkin.operators.joins import lookup, spread
 from reelkin.operators.ranking import ranked_within
+from reelkin.session import estimated_bytes
 
 
 def genre_rows(movies: DataFrame) -> DataFrame:
@@ -45,7 +46,7 @@ def genre_audiences(movies: DataFrame, current: DataFrame) -> DataFrame:
     """Per genre: its catalogued movies, their ratings, the users behind those and the mean rating."""
     genres = distinct_genre_rows(movies)
     rated = (
-        lookup(current, genres, "movie_id")
+        spread(lookup(current, genres, "movie_id"), ["user_id", "genre"], estimated_bytes(current))
         .groupBy("genre")
         .agg(F.expr("count(*) AS n"), F.expr("count(DISTINCT user_id) AS users"), F.expr("avg(rating) AS mean"))
     )

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from reelkin.operators import joins
-from reelkin.queries import evaluation, evaluation_sql, factors
+from reelkin.queries import evaluation, evaluation_sql, factors, ratings, ratings_sql
 from tests.support import assert_same_table, inspecting_writes, plan_of, run_sql
 
 
@@ -31,3 +31,9 @@ def test_folding_in_spreads_the_ratings_before_merging_repeats(spark, odd_dir):
     with inspecting_writes(plans.append):
         factors.fold_in_user_vectors(spark, odd_dir)
     assert n_tasks_by("movie_id", plans[0]) > spark.sparkContext.defaultParallelism
+
+
+def test_genre_audiences_spread_the_ratings_before_counting_users(spark, odd_dir):
+    found = ratings.genre_rating_summary(spark, odd_dir)
+    assert n_tasks_by("genre", plan_of(found)) > spark.sparkContext.defaultParallelism
+    assert_same_table(found.toArrow(), run_sql(ratings_sql.GENRE_SUMMARY, odd_dir))
