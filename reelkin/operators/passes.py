@@ -19,6 +19,10 @@ def pass_count(wanted: float) -> int:
     return min(max(1, math.ceil(wanted)), MAX_PASSES)
 
 
+def fits_one_pass(n_bytes: float) -> bool:
+    return n_bytes <= BYTES_PER_PASS
+
+
 def in_passes(job: Callable[..., DataFrame], inputs: Sequence[DataFrame], key: str, n_bytes: float) -> DataFrame:
     """The stored result of `job(*inputs)`, which shuffles about `n_bytes` and treats each id in `key` by itself."""
     spark, n_passes, results = inputs[0].sparkSession, pass_count(n_bytes / BYTES_PER_PASS), []

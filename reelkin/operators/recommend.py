@@ -29,12 +29,12 @@ from reelkin.operators.facts import HEAD_SIZE, TableFacts, offer_counts
 from reelkin.operators.frames import labelled_union, union_all
 from reelkin.operators.joins import lookup, many_to_many, widen
 from reelkin.operators.offer_trees import OfferTrees
-from reelkin.operators.passes import in_passes
+from reelkin.operators.passes import fits_one_pass, in_passes
 from reelkin.operators.predict import narrowed_to, neighbor_ratings, serving_fallback
 from reelkin.operators.ranking import ranked_within, top_k
 from reelkin.operators.ratings import PAIR, CurrentRatings
 from reelkin.session import concurrently, estimated_bytes, for_each, task_count
-from reelkin.settings import ITEM_BASED, TOP_N
+from reelkin.settings import ITEM_BASED, N_NEIGHBORS, TOP_N
 from reelkin.sources.scratch import materialize, materialize_job
 
 LIST_KEY = ["user_id", "method"]
@@ -45,6 +45,7 @@ SMALL_AUDIENCE = 1_000_000
 
 _RATINGS_PER_TASK = 25_000
 _BYTES_PER_TERM = 16
+_BYTES_PER_BUNDLE = 64
 
 
 class _Evidence(NamedTuple):
@@ -170,10 +171,14 @@ class Recommender:
         """The `_certain_entries` of an audience of any size."""
         if self._n_ratings(audience) * self._n_shelves <= SMALL_AUDIENCE:
             return self._certain_entries(method, audience, self._bundles(method, self._evidence(method, audience)))
-        return materialize_job(audience.sparkSession, partial(self._entries_by_load, method, audience))
+        by_load = partial(self._entries_by_load, method, audience, Recommender._entries_in_passes)
+        return materialize_job(audience.sparkSession, by_load)
 
-    def _entries_by_load(self, method: str, audience: DataFrame) -> DataFrame:
-        """Shelves cut every bundle into many small rows, so only users whose terms would overfill one get several."""
+    def _entries_by_load(self, method: str, audience: DataFrame, serve: Callable[..., DataFrame]) -> DataFrame:
+        """Shelves cut every bundle into many small rows, so only users whose terms would overfill one get several.
+
+        `serve` gets a recommender with the right shelves, the method, the users and the number of their terms.
+        """
         n_terms = f"coalesce(n_offers, 0) + coalesce(n_ratings, 0) + {self._n_fillers()} AS n_terms"
         loads = audience.join(self._offers_per_user(method), "user_id", "left").selectExpr(*audience.columns, n_terms)
         loads = materialize(loads.selectExpr("*", f"IF(n_terms > {self._shelf_size}, {self._n_shelves}, 1) n_shelves"))
@@ -181,7 +186,7 @@ class Recommender:
 
         def entries(n_shelves: int) -> DataFrame:
             users = materialize(loads.where(f"n_shelves = {n_shelves}").select(*audience.columns))
-            return self._with_shelves(n_shelves)._entries_in_passes(method, users, totals[n_shelves])
+            return serve(self._with_shelves(n_shelves), method, users, totals[n_shelves])
 
         return union_all(for_each(audience.sparkSession, totals, entries).values())
 
@@ -228,6 +233,25 @@ class Recommender:
         return self._best(scored.where(f"score > fallback OR (score = fallback AND kind = {FILLER})"))
 
     def _deep_lists(self, methods: Iterable[str], unsettled: DataFrame) -> DataFrame:
+        """The `_whole_lists` of any number of users. Where the smallest ids are popular, that can be nearly all."""
+        # At worst the shelves make a bundle of every term, and another of its filler.
+        if fits_one_pass(self._n_ratings(unsettled) * N_NEIGHBORS * 2 * _BYTES_PER_BUNDLE):
+            return self._whole_lists(methods, unsettled)
+
+        def by_load(method: str) -> DataFrame:
+            return self._entries_by_load(method, _of_method(unsettled, method), Recommender._whole_lists_in_passes)
+
+        wanted = [method for method in methods if not _of_method(unsettled, method).isEmpty()]
+        return union_all(materialize_job(unsettled.sparkSession, partial(by_load, method)) for method in wanted)
+
+    def _whole_lists_in_passes(self, method: str, audience: DataFrame, n_terms: int) -> DataFrame:
+        def serve(users: DataFrame) -> DataFrame:
+            return self._whole_lists([method], materialize(users.withColumn("method", F.lit(method))))
+
+        # Every term calls for one more filler.
+        return in_passes(serve, [audience], "user_id", 2 * n_terms * _BYTES_PER_TERM)
+
+    def _whole_lists(self, methods: Iterable[str], unsettled: DataFrame) -> DataFrame:
         """Whole lists by `method`, trying `top_n` more fillers than the user has rated and scored movies."""
         audiences = {method: _of_method(unsettled, method) for method in methods}
 

@@ -74,3 +74,33 @@ def test_tasks_rank_by_the_same_score_as_spark(spark):
     values = [-math.inf, 0.0, 1.0000000005, 1.0000000004, 3.6999999999999997, 7.0, math.inf, math.nan]
     scores = literal_rows(spark, [(value,) for value in values], "v double").select(ranking_score(F.col("v")))
     assert (ranking_points(np.array(values)) / 1e9).tolist() == [score for (score,) in scores.collect()]
+
+
+@pytest.mark.parametrize("method", METHODS)
+def test_lists_that_the_smallest_ids_cannot_fill_are_also_made_in_passes(spark, tmp_path, monkeypatch, method):
+    monkeypatch.setattr(recommend, "SMALL_AUDIENCE", -1)
+    monkeypatch.setattr(passes, "BYTES_PER_PASS", 20_000)
+    monkeypatch.setattr(passes, "MAX_PASSES", 2)
+    users, movies, noted, bundles_of = range(40), range(400), [], Recommender._bundles
+
+    def noting(recommender, *arguments):
+        bundles = bundles_of(recommender, *arguments)
+        noted.append(bundles.selectExpr("sum(size(movie_ids)) AS n_terms", "max(shelf) AS last_shelf").first())
+        return bundles
+
+    monkeypatch.setattr(Recommender, "_bundles", noting)
+    given = [(user, (user * 7 + step * 31) % 400, 4 + step % 2 / 2) for user in users for step in range(5)]
+    folder = write_tables(
+        tmp_path,
+        ratings=[(row_no, *row, 1) for row_no, row in enumerate(given)],
+        movies=[(movie, None, None) for movie in movies],
+        movie_neighbors=[(movie, (movie + step) % 400, step / 4 - 0.4) for movie in movies for step in (1, 2)],
+        user_neighbors=[(user, (user + step) % 40, step / 4 - 0.4) for user in users for step in (1, 2)],
+    )
+    inputs, expected = Inputs(spark, folder), run_sql(SQL_OF_METHOD[method], folder)
+    lists = inputs.stored_lists(method)
+    recommender = Recommender(inputs.current_ratings(), inputs["movies"], lists, shelf_size=100, head_size=4)
+    assert_same_table(recommender.titled_top_movies().select(expected.column_names).toArrow(), expected)
+
+    assert {row.last_shelf for row in noted} == {0}
+    assert max(row.n_terms for row in noted) < 0.7 * sum(row.n_terms for row in noted)
