@@ -1,9 +1,10 @@
 """Learning a large model: the disk holds one pass and the latest vectors, and no result changes."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from reelkin.functions.matrices import unit_rows
+from reelkin.functions.matrices import from_bytes, to_bytes, unit_rows
 from reelkin.operators import factors, least_squares, passes, tiles
 from reelkin.operators.center_index import CenterIndex, is_probed
 from reelkin.operators.probing_search import ProbingSearch
@@ -38,6 +39,39 @@ def test_half_steps_in_passes_are_exact_and_keep_no_older_vectors(refit, scratch
     assert max(n_folders) == max(n_folders[:4])
 
 
+def test_vectors_are_shuffled_in_a_few_parcels(refit, monkeypatch):
+    monkeypatch.setattr(least_squares, "VECTOR_BYTES_PER_PASS", 1)
+    monkeypatch.setattr(passes, "MAX_PASSES", 1)
+    (tables, _, rounds), n_rows, by_block = refit, [], least_squares.RatingBlocks._by_block
+
+    def counted(blocks, rows, n_blocks):
+        if "features" in rows.columns:
+            n_rows.append(rows.count())
+        return by_block(blocks, rows, n_blocks)
+
+    monkeypatch.setattr(least_squares.RatingBlocks, "_by_block", counted)
+    fitted = factors.refit_factors(*tables, FactorSettings(n_rounds=2))
+    for side, vectors in zip((USER, MOVIE), rounds[1]):
+        assert_same_rows(fitted[side].select("id", "features"), [(key, x.tolist()) for key, x in vectors.items()])
+    assert len(n_rows) == 4 and max(n_rows) <= 8
+
+
+@pytest.mark.parametrize("dtype", [np.float32, np.float64])
+def test_parcels_bring_each_vector_once_to_each_block_of_the_pass(monkeypatch, dtype):
+    monkeypatch.setattr(least_squares, "_COPIES_PER_BATCH", 7)
+    ids, features = np.arange(20) << 33, np.random.default_rng(1).normal(size=(20, 3)).astype(dtype)
+    needed_by = pa.array([range(at % 3, 6, 1 + at % 2) for at in range(20)], pa.list_(pa.int32()))
+    vectors = pa.record_batch({"id": ids, "needed_by": needed_by, "features": to_bytes(features, np.ones(20, int))})
+    received = []
+    for batch in least_squares._parcels([vectors[:0], vectors[:9], vectors[9:]], first=1, last=4, dtype=dtype):
+        assert len(from_bytes(batch["ids"], np.int64)) <= 7
+        for parcel in (batch[at : at + 1] for at in range(len(batch))):
+            contents = zip(from_bytes(parcel["ids"], np.int64), from_bytes(parcel["features"], dtype).reshape(-1, 3))
+            received += [(parcel["block"][0].as_py(), key, *x) for key, x in contents]
+    wanted = [(block, ids[at], *features[at]) for at in range(20) for block in needed_by[at].as_py() if 1 <= block <= 4]
+    assert sorted(received) == sorted(wanted)
+
+
 def test_an_approximate_search_in_passes_finds_the_same_neighbours(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tiles, "TILE_MEMBERS", 100)
     monkeypatch.setattr(passes, "MAX_PASSES", 2)
