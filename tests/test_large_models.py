@@ -72,6 +72,16 @@ def test_parcels_bring_each_vector_once_to_each_block_of_the_pass(monkeypatch, d
     assert sorted(received) == sorted(wanted)
 
 
+def test_shorter_vectors_get_larger_blocks_and_so_fewer_copies(refit, monkeypatch):
+    (ratings, _), n_rows, _ = refit
+    monkeypatch.setattr(least_squares, "VECTOR_BYTES_PER_BLOCK", n_rows * 40)
+
+    def most_copies(**layout) -> int:
+        return least_squares.RatingBlocks(ratings, **layout).ids(MOVIE).selectExpr("max(size(needed_by))").first()[0]
+
+    assert most_copies(width=10) == 2 < most_copies(width=40, precision=least_squares.DOUBLE)
+
+
 def test_an_approximate_search_in_passes_finds_the_same_neighbours(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tiles, "TILE_MEMBERS", 100)
     monkeypatch.setattr(passes, "MAX_PASSES", 2)
