@@ -5,8 +5,10 @@ import re
 import pytest
 
 from reelkin.operators import joins
+from reelkin.operators.ratings import unseen_rows
 from reelkin.queries import evaluation, evaluation_sql, factors, ratings, ratings_sql
-from tests.support import assert_same_table, inspecting_writes, plan_of, run_sql
+from reelkin.sources.scratch import materialize
+from tests.support import assert_same_rows, assert_same_table, inspecting_writes, plan_of, run_sql
 
 
 @pytest.fixture(autouse=True)
@@ -37,3 +39,13 @@ def test_genre_audiences_spread_the_ratings_before_counting_users(spark, odd_dir
     found = ratings.genre_rating_summary(spark, odd_dir)
     assert n_tasks_by("genre", plan_of(found)) > spark.sparkContext.defaultParallelism
     assert_same_table(found.toArrow(), run_sql(ratings_sql.GENRE_SUMMARY, odd_dir))
+
+
+def test_many_arriving_rows_meet_the_history_in_one_shuffle(spark, as_on_a_cluster):
+    stored = [(1, 3.0), (2, 3.0), (5, 1.0)]
+    arrived = [(1, 3.0), (2, 2.0), (3, None), (3, None), (4, 5.0), (4, 4.0), (None, 1.0), (None, 1.0)]
+    tables = (materialize(spark.createDataFrame(rows, "row_no long, rating double")) for rows in (arrived, stored))
+    unseen = unseen_rows(*tables)
+    of_numbered = unseen.where("row_no IS NOT NULL AND is_free")
+    assert plan_of(of_numbered).count("Exchange") == 1
+    assert_same_rows(unseen, [(2, 2.0, False), (3, None, True), (4, 4.0, True), (4, 5.0, False), (None, 1.0, False)])
