@@ -19,6 +19,8 @@ MIN_BYTES_TO_SALT = 2**19
 
 _BYTES_PER_BUSY_CORE = 8 * 2**20
 _SKETCH_WORDS = 16
+_FOLDED_WORDS = (1, 2, 4, 8)
+_ELEMENTS_PER_WORD = 8
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -138,28 +140,44 @@ def _copied(rows: DataFrame, parts: str) -> DataFrame:
 
 
 def with_sketch(rows: DataFrame, sets: DataFrame, key: str, element: str) -> DataFrame:
-    """Attach to each row a fixed-size Bloom filter of the elements that its key has in `sets`.
+    """Attach to each row a Bloom filter of the elements that its key has in `sets`.
 
     Rows that then fan out to ask for many elements can be `screened` before they are shuffled to `sets`, and
     most such questions have no answer. If `sets` can be broadcast there is no shuffle, and nothing is attached.
     """
     if fits_broadcast(sets):
         return rows
-    word, bit = _sketch_position(element)
-    words = ", ".join(f"bit_or(IF({word} = {at}, {bit}, 0))" for at in range(_SKETCH_WORDS))
-    return lookup(rows, sets.groupBy(key).agg(F.expr(f"array({words}) AS _sketch")), key)
+    return lookup(rows, _sketches(sets, key, element), key)
 
 
 def screened(rows: DataFrame, element: str) -> DataFrame:
     """Drop the rows whose `element` is certainly not in the set that `with_sketch` attached to them."""
     if "_sketch" not in rows.columns:
         return rows
-    word, bit = _sketch_position(element)
-    return rows.where(f"_sketch[{word}] & {bit} != 0").drop("_sketch")
+    word, bits = _sketch_position(element, "size(_sketch)")
+    return rows.where(f"(~_sketch[{word}] & {bits}) = 0").drop("_sketch")
 
 
-def _sketch_position(element: str) -> tuple[str, str]:
-    return f"pmod(shiftright(hash({element}), 6), {_SKETCH_WORDS})", f"shiftleft(1L, hash({element}) & 63)"
+def _sketches(sets: DataFrame, key: str, element: str) -> DataFrame:
+    """Each key's `_sketch`, a Bloom filter of bounded size with two bits for each element.
+
+    A sketch is copied to every row that asks about its set, so that of a small set is folded into fewer words.
+    """
+    word, bits = _sketch_position(element, _SKETCH_WORDS)
+    words = [f"_word{at}" for at in range(_SKETCH_WORDS)]
+    filled = (F.expr(f"bit_or(IF({word} = {at}, {bits}, 0)) AS {name}") for at, name in enumerate(words))
+    whole = sets.groupBy(key).agg(F.expr("count(*) AS _size"), *filled)
+
+    def folded(n_words: int) -> str:
+        return f"array({', '.join(' | '.join(words[at::n_words]) for at in range(n_words))})"
+
+    shorter = " ".join(f"WHEN _size <= {n * _ELEMENTS_PER_WORD} THEN {folded(n)}" for n in _FOLDED_WORDS)
+    return whole.selectExpr(key, f"CASE {shorter} ELSE {folded(_SKETCH_WORDS)} END AS _sketch")
+
+
+def _sketch_position(element: str, n_words: int | str) -> tuple[str, str]:
+    bits = f"(shiftleft(1L, hash({element}) & 63) | shiftleft(1L, shiftright(hash({element}), 6) & 63))"
+    return f"pmod(shiftright(hash({element}), 12), {n_words})", bits
 
 
 def common_elements(pairs: DataFrame, left: DataFrame, right: DataFrame, element: str) -> DataFrame:

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from reelkin.operators.joins import common_elements, lookup, many_to_many
+from reelkin.operators.joins import common_elements, lookup, many_to_many, screened, with_sketch
 from reelkin.operators.ranking import ranked_within, top_k
 from reelkin.session import broadcast_limit
 from reelkin.sources.scratch import materialize
@@ -64,6 +64,16 @@ def test_common_elements_walks_either_side(spark, as_on_a_cluster):
     assert_same_rows(found.select("a", "b", "item"), expected)
 
 
+def test_sketches_of_small_sets_are_short_and_lose_no_element(spark, as_on_a_cluster):
+    keys = spark.createDataFrame([(size,) for size in (1, 8, 9, 30, 60, 100, 2000)], "key long")
+    sketched = with_sketch(keys, keys.selectExpr("key", "explode(sequence(1L, key)) AS item"), "key", "item")
+    assert [row[1] for row in sorted(sketched.selectExpr("key", "size(_sketch)").collect())] == [1, 1, 2, 4, 8, 16, 16]
+
+    passed = screened(sketched.selectExpr("*", "explode(sequence(1L, 5000L)) AS item"), "item").groupBy("key")
+    for size, n_true, n_false in passed.agg(F.expr("count_if(item <= key)"), F.expr("count_if(item > key)")).collect():
+        assert n_true == size and (size > 100 or n_false < 350)
+
+
 def test_top_k_cuts_groups_before_the_shuffle(facts):
     assert "row_number(), 5, Partial" in plan_of(top_k(facts, ["key"], "value DESC", 5))
 
