@@ -365,9 +365,14 @@ class Recommender:
         )
 
     def _n_ratings(self, audience: DataFrame) -> float:
-        """An audience's share of the ratings, judged by its size."""
+        """An audience's ratings, and no fewer than its size suggests, as even newcomers may have neighbours.
+
+        Size alone would not do: those who ask for lists tend to be far more active than the average user.
+        """
         share = min(1, estimated_bytes(audience) / max(1, estimated_bytes(self.ratings.user_means)))
-        return share * self._facts.n_ratings
+        if share == 1 or self._facts.n_ratings <= _RATINGS_PER_TASK:
+            return share * self._facts.n_ratings
+        return max(share * self._facts.n_ratings, audience.selectExpr("coalesce(sum(n_ratings), 0)").first()[0])
 
     def _fallback(self, method: str) -> Column:
         return serving_fallback(method, F.lit(self._facts.global_mean))

@@ -104,3 +104,20 @@ def test_lists_that_the_smallest_ids_cannot_fill_are_also_made_in_passes(spark,
 
     assert {row.last_shelf for row in noted} == {0}
     assert max(row.n_terms for row in noted) < 0.7 * sum(row.n_terms for row in noted)
+
+
+def test_a_few_very_active_users_are_a_large_audience(spark, tmp_path, shuffles, monkeypatch):
+    monkeypatch.setattr(recommend, "SMALL_AUDIENCE", 5000)
+    monkeypatch.setattr(recommend, "_RATINGS_PER_TASK", 5000)
+    given = [(user, (user + step) % 1000, 1 + step % 9 / 2) for user in range(10) for step in range(600)]
+    given += [(user, user % 1000, 3.0) for user in range(10, 5000)]
+    folder = write_tables(
+        tmp_path,
+        ratings=[(row_no, *row, 1) for row_no, row in enumerate(given)],
+        movie_neighbors=[(movie, (movie + 500) % 1000, 0.5) for movie in range(1000)],
+    )
+    inputs, active = Inputs(spark, folder), spark.range(10).toDF("user_id")
+    recommender = Recommender(inputs.current_ratings(), inputs["movies"], inputs.stored_lists("item"))
+    expected = run_sql(f"SELECT * FROM ({SQL_OF_METHOD['item']}) WHERE user_id < 10", folder)
+    assert_same_table(recommender.titled_top_movies(active).select(expected.column_names).toArrow(), expected)
+    assert len(shuffles) == 2
