@@ -21,7 +21,7 @@ _TERMS_PER_CHUNK = 2**16
 
 
 def contenders(method: str, bundles: DataFrame, top_n: int) -> DataFrame:
-    """The best `top_n` unrated movies of each user and shelf, with their `kind`, `estimate` and `fallback`.
+    """The best `top_n` unrated movies of each user and shelf, with their `rank`, `kind`, `estimate` and `fallback`.
 
     `bundles` must be partitioned by `GROUP`. Without evidence the estimate is null, and the fallback competes instead.
     """
@@ -34,7 +34,7 @@ def contenders(method: str, bundles: DataFrame, top_n: int) -> DataFrame:
     numbers = (f"double({name}) AS {name}" for name in ["fallback", *of_source])
     rows = bundles.selectExpr(*GROUP, "kind", "movie_ids::array<bigint>", "amounts::array<double>", *numbers)
     keys = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes if name in GROUP)
-    schema = f"{keys}, fallback double, movie_id bigint, kind int, estimate double"
+    schema = f"{keys}, fallback double, movie_id bigint, rank int, kind int, estimate double"
     return rows.sortWithinPartitions(*GROUP).mapInArrow(best_in_partition, schema)
 
 
@@ -71,11 +71,12 @@ def _best_of_groups(method: str, rows: pa.Table, top_n: int) -> pa.Table:
         if method != ITEM_BASED:
             estimate += groups["mean_rating"].fill_null(0).to_numpy()[group]
     points = ranking_points(np.where(weight == 0, groups["fallback"].to_numpy()[group], estimate))
-    best = _first_of_groups(group, points, movie_id, top_n)
+    best, ranks = _first_of_groups(group, points, movie_id, top_n)
     return (
         groups.select([*GROUP, "fallback"])
         .take(group[best])
         .append_column("movie_id", pa.array(movie_id[best]))
+        .append_column("rank", pa.array(ranks, pa.int32()))
         .append_column("kind", pa.array(kind[best]))
         .append_column("estimate", pa.array(estimate[best], mask=weight[best] == 0))
     )
@@ -100,8 +101,10 @@ def _terms(method: str, rows: pa.Table, ends: np.ndarray) -> pa.Table:
     return pa.table({"group": group, "movie_id": movie_id, "kind": kind, "value": value, "weight": weight})
 
 
-def _first_of_groups(group: np.ndarray, points: np.ndarray, movie_id: np.ndarray, top_n: int) -> np.ndarray:
-    """The places of each group's `top_n` highest points, ties to the smaller id."""
+def _first_of_groups(
+    group: np.ndarray, points: np.ndarray, movie_id: np.ndarray, top_n: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The places of each group's `top_n` highest points, ties to the smaller id, and their ranks from 1."""
     most = points.max(initial=0)
     key, sizes = group * (most + 1) + most - points, np.bincount(group)
     # Sorting bare numbers is fast, and leaves only the few that reach the last place to be ordered by id as well.
@@ -109,4 +112,5 @@ def _first_of_groups(group: np.ndarray, points: np.ndarray, movie_id: np.ndarray
     reaching = np.flatnonzero(key <= last_places[group])
     order = reaching[np.lexsort((movie_id[reaching], key[reaching]))]
     sizes = np.bincount(group[order])
-    return order[np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes) < top_n]
+    ranks = np.arange(1, len(order) + 1) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    return order[ranks <= top_n], ranks[ranks <= top_n]

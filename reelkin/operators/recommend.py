@@ -389,8 +389,11 @@ class Recommender:
         )
 
     def _best(self, scored: DataFrame) -> DataFrame:
-        entries = scored.selectExpr("user_id", "movie_id", "score", "estimate IS NULL AS used_fallback")
-        return top_k(entries, ["user_id"], hubs.BEST_FIRST, self.top_n)
+        """Each user's best entries. Those of a single shelf are ranked already, and need not move again."""
+        entries = scored.selectExpr("user_id", "movie_id", "score", "estimate IS NULL AS used_fallback", "rank")
+        if self._n_shelves == 1:
+            return entries
+        return top_k(entries.drop("rank"), ["user_id"], hubs.BEST_FIRST, self.top_n)
 
 
 def _as_bundles(offered: DataFrame, rated: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from reelkin.operators.recommend import Recommender
 from reelkin.queries import recommendations, recommendations_sql
 from reelkin.queries.inputs import Inputs
 from reelkin.settings import METHODS
-from tests.support import assert_same_table, run_sql, write_tables
+from tests.support import assert_same_table, inspecting_writes, run_sql, write_tables
 
 SQL_OF_METHOD = {"item": recommendations_sql.ITEM_RECOMMENDATIONS, "user": recommendations_sql.USER_RECOMMENDATIONS}
 
@@ -121,3 +121,12 @@ def test_a_few_very_active_users_are_a_large_audience(spark, tmp_path, shuffles,
     expected = run_sql(f"SELECT * FROM ({SQL_OF_METHOD['item']}) WHERE user_id < 10", folder)
     assert_same_table(recommender.titled_top_movies(active).select(expected.column_names).toArrow(), expected)
     assert len(shuffles) == 2
+
+
+def test_lists_from_one_shelf_are_not_shuffled_again_to_be_ranked(spark, odd_dir):
+    plans = []
+    with inspecting_writes(plans.append):
+        found = recommendations.recommend_item_based(spark, odd_dir)
+    assert_same_table(found.toArrow(), run_sql(SQL_OF_METHOD["item"], odd_dir))
+    scoring = [plan for plan in plans if "best_in_partition" in plan]
+    assert scoring and not [plan for plan in scoring if "row_number()" in plan]
