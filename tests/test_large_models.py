@@ -113,3 +113,11 @@ def test_one_routing_gives_the_totals_of_every_number_of_probes(monkeypatch, k):
     monkeypatch.setattr(index, "routes", lambda *arguments: routings.append(1) or route(*arguments))
     assert list(index.trace(points, ladder, sizes, k, *pairs)) == expected
     assert len(routings) == 1
+
+
+def test_laid_out_ratings_keep_only_the_histories_of_both_sides_on_disk(refit, scratch_root):
+    (ratings, _), n_rows, rounds = refit
+    blocks = least_squares.RatingBlocks(ratings, block_size=n_rows // 20)
+    assert len(list(scratch_root.iterdir())) == 2
+    for side, vectors in zip((USER, MOVIE), rounds[0]):
+        assert sorted(row.id for row in blocks.ids(side).collect()) == sorted(vectors)
