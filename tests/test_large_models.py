@@ -1,5 +1,8 @@
 """Learning a large model: the disk holds one pass and the latest vectors, and no result changes."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -121,3 +124,20 @@ def test_laid_out_ratings_keep_only_the_histories_of_both_sides_on_disk(refit, s
     assert len(list(scratch_root.iterdir())) == 2
     for side, vectors in zip((USER, MOVIE), rounds[0]):
         assert sorted(row.id for row in blocks.ids(side).collect()) == sorted(vectors)
+
+
+def test_a_loss_trace_keeps_no_user_vectors_of_an_earlier_round(refit, monkeypatch):
+    monkeypatch.setattr(least_squares, "VECTOR_BYTES_PER_PASS", 1)
+    monkeypatch.setattr(passes, "MAX_PASSES", 2)
+    (tables, n_rows, _), files, n_left, solve = refit, [], [], least_squares.RatingBlocks.solve
+
+    def noting(blocks, side, *arguments, **options):
+        if side == USER:
+            n_left.append(sum(Path(urlparse(file).path).exists() for file in files))
+        solved = solve(blocks, side, *arguments, **options)
+        files.extend(solved.inputFiles() if side == USER else [])
+        return solved
+
+    monkeypatch.setattr(least_squares.RatingBlocks, "solve", noting)
+    assert factors.loss_by_round(*tables, max_rounds=2, block_size=n_rows // 4 + 1).count() == 2
+    assert files and n_left == [0, 0]
