@@ -4,11 +4,16 @@ Vectors are grouped into cells by direction, and a cell is cut into blocks of bo
 by itself, which tells every vector how similar a better neighbour would have to be. Then two blocks meet in one tile,
 whose products serve the vectors of both. A vector stays away from a cell if the cell's angular radius or its border
 shows that neither side can gain, so well separated blocks never meet.
+
+A vector is shipped to every block that it meets, and brings back a partial list from each. So with more vectors the
+blocks grow rather than multiply, up to what a task can hold. The task works through them in *parts*, and raises the
+scores to beat as it goes.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -18,16 +23,19 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.matrices import from_matrix, to_lists
 from reelkin.operators.centers import closeness_in_chunks, fit_cells, with_cell_columns
-from reelkin.operators.tiles import MATCHES, Tile, as_match_lists, best_per_row, merge_pieces, with_floor
-from reelkin.session import task_count
+from reelkin.operators.tiles import MATCHES, RunningBest, Tile, in_parts, merge_pieces, with_floor
+from reelkin.session import core_count, task_count
 from reelkin.settings import SearchSettings
 from reelkin.sources.scratch import materialize
 
-BLOCK_SIZE = 24_576
+BLOCK_SIZE = 393_216
 # Below this mean size, shipping a vector to a cell costs more than the comparisons that the cell's border saves.
 MIN_CELL_SIZE = 16_384
 
 _ROWS_PER_STRIPE = 256
+_TILES_PER_CORE = 3
+# A cell may exceed the mean size by this factor before it is cut.
+_CELL_SLACK = 1.5
 # An angle that exceeds all rounding of the cosines behind the bounds.
 _ANGLE_SLACK = 1e-3
 
@@ -38,10 +46,10 @@ class ExactSearch:
     def __init__(self, members: DataFrame, settings: SearchSettings):
         self._k = settings.n_neighbors
         n_members = members.count()
-        cell_size = settings.cell_size or max(MIN_CELL_SIZE, 4 * math.isqrt(n_members))
+        cell_size = settings.cell_size or _default_cell_size(n_members, core_count(members.sparkSession))
         # A cell too small to fill its own lists would have to meet all others.
         self._centers, placed, sizes = fit_cells(members, n_members, n_members // cell_size, 2 * self._k, exact=True)
-        n_blocks = -(-sizes // BLOCK_SIZE)
+        n_blocks = -(-sizes // min(BLOCK_SIZE, int(_CELL_SLACK * max(cell_size, MIN_CELL_SIZE))))
         self._cell_of_block = np.repeat(np.arange(len(sizes)), n_blocks)
         self.n_blocks = len(self._cell_of_block)
         blocked = with_cell_columns(placed, end=np.cumsum(n_blocks), n_blocks=n_blocks).selectExpr(
@@ -86,6 +94,12 @@ class ExactSearch:
         return sent.where("piece != block").selectExpr(tile, "block", "piece", "id", "features", "floor")
 
 
+def _default_cell_size(n_members: int, cores: int) -> int:
+    """That of the fewest cells whose tiles keep all cores busy, unless those would not fit a block."""
+    n_cells = next(n for n in count(2) if math.comb(n, 2) >= _TILES_PER_CORE * cores)
+    return max(MIN_CELL_SIZE, min(n_members // n_cells, int(BLOCK_SIZE / _CELL_SLACK)))
+
+
 def _angle(cosine: np.ndarray) -> np.ndarray:
     return np.arccos(np.clip(cosine, -1, 1))
 
@@ -99,40 +113,54 @@ def _for_each_key(rows: DataFrame, key: str, n_keys: int, search: Callable, sche
     """Search the rows of each key. The keys, from 0, are dealt to tasks in turn, as bytes would understate the work."""
     n_tasks = max(2, min(n_keys, task_count(rows.sparkSession, n_keys)))
     dealt = rows.selectExpr("*", f"int({key} % {n_tasks}) AS task").repartitionById(n_tasks, "task")
-    return dealt.groupBy("task", key).applyInArrow(_as_table_function(search), schema)
+    return dealt.groupBy("task", key).applyInArrow(_as_batch_function(search), schema)
 
 
-def _as_table_function(search: Callable) -> Callable[[pa.Table], pa.Table]:
+def _as_batch_function(search: Callable) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Spark reads from a function's type hints what to pass to it, and a partial has none."""
 
-    def run(rows: pa.Table) -> pa.Table:
-        return search(rows.drop_columns("task").sort_by("id"))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in search(pa.Table.from_batches(batches).drop_columns("task").sort_by("id")):
+            yield from found.to_batches()
 
     return run
 
 
-def _search_block(rows: pa.Table, *, k: int, centers: np.ndarray) -> pa.Table:
+def _search_block(rows: pa.Table, *, k: int, centers: np.ndarray) -> Iterator[pa.Table]:
     """Each row with its cosine to the centre of its cell, and its best matches within the block."""
     center = centers[[rows["cell"][0].as_py()]]
-    closeness = np.concatenate([part[:, 0] for _, _, part in closeness_in_chunks(rows["features"], center)])
-    alone = {"floor": np.full(len(rows), -np.inf), "banned": from_matrix(rows["id"].to_numpy()[:, None])}
-    found = Tile(pa.table({"features": rows["features"], **alone}), rows, k, cosine=True).best_of_all()
-    return rows.append_column("closeness", [closeness]).append_column("matches", as_match_lists(found, len(rows)))
+    parts = [RunningBest(part, k) for part in in_parts(rows)]
+    for part in parts:
+        alone = part.visits().append_column("banned", from_matrix(part.rows["id"].to_numpy()[:, None]))
+        part.add(Tile(alone, part.rows, k, cosine=True).best_of_all())
+    while parts:
+        part = parts.pop()
+        for other in parts:
+            _meet(part, other, k)
+        closeness = [chunk[:, 0] for _, _, chunk in closeness_in_chunks(part.rows["features"], center)]
+        yield part.rows.append_column("closeness", [np.concatenate(closeness)]).append_column("matches", part.lists())
+
+
+def _search_two_blocks(rows: pa.Table, *, k: int) -> Iterator[pa.Table]:
+    """The matches of both blocks in each other."""
 
+    def with_matches(part: RunningBest) -> pa.Table:
+        found = part.rows.select(["id", "piece"]).append_column("matches", part.lists())
+        return found.filter(pc.greater(pc.list_value_length(found["matches"]), 0))
 
-def _search_two_blocks(rows: pa.Table, *, k: int) -> pa.Table:
-    """The matches of both blocks in each other, from one stripe of products at a time."""
     is_lower = pc.field("block") < pc.field("piece")
-    sides = rows.filter(is_lower), rows.filter(~is_lower)
-    of_lower, of_upper = [], []
-    if all(map(len, sides)):
-        forward, backward = Tile(*sides, k, cosine=True), Tile(*sides[::-1], k, cosine=True)
-        for start in range(0, len(sides[0]), _ROWS_PER_STRIPE):
-            products = forward.products(start, start + _ROWS_PER_STRIPE)
-            of_lower.append(forward.best(products, start, 0))
-            of_upper.append(backward.best(products.T, 0, start))
-            if sum(len(found.rows) for found in of_upper) > 3 * k * len(sides[1]):
-                of_upper = [best_per_row(of_upper, k)]
-    lists = [as_match_lists(best_per_row(found, k), len(side)) for found, side in zip((of_lower, of_upper), sides)]
-    both = pa.concat_tables(sides).select(["id", "piece"]).append_column("matches", pa.chunked_array(lists))
-    return both.filter(pc.greater(pc.list_value_length(both["matches"]), 0))
+    upper = [RunningBest(part, k) for part in in_parts(rows.filter(~is_lower))]
+    for part in (RunningBest(part, k) for part in in_parts(rows.filter(is_lower))):
+        for other in upper:
+            _meet(part, other, k)
+        yield with_matches(part)
+    yield from map(with_matches, upper)
+
+
+def _meet(one: RunningBest, other: RunningBest, k: int) -> None:
+    """Give two parts their matches in each other, from one stripe of products at a time."""
+    forward, backward = Tile(one.visits(), other.rows, k, cosine=True), Tile(other.visits(), one.rows, k, cosine=True)
+    for start in range(0, len(one.rows), _ROWS_PER_STRIPE):
+        products = forward.products(start, start + _ROWS_PER_STRIPE)
+        one.add(forward.best(products, start, 0))
+        other.add(backward.best(products.T, 0, start))

@@ -7,7 +7,7 @@ best `k` matches of each query, never the pairs that it compared.
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -28,6 +28,7 @@ TILE_VISITS = 65_536
 # At most this many partial lists of one query are merged in one step.
 MERGE_FAN_IN = 1024
 
+_ROWS_PER_PART = 8192
 _PAIRS_PER_CHUNK = 2**21
 _MIN_PAIRS_PER_TASK = 2 * 10**6
 _PAIRS_PER_TASK = 2 * 10**8
@@ -194,6 +195,44 @@ def _together(parts: Sequence[Found]) -> Found:
     return Found(*map(np.concatenate, zip(nothing, *parts, strict=True)))
 
 
+def in_parts(rows: pa.Table) -> Iterator[pa.Table]:
+    """The rows in equal runs, each short enough to be worked on at once."""
+    size = max(1, math.ceil(len(rows) / max(1, math.ceil(len(rows) / _ROWS_PER_PART))))
+    return (rows[start : start + size] for start in range(0, len(rows), size))
+
+
+class RunningBest:
+    """The best `k` matches so far of some `rows` with `features`, whose `floor`, if any, rises as their lists fill."""
+
+    def __init__(self, rows: pa.Table, k: int):
+        self.rows, self._k, self._found, self._n_new = rows, k, [], 0
+        self._floors = np.full(len(rows), -np.inf)
+        if "floor" in rows.column_names:
+            self._floors[:] = rows["floor"].to_numpy()
+
+    def visits(self) -> pa.Table:
+        """The `features` with the present `floor`."""
+        return pa.table({"features": self.rows["features"], "floor": self._floors.copy()})
+
+    def add(self, found: Found) -> None:
+        self._found.append(found)
+        self._n_new += len(found.rows)
+        if 2 * self._n_new >= self._k * len(self.rows):
+            self.best()
+
+    def best(self) -> Found:
+        """The best `k` pairs of every row."""
+        best = best_per_row(self._found, self._k)
+        self._found, self._n_new, sizes = [best], 0, np.bincount(best.rows, minlength=len(self.rows))
+        is_full = sizes == self._k
+        self._floors[is_full] = np.maximum(self._floors[is_full], best.scores[np.cumsum(sizes)[is_full] - 1])
+        return best
+
+    def lists(self) -> pa.ListArray:
+        """The `matches` column of the rows."""
+        return as_match_lists(self.best(), len(self.rows))
+
+
 def rounded_cosines(products: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The similarities that neighbour tables store, from inner products and the products of the two lengths."""
     return np.round(products / (lengths + COSINE_EPSILON), DECIMALS)
