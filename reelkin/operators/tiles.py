@@ -169,8 +169,10 @@ def _lay_out_tiles(
 
 
 def _matches_in_tile(visits: pa.Table, members: pa.Table, *, search: Callable[[pa.Table, pa.Table], Found]) -> pa.Table:
-    """The `matches` of each visit that has any in this tile."""
-    matches = as_match_lists(search(visits, members) if len(visits) and len(members) else _together([]), len(visits))
+    """The `matches` of each visit that has any in this tile. The working memory is that of one part of the visits."""
+    parts = in_parts(visits) if len(visits) and len(members) else []
+    lists = [as_match_lists(search(part, members), len(part)) for part in parts]
+    matches = pa.chunked_array(lists or [as_match_lists(_together([]), len(visits))])
     return visits.select(["id", "piece"]).append_column("matches", matches).filter(list_sizes(matches) > 0)
 
 

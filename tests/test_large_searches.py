@@ -1,6 +1,7 @@
 """Searching many vectors: each is shipped a bounded number of times, tasks work in parts, and no result changes."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reelkin.operators import exact_search, tiles
@@ -54,3 +55,16 @@ def test_blocks_that_are_searched_in_parts_give_the_exact_lists(vectors, monkeyp
 def test_few_large_cells_give_the_exact_lists(vectors, monkeypatch):
     monkeypatch.setattr(exact_search, "MIN_CELL_SIZE", 50)
     assert_same_rows(nearest_neighbors(vectors, EXACT), brute_force.neighbors(vectors_of(vectors), K))
+
+
+def test_a_tile_is_searched_for_a_bounded_number_of_visits_at_a_time():
+    ids, sizes = np.arange(tiles.TILE_VISITS), []
+
+    def search(visits, members):
+        sizes.append(len(visits))
+        rows = np.flatnonzero(visits["id"].to_numpy() % 3)
+        return tiles.Found(rows, -visits["id"].to_numpy()[rows], np.ones(len(rows)))
+
+    found = tiles._matches_in_tile(pa.table({"id": ids, "piece": ids * 0}), pa.table({"id": [1]}), search=search)
+    assert [(row["id"], row["matches"][0]["match_id"]) for row in found.to_pylist()] == [(n, -n) for n in ids if n % 3]
+    assert max(sizes) <= len(ids) / 8
