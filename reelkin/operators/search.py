@@ -1,5 +1,7 @@
 """Nearest neighbours by cosine, exact (`exact_search`) or to a chosen recall (`probing_search`)."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from reelkin.operators.frames import union_all
 from reelkin.operators.joins import lookup
 from reelkin.operators.probing_search import ProbingSearch
 from reelkin.operators.ranking import top_k
-from reelkin.operators.tiles import TILE_MEMBERS, best_matches, ranked_matches
+from reelkin.operators.tiles import TILE_MEMBERS, best_matches, grown_size, ranked_matches
 from reelkin.session import concurrently
 from reelkin.settings import APPROXIMATE_SEARCH, SearchSettings
 from reelkin.sources.scratch import materialize
@@ -47,10 +49,10 @@ def further_neighbors(vectors: DataFrame, listed: DataFrame, wanted: DataFrame)
     """
     members = materialize(_id_and_features(vectors))
     n_members = members.count()
-    n_regions = n_members // TILE_MEMBERS + 1
+    n_regions = max(1, math.ceil(n_members / grown_size(n_members, TILE_MEMBERS)))
     region = f"int(pmod(xxhash64('region', {{}}), {n_regions})) AS region"
     members = members.selectExpr(region.format("id"), "*")
-    n_in_region = dict.fromkeys(range(n_regions), n_members // n_regions + 1)
+    n_in_region = dict.fromkeys(range(n_regions), math.ceil(n_members / n_regions))
     banned = listed.select("id", "neighbor_id").union(wanted.select("id", "id"))
     banned = lookup(lookup(banned, wanted, "id", "left_semi"), members.selectExpr("id AS neighbor_id"), "neighbor_id")
     found = []

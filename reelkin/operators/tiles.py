@@ -21,15 +21,21 @@ from reelkin.functions.matrices import flat_values, list_sizes, to_lists, to_mat
 from reelkin.functions.stars import DECIMALS
 from reelkin.functions.vectors import COSINE_EPSILON
 from reelkin.operators.frames import literal_rows, with_known_columns
-from reelkin.session import task_count
+from reelkin.session import core_count, task_count
 
 TILE_MEMBERS = 65_536
 TILE_VISITS = 65_536
+# An exact search ships each side once per piece or lane of the other. So past `FEW_CUTS` of those, they grow instead
+# of multiplying, up to `MAX_GROWTH` times their size.
+FEW_CUTS = 4
+MAX_GROWTH = 8
 # At most this many partial lists of one query are merged in one step.
 MERGE_FAN_IN = 1024
 
 _ROWS_PER_PART = 8192
+_MATCHES_PER_LANE = 2**23
 _PAIRS_PER_CHUNK = 2**21
+_TILES_PER_CORE = 2
 _MIN_PAIRS_PER_TASK = 2 * 10**6
 _PAIRS_PER_TASK = 2 * 10**8
 # Shipping one visit costs about as much as this many comparisons.
@@ -65,6 +71,11 @@ def count_by_region(rows: DataFrame) -> dict[int, int]:
     return dict(rows.groupBy("region").count().collect())
 
 
+def grown_size(n_rows: int, size: int) -> int:
+    """The size of the pieces or lanes, usually `size`, into which an exact search cuts so many rows."""
+    return min(max(size, math.ceil(n_rows / FEW_CUTS)), size * MAX_GROWTH)
+
+
 def best_matches(
     visits: DataFrame,
     n_visits: Mapping[int, int],
@@ -79,11 +90,21 @@ def best_matches(
     interest, and the array of `banned` member ids. Each comes with its `count_by_region`, or an upper bound of
     it. The score is the rounded cosine or the inner product.
     """
+    piece_size = grown_size(sum(n_members.values()), TILE_MEMBERS)
+    # A task holds the lists of a whole lane, so long lists keep the lanes short.
+    longest_lane = max(TILE_VISITS, _MATCHES_PER_LANE // max(1, k))
+    lane_size = min(grown_size(max(n_visits.values(), default=0), TILE_VISITS), longest_lane)
+    search = partial(_search_all, k=k, cosine=cosine)
+    return search_tiles(visits, n_visits, members, n_members, k, search, tile_size=(lane_size, piece_size))
 
-    def search(visits: pa.Table, members: pa.Table) -> Found:
-        return Tile(visits, members.sort_by("id"), k, cosine).best_of_all()
 
-    return search_tiles(visits, n_visits, members, n_members, k, search)
+def _search_all(visits: pa.Table, members: pa.Table, *, k: int, cosine: bool) -> Found:
+    """The best `k` members for each visit. Each part of the members raises the floor for the next."""
+    running = RunningBest(visits, k)
+    for part in in_parts(members):
+        hopeful = running.visits().append_column("banned", visits["banned"])
+        running.add(Tile(hopeful, part.sort_by("id"), k, cosine).best_of_all())
+    return running.best()
 
 
 def search_tiles(
@@ -94,10 +115,14 @@ def search_tiles(
     k: int,
     search: Callable[[pa.Table, pa.Table], Found],
     share: float = 1.0,
+    tile_size: tuple[int, int] | None = None,
 ) -> DataFrame:
-    """`best_matches` with any `search` of a tile, which compares a visit with about a `share` of the members."""
+    """`best_matches` with any `search` of a tile, which compares a visit with about a `share` of the members.
+
+    `tile_size` is the most visits and members that a tile should have.
+    """
     spark = visits.sparkSession
-    grid, n_tasks = _lay_out_tiles(spark, n_visits, n_members, share)
+    grid, n_tasks = _lay_out_tiles(spark, n_visits, n_members, share, tile_size)
     if not grid:
         return literal_rows(spark, [], _TILE_SCHEMA).drop("piece")
     # Rows of a region that lacks either visits or members have no layout and drop out.
@@ -147,9 +172,14 @@ def ranked_matches(found: DataFrame, owner: str, match: str, score: str) -> Data
 
 
 def _lay_out_tiles(
-    spark: SparkSession, n_visits: Mapping[int, int], n_members: Mapping[int, int], share: float
+    spark: SparkSession,
+    n_visits: Mapping[int, int],
+    n_members: Mapping[int, int],
+    share: float,
+    tile_size: tuple[int, int] | None,
 ) -> tuple[dict[int, _Layout], int]:
     """The layout of each region that has work, and the number of tasks that all the work deserves."""
+    lane_size, piece_size = tile_size or (TILE_VISITS, TILE_MEMBERS)
     work = {
         region: n_visits[region] * (size * share + _PAIRS_PER_VISIT)
         for region, size in n_members.items()
@@ -157,11 +187,13 @@ def _lay_out_tiles(
     }
     total_work = sum(work.values())
     n_tasks = min(task_count(spark, total_work / _PAIRS_PER_TASK), math.ceil(total_work / _MIN_PAIRS_PER_TASK))
+    # Every lane takes a copy of the members, so lanes that no size calls for are cut only to keep the cores busy.
+    n_busy = min(n_tasks, _TILES_PER_CORE * core_count(spark))
     grid, n_tiles, n_all_pieces = {}, 0, 0
     # Tiles are dealt to tasks in turn, so numbering the costly regions first evens out the tasks.
     for region in sorted(work, key=lambda region: (-work[region], region)):
-        n_pieces = math.ceil(n_members[region] / TILE_MEMBERS)
-        n_lanes = max(math.ceil(n_visits[region] / TILE_VISITS), round(n_tasks * work[region] / total_work / n_pieces))
+        n_pieces = math.ceil(n_members[region] / piece_size)
+        n_lanes = max(math.ceil(n_visits[region] / lane_size), round(n_busy * work[region] / total_work / n_pieces))
         grid[region] = _Layout(n_pieces, n_lanes, n_tiles, n_all_pieces)
         n_tiles += n_pieces * n_lanes
         n_all_pieces += n_pieces

@@ -4,9 +4,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from reelkin.operators import exact_search, tiles
+from reelkin.operators import exact_search, search, tiles
 from reelkin.operators.exact_search import ExactSearch
-from reelkin.operators.search import nearest_neighbors
+from reelkin.operators.search import further_neighbors, nearest_neighbors
 from reelkin.settings import SearchSettings
 from reelkin.sources import schemas
 from tests import brute_force
@@ -60,11 +60,32 @@ def test_few_large_cells_give_the_exact_lists(vectors, monkeypatch):
 def test_a_tile_is_searched_for_a_bounded_number_of_visits_at_a_time():
     ids, sizes = np.arange(tiles.TILE_VISITS), []
 
-    def search(visits, members):
+    def negate(visits, members):
         sizes.append(len(visits))
         rows = np.flatnonzero(visits["id"].to_numpy() % 3)
         return tiles.Found(rows, -visits["id"].to_numpy()[rows], np.ones(len(rows)))
 
-    found = tiles._matches_in_tile(pa.table({"id": ids, "piece": ids * 0}), pa.table({"id": [1]}), search=search)
+    found = tiles._matches_in_tile(pa.table({"id": ids, "piece": ids * 0}), pa.table({"id": [1]}), search=negate)
     assert [(row["id"], row["matches"][0]["match_id"]) for row in found.to_pylist()] == [(n, -n) for n in ids if n % 3]
     assert max(sizes) <= len(ids) / 8
+
+
+def test_a_list_is_refilled_from_a_few_large_regions(vectors, monkeypatch):
+    for module in (search, tiles):
+        monkeypatch.setattr(module, "TILE_MEMBERS", 25)
+    grids, lay_out = [], tiles._lay_out_tiles
+    monkeypatch.setattr(tiles, "_lay_out_tiles", lambda *arguments: grids.append(lay_out(*arguments)) or grids[-1])
+    expected = brute_force.neighbors(vectors_of(vectors), K)
+    kept = [(owner, neighbor) for owner, rank, neighbor, _ in expected if rank <= 2]
+    listed = vectors.sparkSession.createDataFrame(kept, "id bigint, neighbor_id bigint")
+    found = further_neighbors(vectors, listed, vectors.selectExpr("id", f"{K - 2} AS n_wanted"))
+    assert_same_rows(found, [(owner, *entry) for owner, rank, *entry in expected if rank > 2])
+    assert [sum(layout.n_pieces for layout in grid.values()) for grid, _ in grids] == [4]
+
+
+def test_members_that_are_searched_in_parts_give_the_exact_lists(vectors, monkeypatch):
+    monkeypatch.setattr(tiles, "_ROWS_PER_PART", 23)
+    rows = vectors.selectExpr("*", "double('-inf') AS floor", "array(id) AS banned").orderBy("id").toArrow()
+    found = tiles._search_all(rows, rows[::-1], k=K, cosine=True)
+    expected = sorted(brute_force.neighbors(vectors_of(vectors), K))
+    assert list(zip(found.rows, found.match_ids)) == [(owner, neighbor) for owner, _, neighbor, _ in expected]
