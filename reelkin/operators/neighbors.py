@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.stars import is_finite
-from reelkin.functions.vectors import cosine, is_valid_vector, norm
-from reelkin.operators.joins import lookup, widen
+from reelkin.functions.vectors import is_valid_vector
+from reelkin.operators.joins import lookup
+from reelkin.operators.pair_cosines import pair_cosines
 from reelkin.operators.ranking import top_k
 from reelkin.operators.search import further_neighbors, nearest_neighbors
 from reelkin.settings import EXACT_SEARCH, N_FACTORS, N_NEIGHBORS, SearchSettings
@@ -52,11 +53,7 @@ def neighbor_changes(stored: DataFrame, vectors: DataFrame, search: SearchSettin
     A stored pair whose ids both have vectors is `updated` with their cosine. An id with a vector but no stored
     row gets a list `inserted`.
     """
-    measured = vectors.select("id", "features", norm("features").alias("length"))
-    pairs = lookup(widen(stored.select(*NEIGHBOR_KEY)), measured, "id", like=stored)
-    pairs = lookup(pairs, measured.toDF("neighbor_id", "other_features", "other_length"), "neighbor_id", like=stored)
-    similarity = cosine("features", "other_features", "length", "other_length")
-    updated = pairs.select(*NEIGHBOR_KEY, similarity.alias("similarity"), F.expr("'updated' AS action"))
+    updated = pair_cosines(stored, vectors).selectExpr(*NEIGHBOR_COLUMNS, "'updated' AS action")
 
     unlisted = vectors.join(stored.select("id").distinct(), "id", "left_anti")
     inserted = nearest_neighbors(vectors, search, owners=unlisted)

@@ -3,9 +3,12 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import GroupedData
 
-from reelkin.operators import exact_search, search, tiles
+from reelkin.functions.vectors import cosine, norm
+from reelkin.operators import exact_search, pair_cosines, search, tiles
 from reelkin.operators.exact_search import ExactSearch
+from reelkin.operators.neighbors import neighbor_changes
 from reelkin.operators.search import further_neighbors, nearest_neighbors
 from reelkin.settings import SearchSettings
 from reelkin.sources import schemas
@@ -89,3 +92,17 @@ def test_members_that_are_searched_in_parts_give_the_exact_lists(vectors, monkey
     found = tiles._search_all(rows, rows[::-1], k=K, cosine=True)
     expected = sorted(brute_force.neighbors(vectors_of(vectors), K))
     assert list(zip(found.rows, found.match_ids)) == [(owner, neighbor) for owner, _, neighbor, _ in expected]
+
+
+def test_stored_pairs_are_rescored_with_one_copy_of_a_vector_per_region(spark, vectors, monkeypatch, as_on_a_cluster):
+    monkeypatch.setattr(pair_cosines, "VECTORS_PER_REGION", 200)
+    monkeypatch.setattr(pair_cosines, "PAIRS_PER_LANE", 3000)
+    stored = spark.range(620 * 30).selectExpr("id % 620 AS id", "(id * 7 + id div 620) % 640 AS neighbor_id")
+    stored = stored.union(stored.where("id = 30")).selectExpr("*", "0D AS similarity")
+    measured = vectors.withColumn("length", norm("features"))
+    joined = stored.join(measured, "id").join(measured.toDF("neighbor_id", "other", "other_length"), "neighbor_id")
+    expected = joined.select("id", "neighbor_id", cosine("features", "other", "length", "other_length")).collect()
+    n_visits, cogroup = [], GroupedData.cogroup
+    monkeypatch.setattr(GroupedData, "cogroup", lambda *sides: n_visits.append(sides[0]._df.count()) or cogroup(*sides))
+    assert sorted(neighbor_changes(stored, vectors, EXACT).drop("action").collect()) == sorted(expected)
+    assert len(n_visits) == 1 and n_visits[0] <= 3 * 600
