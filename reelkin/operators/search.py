@@ -97,7 +97,7 @@ def _digested(vectors: DataFrame, exact: bool) -> DataFrame:
 
 def _exact_for_all(vectors: DataFrame, members: DataFrame, settings: SearchSettings) -> DataFrame:
     """The members' matches. A surplus copy gets those of the last listable one, which has k copies before it too."""
-    last_copies = members.where(f"rank > {settings.n_neighbors}").selectExpr(*_DIGEST, "id AS last_id")
+    last_copies = members.where(f"rank > {settings.n_neighbors}").select(*_DIGEST, "id")
     found, has_no_surplus = concurrently(
         vectors.sparkSession,
         lambda: ExactSearch(members.select("id", "features"), settings).matches(),
@@ -106,7 +106,8 @@ def _exact_for_all(vectors: DataFrame, members: DataFrame, settings: SearchSetti
     if has_no_surplus:
         return found
     found = materialize(found)
-    bequests = materialize(last_copies.join(found.withColumnRenamed("id", "last_id"), "last_id"))
+    # Stored, the last copies show how few they are, and all the lists need not be shuffled to find theirs.
+    bequests = materialize(found.join(materialize(last_copies), "id").withColumnRenamed("id", "last_id"))
     heirs = lookup(_digested(vectors, exact=True).drop("features"), bequests, _DIGEST).where("id > last_id")
     return found.union(heirs.select("id", "matches"))
 

@@ -13,7 +13,7 @@ from reelkin.operators.search import further_neighbors, nearest_neighbors
 from reelkin.settings import SearchSettings
 from reelkin.sources import schemas
 from tests import brute_force
-from tests.support import assert_same_rows, vectors_of, write_rows
+from tests.support import assert_same_rows, inspecting_writes, vectors_of, write_rows
 
 K = 5
 EXACT = SearchSettings(K, recall=1.0)
@@ -106,3 +106,15 @@ def test_stored_pairs_are_rescored_with_one_copy_of_a_vector_per_region(spark, v
     monkeypatch.setattr(GroupedData, "cogroup", lambda *sides: n_visits.append(sides[0]._df.count()) or cogroup(*sides))
     assert sorted(neighbor_changes(stored, vectors, EXACT).drop("action").collect()) == sorted(expected)
     assert len(n_visits) == 1 and n_visits[0] <= 3 * 600
+
+
+def test_surplus_copies_get_their_list_without_a_shuffle_of_all_lists(spark, tmp_path, configure):
+    matrix = np.random.default_rng(6).normal(size=(2000, 12))
+    matrix[: 2 * K] = matrix[0]
+    vectors = spark.read.parquet(write_rows(tmp_path / "copies.parquet", schemas.VECTORS, enumerate(matrix.tolist())))
+    configure("spark.sql.autoBroadcastJoinThreshold", "4k")
+    plans = []
+    with inspecting_writes(plans.append):
+        found = nearest_neighbors(vectors, EXACT)
+    assert "last_id" in plans[-1] and "Exchange hashpartitioning" not in plans[-1]
+    assert_same_rows(found, brute_force.neighbors(vectors_of(vectors), K))
