@@ -3,15 +3,19 @@
 import math
 from collections.abc import Callable, Sequence
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 
 from reelkin.operators.frames import union_all
+from reelkin.session import concurrently, core_count, estimated_bytes
 from reelkin.sources.scratch import materialize_job
 
 BYTES_PER_PASS = 2**31
 # Every pass scans the job's inputs again. Beyond this many, the passes grow instead, which keeps all work linear.
 MAX_PASSES = 12
+# With this much of a stored table for each core, a job keeps the cluster busy by itself.
+BYTES_PER_FILLED_CORE = 2**21
 
 
 def pass_count(wanted: float) -> int:
@@ -30,3 +34,14 @@ def in_passes(job: Callable[..., DataFrame], inputs: Sequence[DataFrame], key: s
         parts = (rows.where(f"pmod(xxhash64('pass', bigint({key})), {n_passes}) = {turn}") for rows in inputs)
         results.append(materialize_job(spark, partial(job, *parts)))
     return union_all(results)
+
+
+def in_turn_if_large(table: DataFrame, *jobs: Callable[[], Any]) -> list[Any]:
+    """The results of independent jobs whose work grows with `table`.
+
+    Small ones run side by side. Large ones would gain little by that, and have all their shuffles on disk at once.
+    """
+    spark = table.sparkSession
+    if estimated_bytes(table) < core_count(spark) * BYTES_PER_FILLED_CORE:
+        return concurrently(spark, *jobs)
+    return [job() for job in jobs]

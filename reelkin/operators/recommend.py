@@ -29,7 +29,7 @@ from reelkin.operators.facts import HEAD_SIZE, TableFacts, offer_counts
 from reelkin.operators.frames import labelled_union, union_all
 from reelkin.operators.joins import lookup, many_to_many, widen
 from reelkin.operators.offer_trees import OfferTrees
-from reelkin.operators.passes import fits_one_pass, in_passes
+from reelkin.operators.passes import fits_one_pass, in_passes, in_turn_if_large
 from reelkin.operators.predict import narrowed_to, neighbor_ratings, serving_fallback
 from reelkin.operators.ranking import ranked_within, top_k
 from reelkin.operators.ratings import PAIR, CurrentRatings
@@ -103,9 +103,9 @@ class Recommender:
         spark, ratings, lists = self.movies.sparkSession, self.ratings, self.lists
         if not ratings.is_stored:
             # The lists are read several times, and can be ranked once while the ratings are being stored.
-            ratings, self.lists = concurrently(
-                spark, ratings.stored, lambda: for_each(spark, lists, lambda method: materialize(lists[method]))
-            )
+            ranking = (partial(materialize, rows) for rows in lists.values())
+            ratings, *ranked = in_turn_if_large(ratings.rows, ratings.stored, *ranking)
+            self.lists = dict(zip(lists, ranked, strict=True))
         means, self._known = concurrently(
             spark,
             lambda: materialize(ratings.user_means),
@@ -132,10 +132,15 @@ class Recommender:
 
         def followed(method: str) -> DataFrame:
             counts = offer_counts(method, self.lists[method], self.ratings.user_means)
-            sources = self._evidence(method, audiences[method]).sources
-            return materialize(hubs.followed_hubs(sources, counts, audiences[method], self.top_n, self._hub_size))
-
-        following = for_each(self.movies.sparkSession, filter(self._has_hubs, audiences), followed)
+            large = materialize(counts.where(f"n_offers > {self._hub_size}").select("neighbor_id"))
+            # Only the sources of users who have a large one need to be weighed.
+            near = lookup(self._links(method), large, "neighbor_id", "left_semi").select("user_id").distinct()
+            audience = materialize(audiences[method].join(near, "user_id", "left_semi"))
+            sources = self._evidence(method, audience).sources
+            return hubs.followed_hubs(sources, counts, audience, self.top_n, self._hub_size)
+
+        spark, with_hubs = self.movies.sparkSession, filter(self._has_hubs, audiences)
+        following = for_each(spark, with_hubs, lambda method: materialize_job(spark, partial(followed, method)))
         return {method: rows for method, rows in following.items() if not rows.isEmpty()}
 
     def _lists_around_hubs(self, audiences: dict[str, DataFrame], following: Mapping[str, DataFrame]) -> DataFrame:
@@ -192,29 +197,54 @@ class Recommender:
 
     def _offers_per_user(self, method: str) -> DataFrame:
         """For each user with sources, no less than the number of their offers."""
-        lists = self.lists[method]
-        links = self.ratings.rows.select(*PAIR) if method == ITEM_BASED else lists.select("id", "neighbor_id")
-        counts = materialize(offer_counts(method, lists, self.ratings.user_means))
-        sized = lookup(links.toDF(*hubs.LINK), counts, "neighbor_id")
+        counts = materialize(offer_counts(method, self.lists[method], self.ratings.user_means))
+        sized = lookup(self._links(method), counts, "neighbor_id")
         return sized.groupBy("user_id").agg(F.expr("sum(n_offers) AS n_offers"))
 
+    def _links(self, method: str) -> DataFrame:
+        """Every user's sources, also those that have nothing to offer."""
+        if method == ITEM_BASED:
+            return self.ratings.rows.select(*PAIR).toDF(*hubs.LINK)
+        return self.lists[method].select("id", "neighbor_id").toDF(*hubs.LINK)
+
     def _with_shelves(self, n_shelves: int) -> "Recommender":
         shelved = copy(self)
         shelved._n_shelves = n_shelves
         return shelved
 
     def _entries_in_passes(self, method: str, audience: DataFrame, n_terms: int) -> DataFrame:
-        """The offers are packed once, and handed to one part of the audience after the other."""
-        evidence = self._evidence(method, audience, store=materialize)
-        followed = materialize(evidence.sources.select("neighbor_id").distinct())
-        packed = materialize(self._packed(lookup(evidence.offers, followed, "neighbor_id", "left_semi")))
-        offers = packed.selectExpr("neighbor_id", "explode(movie_ids)")
+        """The offers are packed once, and handed to one part of the audience after the other.
 
-        def serve(users: DataFrame, sources: DataFrame, rated: DataFrame) -> DataFrame:
-            offered = many_to_many(sources, packed, "neighbor_id", right_like=offers)
-            return self._certain_entries(method, materialize(users), _as_bundles(offered, rated))
-
-        return in_passes(serve, [audience, evidence.sources, evidence.rated], "user_id", n_terms * _BYTES_PER_TERM)
+        A part's own ratings and sources are picked in its pass, so the disks never hold a copy of everyone's.
+        """
+        ratings, links, offers = self._tables(method, audience)
+
+        def followed_offers() -> DataFrame:
+            sources = ratings.rows.withColumnRenamed("movie_id", "neighbor_id") if method == ITEM_BASED else links
+            followed = lookup(sources, audience.select("user_id"), "user_id").select("neighbor_id").distinct()
+            if method != ITEM_BASED:
+                followed = followed.join(_centers(ratings), "neighbor_id")
+            followed = materialize(followed)
+            wanted = lookup(offers, followed.select("neighbor_id"), "neighbor_id", "left_semi")
+            return self._packed(materialize(wanted)).join(followed, "neighbor_id")
+
+        packed = materialize_job(audience.sparkSession, followed_offers)
+        packed_like = packed.selectExpr("neighbor_id", "explode(movie_ids)")
+
+        def serve(users: DataFrame, given: DataFrame, listed: DataFrame | None = None) -> DataFrame:
+            users = materialize(users)
+            means = users.select("user_id", "mean_rating")
+            own = lookup(given, means, "user_id")
+            if method == ITEM_BASED:
+                own = materialize(own)
+                sources = like = own.withColumnRenamed("movie_id", "neighbor_id")
+            else:
+                sources, like = listed.join(means, "user_id"), listed
+            offered = many_to_many(sources, packed, "neighbor_id", like, packed_like)
+            return self._certain_entries(method, users, _as_bundles(offered, self._rated(own)))
+
+        by_user = [audience, ratings.rows] if method == ITEM_BASED else [audience, ratings.rows, links]
+        return in_passes(serve, by_user, "user_id", n_terms * _BYTES_PER_TERM)
 
     def _n_fillers(self) -> str:
         # Newcomers, whose count is null, get the whole head: evidence around a mean of 0 seldom beats a fallback.
@@ -327,31 +357,33 @@ class Recommender:
             offers = materialize(lookup(offers, sources.select("neighbor_id").distinct(), "neighbor_id", "left_semi"))
         return _as_bundles(many_to_many(sources, self._packed(offers), "neighbor_id", all_sources, offers), rated)
 
-    def _evidence(
-        self, method: str, audience: DataFrame, store: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> _Evidence:
+    def _tables(self, method: str, audience: DataFrame) -> tuple[CurrentRatings, DataFrame, DataFrame]:
+        """The ratings, the links of the lists and the offers, for a small audience only those that bear on it."""
         ratings, lists = narrowed_to(audience, self.ratings, {method: self.lists[method]})
-        is_narrowed = ratings is not self.ratings
         links = lists[method].where("similarity != 0").select("id", "neighbor_id", "similarity")
+        if method != ITEM_BASED:
+            # Each of the user's neighbours speaks for the movies that they have rated.
+            offers = ratings.rows.selectExpr("movie_id", "user_id AS neighbor_id", "rating AS amount")
+            return ratings, links.withColumnRenamed("id", "user_id"), offers
+        # Each rated movie speaks for the known movies that list it.
+        if ratings is not self.ratings:
+            rated_movies = ratings.rows.selectExpr("movie_id AS neighbor_id").distinct()
+            links = materialize(lookup(links, rated_movies, "neighbor_id", "left_semi"))
+        offers = links.selectExpr("id AS movie_id", "neighbor_id", "similarity AS amount")
+        return ratings, links, offers if self._lists_are_of_known else offers.join(self._known, "movie_id", "left_semi")
+
+    def _evidence(self, method: str, audience: DataFrame) -> _Evidence:
+        ratings, links, offers = self._tables(method, audience)
         audience = audience.select("user_id", "mean_rating")
-        own = store(lookup(ratings.rows, audience, "user_id"))
+        own = lookup(ratings.rows, audience, "user_id")
         if method == ITEM_BASED:
-            # Each rated movie speaks for the known movies that list it.
             all_sources = ratings.rows.selectExpr("movie_id AS neighbor_id")
-            sources = own.withColumnRenamed("movie_id", "neighbor_id")
-            if is_narrowed:
-                links = materialize(lookup(links, all_sources.distinct(), "neighbor_id", "left_semi"))
-            offers = links.selectExpr("id AS movie_id", "neighbor_id", "similarity AS amount")
-            if not self._lists_are_of_known:
-                offers = offers.join(self._known, "movie_id", "left_semi")
-        else:
-            # Each of the user's neighbours speaks for the movies that they have rated.
-            all_sources = links.withColumnRenamed("id", "user_id")
-            centers = ratings.user_means.selectExpr("user_id AS neighbor_id", "mean_rating AS center")
-            sources = store(lookup(all_sources.join(audience, "user_id"), centers, "neighbor_id", like=all_sources))
-            offers = ratings.rows.selectExpr("movie_id", "user_id AS neighbor_id", "rating AS amount")
-        rated = own.select("user_id", "mean_rating", self._shelf(), F.expr("array(movie_id) AS movie_ids"))
-        return _Evidence(sources, all_sources, offers, rated)
+            return _Evidence(own.withColumnRenamed("movie_id", "neighbor_id"), all_sources, offers, self._rated(own))
+        sources = lookup(links.join(audience, "user_id"), _centers(ratings), "neighbor_id", like=links)
+        return _Evidence(sources, links, offers, self._rated(own))
+
+    def _rated(self, own: DataFrame) -> DataFrame:
+        return own.select("user_id", "mean_rating", self._shelf(), F.expr("array(movie_id) AS movie_ids"))
 
     def _packed(self, offers: DataFrame) -> DataFrame:
         """One row per `neighbor_id` and shelf, with its offers as the parallel arrays `movie_ids` and `amounts`."""
@@ -360,7 +392,8 @@ class Recommender:
             # Lists gain nothing from being collected in parts before the shuffle.
             .repartition("neighbor_id", "shelf")
             .groupBy("neighbor_id", "shelf")
-            .agg(F.expr("collect_list(struct(movie_id, amount)) AS entries"))
+            # Side by side, equal amounts take next to no room in a compressed shuffle.
+            .agg(F.expr("sort_array(collect_list(struct(amount, movie_id))) AS entries"))
             .selectExpr("neighbor_id", "shelf", "entries.movie_id AS movie_ids", "entries.amount AS amounts")
         )
 
@@ -396,6 +429,10 @@ class Recommender:
         return top_k(entries.drop("rank"), ["user_id"], hubs.BEST_FIRST, self.top_n)
 
 
+def _centers(ratings: CurrentRatings) -> DataFrame:
+    return ratings.user_means.selectExpr("user_id AS neighbor_id", "mean_rating AS center")
+
+
 def _as_bundles(offered: DataFrame, rated: DataFrame) -> DataFrame:
     return union_all([offered.withColumn("kind", F.lit(EVIDENCE)), rated.withColumn("kind", F.lit(RATED))])
 

@@ -6,7 +6,9 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from typing import NamedTuple
 from unittest import mock
+from urllib.parse import urlparse
 
 import duckdb
 import numpy as np
@@ -116,6 +118,37 @@ def inspecting_writes(inspect: Callable[[str], None]) -> Iterator[None]:
         yield
 
 
+class Write(NamedTuple):
+    """A Parquet write, the folders of those that ran `beside` it, and those of earlier ones that were still `kept`."""
+
+    folder: str
+    columns: list[str]
+    beside: list[str]
+    kept: list["Write"]
+
+
+@contextmanager
+def recording_writes() -> Iterator[list[Write]]:
+    """Collects every Parquet write as it begins, scratch tables and other threads' included."""
+    write, writes, running, lock = DataFrameWriter.parquet, [], {}, threading.Lock()
+
+    def recorded(writer, folder, *args, **options):
+        with lock:
+            kept = [earlier._replace(kept=[]) for earlier in writes if Path(urlparse(earlier.folder).path).exists()]
+            for other in running.values():
+                other.beside.append(folder)
+            running[folder] = Write(folder, writer._df.columns, list(running), kept)
+            writes.append(running[folder])
+        try:
+            return write(writer, folder, *args, **options)
+        finally:
+            with lock:
+                del running[folder]
+
+    with mock.patch.object(DataFrameWriter, "parquet", recorded):
+        yield writes
+
+
 @contextmanager
 def recording_opened_files() -> Iterator[dict[str, set[str]]]:
     """Collects, by table, the files behind every scan of a warehouse, whether or not it is ever run."""

@@ -13,7 +13,8 @@ from reelkin.operators.recommend import Recommender
 from reelkin.queries import recommendations, recommendations_sql
 from reelkin.queries.inputs import Inputs
 from reelkin.settings import METHODS
-from tests.support import assert_same_table, inspecting_writes, run_sql, write_tables
+from reelkin.sources import scratch
+from tests.support import assert_same_table, inspecting_writes, recording_writes, run_sql, write_tables
 
 SQL_OF_METHOD = {"item": recommendations_sql.ITEM_RECOMMENDATIONS, "user": recommendations_sql.USER_RECOMMENDATIONS}
 
@@ -130,3 +131,42 @@ def test_lists_from_one_shelf_are_not_shuffled_again_to_be_ranked(spark, odd_dir
     assert_same_table(found.toArrow(), run_sql(SQL_OF_METHOD["item"], odd_dir))
     scoring = [plan for plan in plans if "best_in_partition" in plan]
     assert scoring and not [plan for plan in scoring if "row_number()" in plan]
+
+
+@pytest.mark.parametrize("method", METHODS)
+def test_passes_and_the_search_for_hubs_store_no_copy_of_everyones_sources(
+    spark, tmp_path, shuffles, monkeypatch, method
+):
+    users, movies, stored, write = range(60), range(300), [], scratch._stored
+    given = [(user, (user * 7 + step * 31) % 300, 1 + (user + step) % 9 / 2) for user in users for step in range(8)]
+    # One user has rated very much and one movie is listed very often, but hardly anybody draws on them.
+    given += [(99, movie, 1 + movie % 8 / 2) for movie in range(260, 301)]
+    movie_links = [(movie, (movie + step) % 300, step / 4 - 0.4) for movie in movies for step in range(1, 5)]
+    user_links = [(user, (user + step) % 60, step / 4 - 0.4) for user in users for step in range(1, 9)]
+    folder = write_tables(
+        tmp_path,
+        ratings=[(row_no, *row, 1) for row_no, row in enumerate(given)],
+        movies=[(movie, None, None) for movie in movies],
+        movie_neighbors=[*movie_links, *((movie, 300, 0.5) for movie in range(40))],
+        user_neighbors=[*user_links, (0, 99, 0.5)],
+    )
+    inputs, expected = Inputs(spark, folder), run_sql(SQL_OF_METHOD[method], folder)
+    recommender = Recommender(inputs.current_ratings(), inputs["movies"], inputs.stored_lists(method), hub_size=30)
+
+    def noting(frame, place):
+        rows = write(frame, place)
+        if "user_id" in rows.columns and {"rating", "similarity"} & set(rows.columns):
+            stored.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(scratch, "_stored", noting)
+    assert_same_table(recommender.titled_top_movies().select(expected.column_names).toArrow(), expected)
+    assert len(shuffles) == 2 and max(stored) < 0.7 * len(user_links)
+
+
+def test_large_inputs_are_prepared_one_after_the_other(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(passes, "BYTES_PER_FILLED_CORE", 0, raising=False)
+    inputs = Inputs(spark, odd_dir)
+    with recording_writes() as writes:
+        Recommender(inputs.current_ratings(), inputs["movies"], inputs.stored_lists())
+    assert [write.beside for write in writes if {"rating", "similarity"} & set(write.columns)] == [[]] * 3
