@@ -170,3 +170,12 @@ def test_large_inputs_are_prepared_one_after_the_other(spark, odd_dir, monkeypat
     with recording_writes() as writes:
         Recommender(inputs.current_ratings(), inputs["movies"], inputs.stored_lists())
     assert [write.beside for write in writes if {"rating", "similarity"} & set(write.columns)] == [[]] * 3
+
+
+def test_the_lists_of_both_methods_are_kept_only_once(spark, odd_dir, shuffles, scratch_root):
+    inputs = Inputs(spark, odd_dir)
+    recommender = Recommender(inputs.current_ratings(), inputs["movies"], inputs.stored_lists())
+    with recording_writes() as writes:
+        found = scratch.materialize(recommend.exposure(recommender.top_movies()))
+    assert_same_table(found.toArrow(), run_sql(recommendations_sql.EXPOSURE, odd_dir))
+    assert not [kept for kept in writes[-1].kept if "score" in kept.columns and "method" not in kept.columns]
